@@ -1,0 +1,142 @@
+"""The per-task steps of distributed k-means.
+
+Points are arrays with one row per dimension. A *cell* stands for a set of rows; a table of
+cells has one column per cell and the rows TAG, WEIGHT, SCATTER, PAYLOAD and then the
+coordinates. SCATTER is the set's summed squared distance from its mean, PAYLOAD the mean of
+a value that rides along, and cells with different TAGs are never merged.
+"""
+
+import numpy as np
+
+TAG, WEIGHT, SCATTER, PAYLOAD, COORDINATES = 0, 1, 2, 3, slice(4, None)
+
+_NO_SPREAD = 1e-20
+_MAX_STEPS = 300
+
+
+def as_cells(payload, points, tags=0):
+    """Each row as a cell of its own."""
+    ones = np.ones(len(payload))
+    return np.vstack([tags * ones, ones, 0 * ones, payload, points])
+
+
+def _sums(groups, values, size=0):
+    return np.array([np.bincount(groups, row, size) for row in values])
+
+
+def condense(cells, limit):
+    """Merge cells into about ``limit``, by halving the widest groups along their widest axis.
+
+    Weights, means and total scatter are preserved exactly, so no row is left out.
+    """
+    weights, points = cells[WEIGHT], cells[COORDINATES]
+    groups = np.unique(cells[TAG], return_inverse=True)[1]
+    while True:
+        mass = np.bincount(groups, weights)
+        offsets = points - (_sums(groups, points * weights) / mass).take(groups, axis=1)
+        spread = _sums(groups, offsets * offsets * weights)
+        width = spread.sum(axis=0) * (spread.sum(axis=0) > _NO_SPREAD * mass)
+        widest = np.argsort(-width, kind="stable")[: max(limit - len(mass), 0)]
+        widest = widest[width[widest] > width.mean() / 2]
+        if not len(widest):
+            break
+        upper_half = np.arange(len(mass))
+        upper_half[widest] = len(mass) + np.arange(len(widest))
+        above = offsets[spread.argmax(axis=0)[groups], np.arange(len(groups))] > 0
+        groups = np.where(above, upper_half[groups], groups)
+    merged = _sums(groups, cells * weights) / mass
+    merged[TAG, groups] = cells[TAG]
+    merged[WEIGHT] = mass
+    merged[SCATTER] = np.bincount(groups, cells[SCATTER]) + spread.sum(axis=0)
+    return merged
+
+
+def _squared_distances(points, centres):
+    """Distances from every point (last axis) to every centre (the leading axes of centres)."""
+    return sum((row - centres[..., axis, None]) ** 2 for axis, row in enumerate(points))
+
+
+def nearest(points, centres):
+    """Index of each point's nearest centre, the first on a tie."""
+    return _squared_distances(points, centres).argmin(axis=-2)
+
+
+def _spread_out(points, weights, k, restarts, random):
+    """k-means++ starting centres (Arthur and Vassilvitskii, 2007) for all restarts at once."""
+    centres = np.empty((restarts, k, len(points)))
+    odds = np.tile(weights, (restarts, 1))
+    for i in range(k):
+        cumulative = odds.cumsum(axis=1)
+        drawn = (cumulative > random.random((restarts, 1)) * cumulative[:, -1:]).argmax(axis=1)
+        centres[:, i] = points.T[drawn]
+        odds = weights * _squared_distances(points, centres[:, : i + 1]).min(axis=1)
+    return centres
+
+
+def converge(points, weights, centres):
+    """Lloyd's steps for a stack of fits until no point moves; returns centres and inertias."""
+    centres, k = centres.copy(), centres.shape[1]
+    inertia, moving = np.zeros(len(centres)), np.arange(len(centres))
+    weighted = np.vstack([weights, points * weights])
+    for _ in range(_MAX_STEPS):
+        distances = _squared_distances(points, centres[moving])
+        own = distances.min(axis=1)
+        inertia[moving] = own @ weights
+        slots = distances.argmin(axis=1) + k * np.arange(len(moving))[:, None]
+        totals = _sums(slots.ravel(), np.tile(weighted, len(moving)), k * len(moving))
+        means = (totals[1:] / np.maximum(totals[0], 1)).T.reshape(len(moving), k, -1)
+        for fit, empty in np.argwhere(totals[0].reshape(-1, k) == 0):
+            means[fit, empty] = points[:, own[fit].argmax()]
+        moved = (means != centres[moving]).any(axis=(1, 2))
+        centres[moving] = means
+        moving = moving[moved]
+        if not len(moving):
+            break
+    return centres, inertia
+
+
+def best_centres(cells, k, restarts, seed):
+    """The centres of the best of several k-means fits to a table of cells."""
+    points, weights = cells[COORDINATES], cells[WEIGHT]
+    starts = _spread_out(points, weights, k, restarts, np.random.default_rng([seed, k]))
+    centres, inertia = converge(points, weights, starts)
+    return centres[np.argmax(inertia <= inertia.min() * (1 + 1e-9))]
+
+
+def cell_distances(cells):
+    """Mean distance between the rows of each two cells; exact for cells without scatter.
+
+    The mean squared distance is known exactly. Its root is corrected to second order for the
+    variation within the cells, taken to be the same in all directions that have any.
+    """
+    points, variance = cells[COORDINATES], cells[SCATTER] / cells[WEIGHT]
+    between = _squared_distances(points, points.T)
+    within = variance[:, None] + variance
+    np.fill_diagonal(within, 2 * cells[SCATTER] / np.maximum(cells[WEIGHT] - 1, 1))
+    squared = between + within
+    share = within / np.maximum(squared, _NO_SPREAD)
+    dimensions = max(np.count_nonzero(np.ptp(points, axis=1)), 1)
+    return np.sqrt(squared) * (1 - share * (2 - share) / (4 * dimensions))
+
+
+def silhouette(distances, weights, labels, k):
+    """Mean silhouette (Rousseeuw, 1987) over all rows; a row alone in its cluster scores 0."""
+    cell = np.arange(len(labels))
+    sizes = np.bincount(labels, weights, k)
+    totals = np.array([weights[labels == i] @ distances[labels == i] for i in range(k)])
+    others = sizes[labels] - 1
+    own = (totals[labels, cell] - np.diag(distances)) / np.maximum(others, 1)
+    totals[labels, cell] = np.inf
+    neighbour = (totals[sizes > 0] / sizes[sizes > 0, None]).min(axis=0)
+    scores = (neighbour - own) / np.maximum(neighbour, own)
+    return float(np.average(np.where(others > 0, scores, 0.0), weights=weights))
+
+
+def cluster_totals(cells, labels, k):
+    """Each cluster's size and mean payload, and the sum of squares within all clusters."""
+    weights = cells[WEIGHT]
+    sizes = np.bincount(labels, weights, k)
+    means = _sums(labels, cells * weights, k) / np.maximum(sizes, 1)
+    gaps = cells[COORDINATES] - means[COORDINATES][:, labels]
+    inertia = cells[SCATTER].sum() + (gaps * gaps * weights).sum()
+    return sizes.astype(np.int64), means[PAYLOAD], float(inertia)

@@ -17,8 +17,8 @@ RECORD = """
     quality string, channel string, temperature double, humidity double, rainfall double,
     uv double, captured_text string
 """
-# ``message_id`` is set on the records that arrived as messages.
-RAW_TABLE = f"record_id bigint, message_id bigint, {RECORD}"
+# ``message_id`` and ``landed_at`` are set on the records that arrived as messages.
+RAW_TABLE = f"record_id bigint, message_id bigint, landed_at timestamp_ntz, {RECORD}"
 OLD_LAYOUT = "price_oil double, price_usd_clp double, opening_text string, variation_pct double"
 
 _LINES = "file_id bigint, line_no int, fetched_at timestamp_ntz, line_text string"
