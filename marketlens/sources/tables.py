@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from functools import partial
 
@@ -92,23 +92,24 @@ class Table:
         part: Column,
         combine: Callable[[DataFrame], DataFrame],
         batch: str,
-        also_parts: Iterable[str] = (),
+        touched: Collection[str] | None = None,
     ) -> Table:
-        """Upsert ``changes`` once, rewriting only the parts they fall in and ``also_parts``.
+        """Upsert ``changes`` once, rewriting only the parts that they fall in.
 
         ``part`` is a non-null integer with few values, such as a month or a hash bucket.
         ``combine`` receives the changes united by name with the stored rows of those parts
-        and returns the parts' new rows.
+        and returns the parts' new rows. A caller that knows the parts, or wants further ones
+        rewritten, names them all in ``touched``.
         """
         commit = self._latest()
         if batch in commit.batches:
             return self
-        staged = stage(changes, parts=F.collect_set(part))
-        touched = {*map(str, staged.totals["parts"]), *also_parts}
-        rows = staged.frame
-        if touched & commit.parts.keys():
-            rows = rows.unionByName(self.read(touched), allowMissingColumns=True)
-        merged = combine(rows)
+        if touched is None:
+            staged = stage(changes, parts=F.collect_set(part))
+            changes, touched = staged.frame, set(map(str, staged.totals["parts"]))
+        if commit.parts.keys() & touched:
+            changes = changes.unionByName(self.read(touched), allowMissingColumns=True)
+        merged = combine(changes)
         folder = self._write(merged.withColumn("part", part).hint("rebalance", "part"), "part")
         parts = {name: kept for name, kept in commit.parts.items() if name not in touched}
         for status in self._list(f"{folder}/part=*"):
@@ -173,16 +174,17 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def store(
-    frames: Mapping[str, DataFrame], folder: str, file_format: str = "parquet"
+    spark: SparkSession,
+    tables: Mapping[str, Callable[[], DataFrame]],
+    folder: str,
+    file_format: str = "parquet",
 ) -> dict[str, DataFrame]:
-    """Replace the table ``folder/<name>`` with each frame, and return them as read back."""
+    """Build ``tables`` side by side, replace each ``folder/<name>``, and read them back."""
 
     def write(name: str) -> DataFrame:
-        frame = frames[name]
-        return Table(frame.sparkSession, f"{folder}/{name}", file_format).replace(frame).read()
+        return Table(spark, f"{folder}/{name}", file_format).replace(tables[name]()).read()
 
-    spark = next(iter(frames.values())).sparkSession
-    return run_together(spark, {name: partial(write, name) for name in frames})
+    return run_together(spark, {name: partial(write, name) for name in tables})
 
 
 def export_csv(frame: DataFrame, path: str) -> Table:
