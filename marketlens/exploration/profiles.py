@@ -87,7 +87,10 @@ def price_profile(observations: DataFrame) -> DataFrame:
     sets = observations.groupingSets([["product", "price"], ["price"]], "product", "price")
     measures = ["price_mean", "price_median", "price_mode", "price_std", "cv_pct"]
     measures += ["skewness", "kurtosis", "p05", "q1", "q3", "p95"]
-    return _describe(sets.agg(F.count("*").alias("weight"))).select(
+    # Interpolated quantiles often end in exactly 5, and binary noise must not decide such ties.
+    denoised = {name: round_even(name, 7) for name in QUANTILES}
+    statistics = _describe(sets.agg(F.count("*").alias("weight"))).withColumns(denoised)
+    return statistics.select(
         F.expr("if(product IS NULL, 'global', 'product') AS scope"),
         "product",
         "n",

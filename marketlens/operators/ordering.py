@@ -92,7 +92,7 @@ def running_totals(
     inside = {f"_{w}_inside": before(w, _earlier(bounds, order)) for w in weights}
     joined = join_on(frame.withColumns(inside), offsets, bounds, "left")
     added = {f"{w}_before": F.col(f"{w}_before") + F.col(f"_{w}_inside") for w in weights}
-    return joined.withColumns(added).drop(*inside)
+    return joined.withColumns(added).drop("_slice", *inside)
 
 
 def numbered(
@@ -128,4 +128,4 @@ def with_previous(
     per_slice = frame.groupBy(*bounds).agg(last_in_slice.alias(value))
     carried = per_slice.select(*bounds, latest.over(_earlier(by, ["_slice"])).alias("_carried"))
     joined = join_on(inside, carried, bounds, "left")
-    return joined.withColumn(name, F.coalesce(name, "_carried")).drop("_carried")
+    return joined.withColumn(name, F.coalesce(name, "_carried")).drop("_slice", "_carried")

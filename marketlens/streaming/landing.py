@@ -19,9 +19,9 @@ class LandedRecords(LiveTable):
     is recognised however late it comes and whatever its batch is called.
     """
 
-    def __init__(self, spark: SparkSession, raw_path: str, quarantine_path: str):
+    def __init__(self, spark: SparkSession, raw_path: str, quarantine_path: str | None = None):
         super().__init__(spark, raw_path)
-        self.quarantine = Table(spark, quarantine_path)
+        self.quarantine = Table(spark, quarantine_path or f"{raw_path}/quarantine")
 
     def _unseen(self, batch: DataFrame) -> DataFrame:
         """The batch's id range is pushed into the scan, which skips most stored files."""

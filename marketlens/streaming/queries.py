@@ -26,14 +26,9 @@ def _from_batches(live: LiveTable, data_dir: str, source: str, id_column: str) -
     return live.read()
 
 
-def _new_landing(spark: SparkSession) -> LandedRecords:
-    folder = work_folder(spark, "landing")
-    return LandedRecords(spark, f"{folder}/raw", f"{folder}/quarantine")
-
-
 def load_landed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed messages into a raw table, quarantining the broken ones."""
-    landing = _new_landing(spark)
+    landing = LandedRecords(spark, work_folder(spark, "raw"))
     landing.apply(load(spark, data_dir, "landed_records"), "initial")
     return landing.read().drop("record_id", "landed_at")
 
@@ -52,15 +47,16 @@ def incremental_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_landed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed messages into a raw table, and return the ledger of arrivals."""
-    landing = _new_landing(spark)
+    landing = LandedRecords(spark, work_folder(spark, "raw"))
     _from_stream(landing, data_dir, "landed_records")
     return landing.ledger()
 
 
 def stream_daily_station_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily station weather from the streamed hourly feed, with corrections applied."""
-    live = StationDays(spark, work_folder(spark, "station_days"), load(spark, data_dir, "stations"))
-    return _from_stream(live, data_dir, "station_hours")
+    live = StationDays(spark, work_folder(spark, "station_days"))
+    _from_stream(live, data_dir, "station_hours")
+    return live.read_with_districts(load(spark, data_dir, "stations"))
 
 
 def stream_sell_signal(spark: SparkSession, data_dir: str) -> DataFrame:

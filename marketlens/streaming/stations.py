@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import parse_reading_time
@@ -10,6 +10,8 @@ from marketlens.functions.numbers import parse_comma_decimal
 from marketlens.operators.staging import with_parsed
 from marketlens.streaming.base import MergedTable
 
+_DAY = ["station_id", "obs_date"]
+
 
 class StationDays(MergedTable):
     """Mean temperature and total rain per station and day; a resent hour replaces the first.
@@ -17,10 +19,6 @@ class StationDays(MergedTable):
     Each stored day keeps its winning readings, at most one per minute, for later corrections.
     """
 
-    def __init__(self, spark: SparkSession, path: str, stations: DataFrame):
-        super().__init__(spark, path)
-        self._districts = stations.select("station_id", "district")
-
     def summarise(self, batch: DataFrame) -> DataFrame:
         timed = with_parsed(batch, time=parse_reading_time(F.col("hour_text")))
         reading = F.struct("time", "received_at", "temperature_text", "rain_text")
@@ -29,12 +27,11 @@ class StationDays(MergedTable):
         )
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        day = ["station_id", "obs_date"]
         return (
-            rows.select(*day, F.explode("readings").alias("reading"))
-            .groupBy(*day, "reading.time")
+            rows.select(*_DAY, F.explode("readings").alias("reading"))
+            .groupBy(*_DAY, "reading.time")
             .agg(F.max("reading").alias("reading"))
-            .groupBy(*day)
+            .groupBy(*_DAY)
             .agg(
                 F.count("*").alias("n_hours"),
                 F.avg(parse_comma_decimal("reading.temperature_text")).alias("temperature"),
@@ -47,5 +44,9 @@ class StationDays(MergedTable):
         return F.expr("10000 * year(obs_date) + 100 * month(obs_date) + day(obs_date)")
 
     def read(self) -> DataFrame:
-        days = self.table.read().join(self._districts, "station_id", "left")
-        return days.select("station_id", "obs_date", "district", "n_hours", "temperature", "rainfall")
+        return self.table.read().drop("readings")
+
+    def read_with_districts(self, stations: DataFrame) -> DataFrame:
+        """The days with each station's current district, null for an unknown station."""
+        days = self.read().join(stations, "station_id", "left")
+        return days.select(*_DAY, "district", "n_hours", "temperature", "rainfall")
