@@ -16,47 +16,57 @@ from marketlens.functions.text import strip
 from marketlens.vocabulary import MONTH_NAMES
 
 _YEAR = "(?!0000)[0-9]{4}"
-_CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9]"
+_CLOCK = " (?:[01][0-9]|2[0-3]):[0-5][0-9]"
 
 
-def parse_day_first(text: Column, separators: str, padded: bool = False) -> Column:
-    """Read day, month and four-digit year, joined by one of ``separators``."""
-    part = "[0-9]{2}" if padded else "[0-9]{1,2}"
-    layout = rf"\A({part})([{re.escape(separators)}])({part})\2({_YEAR})\z"
-    return F.when(text.rlike(layout), F.regexp_replace(text, layout, "$4-$3-$1").try_cast("date"))
+def _day_first(separators: str, digits: str = "{1,2}", time: str = "") -> str:
+    """Pattern with groups for day, separator, month, year and time."""
+    return rf"([0-9]{digits})([{re.escape(separators)}])([0-9]{digits})\2({_YEAR})({time})"
 
 
-def _parse_either_order(text: Column) -> Column:
-    year_first = text.rlike(rf"\A{_YEAR}-[0-9]{{1,2}}-[0-9]{{1,2}}\z")
-    return F.when(year_first, text.try_cast("date")).otherwise(parse_day_first(text, "-/."))
+def _matches(text: Column | str, layout: str) -> Column:
+    return F.rlike(text, F.lit(rf"\A{layout}\z"))
 
 
-def parse_date(text: Column | str) -> Column:
-    """Read year-month-day, or day first with '-', '/' or '.'; padding is optional."""
-    return _parse_either_order(strip(text))
+def _year_first(text: Column | str, day_first_layout: str) -> Column:
+    """Rewrite text of a day-first layout into the order that Spark casts; else null."""
+    reordered = F.regexp_replace(text, day_first_layout, "$4-$3-$1$5")
+    return F.when(_matches(text, day_first_layout), reordered)
+
+
+def _either_order(text: Column | str, time: str = "") -> Column:
+    text = F.col(text) if isinstance(text, str) else text
+    usual = f"{_YEAR}-[0-9]{{1,2}}-[0-9]{{1,2}}{time}"
+    return (
+        F.when(_matches(text, usual), text)
+        .when(_matches(text, PADDING + usual + PADDING), strip(text))
+        .otherwise(_year_first(text, PADDING + _day_first("-/.", time=time) + PADDING))
+    )
 
 
-def _at_time(day: Column, clock: Column) -> Column:
-    return F.concat(day.cast("string"), F.lit(" "), clock).try_cast("timestamp_ntz")
+def parse_day_first(text: Column | str, separators: str) -> Column:
+    """Read day, month and four-digit year, joined by one of ``separators``."""
+    return _year_first(text, _day_first(separators)).try_cast("date")
+
+
+def parse_date(text: Column | str) -> Column:
+    """Read trimmed year-month-day, or day first with '-', '/' or '.'; zeros are optional."""
+    return _either_order(text).try_cast("date")
 
 
 def parse_timestamp(text: Column | str) -> Column:
     """Read a date as :func:`parse_date` does, a space and HH:mm:ss, as a local time."""
-    trimmed = strip(text)
-    day = _parse_either_order(F.substring_index(trimmed, " ", 1))
-    well_formed = trimmed.rlike(rf"\A[^ ]+ {_CLOCK}:[0-5][0-9]\z")
-    return F.when(well_formed, _at_time(day, F.substring_index(trimmed, " ", -1)))
+    return _either_order(text, f"{_CLOCK}:[0-5][0-9]").try_cast("timestamp_ntz")
 
 
 def parse_reading_date(text: Column | str) -> Column:
     """The dd-MM-yyyy date that a station reading's time starts with."""
-    return parse_day_first(F.substring(text, 1, 10), "-", padded=True)
+    return _year_first(text, _day_first("-", "{2}") + "(?s:.*)").try_cast("date")
 
 
-def parse_reading_time(text: Column) -> Column:
+def parse_reading_time(text: Column | str) -> Column:
     """Read a station reading's time, written exactly dd-MM-yyyy HH:mm."""
-    moment = _at_time(parse_reading_date(text), F.substring(text, 12, 5))
-    return F.when(text.rlike(rf"\A.{{10}} {_CLOCK}\z"), moment)
+    return _year_first(text, _day_first("-", "{2}", _CLOCK)).try_cast("timestamp_ntz")
 
 
 def assemble_date(year: Column, month: Column, day: Column) -> Column:

@@ -107,9 +107,13 @@ def cells(row: Column, tags: str = "td|th") -> Column:
 
 def cell_text(cell: Column) -> Column:
     """What a cell shows: tags removed, entities decoded, white space trimmed."""
-    bare = F.replace(F.regexp_replace(cell, _ANY_TAG, ""), F.lit("&apos;"), F.lit("'"))
-    decoder = F.lit("org.apache.commons.text.StringEscapeUtils")
-    return strip(F.coalesce(F.try_reflect(decoder, F.lit("unescapeHtml4"), bare), bare))
+    bare = F.when(cell.contains("<"), F.regexp_replace(cell, _ANY_TAG, "")).otherwise(cell)
+    decoded = F.try_reflect(
+        F.lit("org.apache.commons.text.StringEscapeUtils"),
+        F.lit("unescapeHtml4"),
+        F.replace(bare, F.lit("&apos;"), F.lit("'")),
+    )
+    return strip(F.coalesce(F.when(cell.contains("&"), decoded), bare))
 
 
 def cell_texts(row: Column, tags: str = "td|th") -> Column:

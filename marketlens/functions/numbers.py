@@ -10,7 +10,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marketlens.functions.text import strip
+from marketlens.functions.text import PADDING, WHITE_SPACE
 
 
 def finite(value: Column | str) -> Column:
@@ -29,14 +29,15 @@ def plain_integer(text: Column) -> Column:
     return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("int"))
 
 
-def parse_locale_number(text: Column | str) -> Column:
-    """Read dots as thousands marks and the comma as decimal mark: '1.234,56' is 1234.56."""
-    return plain_number(F.translate(strip(text), ",.", "."))
+def parse_comma_decimal(text: Column | str) -> Column:
+    """Read a comma or a point as decimal mark: ' 913,90' is 913.9, '1.234,50' is null."""
+    readable = F.rlike(text, F.lit(rf"\A{PADDING}[+-]?[0-9]+(?:[.,][0-9]+)?{PADDING}\z"))
+    return F.when(readable, F.translate(text, "," + WHITE_SPACE, ".").try_cast("double"))
 
 
-def parse_comma_decimal(text: Column | str) -> Column:
-    """Read a comma or a point as decimal mark: '913,90' is 913.9, '1.234,50' is null."""
-    return plain_number(F.translate(strip(text), ",", "."))
+def parse_locale_number(text: Column | str) -> Column:
+    """Read dots as thousands marks and the comma as decimal mark: '1.234,56' is 1234.56."""
+    return parse_comma_decimal(F.replace(text, F.lit(".")))
 
 
 def parse_percent(text: Column | str) -> Column:

@@ -13,6 +13,7 @@ WHITE_SPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+PADDING = r"\p{IsWhite_Space}*+"
 
 # What earlier tools wrote into text columns for a missing value.
 NULL_SPELLINGS = ("None", "nan")
@@ -23,9 +24,11 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def clean_text(text: Column | str) -> Column:
-    """Trim, and turn a spelled-out missing value into null. Case and empty text stay."""
-    trimmed = strip(text)
+def clean_text(name: str) -> Column:
+    """Trim a column, and turn a spelled-out missing value into null. Case and empty text stay."""
+    # Most values start and end in visible ASCII, and two comparisons spare them the trimming.
+    first, last = (F.substring(name, end, 1).between("!", "~") for end in (1, -1))
+    trimmed = F.when(first & last, F.col(name)).otherwise(strip(name))
     return F.when(~trimmed.isin(*NULL_SPELLINGS), trimmed)
 
 

@@ -31,13 +31,12 @@ def filter_options(observations: DataFrame) -> DataFrame:
 
     Qualities and channels are offered only where the channel indicator has a price for them.
     """
-    groups = observations.groupBy("product", "channel", "quality").agg(
-        F.count("*").alias("n"), F.collect_set("year_num").alias("years")
-    )
+    grade = ["product", "channel", "quality"]
+    years = observations.groupBy(*grade, "year_num").agg(F.count("*").alias("n"))
     supported = f"n >= {MIN_GROUP_ROWS} AND channel IS NOT NULL AND quality IS NOT NULL"
-    offers = groups.selectExpr(
+    offers = years.withColumn("n", F.sum("n").over(Window.partitionBy(*grade))).selectExpr(
         "product",
-        "explode(transform(years, year -> string(year))) AS year",
+        "string(year_num) AS year",
         f"if({supported}, quality, null) AS quality",
         f"if({supported}, channel, null) AS channel",
     )

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import round_even
 from marketlens.models.splits import split_moments
+from marketlens.observations import is_diesel
 from marketlens.operators import regression
 from marketlens.operators.joins import lookup
 from marketlens.schemas import weather_columns
 from marketlens.selection import ALL_TIME, Period
-from marketlens.vocabulary import DIESEL, WEATHER
+from marketlens.vocabulary import WEATHER
 
 MIN_ROWS = 30
 SIGNIFICANCE = 0.05
@@ -145,7 +146,7 @@ def compare_with_pruned(
 
 def score(records: DataFrame, models: DataFrame, features: Sequence[str] = WEATHER) -> DataFrame:
     """Compare enriched farm-product records with the price that their weather suggests."""
-    farm = records.where(F.lower("product") != DIESEL)
+    farm = records.where(~is_diesel())
     predicted = regression.predict("coefficients", features)
     return lookup(farm, models.select("product", "model.coefficients"), ["product"]).select(
         "record_id",

@@ -22,8 +22,9 @@ def read_prices(spark: SparkSession, path: str) -> DataFrame:
     return prices.withColumnsRenamed({"record_id": "obs_id", "year_num": "obs_year"})
 
 
-def _is_diesel() -> Column:
-    return F.lower("product") == DIESEL
+def is_diesel() -> Column:
+    """Whether the product is diesel, in any case. Comparing lengths first is far cheaper."""
+    return (F.octet_length("product") == len(DIESEL)) & (F.lower("product") == DIESEL)
 
 
 def _number(name: str) -> Column:
@@ -46,7 +47,7 @@ def priced(prices: DataFrame) -> DataFrame:
     columns = require_columns(prices, ["product", "price"]).columns
     weather = {name: finite(_number(name)) for name in WEATHER if name in columns}
     price = _number("price")
-    kept = prices.where(~_is_diesel() & (F.abs(price) < math.inf))
+    kept = prices.where(~is_diesel() & (F.abs(price) < math.inf))
     return kept.withColumns({"price": price, "log_price": F.log1p(price), **weather})
 
 
@@ -78,7 +79,7 @@ def discard_ledger(prices: DataFrame) -> DataFrame:
     """One row that accounts for what :func:`dated` keeps and, by first reason, what it drops."""
     fate = (
         F.when(F.col("product").isNull(), "n_no_product")
-        .when(_is_diesel(), "n_diesel")
+        .when(is_diesel(), "n_diesel")
         .when(finite(_number("price")).isNull(), "n_no_price")
         .when(_date(prices).isNull(), "n_no_date")
         .otherwise("n_final")

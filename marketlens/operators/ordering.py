@@ -31,23 +31,22 @@ def _sort_key(columns: Order) -> Column:
     return F.struct(*(column.alias(f"k{i}") for i, column in enumerate(as_columns)))
 
 
-def _slice_of(frame: DataFrame, key: Column, n_rows: int, n_slices: int) -> Column:
-    """A number that rises with ``key``, found by binary search among fixed cut points.
+def _with_slice(frame: DataFrame, key: Column, n_rows: int, n_slices: int) -> DataFrame:
+    """Add ``_slice``, which rises with ``key``, by binary search among fixed cut points.
 
     The cut points are a literal in the plan, so a retried task slices its rows the same way.
     """
-    keys = frame.select(key.alias("key"))
-    probes = keys.sample(min(1.0, n_slices * _PROBES_PER_SLICE / n_rows), seed=0)
+    keyed = frame.withColumns({"_key": key, "_slice": F.lit(0)})
+    probes = keyed.select("_key").sample(min(1.0, n_slices * _PROBES_PER_SLICE / n_rows), seed=0)
     stride = max(min(_PROBES_PER_SLICE, n_rows // n_slices), 1)
-    spaced = F.filter(F.sort_array(F.collect_list("key")), lambda _, i: (i + 1) % stride == 0)
+    spaced = F.filter(F.sort_array(F.collect_list("_key")), lambda _, i: (i + 1) % stride == 0)
     written, n_cuts = probes.agg(F.to_json(spaced), F.size(spaced)).first()
-    cuts = F.from_json(F.lit(written), ArrayType(keys.schema["key"].dataType))
-    steps = F.lit([1 << bit for bit in range(n_cuts.bit_length(), -1, -1)])
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= key, passed + step).otherwise(passed)
-
-    return F.aggregate(steps, F.lit(0), advance)
+    cuts = F.from_json(F.lit(written), ArrayType(keyed.schema["_key"].dataType))
+    for bit in reversed(range(n_cuts.bit_length())):
+        further = F.col("_slice") + 2**bit
+        reached = F.get(cuts, further - 1) <= F.col("_key")
+        keyed = keyed.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
+    return keyed.drop("_key")
 
 
 def _sliced(
@@ -60,8 +59,7 @@ def _sliced(
     if n_tasks <= 1:
         return frame, list(by)
     n_slices = _SLICES_PER_TASK * min(n_tasks, shuffle_width(spark))
-    slice_no = _slice_of(frame, _sort_key([*by, *order]), n_rows, n_slices)
-    return frame.withColumn("_slice", slice_no), [*by, "_slice"]
+    return _with_slice(frame, _sort_key([*by, *order]), n_rows, n_slices), [*by, "_slice"]
 
 
 def _earlier(by: Sequence[str], order: Order) -> WindowSpec:

@@ -239,7 +239,7 @@ def message_record(payload, schema):
         if kind == "string":
             return value if isinstance(value, str) else None
         if kind == "int":
-            return int(value) if re.fullmatch("[+-]?[0-9]+", str(value)) else None
+            return int(value) if re.fullmatch("[+-]?[0-9]{1,9}", str(value)) else None
         plain = isinstance(value, str) and re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", value)
         return float(value) if plain or type(value) in (int, float) else None
 
