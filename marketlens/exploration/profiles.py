@@ -23,7 +23,7 @@ MIN_SEASON_ROWS = 3
 FENCE = 1.5
 
 # Approximate quantiles are off by at most one in this many ranks.
-SKETCH_ACCURACY = 2000
+SKETCH_ACCURACY = 1000
 
 _PRODUCT = ["product"]
 
@@ -145,17 +145,21 @@ def _sketched(shares: dict[str, float]) -> list[Column]:
 
 def approximate_quantiles(observations: DataFrame) -> DataFrame:
     """Price quantiles per product, per district and overall, from fixed-size sketches."""
-    sets = observations.groupingSets([["product"], ["district"], []], "product", "district")
-    scope = "CASE grouping_id() WHEN 1 THEN 'product' WHEN 2 THEN 'district' ELSE 'global' END"
-    groups = sets.agg(
-        F.expr(f"{scope} AS scope"),
-        F.coalesce("product", "district").alias("group_name"),
-        F.count("*").alias("n"),
-        F.min("price").alias("price_min"),
-        *_sketched(QUANTILES),
-        F.max("price").alias("price_max"),
+
+    def summary(rows: DataFrame, scope: str, name: Column) -> DataFrame:
+        return rows.groupBy(F.lit(scope).alias("scope"), name.alias("group_name")).agg(
+            F.count("*").alias("n"),
+            F.min("price").alias("price_min"),
+            *_sketched(QUANTILES),
+            F.max("price").alias("price_max"),
+        )
+
+    # Three narrow scans beat grouping sets, whose many sketches push Spark into sorting.
+    return (
+        summary(observations, "product", F.col("product"))
+        .union(summary(observations.dropna(subset="district"), "district", F.col("district")))
+        .union(summary(observations, "global", F.lit(None).cast("string")))
     )
-    return groups.where("group_name IS NOT NULL OR scope = 'global'").drop("product", "district")
 
 
 def approximate_outlier_share(observations: DataFrame) -> DataFrame:

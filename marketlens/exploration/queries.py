@@ -38,7 +38,7 @@ def seasonal_cv_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketched price quantiles overall, per product and per district, in one pass."""
+    """Sketched price quantiles overall, per product and per district."""
     return profiles.approximate_quantiles(load_priced(spark, data_dir))
 
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marketlens.functions.text import strip
+from marketlens.functions.text import PADDING, strip
 from marketlens.vocabulary import MONTH_NAMES
 
 _YEAR = "(?!0000)[0-9]{4}"

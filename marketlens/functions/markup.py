@@ -14,20 +14,24 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.text import strip
 
-_NAME_END = r"(?=[\s/>])"
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
-_ANY_TAG = rf"</?[A-Za-z]{_ATTRIBUTES}(?:>|\z)"
+_NAME_END = r"[\s/>]"
+_ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^>=]*+)*+"""
+_ANY_TAG = rf"</?[A-Za-z]{_ATTRIBUTES}>?"
 _HIDDEN = rf"(?is)<(?:!--.*?(?:-->|\z)|(script|style){_NAME_END}.*?(?:</\1\s*>|\z))"
-_SECTIONS = "thead|tbody|tfoot"
+_SECTION = "t(?:head|body|foot)"
+ANY_CELL = "t[dh]"
 
 
-def _until(tags: str) -> str:
-    """Pattern for everything before the next opening or closing tag among ``tags``."""
-    return rf"(?:[^<]++|<(?!/?(?:{tags}){_NAME_END}))*+"
+def _pieces(markup: Column, tags: str) -> Column:
+    """Cut at every opening or closing tag among ``tags``; a piece starts just after the '<'."""
+    pieces = F.split(markup, f"(?i)<(?=/?{tags}{_NAME_END})")
+    return F.filter(pieces, lambda _, position: position > 0)
 
 
 def _elements(markup: Column, tags: str, ended_by: str) -> Column:
-    pattern = rf"(?i)<(?:{tags}){_NAME_END}{_ATTRIBUTES}>({_until(ended_by)})"
+    """What follows each opening tag among ``tags``, up to any tag among ``ended_by``."""
+    content = f"[^<]*+(?:<(?!/?{ended_by}{_NAME_END})[^<]*+)*+"
+    pattern = f"(?i)<{tags}(?={_NAME_END}){_ATTRIBUTES}>({content})"
     return F.regexp_extract_all(markup, F.lit(pattern), 1)
 
 
@@ -46,7 +50,7 @@ def _assign_to_table(state: Column, piece: Column) -> Column:
         F.when(outer.isNull(), found).otherwise(resumed).alias("found"),
         F.slice(open_tables, 2, F.size(open_tables)).alias("open"),
     )
-    return F.when(piece.startswith("</"), closed).otherwise(opened)
+    return F.when(piece.startswith("/"), closed).otherwise(opened)
 
 
 def tables(html: Column | str) -> Column:
@@ -54,15 +58,14 @@ def tables(html: Column | str) -> Column:
 
     A table inside a cell is a table of its own and is cut out of the one around it.
     """
-    visible = F.regexp_replace(html, _HIDDEN, "")
-    pieces = F.regexp_extract_all(visible, F.lit(rf"(?i)</?table{_NAME_END}{_until('table')}"), 0)
+    pieces = _pieces(F.regexp_replace(html, _HIDDEN, ""), "table")
     nothing = F.struct(F.array(), F.array()).cast("struct<found:array<string>,open:array<int>>")
     return F.aggregate(pieces, nothing, _assign_to_table, lambda state: state["found"])
 
 
 def has_class(table: Column, name: str) -> Column:
     """Whether ``name`` is one of the classes in a table's opening tag."""
-    opening = F.regexp_extract(table, rf"\A<{_ATTRIBUTES}", 0)
+    opening = F.regexp_extract(table, rf"\A{_ATTRIBUTES}", 0)
     classes = F.regexp_extract(opening, r"""(?i)\sclass\s*=\s*("[^"]*"|'[^']*'|\S+)""", 1)
     return classes.rlike(rf"""(?:\A|["'\s]){re.escape(name)}(?:["'\s]|\z)""")
 
@@ -80,12 +83,13 @@ def unclosed(markup: Column, tags: str) -> Column:
 
 def rows(markup: Column) -> Column:
     """The inner markup of each row."""
-    return _elements(markup, "tr", f"tr|{_SECTIONS}")
+    return _elements(markup, "tr", "t(?:r|head|body|foot)")
 
 
 def section_rows(table: Column, section: str) -> Column:
     """The rows inside a table's written thead, tbody or tfoot elements."""
-    return F.flatten(F.transform(_elements(table, section, _SECTIONS), rows))
+    own = F.filter(_pieces(table, _SECTION), lambda piece: F.lower(piece.substr(1, 5)) == section)
+    return F.flatten(F.transform(own, rows))
 
 
 def header_rows(table: Column) -> Column:
@@ -100,9 +104,9 @@ def body_rows(table: Column) -> Column:
     return F.when(has_tag(table, "tbody"), section_rows(table, "tbody")).otherwise(without_th)
 
 
-def cells(row: Column, tags: str = "td|th") -> Column:
+def cells(row: Column, tags: str = ANY_CELL) -> Column:
     """The inner markup of each of a row's cells; pass 'td' to leave out header cells."""
-    return _elements(row, tags, "td|th")
+    return _elements(row, tags, ANY_CELL)
 
 
 def cell_text(cell: Column) -> Column:
@@ -116,6 +120,6 @@ def cell_text(cell: Column) -> Column:
     return strip(F.coalesce(F.when(cell.contains("&"), decoded), bare))
 
 
-def cell_texts(row: Column, tags: str = "td|th") -> Column:
+def cell_texts(row: Column, tags: str = ANY_CELL) -> Column:
     """What each of a row's cells shows."""
     return F.transform(cells(row, tags), cell_text)

@@ -39,7 +39,8 @@ def split_fields(line: Column | str, separator: str) -> Column:
     """
     mark = re.escape(separator)
     field = rf'{mark}("(?:[^"]++|"")*+"(?={mark}|\z)|[^{mark}]*+)'
-    return F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(field), 1)
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(field), 1)
+    return F.when(F.contains(line, F.lit('"')), with_quotes).otherwise(F.split(line, mark))
 
 
 def unquote(field: Column) -> Column:

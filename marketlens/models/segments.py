@@ -12,7 +12,7 @@ from marketlens.functions.numbers import round_even
 from marketlens.models.weather import complete
 from marketlens.operators import scaling
 from marketlens.operators.joins import lookup
-from marketlens.operators.kmeans import GroupedKMeans, KMeansSettings, nearest_centre
+from marketlens.operators.kmeans import KMeansSettings, grouped_kmeans, nearest_centre
 from marketlens.operators.moments import moments
 from marketlens.operators.regression import principal_axes
 from marketlens.operators.staging import Staged, stage
@@ -51,8 +51,8 @@ class FeatureSpace:
         rows = self.points.selectExpr(
             "product AS group", "n", "obs_id AS id", "price AS payload", *self.coordinates
         )
-        kmeans = GroupedKMeans(rows, self.coordinates, self._scales.totals["n"], self._settings)
-        fits = kmeans.fit().withColumnRenamed("group", "product")
+        fits = grouped_kmeans(rows, self.coordinates, self._scales.totals["n"], self._settings)
+        fits = fits.withColumnRenamed("group", "product")
         dearer = "(other, j) -> other > own OR (other = own AND j < i)"
         numbers = f"transform(payload_means, (own, i) -> size(filter(payload_means, {dearer})))"
         return stage(fits.withColumn("cluster_nos", F.expr(numbers)))
@@ -69,14 +69,10 @@ class FeatureSpace:
 
     def centres(self) -> DataFrame:
         """Every fit's cluster centres in standard scores. Clusters count from the dearest."""
-        clusters = F.arrays_zip("cluster_nos", "sizes", "centres")
-        return self._fits.frame.select("product", "k", F.inline(clusters)).selectExpr(
-            "product",
-            "k",
-            "cluster_nos AS cluster_no",
-            "sizes AS n_rows",
-            *(f"centres[{i}] AS {name}" for i, name in enumerate(self.coordinates)),
-        )
+        clusters = self._fits.frame.selectExpr("*", "posexplode(cluster_nos) AS (i, cluster_no)")
+        width = len(self.coordinates)
+        scores = (f"centres[{width} * i + {at}] AS {z}" for at, z in enumerate(self.coordinates))
+        return clusters.selectExpr("product", "k", "cluster_no", "sizes[i] AS n_rows", *scores)
 
     def with_segments(self, points: DataFrame) -> DataFrame:
         """Add ``k``, ``cluster_no`` and ``silhouette`` from each product's chosen fit.

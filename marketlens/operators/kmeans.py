@@ -1,31 +1,30 @@
 """K-means for every group and every candidate k at once.
 
 Spark ML fits one model per call and measures silhouettes by squared distance. This operator
-fits all groups in the same few jobs, and every row takes part in every step:
+fits all groups in the same few passes over their blocks, and every row takes part in each:
 
-1. Each group's rows are hashed into blocks of bounded size.
-2. Blocks are condensed to weighted cells, which a tree of merges reduces to one small summary
-   per group. The restarts run on that summary.
-3. Lloyd's steps over all blocks move the best start until the fit has settled.
-4. A second summary, whose cells never span two clusters, gives sizes, inertia and silhouette.
+1. Rows are condensed to a bounded number of weighted cells per group, on which the restarts run.
+2. Lloyd's steps over all rows move each best start until the fit has settled.
+3. Cells that never span two clusters then give each fit's sizes, inertia and silhouette.
 """
 
 import logging
-import math
-from collections.abc import Callable, Iterator, Sequence
+import pickle
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.numerics import clustering
-from marketlens.operators.joins import lookup
+from marketlens.numerics import cells, lloyd
+from marketlens.operators.blocks import Blocks
 from marketlens.operators.staging import Staged, stage
 
 log = logging.getLogger(__name__)
 
+_STATE = "state binary, settled boolean"
+
 
 @dataclass(frozen=True)
 class KMeansSettings:
@@ -37,219 +36,109 @@ class KMeansSettings:
     settled_share: float = 0.005
     max_passes: int = 100
     block_rows: int = 65_536
-    merge_width: int = 64
-    seed_cells: int = 256
+    fan_in: int = 32
+    restart_cells: int = 256
+    start_cells: int = 16_384
     score_cells: int = 768
 
 
+def grouped_kmeans(
+    rows: DataFrame, coordinates: Sequence[str], n_rows: int, settings: KMeansSettings
+) -> DataFrame:
+    """Fit every k from 2 up to ``max_k`` or the group's number of distinct points.
+
+    ``rows`` are laid out for :class:`Blocks` and have a ``payload``, which is not clustered
+    but averaged per cluster. The result has ``group``, ``k``, ``n``, ``inertia``,
+    ``silhouette``, ``chosen`` (the best silhouette, the smaller k on a tie), and the arrays
+    ``centres`` (one centre after another), ``sizes`` and ``payload_means``.
+    """
+    # Single precision hides last-bit noise in the coordinates, so reruns agree.
+    values = [F.col("payload"), *(F.col(name).cast("float") for name in coordinates)]
+    blocks = Blocks(rows, values, n_rows, settings.block_rows, settings.fan_in)
+    return _score(blocks, _settle(blocks, _start(blocks, settings), settings), settings)
+
+
 def nearest_centre(centres: str, coordinates: Sequence[str], max_k: int) -> Column:
-    """Index of the entry in the array column ``centres`` that is nearest to the row."""
+    """Index of the centre, in a fit's array column ``centres``, that is nearest to the row."""
 
     def distance(i: int) -> str:
-        gaps = [f"(float({x}) - get({centres}, {i})[{axis}])" for axis, x in enumerate(coordinates)]
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+        terms = enumerate(coordinates, start=i * len(coordinates))
+        return " + ".join(f"pow(float({x}) - get({centres}, {at}), 2)" for at, x in terms)
 
     distances = f"array({', '.join(distance(i) for i in range(max_k))})"
     return F.expr(f"int(array_position({distances}, array_min({distances}))) - 1")
 
 
-def _flat_map(frame: DataFrame, step: Callable[..., Iterator[tuple]], schema: str) -> DataFrame:
-    """Apply ``step`` to each of the few, large rows of ``frame``."""
+def _start(blocks: Blocks, settings: KMeansSettings) -> DataFrame:
+    fine, coarse, max_k = settings.start_cells, settings.restart_cells, settings.max_k
+    restarts, seed, share = settings.restarts, settings.seed, settings.settled_share
 
-    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if found := [result for row in batch.itertuples() for result in step(row)]:
-                yield pd.DataFrame(found)
+    def summarise(block, _):
+        return cells.from_rows(block[0], block[1:], fine)
 
-    return frame.mapInPandas(apply, f"group string, {schema}")
+    def combine(summaries):
+        return cells.condense(np.hstack(summaries), fine)
 
+    def finish(summary, _):
+        few = cells.condense(summary, coarse)
+        fits = [
+            lloyd.polish(summary, lloyd.best_start(few, k, restarts, seed), share / 5)
+            for k in range(2, min(max_k, few.shape[1]) + 1)
+        ]
+        if fits:
+            yield pickle.dumps(fits), all(fit["settled"] for fit in fits)
 
-class GroupedKMeans:
-    """Fits for the rows of a frame with the columns ``group``, ``n``, ``id`` and ``payload``.
+    return blocks.aggregate(None, summarise, combine, finish, _STATE)
 
-    ``n`` is the group's row count and ``id`` is unique. ``payload`` is not clustered, but
-    its mean is reported per cluster. ``n_rows`` is the size of the whole frame.
-    """
 
-    def __init__(
-        self, rows: DataFrame, coordinates: Sequence[str], n_rows: int, settings: KMeansSettings
-    ):
-        self._settings = settings
-        self._width = len(coordinates)
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        self._tasks = max(cores, math.ceil(n_rows / (settings.merge_width * settings.block_rows)))
-        n_blocks = F.ceil(F.col("n") / settings.block_rows)
-        # Single precision hides last-bit noise in the coordinates, so reruns agree.
-        row = F.array("payload", *(F.col(name).cast("float") for name in coordinates))
-        blocks = (
-            rows.select("group", n_blocks.alias("n_blocks"), row.alias("row"), "id")
-            .withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks"))
-            .repartition(self._tasks, "group", "block")
-            .groupBy("group", "block", "n_blocks")
-            .agg(F.flatten(F.collect_list("row")).alias("rows"))
-        )
-        self._blocks = stage(blocks, widest=F.max("n_blocks"))
-
-    def fit(self) -> DataFrame:
-        """One row per group and k, from 2 up to ``max_k`` or the number of distinct points.
-
-        Columns: ``group``, ``k``, ``n``, ``inertia``, ``silhouette``, ``chosen`` (the best
-        silhouette, the smaller k on a tie), and per cluster the arrays ``centres``, ``sizes``
-        and ``payload_means``.
-        """
-        settled = self._settle(self._seeds())
-        fits = F.sort_array(F.collect_list(F.struct("k", "centres"))).alias("fits")
-        return self._score(stage(settled.groupBy("group").agg(fits)))
-
-    def _unpacker(self) -> Callable:
-        width = self._width
-
-        def unpack(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            columns = np.ascontiguousarray(rows.reshape(-1, width + 1).T)
-            return columns[0], columns[1:]
-
-        return unpack
-
-    def _merge_summaries(self, summaries: DataFrame, limit: int) -> DataFrame:
-        """Reduce the blocks' ``cells`` to one row per group, a bounded number at a time."""
-        height, fan_in = self._width + 4, self._settings.merge_width
-
-        def merge(row):
-            cells = np.hstack([part["cells"].reshape(height, -1) for part in row.parts])
-            yield row.group, row.block, clustering.condense(cells, limit).ravel()
-
-        remaining = self._blocks.totals["widest"] or 0
-        while remaining > 1:
-            parts = (
-                summaries.selectExpr(
-                    "group", f"block DIV {fan_in} AS block", "struct(block, cells) AS part"
-                )
-                .repartition(self._tasks, "group", "block")
-                .groupBy("group", "block")
-                .agg(F.sort_array(F.collect_list("part")).alias("parts"))
-            )
-            summaries = _flat_map(parts, merge, "block bigint, cells array<double>")
-            remaining = math.ceil(remaining / fan_in)
-        return summaries
-
-    def _seeds(self) -> DataFrame:
-        unpack, height = self._unpacker(), self._width + 4
-        limit, max_k = self._settings.seed_cells, self._settings.max_k
-        restarts, seed = self._settings.restarts, self._settings.seed
-
-        def summarise(row):
-            cells = clustering.as_cells(*unpack(row.rows))
-            yield row.group, row.block, clustering.condense(cells, limit).ravel()
-
-        def start(row):
-            cells = row.cells.reshape(height, -1)
-            for k in range(2, min(max_k, cells.shape[1]) + 1):
-                yield row.group, k, clustering.best_centres(cells, k, restarts, seed).ravel(), None
-
-        summaries = _flat_map(self._blocks.frame, summarise, "block bigint, cells array<double>")
-        schema = "k int, centres array<double>, previous array<double>"
-        return _flat_map(self._merge_summaries(summaries, limit), start, schema)
-
-    def _lloyd_pass(self, fits: Staged) -> DataFrame:
-        """Move each fit's ``centres`` to its clusters' means, keeping the ``previous`` ones.
-
-        A fit that has settled keeps the centres whose clusters were just shown to be stable.
-        A group that fits in one block converges within its task.
-        """
-        unpack, width = self._unpacker(), self._width
-
-        def assign(row):
-            points = unpack(row.rows)[1]
-            for fit in row.fits:
-                k, centres, previous = fit["k"], fit["centres"], fit["previous"]
-                if row.n_blocks == 1:
-                    ones, start = np.ones(points.shape[1]), centres.reshape(1, k, width)
-                    centres = previous = clustering.converge(points, ones, start)[0].ravel()
-                labels = clustering.nearest(points, centres.reshape(k, width))
-                stayed = np.zeros(len(labels), bool)
-                if previous is not None:
-                    stayed = labels == clustering.nearest(points, previous.reshape(k, width))
-                gaps = ((points.T - centres.reshape(k, width)[labels]) ** 2).sum(axis=1)
-                farthest = np.append(gaps.max(), points[:, gaps.argmax()])
-                for cluster in range(k):
-                    own = labels == cluster
-                    counts = int(own.sum()), int((own & ~stayed).sum())
-                    sums = points[:, own].sum(axis=1)
-                    yield row.group, k, centres, previous, cluster, *counts, sums, farthest
-
-        partial = _flat_map(
-            lookup(self._blocks.frame, fits, ["group"], "inner"),
-            assign,
-            "k int, centres array<double>, previous array<double>, cluster int,"
-            " size bigint, moved bigint, sums array<double>, farthest array<double>",
-        )
-        mean = ", ".join(f"sum(sums[{axis}]) / sum(size)" for axis in range(width))
-        fit = ["group", "k", "centres", "previous"]
-        clusters = partial.groupBy(*fit, "cluster").agg(
-            F.expr("sum(size) AS size"),
-            F.expr("sum(moved) AS moved"),
-            # A cluster that lost all its rows restarts at the worst-fitted row.
-            F.expr(f"if(sum(size) > 0, array({mean}), slice(max(farthest), 2, {width})) AS mean"),
-        )
-        few_moved = f"sum(moved) <= {self._settings.settled_share} * sum(size)"
-        return (
-            clusters.groupBy(*fit)
-            .agg(
-                F.expr(f"{few_moved} AND min(size - moved) > 0 AS settled"),
-                F.expr("flatten(sort_array(collect_list(struct(cluster, mean))).mean) AS means"),
-            )
-            .selectExpr(
-                "group",
-                "k",
-                "settled",
-                "if(settled, previous, means) AS centres",
-                "centres AS previous",
-            )
-        )
-
-    def _settle(self, fits: DataFrame) -> DataFrame:
-        done = None
-        for _ in range(self._settings.max_passes):
-            listed = F.collect_list(F.struct("k", "centres", "previous")).alias("fits")
-            moved = self._lloyd_pass(stage(fits.groupBy("group").agg(listed)))
-            state = stage(moved.union(done) if done else moved, open=F.count_if(~F.col("settled")))
-            if not state.totals["open"]:
-                break
-            done, fits = state.frame.where("settled"), state.frame.where("NOT settled")
-        else:
-            log.warning("%d k-means fits were still moving at the last pass", state.totals["open"])
-        return state.frame
-
-    def _score(self, fits: Staged) -> DataFrame:
-        unpack, width, limit = self._unpacker(), self._width, self._settings.score_cells
-
-        def summarise(row):
-            payload, points = unpack(row.rows)
-            labels = [clustering.nearest(points, f["centres"].reshape(-1, width)) for f in row.fits]
-            tags = np.ravel_multi_index(labels, [fit["k"] for fit in row.fits])
-            cells = clustering.condense(clustering.as_cells(payload, points, tags), limit)
-            yield row.group, row.block, cells.ravel()
-
-        def measure(row):
-            cells = row.cells.reshape(width + 4, -1)
-            weights, distances = cells[clustering.WEIGHT], clustering.cell_distances(cells)
-            ks = [fit["k"] for fit in row.fits]
-            labelings = np.unravel_index(cells[clustering.TAG].astype(int), ks)
-            scores = [
-                round(clustering.silhouette(distances, weights, labels, k), 9)
-                for k, labels in zip(ks, labelings)
-            ]
-            for i, (k, labels) in enumerate(zip(ks, labelings)):
-                centres = row.fits[i]["centres"].reshape(k, width)
-                sizes, payload_means, inertia = clustering.cluster_totals(cells, labels, k)
-                quality = inertia, scores[i], i == scores.index(max(scores))
-                yield row.group, k, int(sizes.sum()), *quality, list(centres), sizes, payload_means
-
-        tagged = lookup(self._blocks.frame, fits, ["group"], "inner")
-        summaries = _flat_map(tagged, summarise, "block bigint, cells array<double>")
-        return _flat_map(
-            lookup(self._merge_summaries(summaries, limit), fits, ["group"], "inner", fits.frame),
-            measure,
-            "k int, n bigint, inertia double, silhouette double, chosen boolean,"
-            " centres array<array<double>>, sizes array<bigint>, payload_means array<double>",
-        )
+def _settle(blocks: Blocks, states: DataFrame, settings: KMeansSettings) -> Staged:
+    share = settings.settled_share
+
+    def summarise(block, fits):
+        return [lloyd.tally(block[1:], fit) for fit in fits if not fit["settled"]]
+
+    def combine(summaries):
+        return [lloyd.add_tallies(tallies) for tallies in zip(*summaries)]
+
+    def finish(tallies, fits):
+        pending = iter(tallies)
+        fits = [fit if fit["settled"] else lloyd.advance(fit, next(pending), share) for fit in fits]
+        yield pickle.dumps(fits), all(fit["settled"] for fit in fits)
+
+    n_moving = F.count_if(~F.col("settled"))
+    staged = stage(states, moving=n_moving)
+    for _ in range(settings.max_passes):
+        if not staged.totals["moving"]:
+            return staged
+        moving = staged.derive(staged.frame.where("NOT settled"))
+        moved = blocks.aggregate(moving, summarise, combine, finish, _STATE)
+        staged = stage(moved.union(staged.frame.where("settled")).hint("rebalance"), moving=n_moving)
+    log.warning("%d groups were still moving at the last k-means pass", staged.totals["moving"])
+    return staged
+
+
+def _score(blocks: Blocks, states: Staged, settings: KMeansSettings) -> DataFrame:
+    limit = settings.score_cells
+
+    def summarise(block, fits):
+        labelings = [lloyd.nearest(block[1:], fit["centres"])[0] for fit in fits]
+        tags = np.ravel_multi_index(labelings, [len(fit["centres"]) for fit in fits])
+        return cells.from_rows(block[0], block[1:], limit, tags)
+
+    def combine(summaries):
+        return cells.condense(np.hstack(summaries), limit)
+
+    def finish(summary, fits):
+        ks = [len(fit["centres"]) for fit in fits]
+        labelings = np.unravel_index(summary[cells.TAG].astype(int), ks)
+        scores = np.round(cells.silhouettes(summary, labelings), 9)
+        for i, (k, fit) in enumerate(zip(ks, fits)):
+            sizes, payload_means, inertia = cells.cluster_totals(summary, labelings[i], k)
+            quality = inertia, scores[i], i == scores.argmax()
+            yield k, sizes.sum(), *quality, fit["centres"].ravel(), sizes, payload_means
+
+    schema = """
+        k int, n bigint, inertia double, silhouette double, chosen boolean,
+        centres array<double>, sizes array<bigint>, payload_means array<double>
+    """
+    return blocks.aggregate(states, summarise, combine, finish, schema)

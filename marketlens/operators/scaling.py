@@ -17,13 +17,11 @@ def min_max_score(value: Column, low: Column, high: Column) -> Column:
 
 
 def scales(rows: DataFrame, by: Sequence[str], variables: Sequence[str]) -> DataFrame:
-    """Per group, ``n`` and the arrays ``means`` and ``deviations`` (population form)."""
-    means = ", ".join(f"avg({name})" for name in variables)
-    deviations = ", ".join(f"if(min({v}) < max({v}), stddev_pop({v}), 0)" for v in variables)
+    """Per group, ``n`` and each variable's mean and population deviation."""
     return rows.groupBy(*by).agg(
         F.expr("count(*) AS n"),
-        F.expr(f"array({means}) AS means"),
-        F.expr(f"array({deviations}) AS deviations"),
+        *(F.expr(f"avg({x}) AS _mean_{x}") for x in variables),
+        *(F.expr(f"if(min({x}) < max({x}), stddev_pop({x}), 0) AS _std_{x}") for x in variables),
     )
 
 
@@ -34,8 +32,6 @@ def standardize(
 
     A variable that is constant within a group scores 0.
     """
-    scores = {
-        f"z_{name}": F.expr(f"coalesce(try_divide({name} - means[{i}], deviations[{i}]), 0)")
-        for i, name in enumerate(variables)
-    }
-    return lookup(rows, group_scales, by, "inner").withColumns(scores).drop("means", "deviations")
+    scores = (f"if(_std_{x} > 0, ({x} - _mean_{x}) / _std_{x}, 0) AS z_{x}" for x in variables)
+    scored = lookup(rows, group_scales, by, "inner").selectExpr("*", *scores)
+    return scored.drop(*(f"_{kind}_{x}" for kind in ("mean", "std") for x in variables))

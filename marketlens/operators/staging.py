@@ -95,7 +95,7 @@ def stage(frame: DataFrame, **totals: Column) -> Staged:
 def spread(frame: DataFrame) -> DataFrame:
     """Give every core a share of a small input before costly parsing; large ones pass as is."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if frame.rdd.getNumPartitions() * 2 <= cores else frame
+    return frame.repartition(cores) if frame.rdd.getNumPartitions() < 2 * cores else frame
 
 
 def with_parsed(frame: DataFrame, **columns: Column) -> DataFrame:

@@ -15,20 +15,24 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
+_LIKE_OTHER_JSON = r"\A(?:[\[{]|(?:true|false|-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)\z)"
 
 
 def _typed(field: StructField) -> Column:
-    """A payload's value for ``field``; null if its JSON type does not suit the column."""
-    value = f"record.{field.name}"
-    kind = f"schema_of_variant({value})"
-    text = F.expr(f"if({kind} = 'STRING', string({value}), null)")
-    if field.dataType == StringType():
-        return text
+    """A payload's value for ``field``; null if its JSON type does not suit the column.
+
+    Values arrive as text, which nearly always shows their type. Only for text such as 5 in a
+    string column, or 1e2 in a numeric one, is the payload asked whether it was quoted.
+    """
+    text = F.col(f"record.{field.name}")
     if field.dataType == IntegerType():
-        number = F.expr(f"if({kind} = 'BIGINT', try_cast({value} AS int), null)")
-        return F.coalesce(number, plain_integer(text))
-    number = F.expr(f"if({kind} IN ('STRING', 'BOOLEAN'), null, try_cast({value} AS double))")
-    return F.coalesce(number, plain_number(text))
+        return plain_integer(text)
+    as_written = F.from_json("payload", f"{field.name} variant")[field.name]
+    quoted = F.schema_of_variant(as_written) == "STRING"
+    if field.dataType == StringType():
+        return F.when(text.isNotNull() & (~text.rlike(_LIKE_OTHER_JSON) | quoted), text)
+    unquoted = F.when(text.isNotNull() & ~quoted, text.try_cast("double"))
+    return F.coalesce(plain_number(text), unquoted)
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -39,7 +43,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     envelope whose closing field is reached only if nothing is missing or left over.
     """
     record = StructType.fromDDL(RECORD)
-    fields = ", ".join(f"{name} variant" for name in record.names)
+    fields = ", ".join(f"{name} string" for name in record.names)
     envelope = F.from_json(
         F.concat(F.lit('{"records":['), "payload", F.lit('],"complete":true}')),
         f"records array<struct<{fields}>>, complete boolean, broken string",

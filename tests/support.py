@@ -1,16 +1,21 @@
 """Building input tables and comparing results."""
 
+import itertools
 import math
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from marketlens.schemas import TABLES
+from marketlens.sources.tables import Table
 
 
 def rows_of(frame):
@@ -88,3 +93,20 @@ def grouped(rows, *keys):
         key = row[keys[0]] if len(keys) == 1 else tuple(row[name] for name in keys)
         groups.setdefault(key, []).append(row)
     return groups
+
+
+@contextmanager
+def stop_at_commit(number, after=False):
+    """Expect the enclosed job to die just before, or just ``after``, its n-th table commit."""
+    commit, counter = Table._commit, itertools.count(1)
+
+    def interrupted(*arguments):
+        stops = next(counter) == number
+        if after or not stops:
+            commit(*arguments)
+        if stops:
+            raise RuntimeError("stopped for the test")
+
+    with mock.patch.object(Table, "_commit", interrupted):
+        with pytest.raises(Exception, match="stopped for the test"):
+            yield
