@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.joins import lookup
 from marketlens.operators.ordering import numbered
-from marketlens.operators.staging import stage
+from marketlens.operators.staging import Staged, stage
 
 CODED = ("district", "channel", "variety")
 NO_CATEGORY = -1
@@ -23,11 +23,10 @@ def category_codes(products: DataFrame, columns: Sequence[str] = CODED) -> DataF
     return codes.select("column_name", "category", F.col("code").cast("int"), "n_records")
 
 
-def with_codes(rows: DataFrame, products: DataFrame, columns: Sequence[str] = CODED) -> DataFrame:
-    """Add ``<column>_index`` to ``rows``, which are ``products`` with further columns."""
-    codes = stage(category_codes(products, columns))
-    for name in columns:
+def with_codes(products: DataFrame, codes: Staged, key_source: DataFrame | None = None) -> DataFrame:
+    """Add ``<column>_index`` for each coded column from the staged :func:`category_codes`."""
+    for name in CODED:
         own = codes.frame.where(F.col("column_name") == name)
         own = own.selectExpr(f"category AS {name}", f"code AS {name}_index")
-        rows = lookup(rows, codes.derive(own), [name], key_source=products)
-    return rows.fillna(NO_CATEGORY, [f"{name}_index" for name in columns])
+        products = lookup(products, codes.derive(own), [name], key_source=key_source)
+    return products.fillna(NO_CATEGORY, [f"{name}_index" for name in CODED])

@@ -63,12 +63,16 @@ def _measured(days: Staged) -> DataFrame:
     return joined.select(*PLACE_AND_DAY, "n_product", *CONDITIONS)
 
 
-def _filled(measured: DataFrame) -> Staged:
-    """Fill gaps with the district's mean, then with the mean of all values by then, or 0."""
+def filled(days: Staged) -> Staged:
+    """Complete conditions for each of the :func:`place_days` that has product records.
+
+    Gaps take the district's mean, then the mean of all values present by then, or else 0.
+    The district's window holds one row per day, so the calendar bounds it.
+    """
     weighted = {name: F.sum(F.col(name) * F.col("n_product")) for name in CONDITIONS}
     weights = {name: F.expr(f"sum(if({name} IS NULL, null, n_product))") for name in CONDITIONS}
     district, known = Window.partitionBy("district"), F.col("district").isNotNull()
-    by_district = measured.withColumns(
+    by_district = _measured(days).withColumns(
         {
             name: F.coalesce(
                 name, F.when(known, weighted[name].over(district) / weights[name].over(district))
@@ -80,14 +84,16 @@ def _filled(measured: DataFrame) -> Staged:
     return staged.derive(staged.frame.fillna(dict(staged.totals)).drop("n_product"))
 
 
-def with_conditions(products: DataFrame, days: Staged) -> DataFrame:
-    """Replace the product records' own weather by that of their district and day, gaps filled."""
-    return lookup(products.drop(*WEATHER), _filled(_measured(days)), PLACE_AND_DAY)
+def with_conditions(
+    products: DataFrame, conditions: Staged, key_source: DataFrame | None = None
+) -> DataFrame:
+    """Replace the product records' own weather by the conditions of their district and day."""
+    return lookup(products.drop(*WEATHER), conditions, PLACE_AND_DAY, key_source=key_source)
 
 
 def enrich(records: DataFrame) -> DataFrame:
     """The product records, each with a complete set of weather measures and an exchange rate."""
-    return with_conditions(records.where(is_product()), place_days(records))
+    return with_conditions(records.where(is_product()), filled(place_days(records)))
 
 
 def coverage(records: DataFrame) -> DataFrame:

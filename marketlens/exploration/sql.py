@@ -41,8 +41,9 @@ SELECT scope, product, count(*) AS n, round_even(avg(price), 3) AS price_mean,
        END AS skewness,
        CASE WHEN n >= 4 THEN if(min(price) = max(price), 0, round_even(kurtosis(price - q1), 3))
        END AS kurtosis,
-       round_even(quantile_cont(price, 0.05), 3) AS p05, round_even(min(q1), 3) AS q1,
-       round_even(min(q3), 3) AS q3, round_even(quantile_cont(price, 0.95), 3) AS p95,
+       round_even(round(1000 * quantile_cont(price, 0.05), 4), 0) / 1000 AS p05,
+       round_even(min(q1), 3) AS q1, round_even(min(q3), 3) AS q3,
+       round_even(round(1000 * quantile_cont(price, 0.95), 4), 0) / 1000 AS p95,
        count(*) FILTER (price < lower_fence OR price > upper_fence) AS n_outliers
 FROM fenced GROUP BY scope, product
 """

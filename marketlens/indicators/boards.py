@@ -15,10 +15,6 @@ from marketlens.indicators.totals import PRODUCT_MONTH
 from marketlens.operators.joins import lookup
 from marketlens.operators.ordering import numbered
 from marketlens.operators.staging import stage
-from marketlens.selection import Period
-
-# The month that the operational boards open on.
-REFERENCE_MONTH = Period(2025, 3)
 
 
 def _position(*order: str) -> Column:
@@ -151,9 +147,9 @@ def stability_board(months: DataFrame) -> DataFrame:
     )
 
 
-def sell_signal_board(observations: DataFrame, month: Period = REFERENCE_MONTH) -> DataFrame:
-    """One month's daily prices beside the reference price, with the days to wait marked."""
-    return selling.sell_signal(observations.where(month.names())).select(
+def sell_signal_board(signals: DataFrame) -> DataFrame:
+    """Daily prices beside the reference price, with the days to wait marked."""
+    return signals.select(
         *selling.PRODUCT_DAY,
         _position("obs_date").alias("point_no"),
         show.day_label(F.col("obs_date")).alias("day_label"),

@@ -162,10 +162,11 @@ def stability_board(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sell_signal_board(
-    spark: SparkSession, data_dir: str, month: Period = boards.REFERENCE_MONTH
+    spark: SparkSession, data_dir: str, year: int = 2025, month: int = 3
 ) -> DataFrame:
     """One month's sell signals as formatted lines and chart points."""
-    return boards.sell_signal_board(load_dated(spark, data_dir), month)
+    rows = observations.dated_in_month(load(spark, data_dir, "market_prices"), year, month)
+    return boards.sell_signal_board(selling.sell_signal(rows))
 
 
 def harvest_board(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +48,7 @@ def priced(prices: DataFrame) -> DataFrame:
     columns = require_columns(prices, ["product", "price"]).columns
     weather = {name: finite(_number(name)) for name in WEATHER if name in columns}
     price = _number("price")
-    kept = prices.where(~is_diesel() & (F.abs(price) < math.inf))
+    kept = prices.where(F.col("product").isNotNull() & ~is_diesel() & (F.abs(price) < math.inf))
     return kept.withColumns({"price": price, "log_price": F.log1p(price), **weather})
 
 
@@ -65,6 +66,13 @@ def dated(prices: DataFrame) -> DataFrame:
     )
 
 
+def dated_in_month(prices: DataFrame, year: int, month: int) -> DataFrame:
+    """The :func:`dated` rows of one month. The test on the stored date reaches the scan."""
+    first_day = F.lit(date(year, month, 1))
+    inside = F.col("obs_date").between(first_day, F.last_day(first_day))
+    return dated(prices.where(inside | F.col("obs_date").isNull())).where(inside)
+
+
 def load_priced(spark: SparkSession, data_dir: str) -> DataFrame:
     """The :func:`priced` rows of a data folder's price archive."""
     return priced(load(spark, data_dir, "market_prices"))

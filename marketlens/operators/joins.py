@@ -11,7 +11,7 @@ from marketlens.operators.staging import Staged, stage
 from marketlens.session import broadcast_bytes, shuffle_width
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Equi-join in which a null key matches a null key; keeps the left side's key columns."""
     renamed = {key: f"_right_{key}" for key in keys}
     matches = " AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items())
@@ -34,17 +34,16 @@ def lookup(
     """
     staged = table if isinstance(table, Staged) else stage(table)
     if staged.size <= broadcast_bytes(facts.sparkSession):
-        return join_on(facts, F.broadcast(staged.frame), keys, how)
+        return _join(facts, F.broadcast(staged.frame), keys, how)
 
     hot = F.broadcast(_hot_keys(facts if key_source is None else key_source, keys))
     salts = F.coalesce("_salts", F.lit(1))
-    salted = join_on(facts, hot, keys, "left").withColumn(
-        "_salt", F.pmod(F.hash(*facts.columns), salts)
-    )
-    copies = join_on(staged.frame, hot, keys, "left").withColumn(
+    # Salting by input partition reads no extra column, and a retried task salts the same way.
+    salted = _join(facts, hot, keys, "left").withColumn("_salt", F.spark_partition_id() % salts)
+    copies = _join(staged.frame, hot, keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )
-    joined = join_on(salted.drop("_salts"), copies.drop("_salts"), [*keys, "_salt"], how)
+    joined = _join(salted.drop("_salts"), copies.drop("_salts"), [*keys, "_salt"], how)
     return joined.drop("_salt")
 
 

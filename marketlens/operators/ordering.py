@@ -1,8 +1,9 @@
 """Exact running totals, row numbers and carried values over groups of any size.
 
-A plain window sorts each group in one task. Here the sort order is cut into slices of about
-equal size, windows run inside a slice, and each slice then receives what the slices before
-it contribute. The cut points only balance the work; any choice gives the same result.
+A plain window sorts each group in one task, so it is used only once the largest group has been
+measured to fit there. Otherwise the sort order is cut into slices of about equal size and the
+windows run inside a slice, which opens with one extra row that sums up the slices before it.
+The cut points only balance the work; any choice of them gives the same result.
 
 ``order`` columns sort ascending with nulls first and must tell a group's rows apart.
 """
@@ -10,14 +11,13 @@ it contribute. The cut points only balance the work; any choice gives the same r
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from marketlens.operators.joins import join_on
-from marketlens.operators.staging import Staged
+from marketlens.operators.staging import Staged, computed_once
 from marketlens.session import rows_per_task, shuffle_width
 
 Order = Sequence[Column | str]
@@ -31,41 +31,73 @@ def _sort_key(columns: Order) -> Column:
     return F.struct(*(column.alias(f"k{i}") for i, column in enumerate(as_columns)))
 
 
-def _with_slice(frame: DataFrame, key: Column, n_rows: int, n_slices: int) -> DataFrame:
-    """Add ``_slice``, which rises with ``key``, by binary search among fixed cut points.
+def _rows_to_slice(rows: DataFrame | Staged, by: Sequence[str]) -> tuple[DataFrame, int]:
+    """The frame, with its number of rows if some group is too large for a task, else with 0."""
+    frame = rows.frame if isinstance(rows, Staged) else rows
+    limit = rows_per_task(frame.sparkSession)
+    if isinstance(rows, Staged) and rows.rows <= limit:
+        return frame, 0
+    n_rows, largest = frame.groupBy(*by).count().agg(F.sum("count"), F.max("count")).first()
+    return frame, n_rows if n_rows and largest > limit else 0
+
+
+def _sliced(frame: DataFrame, by: Sequence[str], order: Order, n_rows: int) -> DataFrame:
+    """Add ``_slice``, found by binary search, and ``_is_cut`` for groups that span slices.
 
     The cut points are a literal in the plan, so a retried task slices its rows the same way.
+    Their number is bounded by the session's shuffle width, not by the data.
     """
-    keyed = frame.withColumns({"_key": key, "_slice": F.lit(0)})
+    spark = frame.sparkSession
+    n_tasks = min(math.ceil(n_rows / rows_per_task(spark)), shuffle_width(spark))
+    n_slices = _SLICES_PER_TASK * n_tasks
+    keyed = frame.withColumns({"_key": _sort_key([*by, *order]), "_slice": F.lit(0)})
     probes = keyed.select("_key").sample(min(1.0, n_slices * _PROBES_PER_SLICE / n_rows), seed=0)
     stride = max(min(_PROBES_PER_SLICE, n_rows // n_slices), 1)
     spaced = F.filter(F.sort_array(F.collect_list("_key")), lambda _, i: (i + 1) % stride == 0)
     written, n_cuts = probes.agg(F.to_json(spaced), F.size(spaced)).first()
     cuts = F.from_json(F.lit(written), ArrayType(keyed.schema["_key"].dataType))
+
+    passed = F.col("_slice")
     for bit in reversed(range(n_cuts.bit_length())):
-        further = F.col("_slice") + 2**bit
-        reached = F.get(cuts, further - 1) <= F.col("_key")
-        keyed = keyed.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
-    return keyed.drop("_key")
+        reached = F.get(cuts, passed + (2**bit - 1)) <= F.col("_key")
+        keyed = keyed.withColumn("_slice", passed + F.when(reached, 2**bit).otherwise(0))
 
+    def in_own_group(cut: Column) -> Column:
+        return _sort_key([cut[f"k{i}"] for i in range(len(by))]) == _sort_key(by)
 
-def _sliced(
-    rows: DataFrame | Staged, by: Sequence[str], order: Order
-) -> tuple[DataFrame, list[str]]:
-    """The rows and the columns that bound a window: ``by``, plus a slice if they are many."""
-    frame, n_rows = (rows.frame, rows.rows) if isinstance(rows, Staged) else (rows, rows.count())
-    spark = frame.sparkSession
-    n_tasks = math.ceil(n_rows / rows_per_task(spark))
-    if n_tasks <= 1:
-        return frame, list(by)
-    n_slices = _SLICES_PER_TASK * min(n_tasks, shuffle_width(spark))
-    return _with_slice(frame, _sort_key([*by, *order]), n_rows, n_slices), [*by, "_slice"]
+    is_cut = in_own_group(F.get(cuts, passed - 1)) | in_own_group(F.get(cuts, passed))
+    return computed_once(keyed, _is_cut=is_cut).drop("_key")
 
 
 def _earlier(by: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _fold(
+    rows: DataFrame | Staged,
+    by: Sequence[str],
+    order: Order,
+    over_earlier: Callable[[DataFrame, WindowSpec], DataFrame],
+    per_slice: Sequence[Column],
+    as_opener: Sequence[str],
+) -> DataFrame:
+    """Apply ``over_earlier`` with a window over each row's predecessors in its group.
+
+    ``per_slice`` aggregates a slice to one row, to which ``over_earlier`` is applied in turn.
+    ``as_opener`` is the SQL that makes a slice's opening row from that result.
+    """
+    frame, n_rows = _rows_to_slice(rows, by)
+    if not n_rows:
+        return over_earlier(frame, _earlier(by, order))
+    sliced = _sliced(frame, by, order, n_rows)
+    slices = sliced.where("_is_cut").groupBy(*by, "_slice").agg(*per_slice)
+    openers = over_earlier(slices, _earlier(by, ["_slice"])).selectExpr(*by, "_slice", *as_opener)
+    real = sliced.drop("_is_cut").withColumn("_is_real", F.lit(True))
+    opened = real.unionByName(openers, allowMissingColumns=True)
+    folded = over_earlier(opened, _earlier([*by, "_slice"], ["_is_real", *order]))
+    return folded.where("_is_real").drop("_is_real", "_slice")
+
+
 def running_totals(
     rows: DataFrame | Staged, by: Sequence[str], order: Order, weights: Sequence[str]
 ) -> DataFrame:
@@ -73,24 +105,18 @@ def running_totals(
 
     They are the sums of w over the group's earlier rows and over the whole group.
     """
-    frame, bounds = _sliced(rows, by, order)
-
-    def before(weight: str, window: WindowSpec) -> Column:
-        return F.coalesce(F.sum(weight).over(window), F.lit(0))
 
-    def sums(window: WindowSpec) -> dict[str, Column]:
-        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        earlier = {f"{w}_before": before(w, window) for w in weights}
-        return earlier | {f"{w}_total": F.sum(w).over(whole) for w in weights}
+    def add_sums(frame: DataFrame, earlier: WindowSpec) -> DataFrame:
+        whole = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        sums = {}
+        for w in weights:
+            handed_down = [F.max(f"{w}_total").over(whole)] if f"{w}_total" in frame.columns else []
+            sums[f"{w}_before"] = F.zeroifnull(F.sum(w).over(earlier))
+            sums[f"{w}_total"] = F.coalesce(*handed_down, F.sum(w).over(whole))
+        return frame.withColumns(sums)
 
-    if bounds == list(by):
-        return frame.withColumns(sums(_earlier(by, order)))
-    per_slice = frame.groupBy(*bounds).agg(*(F.sum(w).alias(w) for w in weights))
-    offsets = per_slice.withColumns(sums(_earlier(by, ["_slice"]))).drop(*weights)
-    inside = {f"_{w}_inside": before(w, _earlier(bounds, order)) for w in weights}
-    joined = join_on(frame.withColumns(inside), offsets, bounds, "left")
-    added = {f"{w}_before": F.col(f"{w}_before") + F.col(f"_{w}_inside") for w in weights}
-    return joined.withColumns(added).drop("_slice", *inside)
+    opener = [column for w in weights for column in (f"{w}_before AS {w}", f"{w}_total")]
+    return _fold(rows, by, order, add_sums, [F.sum(w).alias(w) for w in weights], opener)
 
 
 def numbered(
@@ -117,13 +143,9 @@ def with_previous(
     rows: DataFrame | Staged, by: Sequence[str], order: Order, value: str, name: str
 ) -> DataFrame:
     """Add the latest non-null ``value`` among the group's earlier rows."""
-    frame, bounds = _sliced(rows, by, order)
-    latest = F.last(value, ignorenulls=True)
-    inside = frame.withColumn(name, latest.over(_earlier(bounds, order)))
-    if bounds == list(by):
-        return inside
-    last_in_slice = F.max_by(value, F.when(F.col(value).isNotNull(), _sort_key(order)))
-    per_slice = frame.groupBy(*bounds).agg(last_in_slice.alias(value))
-    carried = per_slice.select(*bounds, latest.over(_earlier(by, ["_slice"])).alias("_carried"))
-    joined = join_on(inside, carried, bounds, "left")
-    return joined.withColumn(name, F.coalesce(name, "_carried")).drop("_slice", "_carried")
+
+    def add_latest(frame: DataFrame, earlier: WindowSpec) -> DataFrame:
+        return frame.withColumn(name, F.last(value, ignorenulls=True).over(earlier))
+
+    last = F.max_by(value, F.when(F.col(value).isNotNull(), _sort_key(order))).alias(value)
+    return _fold(rows, by, order, add_latest, [last], [f"{name} AS {value}"])

@@ -98,11 +98,11 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores) if frame.rdd.getNumPartitions() < 2 * cores else frame
 
 
-def with_parsed(frame: DataFrame, **columns: Column) -> DataFrame:
+def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
     """Add new columns that are computed once per row, however often they are used.
 
     Catalyst copies a projected expression into every filter that mentions it, which repeats
-    costly parsing. It does not look through a generator.
+    costly work such as parsing. It does not look through a generator.
     """
     parsed = F.struct(*(column.alias(name) for name, column in columns.items()))
     return frame.select("*", F.inline_outer(F.array(parsed)))

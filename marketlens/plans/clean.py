@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.cleaning import codes, conditions, records, series
-from marketlens.operators.staging import Staged
+from marketlens.operators.staging import Staged, run_together, stage
 from marketlens.schemas import TABLES, align
 from marketlens.sources.tables import Table, read_table
 
@@ -39,8 +39,14 @@ class CleanReport:
 
 def _processed(normalized: DataFrame, days: Staged) -> DataFrame:
     products = normalized.where(records.is_product())
-    rows = conditions.with_conditions(series.with_price_change(products), days)
-    return align(codes.with_codes(rows, products), PROCESSED_TABLE)
+    steps = {
+        "changes": lambda: series.with_price_change(products),
+        "conditions": lambda: conditions.filled(days),
+        "codes": lambda: stage(codes.category_codes(products)),
+    }
+    rows, filled, categories = run_together(normalized.sparkSession, steps).values()
+    rows = conditions.with_conditions(rows, filled, key_source=products)
+    return align(codes.with_codes(rows, categories, key_source=products), PROCESSED_TABLE)
 
 
 def clean(spark: SparkSession, raw_path: str, processed_path: str) -> CleanReport:

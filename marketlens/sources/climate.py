@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlens.functions import markup
 from marketlens.functions.dates import assemble_date, month_name
 from marketlens.functions.numbers import parse_comma_decimal, plain_integer
-from marketlens.operators.staging import spread, with_parsed
+from marketlens.operators.staging import computed_once, spread
 from marketlens.sources.extraction import Extraction, finish, was_served
 from marketlens.vocabulary import MONTH_NAMES
 
@@ -61,7 +61,7 @@ def extract(pages: DataFrame) -> Extraction:
         .select("*", F.posexplode("positions").alias("month_index", "position"))
         .withColumn("issue", F.expr("if(row_index = 0 AND month_index = 0, issue, null)"))
     )
-    values = with_parsed(month_cells, value=parse_comma_decimal(F.get("cells", "position")))
+    values = computed_once(month_cells, value=parse_comma_decimal(F.get("cells", "position")))
     kept = values.where("issue IS NOT NULL OR (day_num IS NOT NULL AND value IS NOT NULL)")
     month = F.col("month_index") + 1
     rows = kept.select(

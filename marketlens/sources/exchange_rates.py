@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.dates import month_name, parse_day_first
 from marketlens.functions.numbers import parse_locale_number, parse_percent
 from marketlens.functions.text import strip
-from marketlens.operators.staging import with_parsed
+from marketlens.operators.staging import computed_once
 from marketlens.sources.delimited import named_fields
 from marketlens.sources.extraction import STUDY_YEARS, Extraction, finish
 from marketlens.vocabulary import DOLLAR
@@ -29,7 +29,7 @@ COLUMNS = {
 def extract(lines: DataFrame, years: Sequence[int] = STUDY_YEARS) -> Extraction:
     """One record per line dated in ``years``. An unreadable rate or change counts as 0."""
     fields = named_fields(lines, 1, ",", COLUMNS).withColumn("date_text", strip("date_text"))
-    dated = with_parsed(fields, obs_date=parse_day_first(F.col("date_text"), "."))
+    dated = computed_once(fields, obs_date=parse_day_first(F.col("date_text"), "."))
     rows = dated.where(F.col("obs_date").isNull() | F.year("obs_date").isin(*years)).select(
         "file_id",
         "line_no",

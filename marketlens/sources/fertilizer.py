@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketlens.functions import markup
 from marketlens.functions.dates import month_name, month_number
 from marketlens.functions.numbers import parse_locale_number, parse_percent, plain_integer
-from marketlens.operators.staging import spread, with_parsed
+from marketlens.operators.staging import computed_once, spread
 from marketlens.sources.extraction import STUDY_YEARS, Extraction, finish
 from marketlens.vocabulary import MONTH_ABBREVIATIONS
 
@@ -41,7 +41,7 @@ def _parse(cell_rows: DataFrame, month_text: Column, pattern: str) -> DataFrame:
     """An unknown month keeps its three letters and a dot as its name."""
     letters = F.regexp_extract(month_text, pattern, 1)
     known = month_name(month_number(letters, MONTH_ABBREVIATIONS))
-    return with_parsed(
+    return computed_once(
         cell_rows,
         year_num=plain_integer(F.regexp_extract(month_text, pattern, 2)),
         month_name=F.coalesce(known, F.concat(letters, F.lit("."))),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from marketlens.functions.numbers import plain_integer, plain_number
-from marketlens.operators.staging import spread, with_parsed
+from marketlens.operators.staging import computed_once
 from marketlens.schemas import RECORD
 
 _STRICT_JSON = {
@@ -50,7 +50,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         _STRICT_JSON,
     )
     whole = F.expr("envelope.complete AND array_size(envelope.records) = 1")
-    opened = with_parsed(spread(messages), envelope=envelope).select(
+    opened = computed_once(messages, envelope=envelope).select(
         *messages.columns, F.when(whole, F.get("envelope.records", 0)).alias("record")
     )
     reason = (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.dates import month_name, parse_day_first
 from marketlens.functions.numbers import parse_locale_number
-from marketlens.operators.staging import with_parsed
+from marketlens.operators.staging import computed_once
 from marketlens.sources.delimited import named_fields
 from marketlens.sources.extraction import Extraction, finish
 
@@ -34,7 +34,7 @@ def extract(
 
     Pass ``rescue_whole_number`` as ``parse_price`` to keep prices such as '$ 980' as well.
     """
-    parsed = with_parsed(
+    parsed = computed_once(
         named_fields(lines, HEADER_LINE, ";", COLUMNS),
         obs_date=parse_day_first(F.col("date_text"), "-/"),
         price=parse_price(F.col("price_text")),

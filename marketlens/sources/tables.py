@@ -11,10 +11,10 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,6 +38,10 @@ class _Commit:
     schema: dict | None = None
     batches: list[str] = field(default_factory=list)
     parts: dict[str, str] = field(default_factory=dict)
+    divided_by: str | None = None
+
+    def then(self, frame: DataFrame, batches: list[str], parts: dict[str, str]) -> _Commit:
+        return _Commit(self.number + 1, frame.schema.jsonValue(), batches, parts)
 
 
 class Table:
@@ -63,6 +67,12 @@ class Table:
         """The current data folders by part name, oldest first, for use by other tools."""
         return {name: f"{self.path}/{folder}" for name, folder in self._latest().parts.items()}
 
+    def unused_folders(self) -> list[str]:
+        """Superseded and abandoned data folders, for a retention job to clear between writes."""
+        in_use = {folder.split("/")[1] for folder in self._latest().parts.values()}
+        written = {status.getPath().getName() for status in self._list("data/*")}
+        return [f"{self.path}/data/{name}" for name in sorted(written - in_use)]
+
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The rows committed so far, or only those of the named ``parts``."""
         commit = self._latest()
@@ -75,7 +85,7 @@ class Table:
 
     def replace(self, frame: DataFrame) -> Table:
         """Make ``frame`` the whole table. Until that succeeds, readers see the earlier rows."""
-        self._commit(self._latest(), frame.schema, [], {"all": self._write(frame)})
+        self._commit(self._latest().then(frame, [], {"all": self._write(frame)}))
         return self
 
     def append(self, frame: DataFrame, batch: str) -> Table:
@@ -83,20 +93,20 @@ class Table:
         commit = self._latest()
         if batch not in commit.batches:
             parts = {**commit.parts, batch: self._write(frame)}
-            self._commit(commit, frame.schema, [*commit.batches, batch], parts)
+            self._commit(commit.then(frame, [*commit.batches, batch], parts))
         return self
 
     def merge(
         self,
         changes: DataFrame,
-        part: Column,
+        part: str,
         combine: Callable[[DataFrame], DataFrame],
         batch: str,
         touched: Collection[str] | None = None,
     ) -> Table:
         """Upsert ``changes`` once, rewriting only the parts that they fall in.
 
-        ``part`` is a non-null integer with few values, such as a month or a hash bucket.
+        ``part`` is SQL for a non-null integer with few values, such as a month or a hash bucket.
         ``combine`` receives the changes united by name with the stored rows of those parts
         and returns the parts' new rows. A caller that knows the parts, or wants further ones
         rewritten, names them all in ``touched``.
@@ -104,18 +114,21 @@ class Table:
         commit = self._latest()
         if batch in commit.batches:
             return self
+        if commit.number and commit.divided_by != part:
+            raise InputError(f"{self.path} is divided by {commit.divided_by}, not by {part}")
         if touched is None:
-            staged = stage(changes, parts=F.collect_set(part))
+            staged = stage(changes, parts=F.collect_set(F.expr(part)))
             changes, touched = staged.frame, set(map(str, staged.totals["parts"]))
         if commit.parts.keys() & touched:
             changes = changes.unionByName(self.read(touched), allowMissingColumns=True)
         merged = combine(changes)
-        folder = self._write(merged.withColumn("part", part).hint("rebalance", "part"), "part")
+        divided = merged.withColumn("part", F.expr(part)).hint("rebalance", "part")
+        folder = self._write(divided, "part")
         parts = {name: kept for name, kept in commit.parts.items() if name not in touched}
         for status in self._list(f"{folder}/part=*"):
             written = status.getPath().getName()
             parts[written.removeprefix("part=")] = f"{folder}/{written}"
-        self._commit(commit, merged.schema, [*commit.batches, batch], parts)
+        self._commit(replace(commit.then(merged, [*commit.batches, batch], parts), divided_by=part))
         return self
 
     def _write(self, frame: DataFrame, partition: str | None = None) -> str:
@@ -137,10 +150,7 @@ class Table:
         finally:
             stream.close()
 
-    def _commit(
-        self, previous: _Commit, schema: StructType, batches: list[str], parts: dict[str, str]
-    ) -> None:
-        commit = _Commit(previous.number + 1, schema.jsonValue(), batches, parts)
+    def _commit(self, commit: _Commit) -> None:
         draft = self._as_path(f"{self.path}/_commits/{uuid.uuid4().hex}.draft")
         final = self._as_path(f"{self.path}/_commits/{commit.number:012d}.json")
         stream = self._files.create(draft)

@@ -3,32 +3,40 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.sources.tables import Table
 
-# Number of parts of a table that has no date to be divided by. Fixed for a table's lifetime.
-BUCKETS = 8
 
+@dataclass(frozen=True)
+class Layout:
+    """How finely a live table is divided into parts; fixed for the table's lifetime.
 
-def month_part(day: str) -> Column:
-    """A date's month as a table part such as 202503; undated rows go to part 0."""
-    return F.zeroifnull(100 * F.year(day) + F.month(day))
+    A batch rewrites every part that it touches, so a large table wants one day per part and
+    many buckets, while a small one is better off with few files.
+    """
 
+    days_per_part: int = 64
+    buckets: int = 8
 
-def bucket_part(*keys: str) -> Column:
-    """A hash bucket of ``keys`` as a table part."""
-    return F.pmod(F.hash(*keys), F.lit(BUCKETS))
+    def by_day(self, day: str) -> str:
+        """SQL for the part of a date. Undated rows have a part of their own."""
+        return f"coalesce(unix_date({day}) DIV {self.days_per_part}, -1)"
+
+    def by_key(self, key: str) -> str:
+        """SQL for the hash bucket of a column."""
+        return f"pmod(hash({key}), {self.buckets})"
 
 
 class LiveTable(ABC):
     """A result at ``path`` that takes in batches exactly once."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout()):
         self.table = Table(spark, path)
+        self.layout = layout
 
     @abstractmethod
     def apply(self, batch: DataFrame, label: str) -> None:
@@ -67,8 +75,8 @@ class MergedTable(LiveTable):
         """Merge a batch's summary rows with the stored rows of the parts that they touch."""
 
     @abstractmethod
-    def part(self) -> Column:
-        """The part a row is stored in. Rows that affect each other must share a part."""
+    def part(self) -> str:
+        """SQL for the part a row is stored in. Rows that affect each other must share a part."""
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self.table.merge(self.summarise(batch), self.part(), self.combine, label)

@@ -25,7 +25,7 @@ class LandedRecords(LiveTable):
 
     def _unseen(self, batch: DataFrame) -> DataFrame:
         """The batch's id range is pushed into the scan, which skips most stored files."""
-        unseen = batch.distinct()
+        unseen = batch.dropDuplicates(["message_id"])
         tables = [table for table in (self.table, self.quarantine) if table.exists()]
         if tables:
             low, high = batch.agg(F.min("message_id"), F.max("message_id")).first()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.indicators import amplitude, harvest, selling
@@ -10,7 +10,7 @@ from marketlens.indicators.totals import PRODUCT_MONTH, price_in, price_totals
 from marketlens.models import weather
 from marketlens.observations import dated
 from marketlens.operators import moments, regression
-from marketlens.streaming.base import MergedTable, bucket_part, month_part
+from marketlens.streaming.base import MergedTable
 from marketlens.vocabulary import STREET_MARKET, SUPERMARKET, WEATHER
 
 
@@ -23,8 +23,8 @@ class SellSignals(MergedTable):
     def combine(self, rows: DataFrame) -> DataFrame:
         return selling.with_signal(price_totals(rows, *selling.PRODUCT_DAY))
 
-    def part(self) -> Column:
-        return month_part("obs_date")
+    def part(self) -> str:
+        return "100 * year(obs_date) + month(obs_date)"
 
     def read(self) -> DataFrame:
         return self.table.read().select(*selling.SIGNAL_COLUMNS)
@@ -39,8 +39,8 @@ class WeeklyAmplitudes(MergedTable):
     def combine(self, rows: DataFrame) -> DataFrame:
         return amplitude.with_advice(price_totals(rows, *amplitude.PRODUCT_WEEK))
 
-    def part(self) -> Column:
-        return bucket_part("product")
+    def part(self) -> str:
+        return self.layout.by_key("product")
 
     def read(self) -> DataFrame:
         rated = self.table.read().where("amplitude IS NOT NULL")
@@ -57,8 +57,8 @@ class HarvestStatuses(MergedTable):
         latest = self._latest(rows)
         return harvest.assess(latest).select(*latest.columns, "status")
 
-    def part(self) -> Column:
-        return bucket_part("district")
+    def part(self) -> str:
+        return self.layout.by_key("district")
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -97,8 +97,8 @@ class MonthlyStatistics(MergedTable):
             *(F.sum(name).alias(name) for name in added),
         )
 
-    def part(self) -> Column:
-        return 100 * F.col("year_num") + F.col("month_num")
+    def part(self) -> str:
+        return "100 * year_num + month_num"
 
     def read(self) -> DataFrame:
         return self.table.read().selectExpr(
@@ -125,8 +125,8 @@ class WeatherModels(MergedTable):
         model = regression.least_squares(F.struct(*moments.COLUMNS), range(len(WEATHER)))
         return merged.withColumn("model", model)
 
-    def part(self) -> Column:
-        return bucket_part("product")
+    def part(self) -> str:
+        return self.layout.by_key("product")
 
     def read(self) -> DataFrame:
         terms = ["intercept", *(f"b_{name}" for name in WEATHER)]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.cleaning.conditions import CONDITIONS, PLACE_AND_DAY
@@ -11,7 +11,7 @@ from marketlens.functions.numbers import percent_change
 from marketlens.operators.joins import lookup
 from marketlens.operators.staging import stage
 from marketlens.sources.tables import Table
-from marketlens.streaming.base import LiveTable, MergedTable, bucket_part, month_part
+from marketlens.streaming.base import LiveTable, MergedTable
 from marketlens.vocabulary import WEATHER
 
 _SERIES = ["product", "district"]
@@ -32,8 +32,8 @@ class LatestPrices(MergedTable):
         latest = rows.groupBy(*self._KEY).agg(winner)
         return latest.select(*self._KEY, *(f"winner.{name}" for name in self._CAPTURE))
 
-    def part(self) -> Column:
-        return month_part("obs_date")
+    def part(self) -> str:
+        return self.layout.by_day("obs_date")
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -57,8 +57,8 @@ class PriceChanges(MergedTable):
             F.sum("n_records").alias("n_records"), F.slice(entries, 1, 2).alias("recent")
         )
 
-    def part(self) -> Column:
-        return bucket_part("district")
+    def part(self) -> str:
+        return self.layout.by_key("district")
 
     def read(self) -> DataFrame:
         last, previous = F.get("recent", 0), F.get("recent", 1)
@@ -76,32 +76,27 @@ class PriceChanges(MergedTable):
 class PricesWithWeather(LiveTable):
     """Product records with their measured weather and exchange rate, whichever came first.
 
-    Running sums of the measurements are kept in a table of their own. Every month that a
+    Running sums of the measurements are kept in a table of their own. Every part that a
     batch touches, with prices or with measurements, is joined to those sums afresh.
     """
 
     _PRICE = ("record_id", *_SERIES, "obs_date", "price")
     _SUMS = tuple(f"{name}_{total}" for name in CONDITIONS for total in ("sum", "count"))
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self._measurements = Table(spark, f"{path}/measurements")
-
     def apply(self, batch: DataFrame, label: str) -> None:
         if self.table.has_batch(label):
             return
-        month = month_part("obs_date")
+        part = self.layout.by_day("obs_date")
         used = normalize(batch).where(F.col("product").isNotNull() | is_weather())
-        records = stage(used.select(*self._PRICE, *WEATHER), months=F.collect_set(month))
-        months = [str(part) for part in records.totals["months"]]
-        self._measurements.merge(self._measured(records.frame), month, self._add_up, label, months)
-        self.table.merge(
-            records.frame.where(is_product()),
-            month,
-            lambda rows: self._join(rows.select(*self._PRICE), self._measurements.read(months)),
-            label,
-            months,
-        )
+        records = stage(used.select(*self._PRICE, *WEATHER), parts=F.collect_set(F.expr(part)))
+        touched = [str(number) for number in records.totals["parts"]]
+        sums = Table(self.table.spark, f"{self.table.path}/measurements")
+        sums.merge(self._measured(records.frame), part, self._add_up, label, touched)
+
+        def join_afresh(rows: DataFrame) -> DataFrame:
+            return self._join(rows.select(*self._PRICE), sums.read(touched))
+
+        self.table.merge(records.frame.where(is_product()), part, join_afresh, label, touched)
 
     def read(self) -> DataFrame:
         return self.table.read()

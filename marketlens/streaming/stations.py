@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import parse_reading_time
 from marketlens.functions.numbers import parse_comma_decimal
-from marketlens.operators.staging import with_parsed
+from marketlens.operators.staging import computed_once
 from marketlens.streaming.base import MergedTable
 
 _DAY = ["station_id", "obs_date"]
@@ -20,7 +20,7 @@ class StationDays(MergedTable):
     """
 
     def summarise(self, batch: DataFrame) -> DataFrame:
-        timed = with_parsed(batch, time=parse_reading_time(F.col("hour_text")))
+        timed = computed_once(batch, time=parse_reading_time(F.col("hour_text")))
         reading = F.struct("time", "received_at", "temperature_text", "rain_text")
         return timed.where("time IS NOT NULL").select(
             "station_id", F.to_date("time").alias("obs_date"), F.array(reading).alias("readings")
@@ -40,8 +40,8 @@ class StationDays(MergedTable):
             )
         )
 
-    def part(self) -> Column:
-        return F.expr("10000 * year(obs_date) + 100 * month(obs_date) + day(obs_date)")
+    def part(self) -> str:
+        return "unix_date(obs_date)"
 
     def read(self) -> DataFrame:
         return self.table.read().drop("readings")

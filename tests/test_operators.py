@@ -15,7 +15,7 @@ from tests.support import assert_same_rows, grouped, rows_of
 @pytest.fixture
 def skewed(spark):
     """Half of the rows share one key; keys and values have nulls."""
-    return spark.range(0, 3000, numPartitions=4).selectExpr(
+    return spark.range(0, 3000, numPartitions=16).selectExpr(
         "xxhash64(id) AS id",
         "if(id % 2 = 0, 'hot', string(nullif(id % 41, 0))) AS key",
         "if(id % 97 < 3, double(id % 50), null) AS sparse",

@@ -44,7 +44,7 @@ def test_an_append_counts_once_per_label(spark, tmp_path):
 
 
 def test_a_merge_rewrites_only_the_parts_it_touches(spark, tmp_path):
-    part = F.expr("id DIV 2")
+    part = "id DIV 2"
     table = Table(spark, tmp_path).merge(ones(spark, 4), part, add_up, "first")
     before = table.folders()
     with pytest.raises(JOB_FAILURE):
@@ -54,6 +54,16 @@ def test_a_merge_rewrites_only_the_parts_it_touches(spark, tmp_path):
         table.merge(ones(spark, 3, 5), part, add_up, "second")
     assert tuples(table.read(), "id", "n") == [(0, 1), (1, 1), (2, 1), (3, 2), (4, 1)]
     assert [table.folders()[name] == before[name] for name in "01"] == [True, False]
+    with pytest.raises(InputError, match="divided by"):
+        table.merge(ones(spark, 1), "id DIV 3", add_up, "third")
+
+
+def test_superseded_folders_are_listed_but_kept(spark, tmp_path):
+    table = Table(spark, tmp_path).replace(spark.range(2))
+    earlier = table.folders()["all"]
+    assert table.unused_folders() == []
+    assert table.replace(spark.range(3)).unused_folders() == [earlier]
+    assert spark.read.parquet(earlier).count() == 2
 
 
 def test_a_second_writer_is_refused_rather_than_overwritten(spark, tmp_path):
@@ -62,7 +72,7 @@ def test_a_second_writer_is_refused_rather_than_overwritten(spark, tmp_path):
         return rows
 
     with pytest.raises(RuntimeError, match="another writer"):
-        Table(spark, tmp_path).merge(ones(spark, 4), F.col("id"), interfere, "own")
+        Table(spark, tmp_path).merge(ones(spark, 4), "id", interfere, "own")
 
 
 def test_an_unwritten_table_cannot_be_read(spark, tmp_path):
