@@ -23,7 +23,9 @@ def category_codes(products: DataFrame, columns: Sequence[str] = CODED) -> DataF
     return codes.select("column_name", "category", F.col("code").cast("int"), "n_records")
 
 
-def with_codes(products: DataFrame, codes: Staged, key_source: DataFrame | None = None) -> DataFrame:
+def with_codes(
+    products: DataFrame, codes: Staged, key_source: DataFrame | None = None
+) -> DataFrame:
     """Add ``<column>_index`` for each coded column from the staged :func:`category_codes`."""
     for name in CODED:
         own = codes.frame.where(F.col("column_name") == name)

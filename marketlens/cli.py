@@ -102,7 +102,8 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("--year", type=int)
     own.add_argument("--month", type=int, choices=range(1, 13))
     command("explore", explore, *prices_and_output)
-    command("predict", predict, *prices_and_output).add_argument("--products", nargs="*", default=())
+    own = command("predict", predict, *prices_and_output)
+    own.add_argument("--products", nargs="*", default=())
     command("report", report, *prices_and_output)
 
     own = command("follow", follow)

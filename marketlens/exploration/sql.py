@@ -122,8 +122,11 @@ FROM ranks GROUP BY {keys}
 """
 
 
+# A row of nulls counts for no pair, but makes every pair appear even without observations.
+_NEVER_EMPTY = "(SELECT * FROM priced UNION ALL BY NAME SELECT NULL AS product)"
+
 SPEARMAN_MATRIX = f"""
-SELECT var_a, var_b, n, rho FROM ({_rank_correlations("priced", "pool", _VARIABLES)})
+SELECT var_a, var_b, n, rho FROM ({_rank_correlations(_NEVER_EMPTY, "pool", _VARIABLES)})
 """
 
 SPEARMAN_BY_PRODUCT = f"""

@@ -46,17 +46,13 @@ def assess(rows: DataFrame, limits: Mapping[str, Limits] = LIMITS) -> DataFrame:
         own = (F.when(product == known, getattr(value, name)) for known, value in limits.items())
         return F.coalesce(*own, F.lit(getattr(DEFAULT_LIMITS, name)))
 
-    warm, dry = F.col("temperature_ok"), F.col("humidity_ok")
+    warm = F.expr("temperature BETWEEN temperature_min AND temperature_max")
+    dry = F.expr("humidity <= humidity_max")
+    status = F.when(warm & dry, OPTIMAL).when(warm | dry, PARTIAL).otherwise(UNFIT)
     return (
         rows.where("temperature IS NOT NULL AND humidity IS NOT NULL")
         .withColumns({name: limit(name) for name in Limits._fields})
-        .withColumns(
-            {
-                "temperature_ok": F.expr("temperature BETWEEN temperature_min AND temperature_max"),
-                "humidity_ok": F.expr("humidity <= humidity_max"),
-            }
-        )
-        .withColumn("status", F.when(warm & dry, OPTIMAL).when(warm | dry, PARTIAL).otherwise(UNFIT))
+        .withColumns({"temperature_ok": warm, "humidity_ok": dry, "status": status})
     )
 
 

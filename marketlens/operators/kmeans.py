@@ -109,11 +109,13 @@ def _settle(blocks: Blocks, states: DataFrame, settings: KMeansSettings) -> Stag
     staged = stage(states, moving=n_moving)
     for _ in range(settings.max_passes):
         if not staged.totals["moving"]:
-            return staged
+            break
         moving = staged.derive(staged.frame.where("NOT settled"))
         moved = blocks.aggregate(moving, summarise, combine, finish, _STATE)
-        staged = stage(moved.union(staged.frame.where("settled")).hint("rebalance"), moving=n_moving)
-    log.warning("%d groups were still moving at the last k-means pass", staged.totals["moving"])
+        states = moved.union(staged.frame.where("settled")).hint("rebalance")
+        staged = stage(states, moving=n_moving)
+    if staged.totals["moving"]:
+        log.warning("%d groups were still moving at the last pass", staged.totals["moving"])
     return staged
 
 

@@ -53,7 +53,7 @@ def holdout_r2(coefficients: str, moments: str, n_features: int) -> Column:
     bias, n = predict(coefficients, means[:-1]) - F.expr(means[-1]), F.col(f"{moments}.n")
     errors = F.greatest(F.expr(" + ".join(terms)), F.lit(0.0)) + n * bias * bias
     total = F.expr(f"{moments}.products[{len(terms) - 1}]")
-    return F.when(total > 0, 1 - errors / total).otherwise((errors <= n * _ERRORLESS).cast("double"))
+    return F.when(total > 0, 1 - errors / total).when(errors <= n * _ERRORLESS, 1.0).otherwise(0.0)
 
 
 def f_test_p(statistic: Column, model_degrees: Column, residual_degrees: Column) -> Column:

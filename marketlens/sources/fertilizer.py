@@ -53,7 +53,8 @@ def _parse(cell_rows: DataFrame, month_text: Column, pattern: str) -> DataFrame:
 def extract(pages: DataFrame, years: Sequence[int] = STUDY_YEARS) -> Extraction:
     """The months of ``years`` found in any table of a page, however the month is spelled."""
     every_row = F.flatten(F.transform(markup.tables("html"), markup.rows))
-    months = _parse(_cell_rows(pages, every_row, markup.ANY_CELL), F.lower("month_text"), _LOOSE_MONTH)
+    cell_rows = _cell_rows(pages, every_row, markup.ANY_CELL)
+    months = _parse(cell_rows, F.lower("month_text"), _LOOSE_MONTH)
     rows = months.where(F.col("year_num").isin(*years)).select(
         "page_id",
         "row_no",

@@ -42,7 +42,7 @@ def _read_parts(spark: SparkSession, paths: Sequence[str], whole_files: bool) ->
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """UTF-8 text files as numbered lines. A large file is read by many tasks."""
     text = _read_parts(spark, paths, whole_files=False).select(
-        F.xxhash64("url").alias("file_id"),
+        F.xxhash64("url", "fetched_at").alias("file_id"),
         "block",
         F.monotonically_increasing_id().alias("position"),
         "fetched_at",
@@ -58,4 +58,5 @@ def read_pages(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     Folders named like ``kind=uv/district=Ovalle/page_year=2025`` become columns.
     """
     pages = _read_parts(spark, paths, whole_files=True).withColumnRenamed("value", "html")
-    return pages.drop("block").withColumns({"page_id": F.xxhash64("url"), "http_status": F.lit(200)})
+    fetch = {"page_id": F.xxhash64("url", "fetched_at"), "http_status": F.lit(200)}
+    return pages.drop("block").withColumns(fetch)

@@ -67,7 +67,8 @@ class HarvestStatuses(MergedTable):
     def _latest(rows: DataFrame) -> DataFrame:
         latest = F.max(F.struct("obs_date", "obs_id", "temperature", "humidity")).alias("latest")
         fields = (f"latest.{name}" for name in ("obs_id", "obs_date", "temperature", "humidity"))
-        return rows.groupBy("product", "district").agg(latest).select("product", "district", *fields)
+        place = ["product", "district"]
+        return rows.groupBy(*place).agg(latest).select(*place, *fields)
 
 
 class MonthlyStatistics(MergedTable):

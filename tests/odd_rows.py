@@ -65,7 +65,8 @@ def raw_records():
     pick = random.Random(2)
     dates = ["2025-03-04", "4.3.2025", " 05/03/2025\t", "2025-4-1", "31-12-2024", "2025-01-15"]
     dates += ["2025-02-30", "04-03-25", "sin fecha", "", None]
-    places = ["Norte", "Norte", "Norte", " Norte\xa0", "NORTE", "Sur", "Ñu", "", "None", "nan ", None]
+    places = ["Norte", "Norte", "Norte", " Norte\xa0", "NORTE", "Sur", "Ñu"]
+    places += ["", "None", "nan ", None]
     captures = ["2025-03-05 06:00:00", "6/3/2025 07:30:00", "2025-03-05 25:00:00", "ayer", None]
 
     def value(*choices):

@@ -222,7 +222,8 @@ def climate(page):
                     "month_name": heading.lower(),
                     "day_num": int(cells[0]),
                     "obs_date": possible_date(year, month, cells[0]),
-                    **{kind: value if page["kind"] == kind else None for kind in ("uv", "humidity")},
+                    "uv": value if page["kind"] == "uv" else None,
+                    "humidity": value if page["kind"] == "humidity" else None,
                 }
 
 

@@ -75,8 +75,9 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
     if actual:
         assert list(actual[0]) == list(expected[0])
     inexact = {name for row in actual for name, value in row.items() if isinstance(value, float)}
-    in_order = (sorted(rows, key=lambda row: _sort_key(row, inexact)) for rows in (actual, expected))
-    for got, wanted in zip(*in_order):
+    for rows in (actual, expected):
+        rows.sort(key=lambda row: _sort_key(row, inexact))
+    for got, wanted in zip(actual, expected):
         differing = [name for name in got if not _agree(got[name], wanted[name], tolerance)]
         assert not differing, f"{differing} differ:\n{got}\n{wanted}"
 

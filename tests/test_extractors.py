@@ -73,7 +73,8 @@ def test_pages_match_an_html_parser(spark, data_dir, query, table, parse):
 
 def test_station_pages_match_an_html_parser(spark, data_dir):
     tables = (read_rows(data_dir, name) for name in ("station_pages", "stations"))
-    assert_same_rows(queries.extract_station_weather(spark, data_dir), plain.station_weather(*tables))
+    expected = plain.station_weather(*tables)
+    assert_same_rows(queries.extract_station_weather(spark, data_dir), expected)
 
 
 def test_all_table_rows_match_an_html_parser(spark, data_dir):
@@ -92,14 +93,14 @@ def test_recovered_rows_match_an_html_parser(spark, data_dir):
         return found["page_id"], found["table_no"], found["row_no"]
 
     expected = {
-        (name, *key(found)): found["cells"]
+        (name, key(found)): found["cells"]
         for name in queries.PAGE_TABLES
         for page in read_rows(data_dir, name)
         for found in plain.table_rows(page)
     }
     recovered = rows_of(queries.recover_damaged_tables(spark, data_dir))
     assert any(found["n_unclosed_cells"] for found in recovered)
-    assert all(found["cells"] == expected[found["page_table"], *key(found)] for found in recovered)
+    assert all(found["cells"] == expected[found["page_table"], key(found)] for found in recovered)
 
 
 def test_price_reports_with_odd_lines(spark, either_size):
@@ -172,7 +173,7 @@ def test_diesel_series_restarts_only_after_a_malformed_date(spark):
 
 
 def test_fertilizer_month_spellings(spark):
-    first = row("ene.&nbsp;2024", "1.000,5", "-") + row("Sep. 2025", "-2,5", " 1,5 % ") + "<tr></tr>"
+    first = row("ene.&nbsp;2024", "1.000,5", "-") + row("Sep. 2025", "-2,5", " 1,5 % ") + row()
     first += row("enero 2024", "3,5", "") + row("dic. 1999", "-7,9", "-1%") + row("Total", 9, 9)
     second = row("feb. 2024", 4, 4, tag="th") + row("mar. 2024", "s/i", 4) + row("abr. 2024", 4)
     pages = pages_of(f"<table>{first}</table><table>{second}</table>", "<p>nada", fertilizer="Urea")
@@ -252,7 +253,8 @@ def test_climate_pages_by_heading_and_by_position(spark):
 def test_markup_that_trips_naive_patterns(spark):
     html = (
         "<script>'<table><tr><td>no'</script><!-- <table><tr><td>no -->"
-        '<TABLE><tr></tr><TR><th title="a > b">&amp;lt; &#233;&#xE9;&apos;</th><td> 1 < 2 </td>x</TR>'
+        '<TABLE><tr></tr><TR><th title="a > b">&amp;lt; &#233;&#xE9;&apos;</th>'
+        "<td> 1 < 2 </td>x</TR>"
         f"<tr><td>antes <table>{row('dentro')}</table>después<td><b> a</b>b&nbsp;"
         f"{row('x' * 300_000, '')}</TABLE><track><td>fuera</td>"
     )

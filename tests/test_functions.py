@@ -40,7 +40,10 @@ TEXT_CASES = {
         **dict.fromkeys(["2025-03-04", "2025-03-04 24:00:00", "30/02/2025 01:00:00"]),
     },
     dates.parse_reading_date: {"01-07-2025 99": date(2025, 7, 1), "1-7-2025 10:00": None},
-    dates.parse_reading_time: {"01-07-2025 23:59": datetime(2025, 7, 1, 23, 59), "01-07-2025": None},
+    dates.parse_reading_time: {
+        "01-07-2025 23:59": datetime(2025, 7, 1, 23, 59),
+        "01-07-2025": None,
+    },
     text.clean_text: {"\t Ñu\xa0": "Ñu", "NONE": "NONE", " ": "", " nan": None, "None": None},
 }
 

@@ -133,9 +133,10 @@ def test_refresh_gives_the_same_signals_after_a_stop(spark, tiny_dir, tmp_path,
     means = ", ".join(f"avg({name}) AS {name}" for name in (*WEATHER, "fx_rate"))
     signals = f"""
         SELECT product, obs_date, count(*) AS n, avg(price) AS day_price, reference_price,
-               if(avg(price) >= reference_price, 'Sobre', 'Bajo') || ' precio referencial' AS status,
-               {means}
-        FROM (SELECT *, avg(price) OVER (PARTITION BY product, last_day(obs_date)) AS reference_price
+               if(avg(price) >= reference_price, 'Sobre', 'Bajo') || ' precio referencial'
+                   AS status, {means}
+        FROM (SELECT *,
+                     avg(price) OVER (PARTITION BY product, last_day(obs_date)) AS reference_price
               FROM ({ENRICHED_PRICES}) WHERE product <> 'petroleo')
         GROUP BY product, obs_date, reference_price
     """
@@ -173,7 +174,7 @@ def test_dashboard_restart_replaces_every_table(spark, odd_dir, odd_prices, tmp_
 def test_export_slices_after_computing(spark, data_dir):
     def selected(row):
         if row["table_name"].startswith("channel"):
-            return (row["quality"], row.get("channel", "Supermercado")) == ("Primera", "Supermercado")
+            return row["quality"] == "Primera" and row.get("channel") in (None, "Supermercado")
         day = row.get("obs_date")
         return ((day.year, day.month) if day else (row["year_num"], row["month_num"])) == (2025, 3)
 
@@ -216,6 +217,7 @@ def test_exploration_describes_what_it_stored(spark, any_dir, tmp_path, stored):
     assert_same_rows(stored("box_summary"), run_sql(exploration_sql.BOX_SUMMARY, any_dir))
 
     profiles = grouped(run_sql(exploration_sql.PRICE_PROFILE, any_dir), "product")
+    profiled = ("product", "n", "price_median", "n_outliers")
     complete = plain.complete_by_product(rows, 0, kept)
     clusters = grouped(stored("segments"), "product")
 
@@ -227,7 +229,7 @@ def test_exploration_describes_what_it_stored(spark, any_dir, tmp_path, stored):
             fit["silhouette"] = clusters[product][0]["silhouette"]
             fit["explained_pct"] = 100 * values[:2].sum() / values.sum()
             assert fit["k"] <= 5
-        profile = {k: profiles[product][0][k] for k in ("product", "n", "price_median", "n_outliers")}
+        profile = {name: profiles[product][0][name] for name in profiled}
         return profile | {"features": kept, "n_segmented": len(own)} | fit
 
     assert_same_rows(lines, map(line, grouped(rows, "product")))
@@ -260,7 +262,7 @@ def test_master_table(spark, odd_dir):
     assert (fits["Kiwi"], fits["Pera"], fits["papa"]) == ([3, 1.0], [None, None], [None, None])
 
 
-def test_report_verdict_follows_from_its_stored_tables(spark, odd_dir, odd_prices, tmp_path, stored):
+def test_report_verdict_follows_from_its_tables(spark, odd_dir, odd_prices, tmp_path, stored):
     verdict = report(spark, odd_prices, tmp_path)
     rows = plain.observations(odd_dir)
     r2_tests = [round(fit.r2_test, 4) for fit in plain.fits(rows).values()]

@@ -9,7 +9,7 @@ from marketlens.observations import load_dated
 from marketlens.operators.kmeans import KMeansSettings
 from marketlens.vocabulary import WEATHER
 from tests.plain import models as plain
-from tests.support import assert_same_rows, grouped, rows_of, tuples
+from tests.support import assert_same_rows, grouped, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -95,7 +95,8 @@ def test_stored_centres_reproduce_every_fit(spark, odd_dir):
     products = plain.complete_by_product(plain.observations(odd_dir), 15)
     centres = grouped(rows_of(space.centres()), "product", "k")
     for fit in rows_of(space.scan()):
-        points, own = plain.standard_scores(products[fit["product"]]), centres[fit["product"], fit["k"]]
+        points = plain.standard_scores(products[fit["product"]])
+        own = centres[fit["product"], fit["k"]]
         labels = plain.squared_distances(points, plain.matrix(own, space.coordinates)).argmin(1)
         assert list(np.bincount(labels)) == [centre["n_rows"] for centre in own]
         assert fit["inertia"] == pytest.approx(plain.inertia(points, labels), abs=1e-4)
@@ -112,7 +113,7 @@ def test_separate_regimes_are_found(spark):
     )
     space = FeatureSpace(rows, settings=KMeansSettings(block_rows=500))
     found = space.with_segments(space.points).selectExpr("obs_id % 3 AS regime", "cluster_no", "k")
-    assert tuples(found.distinct(), "regime", "cluster_no", "k") == [(0, 2, 3), (1, 1, 3), (2, 0, 3)]
+    assert sorted(found.distinct().collect()) == [(0, 2, 3), (1, 1, 3), (2, 0, 3)]
 
 
 def test_profiles_describe_the_segments(spark, any_dir, profiles):

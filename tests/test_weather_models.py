@@ -95,9 +95,10 @@ def test_fit_report(spark, any_dir, fits):
         misses = plain.matrix(fit.test, ["price"])[:, 0] - np.expm1(fit.predicted[n:])
         testable = fit.r2 is not None and slopes > 0
         statistic = testable and fit.r2 / slopes / ((1 - fit.r2) / fit.degrees)
+        p_value = round(plain.f_tail(statistic, slopes, fit.degrees), 4) if testable else None
         return sizes(product, fit) | {
             "adj_r2": None if fit.r2 is None else 1 - (1 - fit.r2) * (n - 1) / fit.degrees,
-            "f_p_value": round(plain.f_tail(statistic, slopes, fit.degrees), 4) if testable else None,
+            "f_p_value": p_value,
             "r2_test": fit.r2_test,
             "mae": np.abs(misses).mean(),
             "rmse": np.sqrt((misses**2).mean()),
@@ -132,14 +133,15 @@ def test_scoring_cleaned_records(spark, any_dir, fits):
                 line["residual_log"] = math.log1p(row["price"]) - predicted
         return line
 
-    farm = [row for row in run_sql(ENRICHED_PRICES, any_dir) if row["product"].lower() != "petroleo"]
+    enriched = run_sql(ENRICHED_PRICES, any_dir)
+    farm = [row for row in enriched if row["product"].lower() != "petroleo"]
     assert_same_rows(queries.score_cleaned_prices(spark, any_dir), map(scored, farm), TOLERANCE)
 
 
 def test_streamed_models_equal_one_fit_on_all_rows(spark, any_dir, observations):
     terms = ["intercept", *(f"b_{name}" for name in WEATHER)]
     expected = [
-        {"product": product, "n": len(fit.train), **dict(zip(terms, fit.coefficients)), "r2": fit.r2}
+        dict(product=product, n=len(fit.train), **dict(zip(terms, fit.coefficients)), r2=fit.r2)
         for product, fit in plain.fits(observations, train_share=1).items()
     ]
     assert_same_rows(stream_model_refit(spark, any_dir), expected, TOLERANCE)
