@@ -35,13 +35,14 @@ def daily_fx_rate(records: DataFrame) -> DataFrame:
 def place_days(records: DataFrame) -> Staged:
     """Summarise all kinds of record per district and day in one pass; nulls are keys too.
 
-    The totals count the records: ``n_raw``, ``n_product``, ``n_weather`` and ``n_rate``.
+    The totals count all records, those of each kind, and those whose year was repaired.
     """
     counts = {
         "n_raw": F.count("*"),
         "n_product": F.count_if(is_product()),
         "n_weather": F.count_if(is_weather()),
         "n_rate": F.count_if(is_rate()),
+        "n_repaired_years": F.count_if("year_repaired"),
     }
     located = is_weather() & F.expr("obs_date IS NOT NULL AND district IS NOT NULL")
     rate = F.when(is_rate(), F.col("price"))

@@ -8,6 +8,10 @@ import numpy as np
 from marketlens.numerics.cells import COORDINATES, SCATTER, WEIGHT, group_sums
 
 _MAX_STEPS = 300
+_CANDIDATES = 6
+
+# The least relative drop in inertia that is worth searching on for.
+_GAIN = 0.005
 
 
 def nearest(points, centres):
@@ -22,25 +26,48 @@ def nearest(points, centres):
     return labels.astype(np.intp), np.maximum(least + np.einsum("ij,ij->j", points, points), 0)
 
 
-def best_start(cells, k, restarts, seed):
-    """The best of several k-means++ runs (Arthur and Vassilvitskii, 2007), all made at once."""
-    points, weights = cells[COORDINATES], cells[WEIGHT]
-    random = np.random.default_rng([seed, k])
-    centres, odds = np.empty((restarts, k, len(points))), np.tile(weights, (restarts, 1))
-    for i in range(k):
-        cumulative = odds.cumsum(axis=1)
-        drawn = (cumulative > random.random((restarts, 1)) * cumulative[:, -1:]).argmax(axis=1)
-        centres[:, i] = points.T[drawn]
-        odds = weights * nearest(points, centres[:, : i + 1])[1]
+def _with_another_centre(points, weights, centres, random):
+    """Give each fit in a stack the most useful of a few points drawn by squared distance."""
+    distances = nearest(points, centres)[1][:, None]
+    odds = (weights * distances).cumsum(axis=2)
+    drawn = (odds > random.random((len(centres), _CANDIDATES, 1)) * odds[..., -1:]).argmax(axis=2)
+    candidates = points.T[drawn][:, :, None]
+    inertias = np.minimum(nearest(points, candidates)[1], distances) @ weights
+    return np.hstack([centres, candidates[np.arange(len(centres)), inertias.argmin(axis=1)]])
+
+
+def _best_of(points, weights, centres):
+    """Run Lloyd's steps on a stack of fits; return the best one's centres and inertia."""
+    inertias = np.inf
     for _ in range(_MAX_STEPS):
         labels, distances = nearest(points, centres)
-        shares = weights * (labels[:, None] == np.arange(k)[:, None])
-        mass = shares.sum(axis=2, keepdims=True)
-        previous, centres = centres, np.where(mass > 0, shares @ points.T / mass.clip(1), centres)
-        if np.array_equal(previous, centres):
+        before, inertias = inertias, distances @ weights
+        if (inertias >= before * (1 - _GAIN / 10)).all():
             break
-    inertias = distances @ weights
-    return centres[np.argmax(inertias <= inertias.min() * (1 + 1e-9))]
+        shares = weights * (labels[:, None] == np.arange(centres.shape[1])[:, None])
+        mass = shares.sum(axis=2, keepdims=True)
+        centres = np.where(mass > 0, shares @ points.T / mass.clip(1), centres)
+    return centres[np.argmax(inertias <= inertias.min() * (1 + 1e-9))], inertias.min()
+
+
+def best_start(cells, k, restarts, seed):
+    """The best of several greedy k-means++ runs (Arthur and Vassilvitskii, 2007).
+
+    Outliers trap all restarts easily, so centres are then swapped for new ones while it helps.
+    """
+    points, weights = cells[COORDINATES], cells[WEIGHT]
+    random = np.random.default_rng([seed, k])
+    starts = random.choice(points.T, (restarts, 1), p=weights / weights.sum())
+    for _ in range(k - 1):
+        starts = _with_another_centre(points, weights, starts, random)
+    centres, inertia = _best_of(points, weights, starts)
+    while True:
+        without_one = np.array([np.delete(centres, i % k, axis=0) for i in range(restarts)])
+        starts = _with_another_centre(points, weights, without_one, random)
+        swapped, lower = _best_of(points, weights, starts)
+        if lower >= inertia * (1 - _GAIN):
+            return centres
+        centres, inertia = swapped, lower
 
 
 def _tally(points, weights, centres, earlier_labels):

@@ -1,4 +1,4 @@
-"""Spearman rank correlation, exact or from quantile bins.
+"""Spearman rank correlation, exact or from binned values.
 
 Rows are never sorted. Each variable is reduced to its distinct values, those are ranked by
 running totals, and the ranks are looked up for one last aggregation over the rows.
@@ -6,33 +6,64 @@ running totals, and the ranks are looked up for one last aggregation over the ro
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.numbers import clamp
 from marketlens.operators.joins import lookup
 from marketlens.operators.ordering import running_totals
 from marketlens.operators.staging import Staged, stage
 
 Pair = tuple[str, str]
 
-_BINS = 512
+_BINS_PER_LOG_UNIT = 2048
+
+
+def spearman(rows: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = ()) -> DataFrame:
+    """One row (``var_a``, ``var_b``, ``n``, ``rho``) per group and pair of variables.
+
+    Ranks are taken among the ``n`` rows that have both values, and ties share their mean rank.
+    ``rho`` is null if either variable is constant on those rows.
+    """
+    counts = _partner_counts(rows, by, _variables(pairs), F.col("value"))
+    return _correlate(rows, counts, pairs, by)
+
+
+def approximate_spearman(
+    rows: DataFrame, pairs: Sequence[Pair], tolerance: float = 0.01
+) -> DataFrame:
+    """As :func:`spearman` over all rows, within ``tolerance``, with rank tables that stay small.
+
+    Values are pooled in narrow logarithmic bins, whose number does not grow with the rows.
+    The bins' counts bound the error; where that bound is too wide, the exact method takes over.
+    """
+    variables = _variables(pairs)
+    mixed = F.expr("min(value) < max(value) AS mixed")
+    counts = _partner_counts(rows, [], variables, _bin("value"), mixed)
+    if 2 * _worst_rank_error(counts.frame, len(variables)) > tolerance:
+        return spearman(rows, pairs)
+    return _correlate(rows.withColumns({name: _bin(name) for name in variables}), counts, pairs, [])
 
 
 def _variables(pairs: Sequence[Pair]) -> list[str]:
     return list(dict.fromkeys(name for pair in pairs for name in pair))
 
 
-def _partner_counts(rows: DataFrame, by: Sequence[str], variables: Sequence[str]) -> DataFrame:
-    """Per distinct value, ``with_<i>`` counts its rows on which variable i is present too."""
+def _bin(name: str) -> Column:
+    return F.signum(name) * F.ceil(F.log1p(F.abs(name)) * _BINS_PER_LOG_UNIT)
+
+
+def _partner_counts(
+    rows: DataFrame, by: Sequence[str], variables: Sequence[str], value: Column, *others: Column
+) -> Staged:
+    """Per variable and ``value``, ``with_<i>`` counts the rows that also have variable i."""
     flags = [f"{name} IS NOT NULL AS has_{i}" for i, name in enumerate(variables)]
     values = f"posexplode(array({', '.join(variables)})) AS (variable_no, value)"
     counts = (F.expr(f"count_if(has_{i}) AS with_{i}") for i in range(len(variables)))
     present = rows.selectExpr(*by, *flags, values).where("value IS NOT NULL")
-    return present.groupBy(*by, "variable_no", "value").agg(*counts)
+    return stage(present.groupBy(*by, "variable_no", value.alias("value")).agg(*counts, *others))
 
 
 def _centred_ranks(counts: Staged, by: Sequence[str], width: int) -> Staged:
@@ -43,84 +74,42 @@ def _centred_ranks(counts: Staged, by: Sequence[str], width: int) -> Staged:
     return stage(placed.selectExpr(*by, "variable_no", "value", f"array({ranks}) AS ranks"))
 
 
-def _coefficient(pair: Pair, variables: Sequence[str]) -> Column:
-    a, b = pair
-    both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
-    x, y = f"ranks_{a}[{variables.index(b)}]", f"ranks_{b}[{variables.index(a)}]"
-    spread = f"sum(if({both}, {x} * {x}, 0)) * sum(if({both}, {y} * {y}, 0))"
-    rho = f"if({spread} > 0, greatest(-1, least(1, sum({x} * {y}) / sqrt({spread}))), null)"
-    return F.expr(f"struct('{a}' AS var_a, '{b}' AS var_b, count_if({both}) AS n, {rho} AS rho)")
-
-
 def _correlate(
     rows: DataFrame, counts: Staged, pairs: Sequence[Pair], by: Sequence[str]
 ) -> DataFrame:
     variables = _variables(pairs)
     ranks = _centred_ranks(counts, by, len(variables))
     ranked = values = rows.select(*by, *variables)
-    for i, name in enumerate(variables):
-        own = ranks.frame.where(f"variable_no = {i}")
-        own = own.selectExpr(*by, f"value AS {name}", f"ranks AS ranks_{name}")
+    for number, name in enumerate(variables):
+        columns = (f"ranks[{i}] AS {name}_beside_{other}" for i, other in enumerate(variables))
+        own = ranks.frame.where(f"variable_no = {number}")
+        own = own.selectExpr(*by, f"value AS {name}", *columns)
         ranked = lookup(ranked, ranks.derive(own), [*by, name], key_source=values)
-    found = F.array(*(_coefficient(pair, variables) for pair in pairs))
-    return ranked.groupBy(*by).agg(found.alias("found")).select(*by, F.inline("found"))
-
-
-def spearman(rows: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = ()) -> DataFrame:
-    """One row (``var_a``, ``var_b``, ``n``, ``rho``) per group and pair of variables.
-
-    Ranks are taken among the ``n`` rows that have both values, and ties share their mean rank.
-    ``rho`` is null if either variable is constant on those rows.
-    """
-    return _correlate(rows, stage(_partner_counts(rows, by, _variables(pairs))), pairs, by)
-
-
-def approximate_spearman(
-    rows: DataFrame, pairs: Sequence[Pair], tolerance: float = 0.01
-) -> DataFrame:
-    """As :func:`spearman` over all rows, within ``tolerance``, with rank tables of fixed size.
-
-    Values are replaced by quantile bins. Each bin edge is a bin of its own, so heavy ties
-    such as dry days stay exact. If the bins cannot guarantee the tolerance for some pair,
-    the exact method takes over.
-    """
-    variables = _variables(pairs)
-    shares = ", ".join(f"{i / _BINS}D" for i in range(_BINS + 1))
-    sketches = (f"percentile_approx({name}, array({shares}), {2 * _BINS})" for name in variables)
-    splits = [_splits(edges or [0.0]) for edges in rows.selectExpr(*sketches).first()]
-    bins = [f"{name}_bin" for name in variables]
-    binned = Bucketizer(splitsArray=splits, inputCols=variables, outputCols=bins).transform(rows)
-    binned = binned.select(*bins).toDF(*variables)
-    counts = stage(_partner_counts(binned, [], variables))
-    if 2 * _worst_rank_error(counts.frame, splits) > tolerance:
-        return spearman(rows, pairs)
-    return _correlate(binned, counts, pairs, [])
 
+    def sums(a: str, b: str) -> str:
+        x, y = f"{a}_beside_{b}", f"{b}_beside_{a}"
+        squares = f"sum(nvl2({y}, {x} * {x}, 0D)) * sum(nvl2({x}, {y} * {y}, 0D))"
+        products = f"count({x} * {y}) AS n, sum({x} * {y}) AS products"
+        return f"struct('{a}' AS var_a, '{b}' AS var_b, {products}, {squares} AS squares)"
 
-def _splits(edges: Sequence[float]) -> list[float]:
-    """Bin boundaries that isolate each edge from the values between edges."""
-    above = {math.nextafter(edge, math.inf) for edge in edges}
-    return sorted({-math.inf, math.inf, *above, *(edge or -0.0 for edge in edges)})
+    summed = F.expr(f"array({', '.join(sums(*pair) for pair in pairs)}) AS pairs")
+    rho = clamp(F.try_divide("products", F.sqrt("squares")), F.lit(-1.0), F.lit(1.0))
+    per_pair = ranked.groupBy(*by).agg(summed).select(*by, F.inline("pairs"))
+    return per_pair.select(*by, "var_a", "var_b", "n", rho.alias("rho"))
 
 
-def _worst_rank_error(counts: DataFrame, splits: Sequence[Sequence[float]]) -> float:
-    """Largest angle between any variable's true and binned rank vectors.
+def _worst_rank_error(bins: DataFrame, width: int) -> float:
+    """Largest possible angle between any variable's true and binned rank vectors.
 
     Tying m distinct values removes (m³ - m) / 12 from the ranks' sum of squares, and a
     correlation, being a cosine, moves by at most the sum of its two variables' angles.
     """
-    single_value_bins = ", ".join(
-        "array(%s)"
-        % ", ".join(
-            str(i) for i, low in enumerate(own[:-1]) if math.nextafter(low, math.inf) == own[i + 1]
-        )
-        for own in splits
-    )
-    exact = f"array_contains(array({single_value_bins})[variable_no], int(value))"
-    angles = (
-        f"atan2(sqrt(sum(if({exact}, 0, pow(with_{i}, 3) - with_{i}))),"
-        f" sqrt(greatest(pow(sum(with_{i}), 3) - sum(pow(with_{i}, 3)), 0)))"
-        for i in range(len(splits))
-    )
-    worst = F.expr(f"array_max(array({', '.join(angles)})) AS angle")
-    return max((row.angle for row in counts.groupBy("variable_no").agg(worst).collect()), default=0)
+
+    def angle(size: Column) -> Column:
+        lost = F.sum(F.when(F.col("mixed"), size**3 - size).otherwise(0))
+        kept = F.greatest(F.sum(size) ** 3 - F.sum(size**3), F.lit(0))
+        return F.atan2(F.sqrt(lost), F.sqrt(kept))
+
+    angles = F.array(*(angle(F.col(f"with_{i}")) for i in range(width))).alias("angles")
+    per_variable = bins.groupBy("variable_no").agg(angles).collect()
+    return max((max(row.angles) for row in per_variable), default=0.0)

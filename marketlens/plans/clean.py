@@ -34,6 +34,7 @@ class CleanReport:
     n_product: int = 0
     n_weather: int = 0
     n_rate: int = 0
+    n_repaired_years: int = 0
     n_written: int = 0
 
 

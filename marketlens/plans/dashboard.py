@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,8 +95,11 @@ def export_indicators(
         "sell_signal": selection.by_period,
         "harvest_window": selection.by_period,
     }
-    sliced = {name: lambda name=name: slices[name](build[name]()) for name in slices}
-    return store(spark, sliced, output_dir, "csv")
+
+    def sliced(name: str) -> DataFrame:
+        return slices[name](build[name]())
+
+    return store(spark, {name: partial(sliced, name) for name in slices}, output_dir, "csv")
 
 
 def decisions(tables: Mapping[str, DataFrame]) -> DataFrame:

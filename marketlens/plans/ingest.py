@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 from functools import partial, reduce
 
 from py4j.protocol import Py4JJavaError
@@ -33,11 +33,12 @@ EXTRACTORS: dict[str, tuple[Callable[..., Extraction], list[str]]] = {
 
 @dataclass(frozen=True)
 class IngestReport:
-    """Records appended and issues met per source, and the error of each source that failed."""
+    """What a run appended and passed over per source, why sources failed, and a first look."""
 
     records: dict[str, int] = field(default_factory=dict)
     issues: dict[str, int] = field(default_factory=dict)
     errors: dict[str, str] = field(default_factory=dict)
+    preview: str = ""
 
     @property
     def total(self) -> int:
@@ -45,15 +46,34 @@ class IngestReport:
         return sum(self.records.values())
 
 
-def _attempt(spark: SparkSession, source_dir: str, name: str) -> Extraction | str:
-    """An extractor's result, or its error message."""
-    extract, tables = EXTRACTORS[name]
-    try:
-        return extract(*(load(spark, source_dir, table) for table in tables))
-    except (PySparkException, Py4JJavaError) as error:
-        message = " ".join(str(error).splitlines()[:2])
-        log.error("source %s failed and is left out: %s", name, message)
-        return message
+def extract_all(
+    spark: SparkSession, source_dir: str
+) -> tuple[dict[str, Extraction], dict[str, str]]:
+    """Run the extractors side by side. Returns their results, and the errors of those that fail."""
+    errors = {}
+
+    def attempt(name: str) -> Extraction | None:
+        extract, tables = EXTRACTORS[name]
+        try:
+            return extract(*(load(spark, source_dir, table) for table in tables))
+        except (PySparkException, Py4JJavaError) as error:
+            errors[name] = " ".join(str(error).splitlines()[:2])
+            log.error("source %s failed and is left out: %s", name, errors[name])
+            return None
+
+    # An unusable checkpoint folder must fail the run, not pass for six failed sources.
+    shared_folder(spark)
+    results = run_together(spark, {name: partial(attempt, name) for name in EXTRACTORS})
+    return {name: result for name, result in results.items() if result}, errors
+
+
+def all_issues(extractions: Mapping[str, Extraction]) -> DataFrame:
+    """The issues of one or more extractions, each with the name of its ``extractor``."""
+    named = (
+        result.issues.select(F.lit(name).alias("extractor"), "*")
+        for name, result in extractions.items()
+    )
+    return reduce(DataFrame.union, named)
 
 
 def _stamped(name: str, records: DataFrame) -> DataFrame:
@@ -77,26 +97,21 @@ def ingest(
     if raw.has_batch(run_id):
         log.info("run %s is already in the raw table", run_id)
         return IngestReport()
-    # An unusable checkpoint folder must fail the run, not pass for six failed sources.
-    shared_folder(spark)
-    attempts = {name: partial(_attempt, spark, source_dir, name) for name in EXTRACTORS}
-    results = run_together(spark, attempts)
-    done = {name: result for name, result in results.items() if isinstance(result, Extraction)}
+    done, errors = extract_all(spark, source_dir)
     report = IngestReport(
-        records={name: done[name].n_records if name in done else 0 for name in results},
+        records={name: done[name].n_records if name in done else 0 for name in EXTRACTORS},
         issues={name: result.n_issues for name, result in done.items()},
-        errors={name: result for name, result in results.items() if name not in done},
+        errors=errors,
     )
     log.info("extracted %d records: %s", report.total, report.records)
-
     if issues_path and done:
-        issues = (done[name].issues.withColumn("extractor", F.lit(name)) for name in done)
-        listed = reduce(DataFrame.union, issues).withColumn("run_id", F.lit(run_id))
-        Table(spark, issues_path).append(listed, run_id)
+        issues = all_issues(done).withColumn("run_id", F.lit(run_id))
+        Table(spark, issues_path).append(issues.hint("rebalance"), run_id)
     if not report.total:
-        log.warning("every source is empty; the raw table is unchanged")
+        log.warning("no source has records; the raw table is unchanged")
         return report
+
     append_records(raw, [_stamped(name, result.records) for name, result in done.items()], run_id)
-    if log.isEnabledFor(logging.INFO):
-        log.info("raw table:\n%s", preview(raw.read([run_id])))
+    report = replace(report, preview=preview(raw.read([run_id])))
+    log.info("appended to the raw table:\n%s", report.preview)
     return report

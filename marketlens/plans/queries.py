@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.dates import parse_date
 from marketlens.operators.staging import work_folder
 from marketlens.plans import clean, dashboard, explore, ingest, predict, refresh, report
-from marketlens.schemas import RAW_TABLE
+from marketlens.schemas import RAW_TABLE, InputError
 from marketlens.selection import Selection
 from marketlens.sources.tables import Table, table_path
 
@@ -39,6 +39,14 @@ def ingest_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return dated.withColumnRenamed("date_text", "obs_date")
 
 
+def extraction_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every file, page and line that the extractors skip or flag, with the reason."""
+    extractions, errors = ingest.extract_all(spark, data_dir)
+    if not extractions:
+        raise InputError(f"no source could be read: {errors}")
+    return ingest.all_issues(extractions)
+
+
 def clean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the processed table from the raw records, and return it."""
     processed = Table(spark, work_folder(spark, "processed"))

@@ -20,8 +20,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Lets a small, densely compressed file be read by several cores.
-    "spark.sql.files.openCostInBytes": "262144",
+    # Small, densely compressed files and shuffles are still worth several cores.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 

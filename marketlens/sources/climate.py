@@ -9,7 +9,7 @@ from marketlens.functions import markup
 from marketlens.functions.dates import assemble_date, month_name
 from marketlens.functions.numbers import parse_comma_decimal, plain_integer
 from marketlens.operators.staging import computed_once, spread
-from marketlens.sources.extraction import Extraction, finish, was_served
+from marketlens.sources.extraction import Extraction, Issue, finish, was_served
 from marketlens.vocabulary import MONTH_NAMES
 
 _HEADINGS = [name.title() for name in MONTH_NAMES]
@@ -38,9 +38,9 @@ def _page_rows(pages: DataFrame) -> DataFrame:
     header_texts = F.transform(markup.header_rows(table), lambda row: markup.cell_texts(row))
     with_months = F.filter(header_texts, lambda texts: F.arrays_overlap(texts, F.lit(_HEADINGS)))
     issue = (
-        F.when(~was_served(), "request failed")
-        .when(table.isNull(), "no table")
-        .when(headings.isNull(), "months read by position")
+        F.when(~was_served(), Issue.REQUEST_FAILED)
+        .when(table.isNull(), Issue.NO_TABLE)
+        .when(headings.isNull(), Issue.READ_BY_POSITION)
     )
     rows = F.array_prepend(markup.rows(F.coalesce(table, F.lit(""))), "")
     return (

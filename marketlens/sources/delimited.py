@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.text import split_fields, unquote
 from marketlens.operators.joins import lookup
 from marketlens.operators.staging import spread
+from marketlens.sources.extraction import Issue
 
 
 def named_fields(
@@ -38,7 +39,7 @@ def named_fields(
     return split.select(
         "file_id",
         "line_no",
-        F.when(~usable, "header lacks a required column").alias("issue"),
+        F.when(~usable, Issue.MISSING_COLUMN).alias("issue"),
         F.expr("concat('file ', file_id, ' line ', line_no) AS issue_at"),
         *(
             unquote(F.expr(f"get(fields, positions[{i}])")).alias(name)

@@ -9,7 +9,7 @@ from marketlens.functions import markup
 from marketlens.functions.dates import assemble_date, full_year, month_name, month_number
 from marketlens.functions.numbers import parse_digits, plain_integer
 from marketlens.operators.staging import spread
-from marketlens.sources.extraction import Extraction, finish
+from marketlens.sources.extraction import Extraction, Issue, finish
 from marketlens.vocabulary import DIESEL, MONTH_ABBREVIATIONS
 
 VALUE_ADDED_TAX = 0.19
@@ -69,7 +69,7 @@ def extract(pages: DataFrame, tax_rate: float = VALUE_ADDED_TAX) -> Extraction:
         "price",
         F.when(continues, difference).otherwise(0.0).alias("variation"),
         (price * tax_rate).alias("tax"),
-        F.when(~F.col("week.date").rlike(_DATE), "malformed date").alias("issue"),
+        F.when(~F.col("week.date").rlike(_DATE), Issue.MALFORMED_DATE).alias("issue"),
         F.expr("concat('page ', page_id, ' row ', week.row_no) AS issue_at"),
     )
     return finish("diesel prices", rows)

@@ -12,7 +12,7 @@ from marketlens.functions.numbers import parse_locale_number, parse_percent
 from marketlens.functions.text import strip
 from marketlens.operators.staging import computed_once
 from marketlens.sources.delimited import named_fields
-from marketlens.sources.extraction import STUDY_YEARS, Extraction, finish
+from marketlens.sources.extraction import STUDY_YEARS, Extraction, Issue, finish
 from marketlens.vocabulary import DOLLAR
 
 # Header names in the downloads, with the columns they become.
@@ -30,7 +30,8 @@ def extract(lines: DataFrame, years: Sequence[int] = STUDY_YEARS) -> Extraction:
     """One record per line dated in ``years``. An unreadable rate or change counts as 0."""
     fields = named_fields(lines, 1, ",", COLUMNS).withColumn("date_text", strip("date_text"))
     dated = computed_once(fields, obs_date=parse_day_first(F.col("date_text"), "."))
-    rows = dated.where(F.col("obs_date").isNull() | F.year("obs_date").isin(*years)).select(
+    undated = F.col("obs_date").isNull()
+    rows = dated.where(undated | F.year("obs_date").isin(*years)).select(
         "file_id",
         "line_no",
         F.lit(DOLLAR).alias("product"),
@@ -42,7 +43,7 @@ def extract(lines: DataFrame, years: Sequence[int] = STUDY_YEARS) -> Extraction:
         "open_text",
         "high_text",
         "low_text",
-        F.coalesce("issue", F.when(F.col("obs_date").isNull(), "malformed date")).alias("issue"),
+        F.coalesce("issue", F.when(undated, Issue.MALFORMED_DATE)).alias("issue"),
         "issue_at",
     )
     return finish("exchange rates", rows)

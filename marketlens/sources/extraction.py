@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from enum import Enum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,17 @@ log = logging.getLogger(__name__)
 STUDY_YEARS = (2024, 2025)
 
 
+class Issue(Enum):
+    """Why a file, page or line was skipped or needs a second look."""
+
+    REQUEST_FAILED = "request failed"
+    NO_TABLE = "no table"
+    MISSING_COLUMN = "header lacks a required column"
+    READ_BY_POSITION = "months read by position"
+    MALFORMED_DATE = "malformed date"
+    UNREADABLE_PRICE = "unreadable price"
+
+
 @dataclass(frozen=True)
 class Extraction:
     """``issues`` has one row (``issue``, ``issue_at``) per skipped file, page or line."""
@@ -32,16 +44,17 @@ def finish(name: str, rows: DataFrame) -> Extraction:
     ``rows`` holds both; an issue is a row with a non-null ``issue`` column. A source that
     cannot be read fails here, before anything downstream depends on it.
     """
+
+    def tally(issue: Issue) -> Column:
+        place = f"if(issue = '{issue.value}', issue_at, null)"
+        return F.expr(f"struct(count({place}) AS n, min({place}) AS example)")
+
     located = rows.withColumn("issue_at", F.expr("if(issue IS NULL, null, issue_at)"))
-    staged = stage(
-        located,
-        n_issues=F.count("issue"),
-        kinds=F.collect_set("issue"),
-        example=F.min(F.expr("issue_at || ': ' || issue")),
-    )
-    n_issues, kinds, example = (staged.totals[key] for key in ("n_issues", "kinds", "example"))
-    if n_issues:
-        log.warning("%s: %d issues of kinds %s, such as %s", name, n_issues, sorted(kinds), example)
+    staged = stage(located, **{issue.name: tally(issue) for issue in Issue})
+    for kind, (n, example) in staged.totals.items():
+        if n:
+            log.warning("%s: %s at %s (%d in all)", name, Issue[kind].value, example, n)
+    n_issues = sum(n for n, _ in staged.totals.values())
     return Extraction(
         records=staged.frame.where("issue IS NULL").drop("issue", "issue_at"),
         issues=staged.frame.where("issue IS NOT NULL").select("issue", "issue_at"),

@@ -11,7 +11,7 @@ from marketlens.functions import markup
 from marketlens.functions.dates import month_name, month_number
 from marketlens.functions.numbers import parse_locale_number, parse_percent, plain_integer
 from marketlens.operators.staging import computed_once, spread
-from marketlens.sources.extraction import STUDY_YEARS, Extraction, finish
+from marketlens.sources.extraction import STUDY_YEARS, Extraction, Issue, finish
 from marketlens.vocabulary import MONTH_ABBREVIATIONS
 
 _THEN_YEAR = r"\p{IsWhite_Space}+([0-9]{4})"
@@ -64,7 +64,7 @@ def extract(pages: DataFrame, years: Sequence[int] = STUDY_YEARS) -> Extraction:
         "price",
         F.rint("price").try_cast("bigint").alias("price_whole"),
         F.zeroifnull("variation").alias("variation"),
-        F.when(F.col("price").isNull(), "unreadable price").alias("issue"),
+        F.when(F.col("price").isNull(), Issue.UNREADABLE_PRICE).alias("issue"),
         F.expr("concat('page ', page_id, ' row ', row_no) AS issue_at"),
     )
     return finish("fertilizer prices", rows)

@@ -11,7 +11,7 @@ from marketlens.functions import markup
 from marketlens.functions.dates import month_name, parse_reading_date
 from marketlens.functions.numbers import parse_comma_decimal
 from marketlens.operators.staging import spread
-from marketlens.sources.extraction import Extraction, finish, was_served
+from marketlens.sources.extraction import Extraction, Issue, finish, was_served
 
 TABLE_CLASS = "tabla_paginada"
 
@@ -55,10 +55,9 @@ def _page_readings(pages: DataFrame) -> DataFrame:
     candidates = F.filter(markup.tables("html"), lambda t: markup.has_class(t, TABLE_CLASS))
     positions = F.array(*(F.array_position("names", name).cast("int") - 1 for name in COLUMNS))
     issue = (
-        F.when(~was_served(), "request failed")
-        .when(table.isNull(), "no table of readings")
-        .when(F.col("names").isNull(), "no row of column names")
-        .when(F.array_min(positions) < 0, "header lacks a required column")
+        F.when(~was_served(), Issue.REQUEST_FAILED)
+        .when(table.isNull(), Issue.NO_TABLE)
+        .when(F.col("names").isNull() | (F.array_min(positions) < 0), Issue.MISSING_COLUMN)
     )
     place = F.expr("concat('page ', page_id, ' of ', quarter_label)")
     body = F.when(F.col("issue").isNull(), markup.body_rows(table)).otherwise(F.array(F.lit("")))
@@ -82,7 +81,7 @@ def _page_readings(pages: DataFrame) -> DataFrame:
 def extract(pages: DataFrame, stations: DataFrame, zero_fill: bool = True) -> Extraction:
     """One record per station and day over all pages.
 
-    With ``zero_fill``, as the raw table has always had it, a missing temperature or year is 0.
+    With ``zero_fill`` a missing temperature or year is 0; turn it off to keep them null.
     """
     daily = hourly_to_daily(_page_readings(pages), stations, also_by=["issue", "issue_at"])
     rows = daily.select(

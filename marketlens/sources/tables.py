@@ -116,7 +116,9 @@ class Table:
             return self
         if commit.number and commit.divided_by != part:
             raise InputError(f"{self.path} is divided by {commit.divided_by}, not by {part}")
-        if touched is None:
+        if not commit.parts:
+            touched = ()
+        elif touched is None:
             staged = stage(changes, parts=F.collect_set(F.expr(part)))
             changes, touched = staged.frame, set(map(str, staged.totals["parts"]))
         if commit.parts.keys() & touched:

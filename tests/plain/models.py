@@ -172,6 +172,8 @@ def best_inertia(points, k, restarts=10):
             centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
         for _ in range(40):
             labels = squared_distances(points, centres).argmin(axis=1)
-            centres = cluster_means(points, labels)
+            before, centres = centres, cluster_means(points, labels)
+            if np.array_equal(before, centres):
+                break
         found.append(inertia(points, labels))
     return min(found)

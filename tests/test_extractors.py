@@ -148,7 +148,7 @@ def test_exchange_rates_report_bad_files_and_dates(spark, caplog):
         ("file 2 line 1", "header lacks a required column"),
     ]
     assert (found.n_records, found.n_issues) == (2, 2)
-    assert "2 issues" in caplog.text
+    assert "malformed date at file 1 line 5 (1 in all)" in caplog.text
 
 
 def test_diesel_series_restarts_only_after_a_malformed_date(spark):
@@ -215,7 +215,7 @@ def test_station_pages_skip_and_report_what_they_cannot_read(spark):
         (date(2024, 4, 1), "Norte", 2024, 0.0, 8.0),
     ]
     assert tuples(found.issues, "issue_at", "issue") == [
-        ("page 3 of 2024-Q2", "no table of readings"),
+        ("page 3 of 2024-Q2", "no table"),
         ("page 4 of 2024-Q2", "header lacks a required column"),
         ("page 5 of 2024-Q2", "request failed"),
     ]

@@ -2,6 +2,8 @@
 
 import csv
 import shutil
+import subprocess
+import sys
 from collections import Counter
 from pathlib import Path
 from statistics import fmean
@@ -102,6 +104,18 @@ def test_ingest_goes_on_without_failing_sources(spark, tiny_dir, tmp_path, store
     assert set(result.errors) == {"report", "diesel", "station", "climate"}
     assert len(stored("raw")) == result.total == result.records["fx"] > 0
     assert len(stored("issues")) == result.issues["fx"] > 0
+    assert result.preview.count("extractor='fx'") == 5
+
+
+def test_issues_name_every_failed_request(spark, data_dir):
+    expected = [
+        (source, f"page {page['page_id']}" + suffix.format(**page))
+        for source, suffix in (("climate", ""), ("station", " of {quarter_label}"))
+        for page in read_rows(data_dir, f"{source}_pages")
+        if page["http_status"] != 200
+    ]
+    failed = queries.extraction_issues(spark, data_dir).where("issue = 'request failed'")
+    assert tuples(failed, "extractor", "issue_at") == sorted(expected) != []
 
 
 def test_empty_sources_write_nothing(spark, empty_dir, tmp_path):
@@ -302,3 +316,16 @@ def test_command_line_from_a_downloaded_file_to_advice(spark, tmp_path, capsys):
     shown = capsys.readouterr().out
     assert "Uva: precio PM $1,300 en Feria libre, volatilidad baja (CV 12.2%)" in shown
     assert "|1300.0" in shown
+
+
+def test_executors_need_no_copy_of_the_library(odd_prices, tmp_path):
+    script = f"""
+import sys
+sys.path.insert(0, {str(Path(__file__).parents[1])!r})
+from marketlens.cli import main
+main(["report", {odd_prices!r}, "output"])
+"""
+    command = [sys.executable, "-c", script]
+    run = subprocess.run(command, cwd=tmp_path, capture_output=True, timeout=900)
+    assert run.returncode == 0, run.stderr.decode()[-3000:]
+    assert b"weather_segments" in run.stdout

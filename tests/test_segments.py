@@ -5,6 +5,7 @@ import pytest
 
 from marketlens.models import queries
 from marketlens.models.segments import FeatureSpace
+from marketlens.numerics import cells, lloyd
 from marketlens.observations import load_dated
 from marketlens.operators.kmeans import KMeansSettings
 from marketlens.vocabulary import WEATHER
@@ -103,6 +104,16 @@ def test_stored_centres_reproduce_every_fit(spark, odd_dir):
         assert fit["silhouette"] == pytest.approx(plain.silhouette(points, labels), abs=1e-5)
 
 
+@pytest.mark.parametrize("seed", range(12))
+def test_outliers_do_not_trap_the_search(seed):
+    points = np.random.default_rng(seed).standard_cauchy((400, 5))
+    points /= points.std(axis=0)
+    summary = cells.from_rows(np.zeros(len(points)), points.T, 256)
+    for k in (3, 5, 7):
+        labels = lloyd.nearest(points.T, lloyd.best_start(summary, k, restarts=10, seed=42))[0]
+        assert plain.inertia(points, labels) <= 1.05 * plain.best_inertia(points, k)
+
+
 def test_separate_regimes_are_found(spark):
     rows = spark.range(3000).selectExpr(
         "id AS obs_id",
