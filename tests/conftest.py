@@ -5,9 +5,9 @@ import os
 import pytest
 
 from marketlens.schemas import TABLES
-from marketlens.session import BROADCAST_BYTES, ROWS_PER_TASK, build_session
+from marketlens.session import build_session
 from tests import odd_rows
-from tests.support import write_tables
+from tests.support import AS_IF_LARGE, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -40,12 +40,12 @@ def tiny_dir():
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small inputs take the paths meant for large ones: sliced windows and salted joins."""
-    spark.conf.set(ROWS_PER_TASK, "5")
-    spark.conf.set(BROADCAST_BYTES, "0")
+    """Make small inputs take the paths meant for large ones."""
+    for name, value in AS_IF_LARGE.items():
+        spark.conf.set(name, value)
     yield
-    spark.conf.unset(ROWS_PER_TASK)
-    spark.conf.unset(BROADCAST_BYTES)
+    for name in AS_IF_LARGE:
+        spark.conf.unset(name)
 
 
 @pytest.fixture(params=["small", "large"])

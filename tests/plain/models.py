@@ -4,6 +4,7 @@ import math
 from statistics import fmean, median, stdev
 
 import numpy as np
+import pytest
 
 from marketlens.indicators.sql import OBSERVATIONS
 from marketlens.vocabulary import WEATHER
@@ -177,3 +178,22 @@ def best_inertia(points, k, restarts=10):
                 break
         found.append(inertia(points, labels))
     return min(found)
+
+
+def assert_good_segments(products, segmented, features=WEATHER):
+    """The labels are a converged, near-best k-means fit whose stated silhouette is true."""
+    labelled = {row["obs_id"]: row for row in segmented}
+    varied = [own for own in products.values() if standard_scores(own, features).any()]
+    assert len(segmented) == len(labelled) == sum(map(len, varied))
+    for own in varied:
+        points = standard_scores(own, features)
+        labels = np.array([labelled[row["obs_id"]]["cluster_no"] for row in own])
+        k, fit = labels.max() + 1, labelled[own[0]["obs_id"]]
+        assert set(labels) == set(range(fit.get("k", k)))
+        prices = cluster_means(matrix(own, ["price"]), labels)[:, 0]
+        assert list(prices) == sorted(prices, reverse=True)
+        nearest = squared_distances(points, cluster_means(points, labels)).argmin(1)
+        assert (nearest == labels).mean() >= 0.99
+        assert fit["silhouette"] == pytest.approx(silhouette(points, labels), abs=0.01)
+        if len(own) >= 200:
+            assert inertia(points, labels) <= 1.1 * best_inertia(points, k)

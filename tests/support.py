@@ -15,8 +15,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from marketlens.schemas import TABLES
+from marketlens.session import BROADCAST_BYTES, ROWS_PER_TASK
 from marketlens.sources.tables import Table
 
+# Settings that send small inputs down the paths for large ones: sliced windows and salted joins.
+AS_IF_LARGE = {ROWS_PER_TASK: "5", BROADCAST_BYTES: "0"}
+
 
 def rows_of(frame):
     """A Spark frame's rows as dictionaries."""

@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what DuckDB computes from the same tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from marketlens.cleaning import queries as cleaning
@@ -11,11 +13,12 @@ from marketlens.indicators import sql as indicators_sql
 from marketlens.models import queries as models
 from marketlens.models import sql as models_sql
 from marketlens.plans import queries as plans
+from marketlens.schemas import InputError
 from marketlens.sources import queries as sources
 from marketlens.sources import sql as sources_sql
 from marketlens.streaming import queries as streaming
 from marketlens.streaming import sql as streaming_sql
-from tests.support import assert_same_rows, run_sql
+from tests.support import AS_IF_LARGE, assert_same_rows, rows_of, run_sql
 
 ONE_PLAN = [
     (sources.hourly_to_daily_weather, sources_sql.HOURLY_TO_DAILY_WEATHER),
@@ -73,29 +76,54 @@ PLAN_DEPENDS_ON_SIZE = [
     (streaming.stream_price_weather_join, streaming_sql.PRICES_WITH_WEATHER),
 ]
 
+EVERY_QUERY = ONE_PLAN + PLAN_DEPENDS_ON_SIZE
 
-def cases(pairs):
-    named = [pytest.param(*pair, id=pair[0].__name__) for pair in pairs]
-    return pytest.mark.parametrize("query, statement", named)
+# Each scenario with the queries that it applies to. The analysis table refuses empty input.
+SCENARIOS = {
+    "sample": EVERY_QUERY,
+    "odd": EVERY_QUERY,
+    "odd_as_if_large": PLAN_DEPENDS_ON_SIZE,
+    "empty": [pair for pair in EVERY_QUERY if pair[0] is not indicators.analysis_table],
+}
 
 
-@cases(ONE_PLAN + PLAN_DEPENDS_ON_SIZE)
-def test_sample_tables(spark, data_dir, query, statement):
-    expected = run_sql(statement, data_dir)
-    assert expected
-    assert_same_rows(query(spark, data_dir), expected)
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir, odd_dir, empty_dir):
+    """The selected cases' future rows. Small queries mostly plan, so several run at once."""
+    as_if_large = spark.newSession()
+    for name, value in AS_IF_LARGE.items():
+        as_if_large.conf.set(name, value)
+    inputs = {
+        "sample": (spark, data_dir),
+        "odd": (spark, odd_dir),
+        "odd_as_if_large": (as_if_large, odd_dir),
+        "empty": (spark, empty_dir),
+    }
 
+    def run(scenario, query):
+        return rows_of(query(*inputs[scenario]))
 
-@cases(ONE_PLAN + PLAN_DEPENDS_ON_SIZE)
-def test_odd_rows(spark, odd_dir, query, statement):
-    assert_same_rows(query(spark, odd_dir), run_sql(statement, odd_dir))
+    selected = (item for item in request.session.items if item.function is test_same_rows)
+    cases = [(item.callspec.params["scenario"], item.callspec.params["query"]) for item in selected]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {case: pool.submit(run, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
-@cases(PLAN_DEPENDS_ON_SIZE)
-def test_plans_for_large_inputs(spark, odd_dir, as_if_large, query, statement):
-    assert_same_rows(query(spark, odd_dir), run_sql(statement, odd_dir))
+@pytest.mark.parametrize(
+    "scenario, query, statement",
+    [
+        pytest.param(scenario, query, statement, id=f"{query.__name__}-{scenario}")
+        for scenario, pairs in SCENARIOS.items()
+        for query, statement in pairs
+    ],
+)
+def test_same_rows(results, data_dir, odd_dir, empty_dir, scenario, query, statement):
+    expected = run_sql(statement, {"sample": data_dir, "empty": empty_dir}.get(scenario, odd_dir))
+    assert expected or scenario == "empty"
+    assert_same_rows(results.pop((scenario, query)).result(), expected)
 
 
-@cases(pair for pair in ONE_PLAN + PLAN_DEPENDS_ON_SIZE if pair[0] is not indicators.analysis_table)
-def test_empty_tables(spark, empty_dir, query, statement):
-    assert_same_rows(query(spark, empty_dir), run_sql(statement, empty_dir))
+def test_analysis_table_refuses_empty_input(spark, empty_dir):
+    with pytest.raises(InputError, match="empty"):
+        indicators.analysis_table(spark, empty_dir)

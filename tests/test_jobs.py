@@ -39,7 +39,6 @@ from tests.support import (
     tuples,
     write_tables,
 )
-from tests.test_segments import assert_good_segments
 
 INDICATORS = {
     "channel_quality_prices": indicators_sql.CHANNEL_QUALITY_PRICES,
@@ -226,7 +225,7 @@ def test_exploration_describes_what_it_stored(spark, any_dir, tmp_path, stored):
     pruning = grouped(run_sql(exploration_sql.COLLINEAR_PRUNING, any_dir), "feature")
     kept = [name for name in WEATHER if pruning[name][0]["kept"]]
     rows = plain.observations(any_dir, "priced")
-    assert_good_segments(plain.complete_by_product(rows, 15, kept), stored("segments"), kept)
+    plain.assert_good_segments(plain.complete_by_product(rows, 15, kept), stored("segments"), kept)
     assert len(stored("correlations")) == (len(kept) + 1) ** 2
     assert_same_rows(stored("box_summary"), run_sql(exploration_sql.BOX_SUMMARY, any_dir))
 
@@ -280,7 +279,7 @@ def test_report_verdict_follows_from_its_tables(spark, odd_dir, odd_prices, tmp_
     verdict = report(spark, odd_prices, tmp_path)
     rows = plain.observations(odd_dir)
     r2_tests = [round(fit.r2_test, 4) for fit in plain.fits(rows).values()]
-    assert_good_segments(plain.complete_by_product(rows, 15), stored("segment_products"))
+    plain.assert_good_segments(plain.complete_by_product(rows, 15), stored("segment_products"))
     silhouettes = {row["product"]: row["silhouette"] for row in stored("segment_products")}
     assert {row["product"]: row["silhouette"] for row in stored("climate_reading")} == silhouettes
     expected = {

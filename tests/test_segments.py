@@ -41,33 +41,15 @@ def profiles(products, segmented):
     ]
 
 
-def assert_good_segments(products, segmented, features=WEATHER):
-    labelled = {row["obs_id"]: row for row in segmented}
-    varied = [own for own in products.values() if plain.standard_scores(own, features).any()]
-    assert len(segmented) == len(labelled) == sum(map(len, varied))
-    for own in varied:
-        points = plain.standard_scores(own, features)
-        labels = np.array([labelled[row["obs_id"]]["cluster_no"] for row in own])
-        k, fit = labels.max() + 1, labelled[own[0]["obs_id"]]
-        assert set(labels) == set(range(fit.get("k", k)))
-        prices = plain.cluster_means(plain.matrix(own, ["price"]), labels)[:, 0]
-        assert list(prices) == sorted(prices, reverse=True)
-        nearest = plain.squared_distances(points, plain.cluster_means(points, labels)).argmin(1)
-        assert (nearest == labels).mean() >= 0.99
-        assert fit["silhouette"] == pytest.approx(plain.silhouette(points, labels), abs=0.01)
-        if len(own) >= 200:
-            assert plain.inertia(points, labels) <= 1.1 * plain.best_inertia(points, k)
-
-
 def test_segments_are_converged_and_their_silhouette_is_true(products, segmented):
-    assert_good_segments(products, segmented)
+    plain.assert_good_segments(products, segmented)
 
 
 def test_groups_spread_over_many_blocks(spark, any_dir, products, either_size):
-    settings = KMeansSettings(block_rows=100, merge_width=8)
+    settings = KMeansSettings(block_rows=100, fan_in=8, start_cells=64)
     space = FeatureSpace(load_dated(spark, any_dir), settings=settings)
-    columns = ["obs_id", "k", "cluster_no", "silhouette"]
-    assert_good_segments(products, rows_of(space.with_segments(space.points).select(*columns)))
+    labels = space.with_segments(space.points).select("obs_id", "k", "cluster_no", "silhouette")
+    plain.assert_good_segments(products, rows_of(labels))
 
 
 def test_reruns_agree_whatever_the_partitioning(spark, any_dir, segmented):
