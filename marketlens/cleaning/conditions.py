@@ -7,6 +7,8 @@ a crowded district nor a crowded day ever lands in one task.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,7 +84,7 @@ def filled(days: Staged) -> Staged:
         }
     )
     staged = stage(by_district, **{n: F.zeroifnull(weighted[n] / weights[n]) for n in CONDITIONS})
-    return staged.derive(staged.frame.fillna(dict(staged.totals)).drop("n_product"))
+    return replace(staged, frame=staged.frame.fillna(dict(staged.totals)).drop("n_product"))
 
 
 def with_conditions(

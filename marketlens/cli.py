@@ -68,12 +68,19 @@ def follow(spark: SparkSession, table: str, landing_dir: str, path: str, every:
     live_table(spark, path).follow(stream, every).awaitTermination()
 
 
+def show(spark: SparkSession, path: str) -> DataFrame:
+    """Print a table's schema and first rows."""
+    table = read_table(spark, path)
+    table.printSchema()
+    return table
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="marketlens", description="Farm-produce market analytics")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, job: Callable, *locations: str) -> argparse.ArgumentParser:
-        summary = job.__doc__.splitlines()[0].replace("``", "")
+        summary = (job.__doc__ or name).splitlines()[0].replace("``", "")
         own = commands.add_parser(name, help=summary, description=summary)
         own.set_defaults(job=job)
         for location in locations:
@@ -111,8 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("landing_dir")
     own.add_argument("path")
     own.add_argument("--every", help="such as '1 minute'; without it, stop once caught up")
-    own = command("show", read_table, "path")
-    own.add_argument("--format", dest="file_format", default="parquet")
+    command("show", show, "path")
     return parser
 
 

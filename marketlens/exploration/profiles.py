@@ -46,7 +46,7 @@ def _describe(counts: DataFrame) -> DataFrame:
         F.sum(weight).alias("n"),
         total.alias("price_sum"),
         clamp(total / F.sum(weight), F.min(price), F.max(price)).alias("price_mean"),
-        F.min_by(price, F.struct(-weight, price)).alias("price_mode"),
+        F.max(weight).alias("top_weight"),
     )
     lower, upper = _fences()
     shape = (
@@ -54,6 +54,7 @@ def _describe(counts: DataFrame) -> DataFrame:
         .groupBy(*levels.columns)
         .agg(
             *(F.expr(f"sum(weight * pow(price - price_mean, {k})) AS m{k}") for k in (2, 3, 4)),
+            F.min(F.when(weight == F.col("top_weight"), price)).alias("price_mode"),
             F.sum(F.when(price < lower, weight).otherwise(0)).alias("n_low"),
             F.sum(F.when(price > upper, weight).otherwise(0)).alias("n_high"),
             F.min(F.least(F.when(price >= lower, price), "q1")).alias("whisker_low"),

@@ -44,7 +44,7 @@ def _assign_to_table(state: Column, piece: Column) -> Column:
         F.array_prepend(open_tables, F.size(found)).alias("open"),
     )
     resumed = F.transform(
-        found, lambda table, i: F.concat_ws("<", table, F.when(i == outer, piece))
+        found, lambda table, i: F.when(i == outer, F.concat_ws("<", table, piece)).otherwise(table)
     )
     closed = F.struct(
         F.when(outer.isNull(), found).otherwise(resumed).alias("found"),

@@ -18,7 +18,7 @@ from marketlens.operators.staging import Staged, stage
 
 Pair = tuple[str, str]
 
-_BINS_PER_LOG_UNIT = 2048
+_BINS_PER_LOG_UNIT = 8192
 
 
 def spearman(rows: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = ()) -> DataFrame:

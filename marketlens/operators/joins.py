@@ -10,13 +10,7 @@ from pyspark.sql import functions as F
 from marketlens.operators.staging import Staged, stage
 from marketlens.session import broadcast_bytes, shuffle_width
 
-
-def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Equi-join in which a null key matches a null key; keeps the left side's key columns."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    matches = " AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items())
-    joined = left.join(right.withColumnsRenamed(renamed), F.expr(matches), how)
-    return joined.drop(*renamed.values())
+_PROBES_PER_TASK = 1000
 
 
 def lookup(
@@ -32,27 +26,40 @@ def lookup(
     shuffled at all. Beyond it both sides are, and hot keys are salted over several tasks.
     In a chain of lookups, ``key_source`` names a cheaper frame that has the facts' keys.
     """
+    limit = broadcast_bytes(facts.sparkSession)
     staged = table if isinstance(table, Staged) else stage(table)
-    if staged.size <= broadcast_bytes(facts.sparkSession):
+    if staged.size > limit and not staged.exact:
+        staged = stage(staged.frame)
+    if staged.size <= limit:
         return _join(facts, F.broadcast(staged.frame), keys, how)
 
-    hot = F.broadcast(_hot_keys(facts if key_source is None else key_source, keys))
-    salts = F.coalesce("_salts", F.lit(1))
+    hot = F.broadcast(_hot_keys(facts if key_source is None else key_source, keys, staged.rows))
+    n_salts = F.coalesce("_salts", F.lit(1))
+    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
     # Salting by input partition reads no extra column, and a retried task salts the same way.
-    salted = _join(facts, hot, keys, "left").withColumn("_salt", F.spark_partition_id() % salts)
-    copies = _join(staged.frame, hot, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    joined = _join(salted.drop("_salts"), copies.drop("_salts"), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    own_salt = F.spark_partition_id() % n_salts
+    salted = _join(facts, hot, keys, "left").withColumn("_salt", own_salt).drop("_salts")
+    copies = _join(staged.frame, hot, keys, "left").withColumn("_salt", every_salt).drop("_salts")
+    return _join(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Equi-join in which a null key matches a null key; keeps the left side's key columns."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    matches = " AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items())
+    joined = left.join(right.withColumnsRenamed(renamed), F.expr(matches), how)
+    return joined.drop(*renamed.values())
 
 
-def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _hot_keys(facts: DataFrame, keys: Sequence[str], n_keys: int) -> DataFrame:
     """Keys with more than half a task's fair share of rows, and how many ways to split each.
 
-    At most two keys per shuffle task can qualify, so the result is safe to broadcast.
+    At most two keys per shuffle task can qualify, so the result is safe to broadcast. Among
+    many keys the shares are estimated, which affects the join's balance but never its rows.
     """
-    counts = stage(facts.groupBy(*keys).agg(F.count("*").alias("_n")), n=F.sum("_n"))
-    share = max((counts.totals["n"] or 0) / (2 * shuffle_width(facts.sparkSession)), 1)
+    width = shuffle_width(facts.sparkSession)
+    probes = facts.select(*keys).sample(min(1.0, _PROBES_PER_TASK * width / n_keys), seed=0)
+    counts = stage(probes.groupBy(*keys).agg(F.count("*").alias("_n")), n=F.sum("_n"))
+    share = max((counts.totals["n"] or 0) / (2 * width), 1)
     salts = F.ceil(F.col("_n") / share).cast("int")
     return counts.frame.where(F.col("_n") > share).select(*keys, salts.alias("_salts"))

@@ -53,10 +53,11 @@ class Staged:
     rows: int
     size: int
     totals: Mapping[str, Any]
+    exact: bool = True
 
     def derive(self, frame: DataFrame) -> Staged:
         """A filter or projection of this table, for which its measurements are upper bounds."""
-        return replace(self, frame=frame)
+        return replace(self, frame=frame, exact=False)
 
 
 def _bytes_of(value: str, kind: DataType, depth: int = 0) -> str:

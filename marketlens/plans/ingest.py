@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial, reduce
@@ -57,6 +58,9 @@ def extract_all(
         try:
             return extract(*(load(spark, source_dir, table) for table in tables))
         except (PySparkException, Py4JJavaError) as error:
+            # A cancelled run must stop, or it would commit without the sources that it cut short.
+            if re.search(r"Job \d+ cancelled", str(error)):
+                raise
             errors[name] = " ".join(str(error).splitlines()[:2])
             log.error("source %s failed and is left out: %s", name, errors[name])
             return None

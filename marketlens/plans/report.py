@@ -74,7 +74,7 @@ def verdict(ledger: DataFrame, fits: DataFrame, scan: DataFrame) -> DataFrame:
 
 
 def report(spark: SparkSession, prices_path: str, output_dir: str) -> DataFrame:
-    """Write the report's tables under ``output_dir``, and return the :func:`verdict`.
+    """Write the report's tables under ``output_dir``, and return its verdict.
 
     Every table rests on the same segmentation and the same set of models.
     """

@@ -11,7 +11,8 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping
-from dataclasses import asdict, dataclass, field, replace
+from contextlib import closing
+from dataclasses import asdict, dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,25 +34,26 @@ CSV_OPTIONS = {
 
 
 @dataclass
-class _Commit:
+class _Manifest:
     number: int = 0
-    schema: dict | None = None
+    file_format: str | None = None
+    fields: list[dict] = field(default_factory=list)
     batches: list[str] = field(default_factory=list)
     parts: dict[str, str] = field(default_factory=dict)
     divided_by: str | None = None
 
-    def then(self, frame: DataFrame, batches: list[str], parts: dict[str, str]) -> _Commit:
-        return _Commit(self.number + 1, frame.schema.jsonValue(), batches, parts)
+
+def _options(file_format: str) -> dict[str, str]:
+    return CSV_OPTIONS if file_format == "csv" else {}
 
 
 class Table:
-    """A table at ``path`` on any Hadoop file system, in any of Spark's file formats."""
+    """A table at ``path`` on any Hadoop file system, written in ``file_format``."""
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._format = file_format
-        self._options = CSV_OPTIONS if file_format == "csv" else {}
         self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._as_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -75,25 +77,31 @@ class Table:
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The rows committed so far, or only those of the named ``parts``."""
-        commit = self._latest()
-        if commit.schema is None:
+        manifest = self._latest()
+        if not manifest.number:
             raise InputError(f"no table has been written at {self.path}")
-        schema = StructType.fromJson(commit.schema)
-        wanted = commit.parts.keys() if parts is None else commit.parts.keys() & set(parts)
-        folders = [f"{self.path}/{commit.parts[name]}" for name in wanted]
-        return self.spark.read.load(folders, self._format, schema, **self._options)
+        wanted = manifest.parts.keys() if parts is None else manifest.parts.keys() & set(parts)
+        folders = [f"{self.path}/{manifest.parts[name]}" for name in wanted]
+        schema, file_format = StructType.fromJson({"fields": manifest.fields}), manifest.file_format
+        return self.spark.read.load(folders, file_format, schema, **_options(file_format))
 
     def replace(self, frame: DataFrame) -> Table:
         """Make ``frame`` the whole table. Until that succeeds, readers see the earlier rows."""
-        self._commit(self._latest().then(frame, [], {"all": self._write(frame)}))
+        manifest = _Manifest(self._begin().number)
+        manifest.parts["all"] = self._write(frame)
+        self._commit(manifest, frame.schema)
         return self
 
     def append(self, frame: DataFrame, batch: str) -> Table:
-        """Add ``frame``, unless a write labelled ``batch`` has been committed before."""
-        commit = self._latest()
-        if batch not in commit.batches:
-            parts = {**commit.parts, batch: self._write(frame)}
-            self._commit(commit.then(frame, [*commit.batches, batch], parts))
+        """Add ``frame``, unless a write labelled ``batch`` has been committed before.
+
+        Columns are matched by name, and are null in the batches that lack them.
+        """
+        manifest = self._begin()
+        if batch not in manifest.batches:
+            manifest.parts[batch] = self._write(frame)
+            manifest.batches.append(batch)
+            self._commit(manifest, frame.schema)
         return self
 
     def merge(
@@ -111,55 +119,61 @@ class Table:
         and returns the parts' new rows. A caller that knows the parts, or wants further ones
         rewritten, names them all in ``touched``.
         """
-        commit = self._latest()
-        if batch in commit.batches:
+        manifest = self._begin()
+        if batch in manifest.batches:
             return self
-        if commit.number and commit.divided_by != part:
-            raise InputError(f"{self.path} is divided by {commit.divided_by}, not by {part}")
-        if not commit.parts:
-            touched = ()
-        elif touched is None:
+        if manifest.number and manifest.divided_by != part:
+            raise InputError(f"{self.path} is divided by {manifest.divided_by}, not by {part}")
+        if manifest.parts and touched is None:
             staged = stage(changes, parts=F.collect_set(F.expr(part)))
             changes, touched = staged.frame, set(map(str, staged.totals["parts"]))
-        if commit.parts.keys() & touched:
-            changes = changes.unionByName(self.read(touched), allowMissingColumns=True)
+        if rewritten := manifest.parts.keys() & (touched or ()):
+            changes = changes.unionByName(self.read(rewritten), allowMissingColumns=True)
         merged = combine(changes)
         divided = merged.withColumn("part", F.expr(part)).hint("rebalance", "part")
         folder = self._write(divided, "part")
-        parts = {name: kept for name, kept in commit.parts.items() if name not in touched}
+
+        for name in rewritten:
+            del manifest.parts[name]
         for status in self._list(f"{folder}/part=*"):
             written = status.getPath().getName()
-            parts[written.removeprefix("part=")] = f"{folder}/{written}"
-        self._commit(replace(commit.then(merged, [*commit.batches, batch], parts), divided_by=part))
+            manifest.parts[written.removeprefix("part=")] = f"{folder}/{written}"
+        manifest.batches.append(batch)
+        manifest.divided_by = part
+        self._commit(manifest, merged.schema)
         return self
 
-    def _write(self, frame: DataFrame, partition: str | None = None) -> str:
-        folder = f"data/{uuid.uuid4().hex}"
-        target = f"{self.path}/{folder}"
-        frame.write.save(target, self._format, partitionBy=partition, **self._options)
-        return folder
-
     def _list(self, pattern: str):
         return self._files.globStatus(self._as_path(f"{self.path}/{pattern}"))
 
-    def _latest(self) -> _Commit:
+    def _latest(self) -> _Manifest:
         manifests = self._list("_commits/*.json")
         if not manifests:
-            return _Commit()
-        stream = self._files.open(manifests[-1].getPath())
-        try:
-            return _Commit(**json.loads(stream.readAllBytes()))
-        finally:
-            stream.close()
-
-    def _commit(self, commit: _Commit) -> None:
+            return _Manifest()
+        with closing(self._files.open(manifests[-1].getPath())) as stream:
+            return _Manifest(**json.loads(stream.readAllBytes()))
+
+    def _begin(self) -> _Manifest:
+        manifest = self._latest()
+        if not manifest.number and self._list(f"{{*.{self._format},*=*}}"):
+            raise InputError(f"a new table at {self.path} would hide the plain files there")
+        return manifest
+
+    def _write(self, frame: DataFrame, partition: str | None = None) -> str:
+        folder = f"data/{uuid.uuid4().hex}"
+        target = f"{self.path}/{folder}"
+        frame.write.save(target, self._format, partitionBy=partition, **_options(self._format))
+        return folder
+
+    def _commit(self, manifest: _Manifest, schema: StructType) -> None:
+        earlier = [known for known in manifest.fields if known["name"] not in schema.names]
+        manifest.fields = schema.jsonValue()["fields"] + earlier
+        manifest.file_format = self._format
+        manifest.number += 1
         draft = self._as_path(f"{self.path}/_commits/{uuid.uuid4().hex}.draft")
-        final = self._as_path(f"{self.path}/_commits/{commit.number:012d}.json")
-        stream = self._files.create(draft)
-        try:
-            stream.write(json.dumps(asdict(commit)).encode())
-        finally:
-            stream.close()
+        final = self._as_path(f"{self.path}/_commits/{manifest.number:012d}.json")
+        with closing(self._files.create(draft)) as stream:
+            stream.write(json.dumps(asdict(manifest)).encode())
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise RuntimeError(f"another writer changed {self.path}; run the job again")
 
@@ -167,12 +181,11 @@ class Table:
 def read_table(
     spark: SparkSession, path: str, schema: str | None = None, file_format: str = "parquet"
 ) -> DataFrame:
-    """Read a :class:`Table` or, where ``path`` holds none, plain files."""
-    table = Table(spark, path, file_format)
+    """Read a :class:`Table` or, where ``path`` holds none, plain files in ``file_format``."""
+    table = Table(spark, path)
     if table.exists():
         return table.read()
-    options = CSV_OPTIONS if file_format == "csv" else {}
-    return spark.read.load(str(path), file_format, schema, **options)
+    return spark.read.load(str(path), file_format, schema, **_options(file_format))
 
 
 def table_path(data_dir: str, name: str) -> str:

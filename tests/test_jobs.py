@@ -5,6 +5,7 @@ import shutil
 import subprocess
 import sys
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from statistics import fmean
 
@@ -106,6 +107,16 @@ def test_ingest_goes_on_without_failing_sources(spark, tiny_dir, tmp_path, store
     assert result.preview.count("extractor='fx'") == 5
 
 
+def test_a_cancelled_ingest_stops_instead_of_skipping_sources(spark, tiny_dir, tmp_path):
+    def run_in_a_cancelled_group():
+        spark.sparkContext.setJobGroup("cancelled", "stopped for the test")
+        spark.sparkContext._jsc.sc().cancelJobGroupAndFutureJobs("cancelled")
+        ingest(spark, tiny_dir, tmp_path, "run")
+
+    with ThreadPoolExecutor() as own_thread, pytest.raises(Exception, match="cancelled"):
+        own_thread.submit(run_in_a_cancelled_group).result()
+
+
 def test_issues_name_every_failed_request(spark, data_dir):
     expected = [
         (source, f"page {page['page_id']}" + suffix.format(**page))
@@ -309,7 +320,7 @@ def test_command_line_from_a_downloaded_file_to_advice(spark, tmp_path, capsys):
         "clean {0}/raw {0}/processed",
         "rank {0}/processed {0}/ranking --year 2025",
         "export {0}/processed {0}/export --products Uva --months 3",
-        "show {0}/export/channel_quality_prices --format csv",
+        "show {0}/export/channel_quality_prices",
     ):
         main(command.format(tmp_path).split())
     shown = capsys.readouterr().out

@@ -75,6 +75,14 @@ def test_a_second_writer_is_refused_rather_than_overwritten(spark, tmp_path):
         Table(spark, tmp_path).merge(ones(spark, 4), "id", interfere, "own")
 
 
+def test_plain_files_are_imported_rather_than_hidden(spark, tmp_path):
+    ones(spark, 1).write.parquet(str(tmp_path / "plain"))
+    with pytest.raises(InputError, match="hide"):
+        Table(spark, tmp_path / "plain").append(spark.range(1, 2), "new")
+    table = Table(spark, tmp_path / "table").append(read_table(spark, tmp_path / "plain"), "old")
+    assert tuples(table.append(spark.range(1, 2), "new").read(), "id", "n") == [(0, 1), (1, None)]
+
+
 def test_an_unwritten_table_cannot_be_read(spark, tmp_path):
     with pytest.raises(InputError):
         Table(spark, tmp_path).read()
