@@ -61,10 +61,17 @@ def rank(spark: SparkSession, prices_path: str, output_dir: str, **period: int |
     return ranking.select("rank_no", "score", "advice")
 
 
-def follow(spark: SparkSession, table: str, landing_dir: str, path: str, every: str | None) -> None:
+def follow(
+    spark: SparkSession,
+    table: str,
+    landing_dir: str,
+    path: str,
+    every: str | None,
+    files_per_batch: int | None,
+) -> None:
     """Keep a live table current from the Parquet files that land in a folder."""
     live_table, source = LIVE_TABLES[table]
-    stream = file_stream(spark, landing_dir, TABLES[source])
+    stream = file_stream(spark, landing_dir, TABLES[source], files_per_batch)
     live_table(spark, path).follow(stream, every).awaitTermination()
 
 
@@ -118,6 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("landing_dir")
     own.add_argument("path")
     own.add_argument("--every", help="such as '1 minute'; without it, stop once caught up")
+    own.add_argument("--files-per-batch", type=int)
     command("show", show, "path")
     return parser
 

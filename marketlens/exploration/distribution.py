@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.exploration.profiles import QUARTILES
-from marketlens.operators.quantiles import exact_quantiles, value_counts
-from marketlens.operators.staging import stage
+from marketlens.operators.quantiles import exact_quantiles
+from marketlens.operators.staging import Staged
 
 # Prices closer than this share of the bandwidth are represented by their mean, and kernels end
 # where all of them together add less than this share of one kernel's peak.
@@ -32,12 +32,12 @@ def _bin_count(n: int, extent: float, iqr: float) -> int:
     return math.ceil(extent / width)
 
 
-def price_histogram(observations: DataFrame) -> DataFrame:
+def price_histogram(counts: Staged) -> DataFrame:
     """Equal bins from the lowest to the highest price, empty ones included, with densities.
 
-    Prices that are all equal get one bin of width 1 around them.
+    ``counts`` has each distinct price with its ``weight``. Prices that are all equal get one
+    bin of width 1 around them.
     """
-    counts = stage(value_counts(observations, [], "price"))
     q1, q3, n, low, high = exact_quantiles(
         counts, [], "price", QUARTILES, F.sum("weight"), F.min("price"), F.max("price")
     ).first()

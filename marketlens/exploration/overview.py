@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.exploration.collinearity import spearman_by_product
-from marketlens.exploration.profiles import product_statistics, ranked_by
+from marketlens.exploration.profiles import describe, price_counts, ranked_by
 from marketlens.functions.numbers import percent_of, round_even
 
 _CORRELATED = ["temperature", "rainfall"]
@@ -19,7 +19,7 @@ def product_overview(observations: DataFrame) -> DataFrame:
     """
     correlations = spearman_by_product(observations, _CORRELATED)
     correlations = correlations.groupBy("product").pivot("feature", _CORRELATED).max("rho")
-    lines = product_statistics(observations).join(correlations, "product")
+    lines = describe(price_counts(observations)).join(correlations, "product")
     rounded = lines.select(
         "product",
         "n",

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from marketlens.functions.numbers import clamp, percent_of, round_even
 from marketlens.operators.joins import lookup
 from marketlens.operators.ordering import numbered
-from marketlens.operators.quantiles import exact_quantiles, value_counts
-from marketlens.operators.staging import stage
+from marketlens.operators.quantiles import exact_quantiles
+from marketlens.operators.staging import Staged, stage
 
 QUANTILES = {"p05": 0.05, "q1": 0.25, "price_median": 0.5, "q3": 0.75, "p95": 0.95}
 QUARTILES = {"q1": 0.25, "q3": 0.75}
@@ -33,13 +33,22 @@ def _fences() -> tuple[Column, Column]:
     return F.col("q1") - reach, F.col("q3") + reach
 
 
-def _describe(counts: DataFrame) -> DataFrame:
-    """Every unrounded statistic per product, from its distinct prices and their weights."""
+def price_counts(observations: DataFrame, overall: bool = False) -> Staged:
+    """Each product's distinct prices with their ``weight``.
+
+    With ``overall``, all products together are added as the null product.
+    """
+    sets = [["product", "price"], ["price"]] if overall else [["product", "price"]]
+    grouped = observations.groupingSets(sets, "product", "price")
+    return stage(grouped.agg(F.count("*").alias("weight")))
+
+
+def describe(counts: Staged) -> DataFrame:
+    """Every exact, unrounded statistic per product of the :func:`price_counts`."""
     price, weight = F.col("price"), F.col("weight")
-    staged = stage(counts)
     total = F.sum(price * weight)
     levels = exact_quantiles(
-        staged,
+        counts,
         _PRODUCT,
         "price",
         QUANTILES,
@@ -50,7 +59,7 @@ def _describe(counts: DataFrame) -> DataFrame:
     )
     lower, upper = _fences()
     shape = (
-        lookup(staged.frame, levels, _PRODUCT)
+        lookup(counts.frame, levels, _PRODUCT)
         .groupBy(*levels.columns)
         .agg(
             *(F.expr(f"sum(weight * pow(price - price_mean, {k})) AS m{k}") for k in (2, 3, 4)),
@@ -78,20 +87,13 @@ def _describe(counts: DataFrame) -> DataFrame:
     )
 
 
-def product_statistics(observations: DataFrame) -> DataFrame:
-    """Each product's exact, unrounded price statistics."""
-    return _describe(value_counts(observations, _PRODUCT, "price"))
-
-
-def price_profile(observations: DataFrame) -> DataFrame:
-    """The statistics to 3 decimals, per product and, with a null product, for all together."""
-    sets = observations.groupingSets([["product", "price"], ["price"]], "product", "price")
+def price_profile(statistics: DataFrame) -> DataFrame:
+    """The main results of :func:`describe` to 3 decimals, with the ``scope`` of each row."""
     measures = ["price_mean", "price_median", "price_mode", "price_std", "cv_pct"]
     measures += ["skewness", "kurtosis", "p05", "q1", "q3", "p95"]
     # Interpolated quantiles often end in exactly 5, and binary noise must not decide such ties.
     denoised = {name: round_even(name, 7) for name in QUANTILES}
-    statistics = _describe(sets.agg(F.count("*").alias("weight"))).withColumns(denoised)
-    return statistics.select(
+    return statistics.withColumns(denoised).select(
         F.expr("if(product IS NULL, 'global', 'product') AS scope"),
         "product",
         "n",
@@ -106,15 +108,16 @@ def ranked_by(products: DataFrame, measure: str) -> DataFrame:
     return ranked.select("product", F.col("rank_no").cast("int"), *products.drop("product").columns)
 
 
-def box_summary(observations: DataFrame) -> DataFrame:
-    """The figures of a box plot per product, ranked by median price."""
+def box_summary(statistics: DataFrame) -> DataFrame:
+    """The box plot figures from :func:`describe` per product, ranked by median price."""
     figures = ["n", "whisker_low", "q1", "price_median", "q3", "whisker_high", "n_low", "n_high"]
-    return ranked_by(product_statistics(observations).select("product", *figures), "price_median")
+    products = statistics.where("product IS NOT NULL").select("product", *figures)
+    return ranked_by(products, "price_median")
 
 
 def price_outliers(observations: DataFrame) -> DataFrame:
     """The observations priced outside their product's fences."""
-    counts = stage(value_counts(observations, _PRODUCT, "price"))
+    counts = price_counts(observations)
     rows = lookup(observations, exact_quantiles(counts, _PRODUCT, "price", QUARTILES), _PRODUCT)
     lower, upper = _fences()
     return rows.where(~F.col("price").between(lower, upper)).select(

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.exploration import collinearity, distribution, overview, profiles
 from marketlens.models.segments import FeatureSpace
 from marketlens.observations import dedupe, load_dated, load_priced
-from marketlens.operators.staging import run_together
+from marketlens.operators.quantiles import value_counts
+from marketlens.operators.staging import run_together, stage
 from marketlens.sources.tables import load
 
 
@@ -19,7 +20,8 @@ def dedupe_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Level, spread, shape and outlier count of price, overall and per product."""
-    return profiles.price_profile(load_priced(spark, data_dir))
+    counts = profiles.price_counts(load_priced(spark, data_dir), overall=True)
+    return profiles.price_profile(profiles.describe(counts))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +31,8 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box plot figures per product, dearest first."""
-    return profiles.box_summary(load_priced(spark, data_dir))
+    counts = profiles.price_counts(load_priced(spark, data_dir))
+    return profiles.box_summary(profiles.describe(counts))
 
 
 def seasonal_cv_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +52,8 @@ def approx_outlier_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """A density histogram of all prices that chooses its own number of bins."""
-    return distribution.price_histogram(load_priced(spark, data_dir))
+    counts = stage(value_counts(load_priced(spark, data_dir), [], "price"))
+    return distribution.price_histogram(counts)
 
 
 def price_density(spark: SparkSession, data_dir: str) -> DataFrame:

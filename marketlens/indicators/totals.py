@@ -12,8 +12,8 @@ PRODUCT_MONTH = ["product", "year_num", "month_num"]
 MIN_MONTH_ROWS = 5
 
 
-def price_totals(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """``n``, ``price_sum``, ``price_min`` and ``price_max`` per key.
+def price_totals(rows: DataFrame, *keys: Column | str, **others: Column) -> DataFrame:
+    """``n``, ``price_sum``, ``price_min`` and ``price_max`` per key, and any ``others``.
 
     ``rows`` are either observations or such totals at a finer grain.
     """
@@ -23,6 +23,7 @@ def price_totals(rows: DataFrame, *keys: Column | str) -> DataFrame:
         F.sum("price_sum" if from_totals else "price").alias("price_sum"),
         F.min("price_min" if from_totals else "price").alias("price_min"),
         F.max("price_max" if from_totals else "price").alias("price_max"),
+        *(aggregate.alias(name) for name, aggregate in others.items()),
     )
 
 

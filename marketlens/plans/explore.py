@@ -18,11 +18,14 @@ MAX_K = 5
 
 
 def _describe(rows: DataFrame, output_dir: str) -> DataFrame:
+    counts = profiles.price_counts(rows, overall=True)
+    pooled = counts.derive(counts.frame.where("product IS NULL"))
+    statistics = stage(profiles.describe(counts)).frame
     tables = {
-        "price_profile": lambda: profiles.price_profile(rows),
-        "price_histogram": lambda: distribution.price_histogram(rows),
+        "price_profile": lambda: profiles.price_profile(statistics),
+        "price_histogram": lambda: distribution.price_histogram(pooled),
         "price_density": lambda: distribution.price_density(rows),
-        "box_summary": lambda: profiles.box_summary(rows),
+        "box_summary": lambda: profiles.box_summary(statistics),
         "seasonal_cv_matrix": lambda: profiles.seasonal_cv_matrix(rows),
     }
     profile = store(rows.sparkSession, tables, output_dir)["price_profile"]

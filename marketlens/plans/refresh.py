@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.cleaning.conditions import CONDITIONS
-from marketlens.indicators.selling import PRODUCT_DAY, sell_signal
+from marketlens.indicators.selling import PRODUCT_DAY, SIGNAL_COLUMNS, with_signal
+from marketlens.indicators.totals import price_totals
 from marketlens.observations import dated
 from marketlens.plans.clean import PROCESSED_TABLE, clean
 from marketlens.plans.ingest import ingest
@@ -15,9 +16,9 @@ from marketlens.sources.tables import Table
 
 def signals_with_conditions(processed: DataFrame) -> DataFrame:
     """Each product's daily sell signal, with the day's mean weather and exchange rate."""
-    rows = dated(processed)
-    means = rows.groupBy(*PRODUCT_DAY).agg(*(F.avg(name).alias(name) for name in CONDITIONS))
-    return sell_signal(rows).join(means, PRODUCT_DAY)
+    means = {name: F.avg(name) for name in CONDITIONS}
+    days = price_totals(dated(processed), *PRODUCT_DAY, **means)
+    return with_signal(days).select(*SIGNAL_COLUMNS, *CONDITIONS)
 
 
 def refresh(spark: SparkSession, source_dir: str, output_dir: str, run_id: str) -> DataFrame:

@@ -10,7 +10,7 @@ from marketlens.exploration.overview import master_table, product_overview
 from marketlens.functions.numbers import round_even
 from marketlens.indicators import amplitude, channels, harvest, selling, stability
 from marketlens.indicators.attractiveness import attractiveness, best_first
-from marketlens.indicators.totals import monthly_prices
+from marketlens.indicators.totals import monthly_prices, price_totals
 from marketlens.models import segments, weather
 from marketlens.operators.staging import run_together, stage
 from marketlens.plans.dashboard import checked_prices
@@ -24,12 +24,13 @@ SUFFICIENT_R2 = 0.15
 
 def _indicators(prices: DataFrame, rows: DataFrame, output_dir: str) -> DataFrame:
     grades, months = channels.channel_quality_prices(rows), monthly_prices(rows, by_year=False)
+    days = stage(price_totals(rows, *selling.PRODUCT_DAY)).frame
     tables = {
         "discard_ledger": lambda: observations.discard_ledger(prices),
         "channel_quality_gap": lambda: channels.channel_quality_gap(grades),
-        "weekly_amplitude": lambda: amplitude.weekly_amplitude(rows),
+        "weekly_amplitude": lambda: amplitude.weekly_amplitude(days),
         "monthly_stability_all_years": lambda: stability.monthly_stability(months),
-        "sell_signal": lambda: selling.sell_signal(rows),
+        "sell_signal": lambda: selling.sell_signal(days),
         "harvest_window": lambda: harvest.harvest_window(rows),
     }
     return store(rows.sparkSession, tables, output_dir)["discard_ledger"]

@@ -15,6 +15,7 @@ from contextlib import closing
 from dataclasses import asdict, dataclass, field
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -185,7 +186,10 @@ def read_table(
     table = Table(spark, path)
     if table.exists():
         return table.read()
-    return spark.read.load(str(path), file_format, schema, **_options(file_format))
+    try:
+        return spark.read.load(str(path), file_format, schema, **_options(file_format))
+    except AnalysisException as error:
+        raise InputError(f"cannot read a table at {path}: {error.getCondition()}") from error
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -3,40 +3,19 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from marketlens.session import days_per_part, hash_parts
 from marketlens.sources.tables import Table
 
 
-@dataclass(frozen=True)
-class Layout:
-    """How finely a live table is divided into parts; fixed for the table's lifetime.
-
-    A batch rewrites every part that it touches, so a large table wants one day per part and
-    many buckets, while a small one is better off with few files.
-    """
-
-    days_per_part: int = 64
-    buckets: int = 8
-
-    def by_day(self, day: str) -> str:
-        """SQL for the part of a date. Undated rows have a part of their own."""
-        return f"coalesce(unix_date({day}) DIV {self.days_per_part}, -1)"
-
-    def by_key(self, key: str) -> str:
-        """SQL for the hash bucket of a column."""
-        return f"pmod(hash({key}), {self.buckets})"
-
-
 class LiveTable(ABC):
     """A result at ``path`` that takes in batches exactly once."""
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout()):
+    def __init__(self, spark: SparkSession, path: str):
         self.table = Table(spark, path)
-        self.layout = layout
 
     @abstractmethod
     def apply(self, batch: DataFrame, label: str) -> None:
@@ -62,6 +41,12 @@ class LiveTable(ABC):
             .start()
         )
 
+    def _part_by_day(self, day: str) -> str:
+        return f"coalesce(unix_date({day}) DIV {days_per_part(self.table.spark)}, -1)"
+
+    def _part_by_hash(self, key: str) -> str:
+        return f"pmod(hash({key}), {hash_parts(self.table.spark)})"
+
 
 class MergedTable(LiveTable):
     """A live table defined by how a batch is summarised and how summaries combine."""

@@ -40,7 +40,7 @@ class WeeklyAmplitudes(MergedTable):
         return amplitude.with_advice(price_totals(rows, *amplitude.PRODUCT_WEEK))
 
     def part(self) -> str:
-        return self.layout.by_key("product")
+        return self._part_by_hash("product")
 
     def read(self) -> DataFrame:
         rated = self.table.read().where("amplitude IS NOT NULL")
@@ -58,7 +58,7 @@ class HarvestStatuses(MergedTable):
         return harvest.assess(latest).select(*latest.columns, "status")
 
     def part(self) -> str:
-        return self.layout.by_key("district")
+        return self._part_by_hash("district")
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -127,7 +127,7 @@ class WeatherModels(MergedTable):
         return merged.withColumn("model", model)
 
     def part(self) -> str:
-        return self.layout.by_key("product")
+        return self._part_by_hash("product")
 
     def read(self) -> DataFrame:
         terms = ["intercept", *(f"b_{name}" for name in WEATHER)]

@@ -33,7 +33,7 @@ class LatestPrices(MergedTable):
         return latest.select(*self._KEY, *(f"winner.{name}" for name in self._CAPTURE))
 
     def part(self) -> str:
-        return self.layout.by_day("obs_date")
+        return self._part_by_day("obs_date")
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -58,7 +58,7 @@ class PriceChanges(MergedTable):
         )
 
     def part(self) -> str:
-        return self.layout.by_key("district")
+        return self._part_by_hash("district")
 
     def read(self) -> DataFrame:
         last, previous = F.get("recent", 0), F.get("recent", 1)
@@ -86,7 +86,7 @@ class PricesWithWeather(LiveTable):
     def apply(self, batch: DataFrame, label: str) -> None:
         if self.table.has_batch(label):
             return
-        part = self.layout.by_day("obs_date")
+        part = self._part_by_day("obs_date")
         used = normalize(batch).where(F.col("product").isNotNull() | is_weather())
         records = stage(used.select(*self._PRICE, *WEATHER), parts=F.collect_set(F.expr(part)))
         touched = [str(number) for number in records.totals["parts"]]

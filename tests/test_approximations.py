@@ -9,6 +9,8 @@ from marketlens.exploration import distribution, queries
 from marketlens.exploration.profiles import QUANTILES, QUARTILES
 from marketlens.exploration.sql import SPEARMAN_MATRIX
 from marketlens.operators.correlation import approximate_spearman
+from marketlens.operators.quantiles import value_counts
+from marketlens.operators.staging import stage
 from tests.plain import models as plain
 from tests.support import grouped, rows_of, run_sql, tuples
 
@@ -90,5 +92,6 @@ def test_density_when_outliers_stretch_the_grid(spark):
 
 def test_equal_prices_give_one_bin_and_no_curve(spark):
     rows = spark.range(4).selectExpr("7D AS price")
-    assert distribution.price_histogram(rows).collect() == [(0, 6.5, 7.5, 4, 1.0)]
+    counts = stage(value_counts(rows, [], "price"))
+    assert distribution.price_histogram(counts).collect() == [(0, 6.5, 7.5, 4, 1.0)]
     assert distribution.price_density(rows).isEmpty()

@@ -239,6 +239,7 @@ def test_exploration_describes_what_it_stored(spark, any_dir, tmp_path, stored):
     plain.assert_good_segments(plain.complete_by_product(rows, 15, kept), stored("segments"), kept)
     assert len(stored("correlations")) == (len(kept) + 1) ** 2
     assert_same_rows(stored("box_summary"), run_sql(exploration_sql.BOX_SUMMARY, any_dir))
+    assert_same_rows(stored("price_histogram"), run_sql(exploration_sql.PRICE_HISTOGRAM, any_dir))
 
     profiles = grouped(run_sql(exploration_sql.PRICE_PROFILE, any_dir), "product")
     profiled = ("product", "n", "price_median", "n_outliers")

@@ -9,9 +9,9 @@ from pyspark.sql.types import StructType
 
 from marketlens.indicators.sql import SELL_SIGNAL
 from marketlens.schemas import RECORD, TABLES
+from marketlens.session import DAYS_PER_PART
 from marketlens.sources.tables import table_path
 from marketlens.streaming import market, records, sql
-from marketlens.streaming.base import Layout
 from marketlens.streaming.landing import LandedRecords
 from marketlens.streaming.queries import stream_landed_records
 from marketlens.streaming.replay import id_ranges, replay
@@ -121,8 +121,10 @@ def test_messages_land_once_across_stops_and_redeliveries(spark, tmp_path):
 def test_a_table_of_many_files_is_streamed_in_place(spark, odd_dir, tmp_path):
     source, schema = str(tmp_path / "records"), TABLES["raw_records"]
     spark.read.parquet(table_path(odd_dir, "raw_records")).repartition(6).write.parquet(source)
-    live = records.LatestPrices(spark, tmp_path / "live", Layout(days_per_part=1))
-    query = live.follow(replay(spark, source, schema))
+    session = spark.newSession()
+    session.conf.set(DAYS_PER_PART, "1")
+    live = records.LatestPrices(session, tmp_path / "live")
+    query = live.follow(replay(session, source, schema))
     query.awaitTermination()
     assert source in query.lastProgress["sources"][0]["description"]
     assert_same_rows(live.read(), run_sql(sql.LATEST_PRICES, odd_dir))

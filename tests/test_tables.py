@@ -86,6 +86,8 @@ def test_plain_files_are_imported_rather_than_hidden(spark, tmp_path):
 def test_an_unwritten_table_cannot_be_read(spark, tmp_path):
     with pytest.raises(InputError):
         Table(spark, tmp_path).read()
+    with pytest.raises(InputError, match="PATH_NOT_FOUND"):
+        read_table(spark, tmp_path / "absent")
 
 
 def test_csv_keeps_awkward_text(spark, tmp_path):
