@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +22,7 @@ from marketlens.schemas import TABLES, InputError, align
 from marketlens.selection import Period, Selection
 from marketlens.session import build_session
 from marketlens.sources.files import read_lines, read_pages
-from marketlens.sources.tables import export_csv, read_table, table_path
+from marketlens.sources.tables import Table, export_csv, read_table, table_path
 from marketlens.streaming import market, records
 from marketlens.streaming.landing import LandedRecords
 from marketlens.streaming.replay import file_stream
@@ -75,6 +76,17 @@ def follow(
     live_table(spark, path).follow(stream, every).awaitTermination()
 
 
+def query(spark: SparkSession, name: str, data_dir: str, output: str | None) -> DataFrame:
+    """Run a ready-made query, such as exploration.price_profile, over a data folder."""
+    package, _, function = name.partition(".")
+    try:
+        run = getattr(import_module(f"marketlens.{package}.queries"), function)
+    except (ModuleNotFoundError, AttributeError) as error:
+        raise InputError(f"there is no query named {name}") from error
+    result = run(spark, data_dir)
+    return Table(spark, output).replace(result).read() if output else result
+
+
 def show(spark: SparkSession, path: str) -> DataFrame:
     """Print a table's schema and first rows."""
     table = read_table(spark, path)
@@ -86,12 +98,12 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="marketlens", description="Farm-produce market analytics")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, job: Callable, *locations: str) -> argparse.ArgumentParser:
+    def command(name: str, job: Callable, *positionals: str) -> argparse.ArgumentParser:
         summary = (job.__doc__ or name).splitlines()[0].replace("``", "")
         own = commands.add_parser(name, help=summary, description=summary)
         own.set_defaults(job=job)
-        for location in locations:
-            own.add_argument(location)
+        for positional in positionals:
+            own.add_argument(positional)
         return own
 
     run_id_help = "use the same id to restart a run, and a new one for a new run"
@@ -126,6 +138,8 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("path")
     own.add_argument("--every", help="such as '1 minute'; without it, stop once caught up")
     own.add_argument("--files-per-batch", type=int)
+    own = command("query", query, "name", "data_dir")
+    own.add_argument("--output", help="table to replace with the result")
     command("show", show, "path")
     return parser
 

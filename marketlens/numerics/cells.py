@@ -18,11 +18,16 @@ def group_sums(groups, values, size=0):
     return np.array([np.bincount(groups, row, size) for row in values])
 
 
-def from_rows(payload, points, limit, tags=0):
-    """Cells for the points: one each if there are at most ``limit``, else about that many."""
+def from_rows(payload, points, tags=0):
+    """Each point as a cell of its own."""
     ones = np.ones(len(payload))
-    cells = np.vstack([tags * ones, ones, 0 * ones, payload, points])
-    return cells if len(payload) <= limit else condense(cells, limit)
+    return np.vstack([tags * ones, ones, 0 * ones, payload, points])
+
+
+def unite(tables, limit):
+    """All the cells of several tables, condensed only if there are more than ``limit``."""
+    cells = np.hstack(tables)
+    return cells if cells.shape[1] <= limit else condense(cells, limit)
 
 
 def condense(cells, limit):

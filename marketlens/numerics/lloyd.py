@@ -8,6 +8,7 @@ import numpy as np
 from marketlens.numerics.cells import COORDINATES, SCATTER, WEIGHT, group_sums
 
 _MAX_STEPS = 300
+_MAX_SWAPS = 20
 _CANDIDATES = 6
 
 # The least relative drop in inertia that is worth searching on for.
@@ -61,13 +62,14 @@ def best_start(cells, k, restarts, seed):
     for _ in range(k - 1):
         starts = _with_another_centre(points, weights, starts, random)
     centres, inertia = _best_of(points, weights, starts)
-    while True:
+    for _ in range(_MAX_SWAPS):
         without_one = np.array([np.delete(centres, i % k, axis=0) for i in range(restarts)])
         starts = _with_another_centre(points, weights, without_one, random)
         swapped, lower = _best_of(points, weights, starts)
         if lower >= inertia * (1 - _GAIN):
-            return centres
+            break
         centres, inertia = swapped, lower
+    return centres
 
 
 def _tally(points, weights, centres, earlier_labels):

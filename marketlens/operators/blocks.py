@@ -54,42 +54,48 @@ class Blocks:
         self,
         states: Staged | None,
         summarise: Callable[[np.ndarray, Any], Any],
-        combine: Callable[[list], Any],
+        combine: Callable[[Sequence], Any],
         finish: Callable[[Any, Any], Iterator[tuple]],
         schema: str,
     ) -> DataFrame:
         """One pass over the blocks of the groups in ``states``, or of all groups.
 
-        ``summarise`` reduces a block, given with one row per value, to a summary of bounded
-        size. ``combine`` merges at most ``fan_in`` summaries at a time, in block order, until
-        each group has one, from which ``finish`` yields rows of ``schema``. Both ``summarise``
-        and ``finish`` also receive the group's pickled ``state`` column, unpickled.
+        ``summarise`` turns a block, given with one row per value, into a summary. ``combine``
+        reduces up to ``fan_in`` summaries, in block order, to one of bounded size, and is
+        applied before every shuffle. From a group's last summary ``finish`` yields rows of
+        ``schema``. ``summarise`` and ``finish`` also receive the group's unpickled ``state``.
         """
         width = self._width
 
         def from_rows(row):
             state = pickle.loads(row.state)
-            return summarise(np.ascontiguousarray(row.rows.reshape(-1, width).T), state), state
+            return [summarise(np.ascontiguousarray(row.rows.reshape(-1, width).T), state)], state
 
         def from_parts(row):
             summaries, states = zip(*(pickle.loads(part["summary"]) for part in row.parts))
-            return combine(list(summaries)) if len(summaries) > 1 else summaries[0], states[0]
+            return summaries, states[0]
 
         if states is None:
             frame = self._blocks.frame.withColumn("state", F.lit(pickle.dumps(None)))
         else:
             frame = lookup(self._blocks.frame, states, ["group"], "inner")
-        reduce, remaining = from_rows, self._blocks.totals["most"]
+        unpack, remaining = from_rows, self._blocks.totals["most"]
         while remaining > 1:
-            frame = self._gather(frame, reduce)
-            reduce, remaining = from_parts, math.ceil(remaining / self._fan_in)
-        return _flat_map(frame, lambda row: finish(*reduce(row)), schema)
+            frame = self._gather(frame, unpack, combine)
+            unpack, remaining = from_parts, math.ceil(remaining / self._fan_in)
 
-    def _gather(self, frame: DataFrame, reduce: Callable) -> DataFrame:
-        """One level of the merge tree: reduce each row, and bring neighbours together."""
+        def last_step(row):
+            summaries, state = unpack(row)
+            return finish(combine(summaries) if len(summaries) > 1 else summaries[0], state)
+
+        return _flat_map(frame, last_step, schema)
+
+    def _gather(self, frame: DataFrame, unpack: Callable, combine: Callable) -> DataFrame:
+        """One level of the merge tree: combine each row's summaries, and gather neighbours."""
 
         def step(row):
-            yield row.block, pickle.dumps(reduce(row))
+            summaries, state = unpack(row)
+            yield row.block, pickle.dumps((combine(summaries), state))
 
         parent = F.expr(f"block DIV {self._fan_in} AS block")
         return (

@@ -28,7 +28,11 @@ _STATE = "state binary, settled boolean"
 
 @dataclass(frozen=True)
 class KMeansSettings:
-    """A fit has settled when a step moves at most ``settled_share`` of the group's rows."""
+    """A fit has settled when a step moves at most ``settled_share`` of the group's rows.
+
+    The ``*_cells`` are the sizes of a group's summaries: for the restarts, for refining the
+    best of them, and for the silhouette, which is exact for groups no larger than that.
+    """
 
     max_k: int = 7
     restarts: int = 10
@@ -74,10 +78,10 @@ def _start(blocks: Blocks, settings: KMeansSettings) -> DataFrame:
     restarts, seed, share = settings.restarts, settings.seed, settings.settled_share
 
     def summarise(block, _):
-        return cells.from_rows(block[0], block[1:], fine)
+        return cells.from_rows(block[0], block[1:])
 
     def combine(summaries):
-        return cells.condense(np.hstack(summaries), fine)
+        return cells.unite(summaries, fine)
 
     def finish(summary, _):
         few = cells.condense(summary, coarse)
@@ -125,10 +129,10 @@ def _score(blocks: Blocks, states: Staged, settings: KMeansSettings) -> DataFram
     def summarise(block, fits):
         labelings = [lloyd.nearest(block[1:], fit["centres"])[0] for fit in fits]
         tags = np.ravel_multi_index(labelings, [len(fit["centres"]) for fit in fits])
-        return cells.from_rows(block[0], block[1:], limit, tags)
+        return combine([cells.from_rows(block[0], block[1:], tags)])
 
     def combine(summaries):
-        return cells.condense(np.hstack(summaries), limit)
+        return cells.unite(summaries, limit)
 
     def finish(summary, fits):
         ks = [len(fit["centres"]) for fit in fits]

@@ -329,6 +329,13 @@ def test_command_line_from_a_downloaded_file_to_advice(spark, tmp_path, capsys):
     assert "|1300.0" in shown
 
 
+def test_command_line_runs_a_query_by_name(odd_dir, tmp_path, stored):
+    main(["query", "indicators.sell_signal", odd_dir, "--output", str(tmp_path / "signals")])
+    assert_same_rows(stored("signals"), run_sql(indicators_sql.SELL_SIGNAL, odd_dir))
+    with pytest.raises(SystemExit, match="no query"):
+        main(["query", "sell_signal", odd_dir])
+
+
 def test_executors_need_no_copy_of_the_library(odd_prices, tmp_path):
     script = f"""
 import sys

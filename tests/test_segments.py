@@ -90,7 +90,7 @@ def test_stored_centres_reproduce_every_fit(spark, odd_dir):
 def test_outliers_do_not_trap_the_search(seed):
     points = np.random.default_rng(seed).standard_cauchy((400, 5))
     points /= points.std(axis=0)
-    summary = cells.from_rows(np.zeros(len(points)), points.T, 256)
+    summary = cells.condense(cells.from_rows(np.zeros(len(points)), points.T), 256)
     for k in (3, 5, 7):
         labels = lloyd.nearest(points.T, lloyd.best_start(summary, k, restarts=10, seed=42))[0]
         assert plain.inertia(points, labels) <= 1.05 * plain.best_inertia(points, k)
