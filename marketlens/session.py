@@ -31,7 +31,7 @@ SESSION_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session suited to the jobs. The library also works in any other session."""
+    """Start a session suited to the jobs. Any other classic session works as well."""
     builder = SparkSession.builder.appName("marketlens")
     if master:
         builder = builder.master(master)
