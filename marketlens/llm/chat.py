@@ -45,9 +45,9 @@ def _merge_turn(blocks: Column, turn: Column) -> Column:
     def block(texts: Column) -> Column:
         return F.array(F.struct(role.alias("role"), texts.alias("texts")))
 
-    extended = block(F.concat(F.get(blocks, last)["texts"], texts))
-    merged = F.when(F.get(blocks, last)["role"] == role, F.concat(F.slice(blocks, 1, last), extended))
-    return merged.otherwise(F.concat(blocks, block(texts)))
+    latest = F.get(blocks, last)
+    extended = F.concat(F.slice(blocks, 1, last), block(F.concat(latest["texts"], texts)))
+    return F.when(latest["role"] == role, extended).otherwise(F.concat(blocks, block(texts)))
 
 
 def _render(block: Column) -> Column:
@@ -98,8 +98,8 @@ def format_chats(
     segment = F.floor(F.col("place") / turns_per_segment).cast("int").alias("segment")
     segments = numbered(rows, ["conv_id"], ["turn"], "place", start=0).groupBy("conv_id", segment)
     in_order = segments.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    merged = in_order.withColumn("blocks", F.aggregate("turns", F.array().cast(_BLOCKS), _merge_turn))
-    return merged.select(
+    blocks = F.aggregate("turns", F.array().cast(_BLOCKS), _merge_turn)
+    return in_order.withColumn("blocks", blocks).select(
         "conv_id",
         "segment",
         F.array_join(F.transform("blocks", _render), "").alias("formatted"),

@@ -35,7 +35,7 @@ class ChainModel:
         return labels[::-1]
 
     def marginals(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For chains x items x features: each item's chance of label 1, and expected transitions."""
+        """For chains x items x features: the chances of label 1, and the expected transitions."""
         evidence = (features @ self.weights).T[:, :, None] * np.array([0.0, 1.0])
         forward, backward = evidence.copy(), np.zeros_like(evidence)
         for i in range(1, len(evidence)):
@@ -49,7 +49,7 @@ class ChainModel:
 
 
 def fit_chain(features: np.ndarray, labels: np.ndarray) -> ChainModel:
-    """Maximise the likelihood of 0/1 ``labels`` (chains x items) under a Gaussian prior, by Adam."""
+    """Fit 0/1 ``labels`` (chains x items) by likelihood under a Gaussian prior, using Adam."""
     transitions = np.bincount((2 * labels[:, :-1] + labels[:, 1:]).ravel(), minlength=4)
     values, mean, square = np.zeros((3, features.shape[-1] + 4))
     model = ChainModel(values[:-4], values[-4:].reshape(2, 2))

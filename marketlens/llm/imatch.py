@@ -86,13 +86,16 @@ def _hashes(terms: Column) -> Column:
     """The fingerprint of sorted terms."""
 
     def subset_ends(subsets: Column) -> Column:
-        last = F.transform(subsets, lambda s, i: F.when(~s.eqNullSafe(F.get(subsets, i + 1)), i + 1))
-        return F.filter(last, lambda end: end.isNotNull())
+        def end(subset: Column, i: Column) -> Column:
+            return F.when(~subset.eqNullSafe(F.get(subsets, i + 1)), i + 1)
+
+        return F.filter(F.transform(subsets, end), lambda found: found.isNotNull())
 
     def subset_hashes(ends: Column) -> Column:
         def written(end: Column, i: Column) -> Column:
             start = F.coalesce(F.get(ends, i - 1), F.lit(0))
-            short_hash = F.shiftrightunsigned(F.xxhash64(F.slice(terms, start + 1, end - start)), 32)
+            own = F.slice(terms, start + 1, end - start)
+            short_hash = F.shiftrightunsigned(F.xxhash64(own), 32)
             return F.concat_ws(":", _subset_of(F.get(terms, start)), F.hex(short_hash))
 
         return F.transform(ends, written)

@@ -49,7 +49,8 @@ def _held_out_cells(block: Block, counts: Counts, size: CorpusSize) -> pa.Table:
     """
     document, deleted = block.by_token(np.arange(len(block.lengths))), []
     for totals, slots in counts:
-        _, pair, own = np.unique(document * len(totals) + slots, return_inverse=True, return_counts=True)
+        in_document = document * len(totals) + slots
+        _, pair, own = np.unique(in_document, return_inverse=True, return_counts=True)
         deleted.append(totals[slots] - own[pair])
     others = size.tokens - block.by_token(block.lengths)
     buckets, estimates = _estimates(block, deleted, others, size.documents - 1)
@@ -103,7 +104,7 @@ def _weight_table(learned: dict[int, list[float]], order: int) -> np.ndarray:
     table = np.zeros((order + 1, (order + 1) * _POWERS))
     for bucket in range(table.shape[1]):
         depth = bucket // _POWERS
-        alike = sorted((abs(other - bucket), other) for other in learned if other // _POWERS == depth)
+        alike = sorted((abs(b - bucket), b) for b in learned if b // _POWERS == depth)
         table[: depth + 1, bucket] = learned[alike[0][1]] if alike else 1 / (depth + 1)
     return table
 

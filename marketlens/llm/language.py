@@ -175,7 +175,8 @@ def fit_language_model(
     learnable = {passage.lang for passage in passages if passage.fold}
     training, calibration = [], []
     for passage in passages:
-        (calibration if not passage.fold and passage.lang in learnable else training).append(passage)
+        is_spare = not passage.fold and passage.lang in learnable
+        (calibration if is_spare else training).append(passage)
     model = _descend(training, sorted({passage.lang for passage in passages}), seed)
     return _calibrate(model, calibration, precision) if calibration else model
 

@@ -69,8 +69,8 @@ def _tokenise(docs: pa.RecordBatch) -> pa.RecordBatch:
 def _cut_blocks(batches: Batches, block_bytes: int) -> Batches:
     for batch in batches:
         through = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + 1)
-        n_blocks = math.ceil(through[-1] / block_bytes)
-        cuts = np.unique(np.searchsorted(through, np.linspace(0, through[-1], n_blocks + 1), "right"))
+        even = np.linspace(0, through[-1], math.ceil(through[-1] / block_bytes) + 1)
+        cuts = np.unique(np.searchsorted(through, even, "right"))
         for start, end in zip(cuts, cuts[1:]):
             yield _tokenise(batch.slice(start, end - start))
 

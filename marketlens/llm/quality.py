@@ -95,8 +95,9 @@ def fit_line_model(
 
     @F.arrow_udf("array<array<double>>")
     def feature_runs(texts: pa.Array) -> pa.Array:
-        features = (line_features(_lines(text)) for text in each(texts))
-        runs = [[f[i : i + _RUN_LINES].ravel() for i in range(0, len(f), _RUN_LINES)] for f in features]
+        size = _RUN_LINES * _N_FEATURES
+        features = (line_features(_lines(text)).ravel() for text in each(texts))
+        runs = [[own[i : i + size] for i in range(0, len(own), size)] for own in features]
         return pa.array(runs, pa.list_(pa.list_(pa.float64())))
 
     known = labels.where("quality IN (0, 1)").selectExpr("doc_id", "int(quality) AS label")

@@ -69,7 +69,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     n_lines = (F.regexp_count(text_of(), F.lit("\n")) + 1).cast("long").alias("n_lines")
     docs = read(spark, data_dir).select("doc_id", "text", n_lines)
     kept = apply_bitmaps(docs, keep_bitmaps(docs, min_chars=20, min_docs=3), "n_dropped")
-    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(text_of(), 256).alias("kept_sha256"))
+    return kept.withColumn("kept_sha256", F.sha2(text_of(), 256)).drop("text")
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ SOFT_TERMS = {
 }
 
 _HITS = pa.struct(
-    {"n_strict": pa.int32(), "n_soft": pa.int32(), "soft_weight": pa.float64(), "terms": pa.string()}
+    dict(n_strict=pa.int32(), n_soft=pa.int32(), soft_weight=pa.float64(), terms=pa.string())
 )
 _PARTS = r"://([^/?#]*)([^?#]*)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -78,7 +78,8 @@ def vocabulary_hits(url: Column, strict: Collection[str], soft: Mapping[str, flo
             readable = unquote(address or "").lower()
             terms = sorted(_bounded_terms(readable, automaton)) if len(automaton) else []
             weights = [soft[term] for term in terms if term not in strict]
-            rows.append((len(terms) - len(weights), len(weights), round(sum(weights), 9), " ".join(terms)))
+            n_soft = len(weights)
+            rows.append((len(terms) - n_soft, n_soft, round(sum(weights), 9), " ".join(terms)))
         return pa.array(rows, _HITS)
 
     return count_terms(F.make_valid_utf8(url))
