@@ -40,7 +40,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Every row stays, even if nothing is left of its text. Null texts stay null. Rows that share an
     id, null included, count as one document.
     """
-    return apply_bitmaps(docs, keep_bitmaps(docs)).withColumn("n_chars", F.length("text").cast("long"))
+    kept = apply_bitmaps(docs, keep_bitmaps(docs))
+    return kept.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw each source up to its budget under ``TRAINING_MIX``.
 
-    Null is a source of its own, a null text weighs one token, and repeated rows stay or go together.
+    Null is a source of its own, a null text weighs one token, and repeated rows share their fate.
     """
     return mix_sources(docs, TRAINING_MIX)
 
