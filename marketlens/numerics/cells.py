@@ -11,11 +11,12 @@ import numpy as np
 TAG, WEIGHT, SCATTER, PAYLOAD, COORDINATES = 0, 1, 2, 3, slice(4, None)
 
 NO_SPREAD = 1e-20
+_POINTS_AT_ONCE = 128
 
 
-def group_sums(groups, values, size=0):
+def group_sums(groups, values):
     """Sum each row of ``values`` by the integer ``groups`` of its columns."""
-    return np.array([np.bincount(groups, row, size) for row in values])
+    return np.array([np.bincount(groups, row) for row in values])
 
 
 def from_rows(payload, points, tags=0):
@@ -58,42 +59,37 @@ def condense(cells, limit):
     return merged
 
 
-def _distances(cells):
-    """Mean distance between the points of each two cells; exact for cells without scatter.
+def silhouette_sum(points, labels, cells):
+    """The sum of the points' silhouettes (Rousseeuw, 1987); a lone point scores 0.
 
-    The mean squared distance is known exactly. Its root is corrected to second order for the
-    variation within the cells, taken to be the same in all directions that have any.
+    ``cells`` summarise all points, tagged by cluster. A point's mean squared distance to the points
+    of a cell is known exactly. Its root is corrected to second order for the variation within
+    the cell, taken to be the same in all directions that have any.
     """
-    points, variance = cells[COORDINATES], cells[SCATTER] / cells[WEIGHT]
-    within = variance[:, None] + variance
-    np.fill_diagonal(within, 2 * cells[SCATTER] / np.maximum(cells[WEIGHT] - 1, 1))
-    squared = within.copy()
-    for row in points:
-        squared += (row[:, None] - row) ** 2
-    share = within / np.maximum(squared, NO_SPREAD)
-    dimensions = max(np.count_nonzero(np.ptp(points, axis=1)), 1)
-    return np.sqrt(squared) * (1 - share * (2 - share) / (4 * dimensions))
-
-
-def silhouettes(cells, labelings):
-    """Mean silhouette (Rousseeuw, 1987) of each labeling; a lone point scores 0."""
-    weights, distances, found = cells[WEIGHT], _distances(cells), []
-    for labels in labelings:
-        members = labels[:, None] == np.unique(labels)
-        totals, sizes = distances @ (members * weights[:, None]), weights @ members
-        companions = members @ sizes - 1
-        own = (totals[members] - np.diag(distances)) / np.maximum(companions, 1)
-        neighbour = np.where(members, np.inf, totals / sizes).min(axis=1)
-        scores = (companions > 0) * (neighbour - own) / np.maximum(neighbour, own)
-        found.append(np.average(scores, weights=weights))
-    return found
-
-
-def cluster_totals(cells, labels, k):
-    """Each cluster's size and mean payload, and the sum of squares within all clusters."""
-    weights = cells[WEIGHT]
-    sizes = np.bincount(labels, weights, k)
-    means = group_sums(labels, cells * weights, k) / np.maximum(sizes, 1)
+    means, variance = cells[COORDINATES], (cells[SCATTER] / cells[WEIGHT])[:, None]
+    members = (cells[TAG] == np.unique(cells[TAG])[:, None]) * cells[WEIGHT]
+    sizes, dimensions = members.sum(axis=1), max(np.count_nonzero(np.ptp(means, axis=1)), 1)
+
+    def summed_distances(some):
+        squared = (-2 * means.T) @ some
+        squared += (means * means).sum(axis=0)[:, None] + variance
+        squared += (some * some).sum(axis=0)
+        share = variance / np.maximum(squared, NO_SPREAD, out=squared)
+        return members @ (np.sqrt(squared) * (1 + share * (share - 2) / (4 * dimensions)))
+
+    chunks = np.array_split(points, len(labels) // _POINTS_AT_ONCE + 1, axis=1)
+    totals = np.hstack([summed_distances(some) for some in chunks]).T
+    is_own, companions = labels[:, None] == np.arange(len(sizes)), sizes[labels] - 1
+    own = totals[is_own] / np.maximum(companions, 1)
+    neighbour = np.where(is_own, np.inf, totals / sizes).min(axis=1)
+    return ((companions > 0) * (neighbour - own) / np.maximum(neighbour, own)).sum()
+
+
+def cluster_totals(cells):
+    """Per tag the size and mean payload, and the sum of squares within all tags."""
+    weights, labels = cells[WEIGHT], cells[TAG].astype(np.intp)
+    sizes = np.bincount(labels, weights)
+    means = group_sums(labels, cells * weights) / sizes
     gaps = cells[COORDINATES] - means[COORDINATES][:, labels]
     inertia = cells[SCATTER].sum() + (gaps * gaps * weights).sum()
     return sizes.astype(np.int64), means[PAYLOAD], inertia

@@ -1,11 +1,12 @@
 """Lloyd's k-means step, split into a tally that adds up across tasks and an update.
 
-A fit is a dictionary of its ``centres``, the ``previous`` ones and whether it has ``settled``.
+A search holds the restarts for one k: the stacked ``centres`` of those still moving, their
+``previous`` ones, and the ``best`` centres among those that have settled, with their ``inertia``.
 """
 
 import numpy as np
 
-from marketlens.numerics.cells import COORDINATES, SCATTER, WEIGHT, group_sums
+from marketlens.numerics.cells import COORDINATES, WEIGHT
 
 _MAX_STEPS = 300
 _MAX_SWAPS = 20
@@ -37,8 +38,13 @@ def _with_another_centre(points, weights, centres, random):
     return np.hstack([centres, candidates[np.arange(len(centres)), inertias.argmin(axis=1)]])
 
 
-def _best_of(points, weights, centres):
-    """Run Lloyd's steps on a stack of fits; return the best one's centres and inertia."""
+def _first_lowest(inertias):
+    """Rounding noise must not choose among fits that are equally good."""
+    return np.argmax(inertias <= inertias.min() * (1 + 1e-9) + 1e-9)
+
+
+def _refined(points, weights, centres):
+    """Run Lloyd's steps on a stack of fits; return their centres and inertias."""
     inertias = np.inf
     for _ in range(_MAX_STEPS):
         labels, distances = nearest(points, centres)
@@ -48,68 +54,66 @@ def _best_of(points, weights, centres):
         shares = weights * (labels[:, None] == np.arange(centres.shape[1])[:, None])
         mass = shares.sum(axis=2, keepdims=True)
         centres = np.where(mass > 0, shares @ points.T / mass.clip(1), centres)
-    return centres[np.argmax(inertias <= inertias.min() * (1 + 1e-9))], inertias.min()
+    return centres, inertias
 
 
-def best_start(cells, k, restarts, seed):
-    """The best of several greedy k-means++ runs (Arthur and Vassilvitskii, 2007).
+def start(cells, k, restarts, seed):
+    """A search whose restarts are seeded by greedy k-means++ (Arthur and Vassilvitskii, 2007).
 
-    Outliers trap all restarts easily, so centres are then swapped for new ones while it helps.
+    Outliers trap all restarts easily, so the best one swaps centres for new ones while it helps.
     """
     points, weights = cells[COORDINATES], cells[WEIGHT]
     random = np.random.default_rng([seed, k])
     starts = random.choice(points.T, (restarts, 1), p=weights / weights.sum())
     for _ in range(k - 1):
         starts = _with_another_centre(points, weights, starts, random)
-    centres, inertia = _best_of(points, weights, starts)
+    starts, inertias = _refined(points, weights, starts)
+    best, inertia = _first_lowest(inertias), inertias.min()
     for _ in range(_MAX_SWAPS):
-        without_one = np.array([np.delete(centres, i % k, axis=0) for i in range(restarts)])
-        starts = _with_another_centre(points, weights, without_one, random)
-        swapped, lower = _best_of(points, weights, starts)
-        if lower >= inertia * (1 - _GAIN):
+        without_one = np.array([np.delete(starts[best], i % k, axis=0) for i in range(restarts)])
+        swaps = _with_another_centre(points, weights, without_one, random)
+        swaps, inertias = _refined(points, weights, swaps)
+        if inertias.min() >= inertia * (1 - _GAIN):
             break
-        centres, inertia = swapped, lower
-    return centres
+        starts[best], inertia = swaps[_first_lowest(inertias)], inertias.min()
+    return {"centres": starts, "previous": None, "best": None, "inertia": np.inf}
 
 
-def _tally(points, weights, centres, earlier_labels):
-    labels, distances = nearest(points, centres)
-    stayed = weights * (labels == earlier_labels)
-    sums = group_sums(labels, [weights, stayed, *(points * weights)], len(centres))
-    return labels, (sums, (distances.max(), *points[:, distances.argmax()]))
+def tally(points, search):
+    """What one step of each moving restart learns from ``points``.
 
-
-def tally(points, fit):
-    """Per cluster its size, rows kept from the step before and sums; and the worst-fitted point."""
-    earlier_labels = nearest(points, fit["previous"])[0] if fit["previous"] is not None else -1
-    return _tally(points, np.ones(points.shape[1]), fit["centres"], earlier_labels)[1]
+    That is: per cluster its size, rows kept from the step before and coordinate sums; the inertia;
+    and the worst-fitted point, preceded by its squared distance.
+    """
+    labels, distances = nearest(points, search["centres"])
+    earlier_labels = -1 if search["previous"] is None else nearest(points, search["previous"])[0]
+    members = labels[:, None] == np.arange(search["centres"].shape[1])[:, None]
+    stayed = members & (labels == earlier_labels)[:, None]
+    sums = np.dstack([members.sum(axis=2), stayed.sum(axis=2), members @ points.T])
+    worst = np.column_stack([distances.max(axis=1), points.T[distances.argmax(axis=1)]])
+    return sums, distances.sum(axis=1), worst
 
 
 def add_tallies(tallies):
-    """The tally of several blocks together."""
-    sums, worst = zip(*tallies)
-    return sum(sums), max(worst)
+    """The tally of several sets of points together."""
+    sums, inertias, worst = map(np.array, zip(*tallies))
+    worst_of_all = worst[worst[:, :, 0].argmax(axis=0), np.arange(worst.shape[1])]
+    return sums.sum(axis=0), inertias.sum(axis=0), worst_of_all
 
 
-def advance(fit, totals, settled_share):
-    """Move the centres to their clusters' means, or settle if this step moved few enough rows.
+def advance(search, totals, settled_share):
+    """Move each restart's centres to its clusters' means, or settle it if few enough rows moved.
 
-    A fit settles on its previous centres, whose clusters the step has just shown to be stable.
-    A cluster that lost all its rows restarts at the worst-fitted point.
+    A restart settles on its previous centres, whose clusters the step has just shown to be stable.
+    A cluster that lost all its rows starts again at the worst-fitted point.
     """
-    (sizes, stayed, *sums), (_, *worst) = totals
-    if stayed.min() > 0 and (sizes - stayed).sum() <= settled_share * sizes.sum():
-        return {"centres": fit["previous"], "previous": None, "settled": True}
-    means = np.where(sizes[:, None] > 0, (np.array(sums) / sizes.clip(1)).T, worst)
-    return {"centres": means, "previous": fit["centres"], "settled": False}
-
-
-def polish(cells, centres, settled_share):
-    """A fit converged on the cells. It is final if they are the rows themselves."""
-    fit, labels = {"centres": centres, "previous": None, "settled": False}, -1
-    for _ in range(_MAX_STEPS):
-        labels, totals = _tally(cells[COORDINATES], cells[WEIGHT], fit["centres"], labels)
-        fit = advance(fit, totals, settled_share)
-        if fit["settled"]:
-            break
-    return {**fit, "previous": None, "settled": fit["settled"] and not cells[SCATTER].any()}
+    sums, inertias, worst = totals
+    sizes, stayed = sums[:, :, :1], sums[:, :, 1]
+    n_rows = sizes[0].sum()
+    settled = (stayed.min(axis=1) > 0) & (n_rows - stayed.sum(axis=1) <= settled_share * n_rows)
+    if settled.any():
+        finished = np.append(search["inertia"], inertias[settled])
+        best = [search["best"], *search["previous"][settled]][_first_lowest(finished)]
+        search = {**search, "best": best, "inertia": finished.min()}
+    means = np.where(sizes > 0, sums[:, :, 2:] / sizes.clip(1), worst[:, None, 1:])
+    return {**search, "centres": means[~settled], "previous": search["centres"][~settled]}

@@ -3,7 +3,7 @@
 import math
 import pickle
 from collections.abc import Callable, Iterator, Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -25,6 +25,19 @@ def _flat_map(frame: DataFrame, step: Callable[[Any], Iterator[tuple]], schema:
     return frame.mapInPandas(apply, f"group string, {schema}")
 
 
+class Step(NamedTuple):
+    """A pass over a group's blocks, which is repeated until it is done.
+
+    ``summarise`` turns a block, given with one row per value, and the group's state into a summary.
+    ``combine`` reduces summaries, in block order, to one of bounded size before every shuffle.
+    ``update`` turns the last summary and the state into the next state and whether it is done.
+    """
+
+    summarise: Callable[[np.ndarray, Any], Any]
+    combine: Callable[[Sequence], Any]
+    update: Callable[[Any, Any], tuple[Any, bool]]
+
+
 class Blocks:
     """The ``values`` of a frame that has the columns ``group``, ``n`` and ``id``.
 
@@ -50,22 +63,52 @@ class Blocks:
         )
         self._blocks = stage(blocks, most=F.zeroifnull(F.max("n_blocks")))
 
-    def aggregate(
+    def run(
         self,
-        states: Staged | None,
-        summarise: Callable[[np.ndarray, Any], Any],
-        combine: Callable[[Sequence], Any],
-        finish: Callable[[Any, Any], Iterator[tuple]],
+        steps: Sequence[Step],
+        report: Callable[[Any], Iterator[tuple]],
         schema: str,
+        max_passes: int,
     ) -> DataFrame:
-        """One pass over the blocks of the groups in ``states``, or of all groups.
+        """Take every group through ``steps``, and ``report`` rows of ``schema`` from its state.
 
-        ``summarise`` turns a block, given with one row per value, into a summary. ``combine``
-        reduces up to ``fan_in`` summaries, in block order, to one of bounded size, and is
-        applied before every shuffle. From a group's last summary ``finish`` yields rows of
-        ``schema``. ``summarise`` and ``finish`` also receive the group's unpickled ``state``.
+        A group of one block makes the same passes as any other, but without leaving its task.
         """
-        width = self._width
+        width, functions = self._width, [tuple(step) for step in steps]
+        failure = f"a group has not converged after {max_passes} passes"
+
+        def in_one_task(row):
+            block, state = np.ascontiguousarray(row.rows.reshape(-1, width).T), None
+            for summarise, combine, update in functions:
+                for _ in range(max_passes):
+                    state, done = update(combine([summarise(block, state)]), state)
+                    if done:
+                        break
+                else:
+                    raise RuntimeError(failure)
+            return report(state)
+
+        small = _flat_map(self._blocks.frame.where("n_blocks = 1"), in_one_task, schema)
+        if self._blocks.totals["most"] <= 1:
+            return small
+
+        states = None
+        for step in steps:
+            passed = self._pass(states, step)
+            for _ in range(max_passes):
+                states = stage(passed, pending=F.count_if(~F.col("done")))
+                if not states.totals["pending"]:
+                    break
+                again = self._pass(states.derive(states.frame.where("NOT done")), step)
+                passed = again.union(states.frame.where("done")).hint("rebalance")
+            else:
+                raise RuntimeError(failure)
+        large = _flat_map(states.frame, lambda row: report(pickle.loads(row.state)), schema)
+        return small.union(large)
+
+    def _pass(self, states: Staged | None, step: Step) -> DataFrame:
+        """The next states of the groups in ``states``, or at first of all with several blocks."""
+        width, (summarise, combine, update) = self._width, step
 
         def from_rows(row):
             state = pickle.loads(row.state)
@@ -75,20 +118,21 @@ class Blocks:
             summaries, states = zip(*(pickle.loads(part["summary"]) for part in row.parts))
             return summaries, states[0]
 
+        def finish(row):
+            summaries, state = from_parts(row)
+            state, done = update(combine(summaries), state)
+            yield pickle.dumps(state), done
+
+        frame = self._blocks.frame.where("n_blocks > 1")
         if states is None:
-            frame = self._blocks.frame.withColumn("state", F.lit(pickle.dumps(None)))
+            frame = frame.withColumn("state", F.lit(pickle.dumps(None)))
         else:
-            frame = lookup(self._blocks.frame, states, ["group"], "inner")
+            frame = lookup(frame, states, ["group"], "inner")
         unpack, remaining = from_rows, self._blocks.totals["most"]
         while remaining > 1:
             frame = self._gather(frame, unpack, combine)
             unpack, remaining = from_parts, math.ceil(remaining / self._fan_in)
-
-        def last_step(row):
-            summaries, state = unpack(row)
-            return finish(combine(summaries) if len(summaries) > 1 else summaries[0], state)
-
-        return _flat_map(frame, last_step, schema)
+        return _flat_map(frame, finish, "state binary, done boolean")
 
     def _gather(self, frame: DataFrame, unpack: Callable, combine: Callable) -> DataFrame:
         """One level of the merge tree: combine each row's summaries, and gather neighbours."""

@@ -1,15 +1,14 @@
 """K-means for every group and every candidate k at once.
 
 Spark ML fits one model per call and measures silhouettes by squared distance. This operator
-fits all groups in the same few passes over their blocks, and every row takes part in each:
+fits all groups in the same passes over their blocks. Groups of every size take the same steps:
 
-1. Rows are condensed to a bounded number of weighted cells per group, on which the restarts run.
-2. Lloyd's steps over all rows move each best start until the fit has settled.
-3. Cells that never span two clusters then give each fit's sizes, inertia and silhouette.
+1. Restarts are seeded from a summary of all rows in weighted cells.
+2. Every restart runs Lloyd's steps over all rows until it settles, and the lowest inertia wins.
+3. Each fit's clusters are summarised in cells of their own, which give its sizes and inertia.
+4. Every row is measured against those cells for its silhouette.
 """
 
-import logging
-import pickle
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,32 +17,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.numerics import cells, lloyd
-from marketlens.operators.blocks import Blocks
-from marketlens.operators.staging import Staged, stage
+from marketlens.operators.blocks import Blocks, Step
 
-log = logging.getLogger(__name__)
-
-_STATE = "state binary, settled boolean"
+# Rows that are compared with all restarts' centres at once, few enough to stay in the CPU cache.
+_ROWS_AT_ONCE = 2048
 
 
 @dataclass(frozen=True)
 class KMeansSettings:
     """A fit has settled when a step moves at most ``settled_share`` of the group's rows.
 
-    The ``*_cells`` are the sizes of a group's summaries: for the restarts, for refining the
-    best of them, and for the silhouette, which is exact for groups no larger than that.
+    One that has not after ``max_passes`` is an error. The ``*_cells`` are the sizes of the
+    summaries: a group's for seeding, and a fit's for its silhouette.
     """
 
     max_k: int = 7
     restarts: int = 10
     seed: int = 42
-    settled_share: float = 0.005
-    max_passes: int = 100
+    settled_share: float = 0.002
+    max_passes: int = 500
     block_rows: int = 65_536
     fan_in: int = 32
-    restart_cells: int = 256
-    start_cells: int = 16_384
-    score_cells: int = 768
+    start_cells: int = 256
+    score_cells: int = 512
 
 
 def grouped_kmeans(
@@ -56,10 +52,24 @@ def grouped_kmeans(
     ``silhouette``, ``chosen`` (the best silhouette, the smaller k on a tie), and the arrays
     ``centres`` (one centre after another), ``sizes`` and ``payload_means``.
     """
+
+    def report(state):
+        fits, silhouette_sums = state
+        for i, (centres, summary) in enumerate(fits):
+            sizes, payload_means, inertia = cells.cluster_totals(summary)
+            scores = np.round(silhouette_sums / sizes.sum(), 9)
+            quality = inertia, scores[i], i == scores.argmax()
+            yield len(centres), sizes.sum(), *quality, centres.ravel(), sizes, payload_means
+
+    schema = """
+        k int, n bigint, inertia double, silhouette double, chosen boolean,
+        centres array<double>, sizes array<bigint>, payload_means array<double>
+    """
     # Single precision hides last-bit noise in the coordinates, so reruns agree.
     values = [F.col("payload"), *(F.col(name).cast("float") for name in coordinates)]
     blocks = Blocks(rows, values, n_rows, settings.block_rows, settings.fan_in)
-    return _score(blocks, _settle(blocks, _start(blocks, settings), settings), settings)
+    steps = [_seed(settings), _settle(settings), _describe(settings), _score()]
+    return blocks.run(steps, report, schema, settings.max_passes)
 
 
 def nearest_centre(centres: str, coordinates: Sequence[str], max_k: int) -> Column:
@@ -73,78 +83,65 @@ def nearest_centre(centres: str, coordinates: Sequence[str], max_k: int) -> Colu
     return F.expr(f"int(array_position({distances}, array_min({distances}))) - 1")
 
 
-def _start(blocks: Blocks, settings: KMeansSettings) -> DataFrame:
-    fine, coarse, max_k = settings.start_cells, settings.restart_cells, settings.max_k
-    restarts, seed, share = settings.restarts, settings.seed, settings.settled_share
-
-    def summarise(block, _):
-        return cells.from_rows(block[0], block[1:])
+def _seed(settings: KMeansSettings) -> Step:
+    limit, max_k = settings.start_cells, settings.max_k
+    restarts, seed = settings.restarts, settings.seed
 
-    def combine(summaries):
-        return cells.unite(summaries, fine)
+    def update(summary, _):
+        distinct = cells.condense(summary, limit)
+        ks = range(2, min(max_k, distinct.shape[1]) + 1)
+        return [lloyd.start(distinct, k, restarts, seed) for k in ks], True
 
-    def finish(summary, _):
-        few = cells.condense(summary, coarse)
-        fits = [
-            lloyd.polish(summary, lloyd.best_start(few, k, restarts, seed), share / 5)
-            for k in range(2, min(max_k, few.shape[1]) + 1)
-        ]
-        if fits:
-            yield pickle.dumps(fits), all(fit["settled"] for fit in fits)
+    return Step(
+        lambda block, _: cells.from_rows(block[0], block[1:]),
+        lambda summaries: cells.unite(summaries, limit),
+        update,
+    )
 
-    return blocks.aggregate(None, summarise, combine, finish, _STATE)
 
-
-def _settle(blocks: Blocks, states: DataFrame, settings: KMeansSettings) -> Staged:
+def _settle(settings: KMeansSettings) -> Step:
     share = settings.settled_share
 
-    def summarise(block, fits):
-        return [lloyd.tally(block[1:], fit) for fit in fits if not fit["settled"]]
+    def summarise(block, searches):
+        chunks = np.array_split(block[1:], block.shape[1] // _ROWS_AT_ONCE + 1, axis=1)
+        moving = [search for search in searches if len(search["centres"])]
+        return combine([[lloyd.tally(points, search) for search in moving] for points in chunks])
 
     def combine(summaries):
+        if len(summaries) == 1:
+            return summaries[0]
         return [lloyd.add_tallies(tallies) for tallies in zip(*summaries)]
 
-    def finish(tallies, fits):
+    def update(tallies, searches):
         pending = iter(tallies)
-        fits = [fit if fit["settled"] else lloyd.advance(fit, next(pending), share) for fit in fits]
-        yield pickle.dumps(fits), all(fit["settled"] for fit in fits)
-
-    n_moving = F.count_if(~F.col("settled"))
-    staged = stage(states, moving=n_moving)
-    for _ in range(settings.max_passes):
-        if not staged.totals["moving"]:
-            break
-        moving = staged.derive(staged.frame.where("NOT settled"))
-        moved = blocks.aggregate(moving, summarise, combine, finish, _STATE)
-        states = moved.union(staged.frame.where("settled")).hint("rebalance")
-        staged = stage(states, moving=n_moving)
-    if staged.totals["moving"]:
-        log.warning("%d groups were still moving at the last pass", staged.totals["moving"])
-    return staged
-
-
-def _score(blocks: Blocks, states: Staged, settings: KMeansSettings) -> DataFrame:
+        moved = [
+            lloyd.advance(search, next(pending), share) if len(search["centres"]) else search
+            for search in searches
+        ]
+        return moved, not any(len(search["centres"]) for search in moved)
+
+    return Step(summarise, combine, update)
+
+
+def _describe(settings: KMeansSettings) -> Step:
     limit = settings.score_cells
 
+    def summarise(block, searches):
+        labelings = (lloyd.nearest(block[1:], search["best"])[0] for search in searches)
+        return [cells.from_rows(block[0], block[1:], labels) for labels in labelings]
+
+    def update(summaries, searches):
+        return [(search["best"], summary) for search, summary in zip(searches, summaries)], True
+
+    return Step(summarise, lambda parts: [cells.unite(own, limit) for own in zip(*parts)], update)
+
+
+def _score() -> Step:
     def summarise(block, fits):
-        labelings = [lloyd.nearest(block[1:], fit["centres"])[0] for fit in fits]
-        tags = np.ravel_multi_index(labelings, [len(fit["centres"]) for fit in fits])
-        return combine([cells.from_rows(block[0], block[1:], tags)])
+        points = block[1:]
+        return [cells.silhouette_sum(points, lloyd.nearest(points, c)[0], s) for c, s in fits]
 
-    def combine(summaries):
-        return cells.unite(summaries, limit)
-
-    def finish(summary, fits):
-        ks = [len(fit["centres"]) for fit in fits]
-        labelings = np.unravel_index(summary[cells.TAG].astype(int), ks)
-        scores = np.round(cells.silhouettes(summary, labelings), 9)
-        for i, (k, fit) in enumerate(zip(ks, fits)):
-            sizes, payload_means, inertia = cells.cluster_totals(summary, labelings[i], k)
-            quality = inertia, scores[i], i == scores.argmax()
-            yield k, sizes.sum(), *quality, fit["centres"].ravel(), sizes, payload_means
+    def update(sums, fits):
+        return (fits, sums), True
 
-    schema = """
-        k int, n bigint, inertia double, silhouette double, chosen boolean,
-        centres array<double>, sizes array<bigint>, payload_means array<double>
-    """
-    return blocks.aggregate(states, summarise, combine, finish, schema)
+    return Step(summarise, lambda sums: np.sum(sums, axis=0), update)

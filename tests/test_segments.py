@@ -8,6 +8,7 @@ from marketlens.models.segments import FeatureSpace
 from marketlens.numerics import cells, lloyd
 from marketlens.observations import load_dated
 from marketlens.operators.kmeans import KMeansSettings
+from marketlens.sources.tables import Table
 from marketlens.vocabulary import WEATHER
 from tests.plain import models as plain
 from tests.support import assert_same_rows, grouped, rows_of
@@ -46,7 +47,7 @@ def test_segments_are_converged_and_their_silhouette_is_true(products, segmented
 
 
 def test_groups_spread_over_many_blocks(spark, any_dir, products, either_size):
-    settings = KMeansSettings(block_rows=100, fan_in=8, start_cells=64)
+    settings = KMeansSettings(block_rows=100, fan_in=8, start_cells=64, settled_share=0.005)
     space = FeatureSpace(load_dated(spark, any_dir), settings=settings)
     labels = space.with_segments(space.points).select("obs_id", "k", "cluster_no", "silhouette")
     plain.assert_good_segments(products, rows_of(labels))
@@ -73,14 +74,16 @@ def test_scan_covers_every_possible_k_and_picks_the_best(spark, any_dir, product
                 assert fit["inertia"] == pytest.approx(plain.best_inertia(points, fit["k"]), 0.15)
 
 
-def test_stored_centres_reproduce_every_fit(spark, odd_dir):
-    space = FeatureSpace(load_dated(spark, odd_dir))
+def test_stored_centres_reproduce_every_fit(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "work_folder", lambda *_: tmp_path)
+    scan = rows_of(queries.silhouette_scan(spark, odd_dir))
     products = plain.complete_by_product(plain.observations(odd_dir), 15)
-    centres = grouped(rows_of(space.centres()), "product", "k")
-    for fit in rows_of(space.scan()):
+    centres = grouped(rows_of(Table(spark, tmp_path).read()), "product", "k")
+    coordinates = [f"z_{name}" for name in ("log_price", *WEATHER)]
+    for fit in scan:
         points = plain.standard_scores(products[fit["product"]])
         own = centres[fit["product"], fit["k"]]
-        labels = plain.squared_distances(points, plain.matrix(own, space.coordinates)).argmin(1)
+        labels = plain.squared_distances(points, plain.matrix(own, coordinates)).argmin(1)
         assert list(np.bincount(labels)) == [centre["n_rows"] for centre in own]
         assert fit["inertia"] == pytest.approx(plain.inertia(points, labels), abs=1e-4)
         assert fit["silhouette"] == pytest.approx(plain.silhouette(points, labels), abs=1e-5)
@@ -92,8 +95,42 @@ def test_outliers_do_not_trap_the_search(seed):
     points /= points.std(axis=0)
     summary = cells.condense(cells.from_rows(np.zeros(len(points)), points.T), 256)
     for k in (3, 5, 7):
-        labels = lloyd.nearest(points.T, lloyd.best_start(summary, k, restarts=10, seed=42))[0]
-        assert plain.inertia(points, labels) <= 1.05 * plain.best_inertia(points, k)
+        starts = lloyd.start(summary, k, restarts=10, seed=42)["centres"]
+        lowest = min(plain.inertia(points, own) for own in lloyd.nearest(points.T, starts)[0])
+        assert lowest <= 1.05 * plain.best_inertia(points, k)
+
+
+def unclustered(spark, n_rows):
+    noise = (f"randn({1000 * i}) AS {name}" for i, name in enumerate(["log_price", *WEATHER]))
+    rows = spark.range(n_rows, numPartitions=8)
+    return rows.selectExpr("id AS obs_id", "'Papa' AS product", *noise, "exp(log_price) AS price")
+
+
+def test_silhouettes_hold_on_half_a_million_unclustered_rows(spark):
+    space = FeatureSpace(unclustered(spark, 500_000), settings=KMeansSettings(settled_share=0.02))
+    points = space.points.select(space.coordinates).toPandas().to_numpy()
+    centres, scan = grouped(rows_of(space.centres()), "k"), rows_of(space.scan())
+    memberships = [
+        plain.squared_distances(points, plain.matrix(own, space.coordinates)).argmin(1)[:, None]
+        == np.arange(len(own))
+        for own in (centres[fit["k"]] for fit in scan)
+    ]
+    # The true silhouettes of 2,000 rows, each measured against all rows.
+    shares = np.hstack([members / members.sum(axis=0) for members in memberships])
+    probes = np.split(points[:2_000], 100)
+    means = np.vstack([np.sqrt(plain.squared_distances(some, points)) @ shares for some in probes])
+    assert [fit["k"] for fit in scan] == list(range(2, 8))
+    for fit, members, mean in zip(scan, memberships, np.hsplit(means, np.cumsum(range(2, 7)))):
+        own, other = mean[members[:2_000]], np.where(members[:2_000], np.inf, mean).min(axis=1)
+        truth = np.mean((other - own) / np.maximum(other, own))
+        assert fit["silhouette"] == pytest.approx(truth, abs=0.008)
+
+
+@pytest.mark.parametrize("block_rows", [500, 65_536])
+def test_a_fit_that_does_not_settle_is_an_error(spark, block_rows):
+    settings = KMeansSettings(max_passes=2, block_rows=block_rows)
+    with pytest.raises(Exception, match="not converged after 2 passes"):
+        FeatureSpace(unclustered(spark, 2_000), settings=settings).scan()
 
 
 def test_separate_regimes_are_found(spark):
