@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial, reduce
 
@@ -13,7 +13,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators.staging import run_together, shared_folder
+from marketlens.operators.staging import run_together
+from marketlens.schemas import InputError
 from marketlens.sources import climate, diesel, exchange_rates, fertilizer, price_reports, stations
 from marketlens.sources.extraction import Extraction
 from marketlens.sources.raw_table import append_records
@@ -31,6 +32,9 @@ EXTRACTORS: dict[str, tuple[Callable[..., Extraction], list[str]]] = {
     "climate": (climate.extract, ["climate_pages"]),
 }
 
+# Spark's errors for input that is absent, unreadable or holds impossible values (SQLSTATE 22).
+_BAD_SOURCE = re.compile(r"PATH_NOT_FOUND|FAILED_READ_FILE|CANNOT_READ_FILE_FOOTER|SQLSTATE: 22")
+
 
 @dataclass(frozen=True)
 class IngestReport:
@@ -48,9 +52,13 @@ class IngestReport:
 
 
 def extract_all(
-    spark: SparkSession, source_dir: str
+    spark: SparkSession, source_dir: str, names: Iterable[str] = tuple(EXTRACTORS)
 ) -> tuple[dict[str, Extraction], dict[str, str]]:
-    """Run the extractors side by side. Returns their results, and the errors of those that fail."""
+    """Run the extractors side by side. Returns their results, and the errors of bad sources.
+
+    Any other failure, such as a failed write or a cancelled job, is no fault of a source and is
+    raised. So is the failure of all six sources.
+    """
     errors = {}
 
     def attempt(name: str) -> Extraction | None:
@@ -58,16 +66,15 @@ def extract_all(
         try:
             return extract(*(load(spark, source_dir, table) for table in tables))
         except (PySparkException, Py4JJavaError) as error:
-            # A cancelled run must stop, or it would commit without the sources that it cut short.
-            if re.search(r"Job \d+ cancelled", str(error)):
+            if not _BAD_SOURCE.search(str(error)):
                 raise
             errors[name] = " ".join(str(error).splitlines()[:2])
             log.error("source %s failed and is left out: %s", name, errors[name])
             return None
 
-    # An unusable checkpoint folder must fail the run, not pass for six failed sources.
-    shared_folder(spark)
-    results = run_together(spark, {name: partial(attempt, name) for name in EXTRACTORS})
+    results = run_together(spark, {name: partial(attempt, name) for name in names})
+    if len(errors) == len(EXTRACTORS):
+        raise InputError(f"no source could be read: {errors}")
     return {name: result for name, result in results.items() if result}, errors
 
 
@@ -88,34 +95,40 @@ def _stamped(name: str, records: DataFrame) -> DataFrame:
     return records.withColumns(stamps).withColumnRenamed("obs_date", "date_text")
 
 
+def _missing(table: Table, run_id: str, names: Iterable[str]) -> dict[str, str]:
+    """The sources among ``names`` that the run has yet to add to ``table``, with their labels."""
+    labels = {name: f"{run_id}/{name}" for name in names}
+    return {name: label for name, label in labels.items() if not table.has_batch(label)}
+
+
 def ingest(
     spark: SparkSession, source_dir: str, raw_path: str, run_id: str, issues_path: str | None = None
 ) -> IngestReport:
     """Extract the source tables in ``source_dir`` and append the records to the raw table.
 
-    A source that fails is reported and does not stop the others. If no source yields a
-    record, the raw table is left alone. Running again with the same ``run_id`` completes a
-    stopped run and never doubles a finished one. Skipped input is listed at ``issues_path``.
+    A source that cannot be read is reported and does not stop the others. If no source yields a
+    record, the raw table is left alone. Running again with the same ``run_id`` adds just the
+    sources that are still missing from that run. Skipped input is listed at ``issues_path``.
     """
     raw = Table(spark, raw_path)
-    if raw.has_batch(run_id):
-        log.info("run %s is already in the raw table", run_id)
-        return IngestReport()
-    done, errors = extract_all(spark, source_dir)
+    labels = _missing(raw, run_id, EXTRACTORS)
+    done, errors = extract_all(spark, source_dir, labels)
     report = IngestReport(
         records={name: done[name].n_records if name in done else 0 for name in EXTRACTORS},
         issues={name: result.n_issues for name, result in done.items()},
         errors=errors,
     )
     log.info("extracted %d records: %s", report.total, report.records)
-    if issues_path and done:
-        issues = all_issues(done).withColumn("run_id", F.lit(run_id))
-        Table(spark, issues_path).append(issues.hint("rebalance"), run_id)
+    if issues_path and (unlisted := _missing(Table(spark, issues_path), run_id, done)):
+        issues = all_issues({name: done[name] for name in unlisted}).hint("rebalance")
+        stamped = issues.withColumn("run_id", F.lit(run_id))
+        Table(spark, issues_path).append(stamped, *unlisted.values())
     if not report.total:
-        log.warning("no source has records; the raw table is unchanged")
+        log.warning("no source has new records; the raw table is unchanged")
         return report
 
-    append_records(raw, [_stamped(name, result.records) for name, result in done.items()], run_id)
-    report = replace(report, preview=preview(raw.read([run_id])))
+    added = [labels[name] for name in done]
+    append_records(raw, [_stamped(name, result.records) for name, result in done.items()], *added)
+    report = replace(report, preview=preview(raw.read(added).orderBy("record_id")))
     log.info("appended to the raw table:\n%s", report.preview)
     return report

@@ -17,8 +17,11 @@ RECORD = """
     quality string, channel string, temperature double, humidity double, rainfall double,
     uv double, captured_text string
 """
-# ``message_id`` and ``landed_at`` are set on the records that arrived as messages.
-RAW_TABLE = f"record_id bigint, message_id bigint, landed_at timestamp_ntz, {RECORD}"
+# ``message_id`` and ``landed_at`` are set on the records that arrived as messages, and
+# ``source_file`` on those loaded from record files.
+RAW_TABLE = f"""
+    record_id bigint, message_id bigint, landed_at timestamp_ntz, source_file string, {RECORD}
+"""
 OLD_LAYOUT = "price_oil double, price_usd_clp double, opening_text string, variation_pct double"
 
 _LINES = "file_id bigint, line_no int, fetched_at timestamp_ntz, line_text string"
@@ -38,6 +41,7 @@ TABLES = {
     "fertilizer_pages": f"{_PAGES}, fertilizer string",
     "station_pages": f"{_PAGES}, station_id bigint, quarter_label string",
     "climate_pages": f"{_PAGES}, kind string, district string, page_year int",
+    "bulletin_pages": _PAGES,
     "stations": "station_id bigint, station string, district string",
     "station_hours": """
         station_id bigint, hour_text string, temperature_text string, rain_text string,

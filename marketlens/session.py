@@ -8,8 +8,6 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.marketlens.broadcastBytes"
 ROWS_PER_TASK = "spark.marketlens.rowsPerTask"
-DAYS_PER_PART = "spark.marketlens.daysPerPart"
-HASH_PARTS = "spark.marketlens.hashParts"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -48,16 +46,6 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "250000"))
 
 
-def days_per_part(spark: SparkSession) -> int:
-    """Days of records that a live table rewrites together. Large tables want just one."""
-    return int(spark.conf.get(DAYS_PER_PART, "64"))
-
-
-def hash_parts(spark: SparkSession) -> int:
-    """Number of separately rewritten parts of a live table that has no date to go by."""
-    return int(spark.conf.get(HASH_PARTS, "8"))
-
-
 def shuffle_width(spark: SparkSession) -> int:
     """Number of tasks that the session is set up to spread one large shuffle over."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

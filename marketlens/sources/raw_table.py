@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -21,7 +21,12 @@ def _next_id(table: Table) -> int:
     return 1
 
 
-def append_records(table: Table, frames: Sequence[DataFrame], batch: str) -> None:
+def append_records(
+    table: Table,
+    frames: Sequence[DataFrame],
+    *labels: str,
+    compact: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
     """Align staged ``frames`` to the raw schema, give each row a new id, and append them once.
 
     Partitions take turns at the ids, which makes them unique without a shuffle or a count.
@@ -31,4 +36,4 @@ def append_records(table: Table, frames: Sequence[DataFrame], batch: str) -> Non
     n_partitions = records.rdd.getNumPartitions()
     position = F.monotonically_increasing_id() % 2**33
     record_id = _next_id(table) + position * n_partitions + F.spark_partition_id()
-    table.append(records.withColumn("record_id", record_id), batch)
+    table.append(records.withColumn("record_id", record_id), *labels, compact=compact)

@@ -8,19 +8,20 @@ A table has one writer at a time.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import closing
 from dataclasses import asdict, dataclass, field
 from functools import partial
+from itertools import takewhile
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlens.operators.staging import run_together, stage
+from marketlens.operators.staging import run_together
 from marketlens.schemas import TABLES, InputError
 
 # With these, accents, commas, quotes, line breaks and padding all survive a round trip.
@@ -33,15 +34,24 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Compaction folds this many parts of one tier into one part of the next.
+FOLDED_PARTS = 8
+
 
 @dataclass
 class _Manifest:
+    """A table's current parts, oldest first, and the labels of just the commit that made it so."""
+
     number: int = 0
     file_format: str | None = None
     fields: list[dict] = field(default_factory=list)
     batches: list[str] = field(default_factory=list)
     parts: dict[str, str] = field(default_factory=dict)
-    divided_by: str | None = None
+    tiers: dict[str, int] = field(default_factory=dict)
+
+
+def _newest_of_tier(manifest: _Manifest, tier: int) -> list[str]:
+    return list(takewhile(lambda name: manifest.tiers.get(name) == tier, reversed(manifest.parts)))
 
 
 def _options(file_format: str) -> dict[str, str]:
@@ -55,16 +65,29 @@ class Table:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._format = file_format
+        self._number = 0
         self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._as_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return self._latest().number > 0
+        return self.version() > 0
+
+    def version(self) -> int:
+        """The number of commits so far, found in doubling steps rather than by listing them."""
+        step = 1
+        while step:
+            if self._files.exists(self._manifest_path(self._number + step)):
+                self._number, step = self._number + step, 2 * step
+            else:
+                step //= 2
+        return self._number
 
     def has_batch(self, batch: str) -> bool:
         """Whether the write labelled ``batch`` has been committed."""
-        return batch in self._latest().batches
+        marker = self._marker_path(batch)
+        number = self._text_at(marker) if self._files.exists(marker) else ""
+        return number.isdigit() and batch in self._manifest(int(number)).batches
 
     def folders(self) -> dict[str, str]:
         """The current data folders by part name, oldest first, for use by other tools."""
@@ -90,69 +113,60 @@ class Table:
         """Make ``frame`` the whole table. Until that succeeds, readers see the earlier rows."""
         manifest = _Manifest(self._begin().number)
         manifest.parts["all"] = self._write(frame)
-        self._commit(manifest, frame.schema)
-        return self
-
-    def append(self, frame: DataFrame, batch: str) -> Table:
-        """Add ``frame``, unless a write labelled ``batch`` has been committed before.
-
-        Columns are matched by name, and are null in the batches that lack them.
-        """
-        manifest = self._begin()
-        if batch not in manifest.batches:
-            manifest.parts[batch] = self._write(frame)
-            manifest.batches.append(batch)
-            self._commit(manifest, frame.schema)
+        self._commit(manifest, frame.schema, [])
         return self
 
-    def merge(
+    def append(
         self,
-        changes: DataFrame,
-        part: str,
-        combine: Callable[[DataFrame], DataFrame],
+        frame: DataFrame,
         batch: str,
-        touched: Collection[str] | None = None,
+        *other_labels: str,
+        compact: Callable[[DataFrame], DataFrame] | None = None,
     ) -> Table:
-        """Upsert ``changes`` once, rewriting only the parts that they fall in.
+        """Add ``frame``, unless a write labelled ``batch`` has been committed before.
 
-        ``part`` is SQL for a non-null integer with few values, such as a month or a hash bucket.
-        ``combine`` receives the changes united by name with the stored rows of those parts
-        and returns the parts' new rows. A caller that knows the parts, or wants further ones
-        rewritten, names them all in ``touched``.
+        Columns are matched by name, and are null in the batches that lack them. With ``compact``,
+        every eighth write also takes in the recent parts and stores what ``compact`` makes of all
+        those rows. The parts, and the times that a row is rewritten, then grow logarithmically.
         """
-        manifest = self._begin()
-        if batch in manifest.batches:
+        if self.has_batch(batch):
             return self
-        if manifest.number and manifest.divided_by != part:
-            raise InputError(f"{self.path} is divided by {manifest.divided_by}, not by {part}")
-        if manifest.parts and touched is None:
-            staged = stage(changes, parts=F.collect_set(F.expr(part)))
-            changes, touched = staged.frame, set(map(str, staged.totals["parts"]))
-        if rewritten := manifest.parts.keys() & (touched or ()):
-            changes = changes.unionByName(self.read(rewritten), allowMissingColumns=True)
-        merged = combine(changes)
-        divided = merged.withColumn("part", F.expr(part)).hint("rebalance", "part")
-        folder = self._write(divided, "part")
-
-        for name in rewritten:
-            del manifest.parts[name]
-        for status in self._list(f"{folder}/part=*"):
-            written = status.getPath().getName()
-            manifest.parts[written.removeprefix("part=")] = f"{folder}/{written}"
-        manifest.batches.append(batch)
-        manifest.divided_by = part
-        self._commit(manifest, merged.schema)
+        manifest, tier, folded = self._begin(), 0, []
+        while compact and len(recent := _newest_of_tier(manifest, tier)) >= FOLDED_PARTS - 1:
+            folded, tier = folded + recent, tier + 1
+            for name in recent:
+                del manifest.parts[name], manifest.tiers[name]
+        if folded:
+            frame = compact(frame.unionByName(self.read(folded), allowMissingColumns=True))
+        manifest.parts[batch], manifest.tiers[batch] = self._write(frame), tier
+        self._commit(manifest, frame.schema, [batch, *other_labels])
         return self
 
     def _list(self, pattern: str):
         return self._files.globStatus(self._as_path(f"{self.path}/{pattern}"))
 
-    def _latest(self) -> _Manifest:
-        manifests = self._list("_commits/*.json")
-        if not manifests:
+    def _manifest_path(self, number: int):
+        return self._as_path(f"{self.path}/_commits/{number:012d}.json")
+
+    def _marker_path(self, batch: str):
+        """The file that names the commit in which a label was last attempted."""
+        return self._as_path(f"{self.path}/_batches/{hashlib.sha256(batch.encode()).hexdigest()}")
+
+    def _text_at(self, path) -> str:
+        with closing(self._files.open(path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def _put_text(self, path, text: str) -> None:
+        with closing(self._files.create(path)) as stream:
+            stream.write(text.encode())
+
+    def _manifest(self, number: int) -> _Manifest:
+        if not 0 < number <= self.version():
             return _Manifest()
-        with closing(self._files.open(manifests[-1].getPath())) as stream:
-            return _Manifest(**json.loads(stream.readAllBytes()))
+        return _Manifest(**json.loads(self._text_at(self._manifest_path(number))))
+
+    def _latest(self) -> _Manifest:
+        return self._manifest(self.version())
 
     def _begin(self) -> _Manifest:
         manifest = self._latest()
@@ -160,21 +174,21 @@ class Table:
             raise InputError(f"a new table at {self.path} would hide the plain files there")
         return manifest
 
-    def _write(self, frame: DataFrame, partition: str | None = None) -> str:
+    def _write(self, frame: DataFrame) -> str:
         folder = f"data/{uuid.uuid4().hex}"
-        target = f"{self.path}/{folder}"
-        frame.write.save(target, self._format, partitionBy=partition, **_options(self._format))
+        frame.write.save(f"{self.path}/{folder}", self._format, **_options(self._format))
         return folder
 
-    def _commit(self, manifest: _Manifest, schema: StructType) -> None:
+    def _commit(self, manifest: _Manifest, schema: StructType, labels: list[str]) -> None:
         earlier = [known for known in manifest.fields if known["name"] not in schema.names]
         manifest.fields = schema.jsonValue()["fields"] + earlier
-        manifest.file_format = self._format
+        manifest.file_format, manifest.batches = self._format, labels
         manifest.number += 1
+        for label in labels:
+            self._put_text(self._marker_path(label), str(manifest.number))
         draft = self._as_path(f"{self.path}/_commits/{uuid.uuid4().hex}.draft")
-        final = self._as_path(f"{self.path}/_commits/{manifest.number:012d}.json")
-        with closing(self._files.create(draft)) as stream:
-            stream.write(json.dumps(asdict(manifest)).encode())
+        final = self._manifest_path(manifest.number)
+        self._put_text(draft, json.dumps(asdict(manifest)))
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise RuntimeError(f"another writer changed {self.path}; run the job again")
 

@@ -1,6 +1,5 @@
 """Tables that are kept current batch by batch, from a stream or from scheduled loads.
 
-Rows may arrive arbitrarily late and must still count, so no watermark could ever release
-streaming state. The stored table is therefore the state: each batch is reduced to a summary
-that merges in any order, and only the table's touched parts are rewritten.
+Both ways of feeding a table must build on the same state, so the stored table is that state. Each
+batch is reduced to a summary that merges in any order, and only the keys it touches are written.
 """

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlens.session import days_per_part, hash_parts
 from marketlens.sources.tables import Table
+from marketlens.streaming.keyed import KeyedTable
 
 
 class LiveTable(ABC):
@@ -41,15 +42,21 @@ class LiveTable(ABC):
             .start()
         )
 
-    def _part_by_day(self, day: str) -> str:
-        return f"coalesce(unix_date({day}) DIV {days_per_part(self.table.spark)}, -1)"
 
-    def _part_by_hash(self, key: str) -> str:
-        return f"pmod(hash({key}), {hash_parts(self.table.spark)})"
+class MergedTable(LiveTable):
+    """A live table defined by how a batch is summarised and how summaries combine.
 
+    ``KEY`` and ``CLUSTER`` are those of its :class:`KeyedTable`. Where keys affect each other,
+    ``SCOPE`` says which belong together; they are all recomputed, and the changed ones written.
+    """
 
-class MergedTable(LiveTable):
-    """A live table defined by how a batch is summarised and how summaries combine."""
+    KEY: Sequence[str]
+    CLUSTER: str
+    SCOPE: Sequence[str] = ()
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.stored = KeyedTable(self.table, self.KEY, self.CLUSTER)
 
     @abstractmethod
     def summarise(self, batch: DataFrame) -> DataFrame:
@@ -57,11 +64,11 @@ class MergedTable(LiveTable):
 
     @abstractmethod
     def combine(self, rows: DataFrame) -> DataFrame:
-        """Merge a batch's summary rows with the stored rows of the parts that they touch."""
-
-    @abstractmethod
-    def part(self) -> str:
-        """SQL for the part a row is stored in. Rows that affect each other must share a part."""
+        """Merge a batch's summary rows with the stored rows that they touch."""
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self.table.merge(self.summarise(batch), self.part(), self.combine, label)
+        on, only_changed = self.SCOPE or self.KEY, bool(self.SCOPE)
+        self.stored.merge(self.summarise(batch), on, self.combine, label, only_changed)
+
+    def read(self) -> DataFrame:
+        return self.stored.read()

@@ -11,6 +11,25 @@ from marketlens.sources.raw_table import append_records
 from marketlens.sources.tables import Table
 from marketlens.streaming.base import LiveTable
 
+_ID_SLICES = 64
+
+
+def _near_ids(batch: DataFrame) -> str:
+    """SQL for a few id ranges that cover a batch. It reaches the scan, which skips most files.
+
+    A late redelivery adds a range of its own instead of stretching one over all ids since.
+    """
+    low, high = batch.agg(F.min("message_id"), F.max("message_id")).first()
+    if low is None:
+        return "false"
+    slices = batch.groupBy(F.expr(f"message_id DIV {(high - low) // _ID_SLICES + 1}"))
+    ranges = slices.agg(F.min("message_id"), F.max("message_id")).collect()
+    return " OR ".join(f"message_id BETWEEN {first} AND {last}" for _, first, last in ranges)
+
+
+def _by_id(rows: DataFrame) -> DataFrame:
+    return rows.orderBy("message_id")
+
 
 class LandedRecords(LiveTable):
     """Accepted messages go to the raw table, the others to a quarantine with their reason.
@@ -24,13 +43,11 @@ class LandedRecords(LiveTable):
         self.quarantine = Table(spark, quarantine_path or f"{raw_path}/quarantine")
 
     def _unseen(self, batch: DataFrame) -> DataFrame:
-        """The batch's id range is pushed into the scan, which skips most stored files."""
         unseen = batch.dropDuplicates(["message_id"])
         tables = [table for table in (self.table, self.quarantine) if table.exists()]
-        if tables:
-            low, high = batch.agg(F.min("message_id"), F.max("message_id")).first()
+        nearby = _near_ids(batch) if tables else None
         for table in tables:
-            seen = table.read().select("message_id").where(F.col("message_id").between(low, high))
+            seen = table.read().select("message_id").where(nearby)
             unseen = unseen.join(seen, "message_id", "left_anti")
         return unseen
 
@@ -38,8 +55,8 @@ class LandedRecords(LiveTable):
         parsed = parse_messages(self._unseen(batch))
         messages = stage(parsed.withColumn("payload", F.expr("nvl2(reason, payload, null)"))).frame
         refused = messages.where("reason IS NOT NULL")
-        self.quarantine.append(refused.select(*batch.columns, "reason"), label)
-        append_records(self.table, [messages.where("reason IS NULL")], label)
+        self.quarantine.append(refused.select(*batch.columns, "reason"), label, compact=_by_id)
+        append_records(self.table, [messages.where("reason IS NULL")], label, compact=_by_id)
 
     def read(self) -> DataFrame:
         """The raw records that came as messages."""

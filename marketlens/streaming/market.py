@@ -17,39 +17,43 @@ from marketlens.vocabulary import STREET_MARKET, SUPERMARKET, WEATHER
 class SellSignals(MergedTable):
     """Daily sell signals. A new observation moves the reference price of its whole month."""
 
+    CLUSTER = "trunc(obs_date, 'month')"
+    KEY = ("product", CLUSTER)
+
     def summarise(self, batch: DataFrame) -> DataFrame:
         return price_totals(dated(batch), *selling.PRODUCT_DAY)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return selling.with_signal(price_totals(rows, *selling.PRODUCT_DAY))
 
-    def part(self) -> str:
-        return "100 * year(obs_date) + month(obs_date)"
-
     def read(self) -> DataFrame:
-        return self.table.read().select(*selling.SIGNAL_COLUMNS)
+        return self.stored.read().select(*selling.SIGNAL_COLUMNS)
 
 
 class WeeklyAmplitudes(MergedTable):
     """Weekly price ranges. A changed week can move the median behind all its product's advice."""
 
+    KEY = amplitude.PRODUCT_WEEK
+    CLUSTER = "product"
+    SCOPE = ("product",)
+
     def summarise(self, batch: DataFrame) -> DataFrame:
         return amplitude.weekly_totals(dated(batch))
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return amplitude.with_advice(price_totals(rows, *amplitude.PRODUCT_WEEK))
 
-    def part(self) -> str:
-        return self._part_by_hash("product")
-
     def read(self) -> DataFrame:
-        rated = self.table.read().where("amplitude IS NOT NULL")
+        rated = self.stored.read().where("amplitude IS NOT NULL")
         return rated.select(*amplitude.PRODUCT_WEEK, "n", "amplitude", "advice")
 
 
 class HarvestStatuses(MergedTable):
     """The harvest status of each product and district by its latest observation."""
 
+    KEY = ("product", "district")
+    CLUSTER = "district"
+
     def summarise(self, batch: DataFrame) -> DataFrame:
         return self._latest(dated(batch).dropna(subset=["district", "temperature", "humidity"]))
 
@@ -57,12 +61,6 @@ class HarvestStatuses(MergedTable):
         latest = self._latest(rows)
         return harvest.assess(latest).select(*latest.columns, "status")
 
-    def part(self) -> str:
-        return self._part_by_hash("district")
-
-    def read(self) -> DataFrame:
-        return self.table.read()
-
     @staticmethod
     def _latest(rows: DataFrame) -> DataFrame:
         latest = F.max(F.struct("obs_date", "obs_id", "temperature", "humidity")).alias("latest")
@@ -74,6 +72,8 @@ class HarvestStatuses(MergedTable):
 class MonthlyStatistics(MergedTable):
     """Price statistics per product and month, however few its observations."""
 
+    KEY = PRODUCT_MONTH
+    CLUSTER = "year_num, month_num"
     _CHANNELS = {"street": STREET_MARKET, "super": SUPERMARKET}
 
     def summarise(self, batch: DataFrame) -> DataFrame:
@@ -98,11 +98,8 @@ class MonthlyStatistics(MergedTable):
             *(F.sum(name).alias(name) for name in added),
         )
 
-    def part(self) -> str:
-        return "100 * year_num + month_num"
-
     def read(self) -> DataFrame:
-        return self.table.read().selectExpr(
+        return self.stored.read().selectExpr(
             *PRODUCT_MONTH,
             "n",
             "means[0] AS price_mean",
@@ -116,6 +113,8 @@ class MonthlyStatistics(MergedTable):
 class WeatherModels(MergedTable):
     """Each product's model of log price on weather, refitted from running moments."""
 
+    KEY = ("product",)
+    CLUSTER = "product"
     _VARIABLES = (*WEATHER, "log_price")
 
     def summarise(self, batch: DataFrame) -> DataFrame:
@@ -126,11 +125,8 @@ class WeatherModels(MergedTable):
         model = regression.least_squares(F.struct(*moments.COLUMNS), range(len(WEATHER)))
         return merged.withColumn("model", model)
 
-    def part(self) -> str:
-        return self._part_by_hash("product")
-
     def read(self) -> DataFrame:
         terms = ["intercept", *(f"b_{name}" for name in WEATHER)]
         coefficients = (f"model.coefficients[{i}] AS {name}" for i, name in enumerate(terms))
-        supported = self.table.read().where(F.col("n") >= weather.MIN_ROWS)
+        supported = self.stored.read().where(F.col("n") >= weather.MIN_ROWS)
         return supported.selectExpr("product", "n", *coefficients, "model.r2")

@@ -30,7 +30,7 @@ def load_landed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed messages into a raw table, quarantining the broken ones."""
     landing = LandedRecords(spark, work_folder(spark, "raw"))
     landing.apply(load(spark, data_dir, "landed_records"), "initial")
-    return landing.read().drop("record_id", "landed_at")
+    return landing.read().drop("record_id", "landed_at", "source_file")
 
 
 def upsert_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def upsert_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build monthly price statistics batch by batch, rewriting only the months touched."""
+    """Build monthly price statistics batch by batch, writing only the product months touched."""
     live = market.MonthlyStatistics(spark, work_folder(spark, "monthly_statistics"))
     return _from_batches(live, data_dir, "market_prices", "obs_id")
 

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.cleaning.conditions import CONDITIONS, PLACE_AND_DAY
 from marketlens.cleaning.records import is_product, is_rate, is_weather, normalize
 from marketlens.functions.numbers import percent_change
 from marketlens.operators.joins import lookup
-from marketlens.operators.staging import stage
+from marketlens.operators.staging import Staged, stage
 from marketlens.sources.tables import Table
 from marketlens.streaming.base import LiveTable, MergedTable
+from marketlens.streaming.keyed import KeyedTable
 from marketlens.vocabulary import WEATHER
 
 _SERIES = ["product", "district"]
@@ -20,28 +21,26 @@ _SERIES = ["product", "district"]
 class LatestPrices(MergedTable):
     """Only the latest capture of each observed price; the higher id breaks a tie."""
 
-    _KEY = (*_SERIES, "variety", "quality", "channel", "obs_date")
+    CLUSTER = "obs_date"
+    KEY = (*_SERIES, "variety", "quality", "channel", "obs_date")
     _CAPTURE = ("record_id", "price", "captured_at")
 
     def summarise(self, batch: DataFrame) -> DataFrame:
         usable = normalize(batch).dropna(subset=["product", "price", "obs_date"])
-        return usable.select(*self._KEY, *self._CAPTURE)
+        return usable.select(*self.KEY, *self._CAPTURE)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         winner = F.max(F.struct("captured_at", "record_id", "price")).alias("winner")
-        latest = rows.groupBy(*self._KEY).agg(winner)
-        return latest.select(*self._KEY, *(f"winner.{name}" for name in self._CAPTURE))
-
-    def part(self) -> str:
-        return self._part_by_day("obs_date")
-
-    def read(self) -> DataFrame:
-        return self.table.read()
+        latest = rows.groupBy(*self.KEY).agg(winner)
+        return latest.select(*self.KEY, *(f"winner.{name}" for name in self._CAPTURE))
 
 
 class PriceChanges(MergedTable):
     """The last two prices of each product and district, and the change between them."""
 
+    KEY = _SERIES
+    CLUSTER = "district"
+
     def summarise(self, batch: DataFrame) -> DataFrame:
         rows = normalize(batch).where(is_product()).dropna(subset=["district", "obs_date", "price"])
         # Spark applies a limit on row_number before the shuffle, so a hot series stays small.
@@ -57,12 +56,9 @@ class PriceChanges(MergedTable):
             F.sum("n_records").alias("n_records"), F.slice(entries, 1, 2).alias("recent")
         )
 
-    def part(self) -> str:
-        return self._part_by_hash("district")
-
     def read(self) -> DataFrame:
         last, previous = F.get("recent", 0), F.get("recent", 1)
-        return self.table.read().select(
+        return self.stored.read().select(
             *_SERIES,
             "n_records",
             last["record_id"].alias("record_id"),
@@ -76,30 +72,38 @@ class PriceChanges(MergedTable):
 class PricesWithWeather(LiveTable):
     """Product records with their measured weather and exchange rate, whichever came first.
 
-    Running sums of the measurements are kept in a table of their own. Every part that a
-    batch touches, with prices or with measurements, is joined to those sums afresh.
+    Running sums of the measurements are kept in a table of their own. A batch writes its own price
+    rows, and anew the stored ones for whose district or day it brings a measurement.
     """
 
     _PRICE = ("record_id", *_SERIES, "obs_date", "price")
     _SUMS = tuple(f"{name}_{total}" for name in CONDITIONS for total in ("sum", "count"))
 
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._prices = KeyedTable(self.table, ["obs_date", "record_id"], "obs_date")
+        self._sums = KeyedTable(Table(spark, f"{path}/measurements"), PLACE_AND_DAY, "obs_date")
+
     def apply(self, batch: DataFrame, label: str) -> None:
         if self.table.has_batch(label):
             return
-        part = self._part_by_day("obs_date")
         used = normalize(batch).where(F.col("product").isNotNull() | is_weather())
-        records = stage(used.select(*self._PRICE, *WEATHER), parts=F.collect_set(F.expr(part)))
-        touched = [str(number) for number in records.totals["parts"]]
-        sums = Table(self.table.spark, f"{self.table.path}/measurements")
-        sums.merge(self._measured(records.frame), part, self._add_up, label, touched)
-
-        def join_afresh(rows: DataFrame) -> DataFrame:
-            return self._join(rows.select(*self._PRICE), sums.read(touched))
-
-        self.table.merge(records.frame.where(is_product()), part, join_afresh, label, touched)
+        records = self._prices.stage(used.select(*self._PRICE, *WEATHER))
+        measured = self._measured(records.frame)
+        self._sums.merge(measured, PLACE_AND_DAY, self._add_up, label)
+
+        prices = records.frame.where(is_product()).select(*self._PRICE)
+        if self.table.exists():
+            days = measured.where("district IS NULL")
+            places = measured.join(days.select("obs_date"), "obs_date", "left_anti")
+            for touched, on in ((days, ["obs_date"]), (places, PLACE_AND_DAY)):
+                stored = self._prices.matching(records.derive(touched), on)
+                prices = prices.union(stored.select(*self._PRICE))
+        sums = stage(self._sums.matching(records, ["obs_date"]))
+        self._prices.upsert(self._join(prices, sums), label)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self._prices.read()
 
     def _measured(self, records: DataFrame) -> DataFrame:
         """Sums per day and district. Rates hold everywhere and go under the null district."""
@@ -113,10 +117,11 @@ class PricesWithWeather(LiveTable):
     def _add_up(self, sums: DataFrame) -> DataFrame:
         return sums.groupBy(*PLACE_AND_DAY).agg(*(F.sum(name).alias(name) for name in self._SUMS))
 
-    def _join(self, prices: DataFrame, sums: DataFrame) -> DataFrame:
+    def _join(self, prices: DataFrame, sums: Staged) -> DataFrame:
         means = {name: f"try_divide({name}_sum, {name}_count) AS {name}" for name in CONDITIONS}
-        rates = sums.where("district IS NULL").selectExpr("obs_date", means.pop("fx_rate"))
-        weather = sums.where("district IS NOT NULL").selectExpr(*PLACE_AND_DAY, *means.values())
-        # The rates have one short row per calendar day.
-        joined = lookup(prices, weather, PLACE_AND_DAY).join(F.broadcast(rates), "obs_date", "left")
+        rates = sums.frame.where("district IS NULL").selectExpr("obs_date", means.pop("fx_rate"))
+        places = sums.frame.where("district IS NOT NULL")
+        weather = places.selectExpr(*PLACE_AND_DAY, *means.values())
+        joined = lookup(prices, sums.derive(weather), PLACE_AND_DAY)
+        joined = lookup(joined, sums.derive(rates), ["obs_date"], key_source=prices)
         return joined.select(*self._PRICE, *CONDITIONS)

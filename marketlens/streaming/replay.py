@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marketlens.operators.staging import work_folder
 
 DEFAULT_BATCHES = 3
+_PROBES_PER_BATCH = 200
 
 
 def file_stream(
@@ -31,7 +32,9 @@ def replay(
     rows = spark.read.schema(schema).parquet(path)
     if len(rows.inputFiles()) < max(n_batches, 2):
         path = work_folder(spark, "replay")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_batches)).parquet(path)
+        n_rows = rows.count()
+        per_file = min(math.ceil(n_rows / n_batches), (n_rows - 1) // max(n_batches - 1, 1))
+        rows.write.option("maxRecordsPerFile", max(per_file, 1)).parquet(path)
         rows = spark.read.schema(schema).parquet(path)
     return file_stream(spark, path, schema, max(len(rows.inputFiles()) // n_batches, 1))
 
@@ -39,9 +42,13 @@ def replay(
 def id_ranges(
     rows: DataFrame, id_column: str, n_batches: int = DEFAULT_BATCHES
 ) -> Iterator[tuple[DataFrame, str]]:
-    """All of ``rows`` as labelled batches of ascending ids, each a filter that reaches the scan."""
-    low, high = rows.agg(F.zeroifnull(F.min(id_column)), F.zeroifnull(F.max(id_column))).first()
-    span = (high - low) // n_batches + 1
-    for first in range(low, high + 1, span):
-        last = min(first + span - 1, high)
-        yield rows.where(F.col(id_column).between(first, last)), f"{id_column}-{first}-{last}"
+    """All of ``rows`` as labelled batches of ascending ids, each a filter that reaches the scan.
+
+    The batches are about equally large, and there are ``n_batches`` whenever the ids allow. They
+    are cut at ids drawn by hash, so a restart cuts and labels them the same way.
+    """
+    drawn = rows.select(id_column).orderBy(F.xxhash64(id_column))
+    ids = sorted({row[0] for row in drawn.take(n_batches * _PROBES_PER_BATCH)})
+    cuts = sorted({ids[at] for i in range(n_batches) if (at := len(ids) * i // n_batches)})
+    for first, end in zip([-(2**63), *cuts], [*cuts, 2**63]):
+        yield rows.where(F.col(id_column).between(first, end - 1)), f"{id_column}-{first}-{end - 1}"

@@ -19,6 +19,9 @@ class StationDays(MergedTable):
     Each stored day keeps its winning readings, at most one per minute, for later corrections.
     """
 
+    KEY = _DAY
+    CLUSTER = "obs_date"
+
     def summarise(self, batch: DataFrame) -> DataFrame:
         timed = computed_once(batch, time=parse_reading_time(F.col("hour_text")))
         reading = F.struct("time", "received_at", "temperature_text", "rain_text")
@@ -40,11 +43,8 @@ class StationDays(MergedTable):
             )
         )
 
-    def part(self) -> str:
-        return "unix_date(obs_date)"
-
     def read(self) -> DataFrame:
-        return self.table.read().drop("readings")
+        return self.stored.read().drop("readings")
 
     def read_with_districts(self, stations: DataFrame) -> DataFrame:
         """The days with each station's current district, null for an unknown station."""

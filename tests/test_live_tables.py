@@ -2,14 +2,15 @@
 
 import json
 import random
-from datetime import datetime
+from datetime import date, datetime
+from itertools import product
 
 import pytest
 from pyspark.sql.types import StructType
 
 from marketlens.indicators.sql import SELL_SIGNAL
 from marketlens.schemas import RECORD, TABLES
-from marketlens.session import DAYS_PER_PART
+from marketlens.sources import tables
 from marketlens.sources.tables import table_path
 from marketlens.streaming import market, records, sql
 from marketlens.streaming.landing import LandedRecords
@@ -118,21 +119,50 @@ def test_messages_land_once_across_stops_and_redeliveries(spark, tmp_path):
     ]
 
 
-def test_a_table_of_many_files_is_streamed_in_place(spark, odd_dir, tmp_path):
+def test_a_table_of_many_files_is_streamed_in_place_and_compacted(
+    spark, odd_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(tables, "FOLDED_PARTS", 3)
     source, schema = str(tmp_path / "records"), TABLES["raw_records"]
     spark.read.parquet(table_path(odd_dir, "raw_records")).repartition(6).write.parquet(source)
-    session = spark.newSession()
-    session.conf.set(DAYS_PER_PART, "1")
-    live = records.LatestPrices(session, tmp_path / "live")
-    query = live.follow(replay(session, source, schema))
+    live = records.LatestPrices(spark, tmp_path / "live")
+    query = live.follow(replay(spark, source, schema))
     query.awaitTermination()
     assert source in query.lastProgress["sources"][0]["description"]
     assert_same_rows(live.read(), run_sql(sql.LATEST_PRICES, odd_dir))
-    assert len(live.table.folders()) == live.read().select("obs_date").distinct().count()
+    assert (len(live.table.folders()), live.table.read().count()) == (1, live.read().count())
+
+
+@pytest.mark.parametrize(
+    "kind, n_written",
+    [
+        (market.SellSignals, 4),
+        (market.WeeklyAmplitudes, 1),
+        (market.HarvestStatuses, 1),
+        (market.MonthlyStatistics, 1),
+        (records.LatestPrices, 1),
+        (records.PriceChanges, 1),
+        (records.PricesWithWeather, 1),
+    ],
+)
+def test_a_batch_writes_only_the_keys_that_it_touches(spark, tmp_path, kind, n_written):
+    days = [date(2025, month, day) for month in (2, 3) for day in (3, 10, 17, 24)]
+    rows = [
+        {"obs_id": i, "record_id": i, "product": name, "district": district, "price": 100.0 + i}
+        | {"obs_date": day, "date_text": str(day), "temperature": 20.0, "humidity": 50.0}
+        for i, (name, day, district) in enumerate(product(["Uva", "Papa"], days, "ABC"))
+    ]
+    source, live = LIVE_TABLES[kind][0], kind(spark, tmp_path)
+    live.apply(make(spark, source, rows[:-1]), "history")
+    live.apply(make(spark, source, rows[-1:]), "one more")
+    assert live.table.read(["one more"]).count() == n_written
 
 
-def test_id_ranges_cover_the_extreme_ids(spark):
-    ids = [-(2**63), -1, 0, 2**63 - 1]
-    batches = list(id_ranges(spark.createDataFrame([(i,) for i in ids], "id bigint"), "id"))
-    assert len(batches) == 3
-    assert [row.id for batch, _ in batches for row in batch.collect()] == ids
+@pytest.mark.parametrize(
+    "ids", [[-(2**63), -1, 0, 2**63 - 1], [1, 2, 3], [1, 2, 3, 4], [*range(29), 10**15]]
+)
+def test_id_ranges_are_three_even_batches_however_the_ids_lie(spark, ids):
+    rows = spark.createDataFrame([(i,) for i in ids], "id bigint")
+    batches = [[row.id for row in batch.collect()] for batch, _ in id_ranges(rows, "id")]
+    assert sum(batches, []) == ids
+    assert [len(batch) >= len(ids) // 3 for batch in batches] == [True] * 3

@@ -1,11 +1,13 @@
 """Stored tables survive stops and repeats, and files round-trip."""
 
+import shutil
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from marketlens.schemas import RECORD, InputError, align
+from marketlens.sources import tables
 from marketlens.sources.files import read_lines, read_pages
 from marketlens.sources.tables import Table, export_csv, preview, read_table
 from tests.support import tuples
@@ -17,10 +19,6 @@ def failing(frame):
     return frame.where("assert_true(id < 2) IS NULL")
 
 
-def add_up(rows):
-    return rows.groupBy("id").agg(F.sum("n").alias("n"))
-
-
 def ones(spark, *bounds):
     return spark.range(*bounds).selectExpr("id", "1L AS n")
 
@@ -43,19 +41,28 @@ def test_an_append_counts_once_per_label(spark, tmp_path):
     assert read_table(spark, tmp_path).count() == 10
 
 
-def test_a_merge_rewrites_only_the_parts_it_touches(spark, tmp_path):
-    part = "id DIV 2"
-    table = Table(spark, tmp_path).merge(ones(spark, 4), part, add_up, "first")
+def test_compaction_keeps_the_manifest_short_and_every_label_known(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FOLDED_PARTS", 3)
+    table = Table(spark, tmp_path)
+    for i in range(11):
+        table.append(spark.range(i, i + 1), f"batch {i}", compact=lambda rows: rows)
     before = table.folders()
     with pytest.raises(JOB_FAILURE):
-        table.merge(ones(spark, 3, 5), part, failing, "second")
-    assert table.folders() == before
-    for _ in range(2):
-        table.merge(ones(spark, 3, 5), part, add_up, "second")
-    assert tuples(table.read(), "id", "n") == [(0, 1), (1, 1), (2, 1), (3, 2), (4, 1)]
-    assert [table.folders()[name] == before[name] for name in "01"] == [True, False]
-    with pytest.raises(InputError, match="divided by"):
-        table.merge(ones(spark, 1), "id DIV 3", add_up, "third")
+        table.append(spark.range(11, 12), "batch 11", compact=failing)
+
+    reopened = Table(spark, tmp_path)
+    assert (reopened.version(), reopened.folders(), len(before)) == (11, before, 3)
+    assert tuples(reopened.read(), "id") == [(i,) for i in range(11)]
+    assert [reopened.has_batch(f"batch {i}") for i in range(12)] == [True] * 11 + [False]
+    assert "batch 0" not in max((tmp_path / "_commits").glob("*.json")).read_text()
+
+
+def test_a_label_whose_commit_was_lost_counts_as_new(spark, tmp_path):
+    Table(spark, tmp_path / "stopped").append(spark.range(1), "lost")
+    shutil.copytree(tmp_path / "stopped/_batches", tmp_path / "table/_batches")
+    table = Table(spark, tmp_path / "table")
+    assert not table.has_batch("lost")
+    assert not table.append(spark.range(1), "other").has_batch("lost")
 
 
 def test_superseded_folders_are_listed_but_kept(spark, tmp_path):
@@ -66,13 +73,15 @@ def test_superseded_folders_are_listed_but_kept(spark, tmp_path):
     assert spark.read.parquet(earlier).count() == 2
 
 
-def test_a_second_writer_is_refused_rather_than_overwritten(spark, tmp_path):
+def test_a_second_writer_is_refused_rather_than_overwritten(spark, tmp_path, monkeypatch):
     def interfere(rows):
         Table(spark, tmp_path).append(ones(spark, 1), "other")
         return rows
 
+    monkeypatch.setattr(tables, "FOLDED_PARTS", 2)
+    table = Table(spark, tmp_path).append(ones(spark, 1), "first")
     with pytest.raises(RuntimeError, match="another writer"):
-        Table(spark, tmp_path).merge(ones(spark, 4), "id", interfere, "own")
+        table.append(ones(spark, 4), "own", compact=interfere)
 
 
 def test_plain_files_are_imported_rather_than_hidden(spark, tmp_path):
