@@ -8,6 +8,7 @@ The patterns are possessive, so a long page costs neither backtracking nor stack
 from __future__ import annotations
 
 import re
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,9 +19,23 @@ _NAME_END = r"[\s/>]"
 _ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^>=]*+)*+"""
 _ANY_TAG = rf"</?[A-Za-z]{_ATTRIBUTES}>?"
 _HIDDEN = rf"(?is)<(?:!--.*?(?:-->|\z)|(script|style){_NAME_END}.*?(?:</\1\s*>|\z))"
+# A tag's start, kept as group 2, and its attributes from the first whose value holds markup.
+_QUOTED_MARKUP = (
+    r"""(<[a-z][^<>=]*+(?:=\s*+(?:"[^"<]*+"|'[^'<]*+'|(?!["']))[^<>=]*+)*+)"""
+    rf"""=\s*+(?:"[^"]*+"|'[^']*+'){_ATTRIBUTES}"""
+)
 _SECTION = "t(?:head|body|foot)"
 ANY_CELL = "t[dh]"
 
+# Every named entity followed by its numeric form and a space, and those that need no semicolon.
+_ENTITIES = "".join(
+    f"&{name}{''.join(f'&#{ord(char)};' for char in text)} "
+    for name, text in html5.items()
+    if name.endswith(";")
+)
+_LEGACY_NAMES = "|".join(sorted((n for n in html5 if not n.endswith(";")), key=len, reverse=True))
+_UNTERMINATED = rf"\A&(#[0-9]++|#[xX]\p{{XDigit}}++|{_LEGACY_NAMES});?"
+
 
 def _pieces(markup: Column, tags: str) -> Column:
     """Cut at every opening or closing tag among ``tags``; a piece starts just after the '<'."""
@@ -28,11 +43,14 @@ def _pieces(markup: Column, tags: str) -> Column:
     return F.filter(pieces, lambda _, position: position > 0)
 
 
-def _elements(markup: Column, tags: str, ended_by: str) -> Column:
-    """What follows each opening tag among ``tags``, up to any tag among ``ended_by``."""
+def _opening(tags: str) -> str:
+    return f"<{tags}(?={_NAME_END}){_ATTRIBUTES}>"
+
+
+def _elements(markup: Column, opening: str, ended_by: str) -> Column:
+    """What follows each match of ``opening``, up to any tag among ``ended_by``."""
     content = f"[^<]*+(?:<(?!/?{ended_by}{_NAME_END})[^<]*+)*+"
-    pattern = f"(?i)<{tags}(?={_NAME_END}){_ATTRIBUTES}>({content})"
-    return F.regexp_extract_all(markup, F.lit(pattern), 1)
+    return F.regexp_extract_all(markup, F.lit(f"(?i)(?:{opening})({content})"), 1)
 
 
 def _assign_to_table(state: Column, piece: Column) -> Column:
@@ -58,7 +76,7 @@ def tables(html: Column | str) -> Column:
 
     A table inside a cell is a table of its own and is cut out of the one around it.
     """
-    pieces = _pieces(F.regexp_replace(html, _HIDDEN, ""), "table")
+    pieces = _pieces(F.regexp_replace(html, f"{_HIDDEN}|{_QUOTED_MARKUP}", "$2"), "table")
     nothing = F.struct(F.array(), F.array()).cast("struct<found:array<string>,open:array<int>>")
     return F.aggregate(pieces, nothing, _assign_to_table, lambda state: state["found"])
 
@@ -75,15 +93,16 @@ def has_tag(markup: Column, tag: str) -> Column:
     return markup.rlike(f"(?i)<{tag}{_NAME_END}")
 
 
-def unclosed(markup: Column, tags: str) -> Column:
-    """How many more opening than closing tags among ``tags`` the markup has."""
-    opened = F.regexp_count(markup, F.lit(f"(?i)<(?:{tags}){_NAME_END}"))
-    return opened - F.regexp_count(markup, F.lit(f"(?i)</(?:{tags}){_NAME_END}"))
+def skeleton(markup: Column) -> Column:
+    """Just the cell, row and section tags, bare and in lower case: '<tr><td></td></tr>'."""
+    names = F.regexp_extract_all(markup, F.lit(f"(?i)(</?(?:t[dhr]|{_SECTION})){_NAME_END}"), 1)
+    return F.lower(F.array_join(F.array_append(names, ""), ">"))
 
 
 def rows(markup: Column) -> Column:
-    """The inner markup of each row."""
-    return _elements(markup, "tr", "t(?:r|head|body|foot)")
+    """The inner markup of each row. Cells outside any row imply one, as in a browser."""
+    opening = f"{_opening('tr')}|(?=<{ANY_CELL}{_NAME_END})"
+    return _elements(markup, opening, "t(?:r|head|body|foot)")
 
 
 def section_rows(table: Column, section: str) -> Column:
@@ -106,18 +125,34 @@ def body_rows(table: Column) -> Column:
 
 def cells(row: Column, tags: str = ANY_CELL) -> Column:
     """The inner markup of each of a row's cells; pass 'td' to leave out header cells."""
-    return _elements(row, tags, ANY_CELL)
+    return _elements(row, _opening(tags), ANY_CELL)
+
+
+def _decode_html4(text: Column) -> Column:
+    unescape = F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4")
+    return F.try_reflect(*unescape, text)
+
+
+def _as_numeric(piece: Column) -> Column:
+    """A piece with the named entity that it starts with in numeric form; null without one."""
+    name = F.regexp_extract(piece, r"\A&\w+;", 0)
+    numeric = F.substring_index(F.split_part(F.lit(_ENTITIES), name, F.lit(2)), " ", 1)
+    return F.replace(piece, name, F.regexp_substr(numeric, F.lit(".+")))
+
+
+def _decode_entity(piece: Column) -> Column:
+    """Decode the entity that a piece starts with. Newer and unterminated ones take a detour."""
+    usual = F.when(_decode_html4(piece) != piece, _decode_html4(piece))
+    terminated = F.regexp_replace(piece, _UNTERMINATED, "&$1;")
+    rewritten = F.coalesce(_as_numeric(piece), _as_numeric(terminated), terminated)
+    return F.coalesce(usual, _decode_html4(rewritten), piece)
 
 
 def cell_text(cell: Column) -> Column:
     """What a cell shows: tags removed, entities decoded, white space trimmed."""
     bare = F.when(cell.contains("<"), F.regexp_replace(cell, _ANY_TAG, "")).otherwise(cell)
-    decoded = F.try_reflect(
-        F.lit("org.apache.commons.text.StringEscapeUtils"),
-        F.lit("unescapeHtml4"),
-        F.replace(bare, F.lit("&apos;"), F.lit("'")),
-    )
-    return strip(F.coalesce(F.when(cell.contains("&"), decoded), bare))
+    decoded = F.array_join(F.transform(F.split(bare, "(?=&)"), _decode_entity), "")
+    return strip(F.when(cell.contains("&"), decoded).otherwise(bare))
 
 
 def cell_texts(row: Column, tags: str = ANY_CELL) -> Column:

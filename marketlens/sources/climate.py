@@ -9,7 +9,7 @@ from marketlens.functions import markup
 from marketlens.functions.dates import assemble_date, month_name
 from marketlens.functions.numbers import parse_comma_decimal, plain_integer
 from marketlens.operators.staging import computed_once, spread
-from marketlens.sources.extraction import Extraction, Issue, finish, was_served
+from marketlens.sources.extraction import Extraction, Issue, finish, place_on_page, was_served
 from marketlens.vocabulary import MONTH_NAMES
 
 _HEADINGS = [name.title() for name in MONTH_NAMES]
@@ -54,12 +54,17 @@ def _page_rows(pages: DataFrame) -> DataFrame:
 
 
 def extract(pages: DataFrame) -> Extraction:
-    """One record per day row and month that holds a number, under the page's measure."""
+    """One record per day row and month that holds a number, under the page's measure.
+
+    A data row that does not start with a day is an issue. A cell without a number is just a gap.
+    """
+    is_page, no_day = F.col("row_index") == 0, F.expr("size(cells) > 0 AND day_num IS NULL")
+    issue = F.when(is_page, F.col("issue")).when(no_day, Issue.MALFORMED_DATE)
     month_cells = (
         _page_rows(pages)
         .withColumn("day_num", plain_integer(F.get("cells", 0)))
         .select("*", F.posexplode("positions").alias("month_index", "position"))
-        .withColumn("issue", F.expr("if(row_index = 0 AND month_index = 0, issue, null)"))
+        .withColumn("issue", F.when(F.col("month_index") == 0, issue))
     )
     values = computed_once(month_cells, value=parse_comma_decimal(F.get("cells", "position")))
     kept = values.where("issue IS NOT NULL OR (day_num IS NOT NULL AND value IS NOT NULL)")
@@ -74,6 +79,6 @@ def extract(pages: DataFrame) -> Extraction:
         F.when(F.col("kind") == "uv", F.col("value")).alias("uv"),
         F.when(F.col("kind") == "humidity", F.col("value")).alias("humidity"),
         "issue",
-        F.expr("concat('page ', page_id) AS issue_at"),
+        place_on_page(F.when(~is_page, F.col("row_index"))),
     )
     return finish("climate pages", rows)

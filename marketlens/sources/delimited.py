@@ -20,7 +20,7 @@ def named_fields(
 
     Every file may order its columns differently. Only the headers' positions travel to the
     lines, so a file is never gathered in one task. A file whose header lacks a name gives a
-    single row with an ``issue``.
+    single row with an ``issue``, and so does a file that ends before its header, and a blank line.
     """
     names = F.transform(split_fields("line_text", separator), unquote)
     found = (F.array_position("names", name).cast("int") - 1 for name in columns)
@@ -29,17 +29,24 @@ def named_fields(
         .select("file_id", names.alias("names"))
         .select("file_id", F.array(*found).alias("positions"))
     )
-    usable = F.array_min("positions") >= 0
-    body = lines.where(F.col("line_no") >= header_line).select("file_id", "line_no", "line_text")
+    line_no, usable = F.col("line_no"), F.array_min("positions") >= 0
+    body = lines.where((line_no >= header_line) | (line_no == 1))
+    body = body.select("file_id", "line_no", "line_text")
+    wanted = F.when(usable, line_no > header_line).when(~usable, line_no == header_line)
     split = (
-        lookup(spread(body), layouts, ["file_id"], "inner", key_source=body)
-        .where((F.col("line_no") > header_line) == usable)
+        lookup(spread(body), layouts, ["file_id"], key_source=body)
+        .where(wanted.otherwise(True))
         .withColumn("fields", split_fields("line_text", separator))
     )
+    issue = (
+        F.when(usable.isNull(), Issue.NO_HEADER)
+        .when(~usable, Issue.MISSING_COLUMN)
+        .when(F.trim("line_text") == "", Issue.BLANK_LINE)
+    )
     return split.select(
         "file_id",
         "line_no",
-        F.when(~usable, Issue.MISSING_COLUMN).alias("issue"),
+        issue.alias("issue"),
         F.expr("concat('file ', file_id, ' line ', line_no) AS issue_at"),
         *(
             unquote(F.expr(f"get(fields, positions[{i}])")).alias(name)

@@ -9,7 +9,7 @@ from marketlens.functions import markup
 from marketlens.functions.dates import assemble_date, full_year, month_name, month_number
 from marketlens.functions.numbers import parse_digits, plain_integer
 from marketlens.operators.staging import spread
-from marketlens.sources.extraction import Extraction, Issue, finish
+from marketlens.sources.extraction import Extraction, Issue, finish, place_on_page
 from marketlens.vocabulary import DIESEL, MONTH_ABBREVIATIONS
 
 VALUE_ADDED_TAX = 0.19
@@ -30,15 +30,18 @@ def _weeks(pages: DataFrame) -> DataFrame:
     """Each priced row as ``week``, beside the row below it as ``week_before``.
 
     Neighbours are paired inside the page's own array, which spares a window and its shuffle.
+    The rows without a price follow, and a page without rows gives one null week.
     """
     bodies = F.transform(markup.tables("html"), lambda table: markup.section_rows(table, "tbody"))
     cells = F.transform(F.flatten(bodies), lambda row: markup.cells(row, "td"))
-    priced = F.filter(F.transform(cells, _entry), lambda entry: entry["price"] != "")
+    priced = F.filter("entries", lambda entry: entry["price"] != "")
+    unpriced = F.filter("entries", lambda entry: F.coalesce(entry["price"] == "", F.lit(True)))
     return (
         spread(pages.select("page_id", "html"))
-        .select("page_id", priced.alias("week"))
-        .withColumn("week_before", F.slice("week", 2, F.array_size("week")))
-        .select("page_id", F.inline(F.arrays_zip("week", "week_before")))
+        .select("page_id", F.transform(cells, _entry).alias("entries"))
+        .withColumn("week", F.concat(priced, unpriced))
+        .withColumn("week_before", F.slice(priced, 2, F.array_size("entries")))
+        .select("page_id", F.inline_outer(F.arrays_zip("week", "week_before")))
     )
 
 
@@ -46,6 +49,7 @@ def extract(pages: DataFrame, tax_rate: float = VALUE_ADDED_TAX) -> Extraction:
     """One record per priced row, with its tax and its difference from the week before.
 
     A row with a malformed date is reported and restarts the series: the next difference is 0.
+    Rows without a price and pages without a table body are reported too.
     """
     day, month, year = (F.get(F.split("week.date", "-"), i) for i in range(3))
     weeks = _weeks(pages).withColumns(
@@ -59,6 +63,12 @@ def extract(pages: DataFrame, tax_rate: float = VALUE_ADDED_TAX) -> Extraction:
     price, month_num = F.col("price"), F.col("month_num")
     difference = price - F.zeroifnull(parse_digits("week_before.price"))
     continues = F.col("week_before.date").rlike(_DATE)
+    issue = (
+        F.when(F.col("week").isNull(), Issue.NO_TABLE)
+        .when(F.col("week.price").isNull(), Issue.SHORT_ROW)
+        .when(F.col("week.price") == "", Issue.UNREADABLE_PRICE)
+        .when(~F.col("week.date").rlike(_DATE), Issue.MALFORMED_DATE)
+    )
     rows = weeks.select(
         "page_id",
         "week.row_no",
@@ -69,7 +79,7 @@ def extract(pages: DataFrame, tax_rate: float = VALUE_ADDED_TAX) -> Extraction:
         "price",
         F.when(continues, difference).otherwise(0.0).alias("variation"),
         (price * tax_rate).alias("tax"),
-        F.when(~F.col("week.date").rlike(_DATE), Issue.MALFORMED_DATE).alias("issue"),
-        F.expr("concat('page ', page_id, ' row ', week.row_no) AS issue_at"),
+        issue.alias("issue"),
+        place_on_page(F.col("week.row_no")),
     )
     return finish("diesel prices", rows)

@@ -22,8 +22,12 @@ class Issue(Enum):
 
     REQUEST_FAILED = "request failed"
     NO_TABLE = "no table"
+    NO_HEADER = "no header line"
     MISSING_COLUMN = "header lacks a required column"
     READ_BY_POSITION = "months read by position"
+    BLANK_LINE = "blank line"
+    SHORT_ROW = "too few cells"
+    NO_MONTH = "row names no month"
     MALFORMED_DATE = "malformed date"
     UNREADABLE_PRICE = "unreadable price"
 
@@ -66,3 +70,9 @@ def finish(name: str, rows: DataFrame) -> Extraction:
 def was_served() -> Column:
     """Whether a page's request was answered with status 200."""
     return F.col("http_status").eqNullSafe(200)
+
+
+def place_on_page(row_no: Column) -> Column:
+    """The ``issue_at`` of a table row, or of its whole page where ``row_no`` is null."""
+    place = F.concat_ws(" row ", F.concat(F.lit("page "), "page_id"), row_no.cast("string"))
+    return place.alias("issue_at")

@@ -11,7 +11,7 @@ from marketlens.functions import markup
 from marketlens.functions.dates import month_name, month_number
 from marketlens.functions.numbers import parse_locale_number, parse_percent, plain_integer
 from marketlens.operators.staging import computed_once, spread
-from marketlens.sources.extraction import STUDY_YEARS, Extraction, Issue, finish
+from marketlens.sources.extraction import STUDY_YEARS, Extraction, Issue, finish, place_on_page
 from marketlens.vocabulary import MONTH_ABBREVIATIONS
 
 _THEN_YEAR = r"\p{IsWhite_Space}+([0-9]{4})"
@@ -20,13 +20,12 @@ _EXACT_MONTH = rf"\A({'|'.join(MONTH_ABBREVIATIONS)})\.{_THEN_YEAR}"
 
 
 def _cell_rows(pages: DataFrame, rows: Column, tags: str) -> DataFrame:
-    """The first three cells of each of the pages' ``rows``, by meaning."""
+    """The first three cells of each of the pages' ``rows``; nulls for a page without rows."""
     page = ["page_id", "fertilizer"]
     return (
         spread(pages.select(*page, "html"))
-        .select(*page, F.posexplode(rows).alias("index", "row"))
+        .select(*page, F.posexplode_outer(rows).alias("index", "row"))
         .withColumn("cells", markup.cell_texts(F.col("row"), tags))
-        .where(F.size("cells") >= 3)
         .selectExpr(
             *page,
             "index + 1 AS row_no",
@@ -51,11 +50,20 @@ def _parse(cell_rows: DataFrame, month_text: Column, pattern: str) -> DataFrame:
 
 
 def extract(pages: DataFrame, years: Sequence[int] = STUDY_YEARS) -> Extraction:
-    """The months of ``years`` found in any table of a page, however the month is spelled."""
+    """The months of ``years`` found in any table of a page, however the month is spelled.
+
+    Every other row is an issue, unless it is a month of another year.
+    """
     every_row = F.flatten(F.transform(markup.tables("html"), markup.rows))
     cell_rows = _cell_rows(pages, every_row, markup.ANY_CELL)
     months = _parse(cell_rows, F.lower("month_text"), _LOOSE_MONTH)
-    rows = months.where(F.col("year_num").isin(*years)).select(
+    issue = (
+        F.when(F.col("row_no").isNull(), Issue.NO_TABLE)
+        .when(F.col("variation_text").isNull(), Issue.SHORT_ROW)
+        .when(F.col("year_num").isNull(), Issue.NO_MONTH)
+        .when(F.col("price").isNull(), Issue.UNREADABLE_PRICE)
+    )
+    rows = months.where(F.col("year_num").isNull() | F.col("year_num").isin(*years)).select(
         "page_id",
         "row_no",
         "fertilizer",
@@ -64,8 +72,8 @@ def extract(pages: DataFrame, years: Sequence[int] = STUDY_YEARS) -> Extraction:
         "price",
         F.rint("price").try_cast("bigint").alias("price_whole"),
         F.zeroifnull("variation").alias("variation"),
-        F.when(F.col("price").isNull(), Issue.UNREADABLE_PRICE).alias("issue"),
-        F.expr("concat('page ', page_id, ' row ', row_no) AS issue_at"),
+        issue.alias("issue"),
+        place_on_page(F.col("row_no")),
     )
     return finish("fertilizer prices", rows)
 
@@ -74,7 +82,7 @@ def history(pages: DataFrame) -> DataFrame:
     """Every regularly written month of each page's first table, in whole pesos."""
     first_table = markup.rows(F.get(markup.tables("html"), 0))
     months = _parse(_cell_rows(pages, first_table, "td"), F.col("month_text"), _EXACT_MONTH)
-    return months.dropna(subset=["year_num", "price"]).select(
+    return months.dropna(subset=["year_num", "price", "variation_text"]).select(
         "page_id",
         "row_no",
         "fertilizer",

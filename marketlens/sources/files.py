@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 def _read_parts(spark: SparkSession, paths: Sequence[str], whole_files: bool) -> DataFrame:
     """The text at ``paths`` with each file's identity. A missing part is reported and skipped."""
     parts = []
-    for path in paths:
+    for path in dict.fromkeys(paths):
         try:
             text = spark.read.text(str(path), wholetext=whole_files)
         except AnalysisException as error:

@@ -39,19 +39,25 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     """Add a record's columns to each message, and the ``reason`` if it must be refused.
 
     A message is accepted if its payload is exactly one JSON object that names its extractor.
-    Spark's parser stops after the first complete value, so the payload is read inside an
-    envelope whose closing field is reached only if nothing is missing or left over.
+    Spark's parser stops after the first complete value, so the payload is read between two seals
+    that hold its own digest. It cannot forge those, so they frame it only if it is one whole value.
     """
     record = StructType.fromDDL(RECORD)
     fields = ", ".join(f"{name} string" for name in record.names)
+    seal = F.concat(F.lit('{"extractor":"'), "digest", F.lit('"}'))
     envelope = F.from_json(
-        F.concat(F.lit('{"records":['), "payload", F.lit('],"complete":true}')),
-        f"records array<struct<{fields}>>, complete boolean, broken string",
+        F.concat(F.lit('{"records":['), seal, F.lit(","), "payload", F.lit(","), seal, F.lit("]}")),
+        f"records array<struct<{fields}>>, broken string",
         _STRICT_JSON,
     )
-    whole = F.expr("envelope.complete AND array_size(envelope.records) = 1")
-    opened = computed_once(messages, envelope=envelope).select(
-        *messages.columns, F.when(whole, F.get("envelope.records", 0)).alias("record")
+    whole = F.expr(
+        "envelope.broken IS NULL AND array_size(envelope.records) = 3"
+        " AND get(envelope.records, 0).extractor = digest"
+        " AND get(envelope.records, 2).extractor = digest"
+    )
+    digested = messages.withColumn("digest", F.md5("payload"))
+    opened = computed_once(digested, envelope=envelope).select(
+        *messages.columns, F.when(whole, F.get("envelope.records", 1)).alias("record")
     )
     reason = (
         F.when(F.coalesce(F.trim("payload"), F.lit("")) == "", "empty payload")

@@ -6,7 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import markup
-from marketlens.operators.staging import spread
+from marketlens.operators.staging import computed_once, spread
+
+# Each kind of damage, with the pattern that finds it in a table's skeleton of tags.
+_DAMAGE = {
+    "unclosed cell": r"<(t[dh])>(?!</\1>)",
+    "unclosed row": r"<tr>(?:</?t[dh]>)*+(?!</tr>)",
+    "unclosed section": r"<(thead|tbody|tfoot)>(?:</?t[dhr]>)*+(?!</\1>)",
+    "cell outside a row": r"(?:\A|</tr>|</?t(?:head|body|foot)>)(?:</t[dh]>)*+<t[dh]>",
+    "stray end tag": r"(?<!<td>)</td>|(?<!<th>)</th>|(?<!<tr>|t[dh]>)</tr>",
+}
 
 
 def _tables(pages: DataFrame) -> DataFrame:
@@ -38,13 +47,13 @@ def table_rows(pages: DataFrame) -> DataFrame:
 
 
 def damaged_table_rows(pages: DataFrame) -> DataFrame:
-    """As :func:`table_rows`, for only those tables in which a tag was left unclosed.
+    """As :func:`table_rows`, for only those tables whose tags do not pair up or nest properly.
 
     ``damage`` lists what is wrong with the table and ``n_unclosed_cells`` counts the row's
     cells whose end had to be inferred, so a reader can judge how far to trust each row.
     """
-    kinds = {"unclosed cell": "td|th", "unclosed row": "tr", "unclosed section": "thead|tbody"}
-    found = (F.when(markup.unclosed(F.col("table"), tags) > 0, k) for k, tags in kinds.items())
-    tables = _tables(pages).withColumn("damage", F.array_compact(F.array(*found)))
-    inferred = F.greatest(markup.unclosed(F.col("row"), "td|th"), F.lit(0))
+    found = (F.when(F.col("tags").rlike(pattern), kind) for kind, pattern in _DAMAGE.items())
+    tagged = _tables(pages).withColumn("tags", markup.skeleton(F.col("table")))
+    tables = computed_once(tagged, damage=F.array_compact(F.array(*found))).drop("tags")
+    inferred = F.regexp_count(markup.skeleton(F.col("row")), F.lit(_DAMAGE["unclosed cell"]))
     return _rows(tables.where(F.size("damage") > 0), inferred.alias("n_unclosed_cells"))

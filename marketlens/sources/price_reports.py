@@ -11,7 +11,7 @@ from marketlens.functions.dates import month_name, parse_day_first
 from marketlens.functions.numbers import parse_locale_number
 from marketlens.operators.staging import computed_once
 from marketlens.sources.delimited import named_fields
-from marketlens.sources.extraction import Extraction, finish
+from marketlens.sources.extraction import Extraction, Issue, finish
 
 HEADER_LINE = 5
 
@@ -30,7 +30,7 @@ COLUMNS = {
 def extract(
     lines: DataFrame, parse_price: Callable[[Column], Column] = parse_locale_number
 ) -> Extraction:
-    """One record per data line with a real date and a readable price.
+    """One record per data line with a real date and a readable price; the others are issues.
 
     Pass ``rescue_whole_number`` as ``parse_price`` to keep prices such as '$ 980' as well.
     """
@@ -39,8 +39,9 @@ def extract(
         obs_date=parse_day_first(F.col("date_text"), "-/"),
         price=parse_price(F.col("price_text")),
     )
-    kept = parsed.where("issue IS NOT NULL OR (obs_date IS NOT NULL AND price IS NOT NULL)")
-    rows = kept.select(
+    undated = F.when(F.col("obs_date").isNull(), Issue.MALFORMED_DATE)
+    unpriced = F.when(F.col("price").isNull(), Issue.UNREADABLE_PRICE)
+    rows = parsed.select(
         "file_id",
         "line_no",
         "obs_date",
@@ -52,7 +53,7 @@ def extract(
         "quality",
         "channel",
         "price",
-        "issue",
+        F.coalesce("issue", undated, unpriced).alias("issue"),
         "issue_at",
     )
     return finish("price reports", rows)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.numbers import rescue_whole_number
 from marketlens.operators.staging import work_folder
 from marketlens.sources import (
+    bulletins,
     climate,
     diesel,
     exchange_rates,
@@ -90,5 +91,10 @@ def page_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recover_damaged_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cell texts of tables with unclosed tags, error pages included."""
+    """The cell texts of tables with unclosed or misplaced tags, error pages included."""
     return page_tables.damaged_table_rows(_all_pages(spark, data_dir))
+
+
+def extract_bulletin_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prices on the local markets' hand-edited bulletins, however damaged their markup."""
+    return bulletins.prices(load(spark, data_dir, "bulletin_pages"))

@@ -88,24 +88,34 @@ class Page(HTMLParser):
 
     def __init__(self, html):
         super().__init__()
-        self.tables, self.section, self.cell = [], None, None
+        self.tables, self.outer = [], []
+        self.table = self.section = self.row = self.cell = None
         self.feed(html or "")
+        self.close()
 
     def handle_starttag(self, tag, attributes):
         if tag == "table":
-            self.tables.append((dict(attributes).get("class", "").split(), []))
-        elif tag in ("thead", "tbody"):
-            self.section = tag
-        elif tag == "tr":
-            self.tables[-1][1].append(Row(self.section))
-        elif tag in ("td", "th"):
-            self.cell = [tag, ""]
-            self.tables[-1][1][-1].cells.append(self.cell)
+            self.outer.append((self.table, self.section, self.row, self.cell))
+            self.table, self.section, self.row, self.cell = [], None, None, None
+            self.tables.append((dict(attributes).get("class", "").split(), self.table))
+        elif tag in ("thead", "tbody", "tfoot"):
+            self.section, self.row, self.cell = tag, None, None
+        elif tag in ("tr", "td", "th") and self.outer:
+            if tag == "tr" or not self.row:
+                self.row, self.cell = Row(self.section), None
+                self.table.append(self.row)
+            if tag != "tr":
+                self.cell = [tag, ""]
+                self.row.cells.append(self.cell)
 
     def handle_endtag(self, tag):
-        if tag in ("thead", "tbody", "table"):
-            self.section = None
-        if tag in ("td", "th", "tr", "table"):
+        if tag == "table" and self.outer:
+            self.table, self.section, self.row, self.cell = self.outer.pop()
+        elif tag in ("thead", "tbody", "tfoot"):
+            self.section = self.row = self.cell = None
+        elif tag == "tr":
+            self.row = self.cell = None
+        elif tag in ("td", "th"):
             self.cell = None
 
     def handle_data(self, text):
@@ -124,6 +134,15 @@ def table_rows(page):
                 yield place | {"is_header": not row.texts("td"), "cells": row.texts()}
 
 
+def bulletin_prices(page):
+    for row in table_rows(page) if page["http_status"] == 200 else ():
+        product, quality, price, remark = (text or None for text in [*row["cells"], "", "", ""][:4])
+        if product and number(price, "$.") is not None:
+            place = {name: row[name] for name in ("page_id", "table_no", "row_no")}
+            found = {"product": product, "quality": quality, "price": number(price, "$.")}
+            yield place | {"fetched_at": page["fetched_at"]} | found | {"remark": remark}
+
+
 def diesel(page):
     body = [row.texts("td") for row in Page(page["html"]).rows() if row.section == "tbody"]
     layout = rf"([^-]*)-([0-9]+|{'|'.join(MONTH_ABBREVIATIONS)})-([0-9]+)"

@@ -3,7 +3,10 @@
 All files, pages and messages written out here, damaged ones included, are made up for the tests.
 """
 
+import re
 from datetime import date, datetime
+from html import unescape
+from html.entities import html5
 
 import pytest
 from pyspark.sql.types import StructType
@@ -21,10 +24,11 @@ from marketlens.sources import (
     stations,
 )
 from marketlens.sources.messages import parse_messages
+from marketlens.sources.tables import load
 from marketlens.streaming.queries import load_landed_records
 from tests import odd_rows
 from tests.plain import extractors as plain
-from tests.support import assert_same_rows, make, read_rows, rows_of, tuples
+from tests.support import assert_same_rows, grouped, make, read_rows, rows_of, tuples
 
 REPORT_HEADER = "Fecha inicio;Producto;Sector;Variedad;Calidad;Tipo punto monitoreo;Precio promedio"
 
@@ -129,7 +133,13 @@ def test_price_reports_with_odd_lines(spark, either_size):
         (" Papa ", 'Mezcla "fina"; granel', None, 1234.5),
         ("Uva", None, None, 70.0),
     ]
-    assert tuples(strict.issues, "issue_at") == [("file 3 line 5",)]
+    assert dict(tuples(strict.issues, "issue_at", "issue")) == {
+        **{f"file 1 line {n}": "unreadable price" for n in (7, 10, 11, 12)},
+        **{f"file 1 line {n}": "malformed date" for n in (8, 9, 13)},
+        "file 1 line 14": "blank line",
+        "file 3 line 5": "header lacks a required column",
+        "file 4 line 1": "no header line",
+    }
     lenient = price_reports.extract(make(spark, "report_lines", lines), rescue_whole_number)
     assert tuples(lenient.records, "price") == [(0,), (70,), (980,), (1234,)]
 
@@ -169,7 +179,13 @@ def test_diesel_series_restarts_only_after_a_malformed_date(spark):
         (9, date(2023, 12, 18), "diciembre", 0.0, -10.0),
         (11, date(2023, 12, 11), "diciembre", 10.0, 0.0),
     ]
-    assert tuples(found.issues, "issue_at") == [("page 1 row 7",)]
+    assert dict(tuples(found.issues, "issue_at", "issue")) == {
+        **{f"page 1 row {n}": "too few cells" for n in range(2, 13, 2)},
+        "page 1 row 3": "unreadable price",
+        "page 1 row 7": "malformed date",
+        "page 2": "no table",
+        "page 3": "no table",
+    }
 
 
 def test_fertilizer_month_spellings(spark):
@@ -244,7 +260,10 @@ def test_climate_pages_by_heading_and_by_position(spark):
         (3, "febrero", None, 2.5, None),
     ]
     assert tuples(found.issues, "issue_at", "issue") == [
+        ("page 1 row 3", "malformed date"),
+        ("page 2 row 4", "malformed date"),
         ("page 3", "months read by position"),
+        ("page 3 row 3", "malformed date"),
         ("page 4", "no table"),
         ("page 5", "request failed"),
     ]
@@ -276,6 +295,69 @@ def test_only_damaged_tables_are_recovered(spark):
     ]
 
 
+def test_no_kind_of_damage_is_overlooked(spark):
+    pages = {
+        f"<tfoot>{row('a')}": ["unclosed section"],
+        "<tr><td>a</tr><tr><td>b</td></td></tr>": ["unclosed cell", "stray end tag"],
+        "<td>a<td>b": ["unclosed cell", "cell outside a row"],
+        f"{row('a')}<th>b</th>": ["cell outside a row"],
+        "<tr><td>a</th></tr>": ["unclosed cell", "stray end tag"],
+    }
+    whole = f"<thead>{row('a', tag='th')}</thead><tbody>{row(1, 2)}{row(3)}</tbody><tfoot></tfoot>"
+    one_less = [whole[: end.start()] + whole[end.end() :] for end in re.finditer(r"</\w+>", whole)]
+    sound = [whole, "<tr><td title='<td>' lang=\"</tr>\">a</td></tr>"]
+    tables = [(inner, f"<table>{inner}</table>") for inner in (*pages, *one_less, *sound)]
+    frame = spark.createDataFrame(tables, "inner string, html string")
+    found = grouped(rows_of(page_tables.damaged_table_rows(frame)), "inner")
+    assert found.keys() == {*pages, *one_less}
+    assert {inner: found[inner][0]["damage"] for inner in pages} == pages
+    assert [line["cells"] for line in found["<td>a<td>b"]] == [["a", "b"]]
+
+
+def test_every_entity_is_decoded_like_the_standard_library(spark):
+    texts = [f"1&{name}5" for name in html5]
+    texts += ["a&nbsp", "&amp;comma; &notin; &notit; R&D & &; &#65 &#x42x &unknown; &&lt;&percnt;"]
+    frame = spark.createDataFrame([(f"<table>{row(*texts)}",)], "html string")
+    found = dict(zip(texts, page_tables.table_rows(frame).first().cells))
+    # HTML 4 gives its two angle brackets older code points, which look the same.
+    differing = {text for text in texts if found[text] != unescape(text).strip()}
+    assert differing == {"1&lang;5", "1&rang;5"}
+
+
+def test_bulletin_prices_match_an_html_parser(spark, data_dir):
+    pages = read_rows(data_dir, "bulletin_pages")
+    expected = [record for page in pages for record in plain.bulletin_prices(page)]
+    assert len(expected) > len(pages)
+    assert_same_rows(queries.extract_bulletin_prices(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize(
+    "source, table, header_line",
+    [(price_reports, "report_lines", 5), (exchange_rates, "fx_lines", 1)],
+)
+def test_every_data_line_is_a_record_or_an_issue(spark, data_dir, source, table, header_line):
+    every_year = [range(1900, 2100)] if source is exchange_rates else []
+    found = source.extract(load(spark, data_dir, table), *every_year)
+    issues = {tuple(map(int, at.split()[1::2])): kind for kind, at in found.issues.collect()}
+    refused = {file_id for file_id, line_no in issues if line_no <= header_line}
+    lines = [(line["file_id"], line["line_no"]) for line in read_rows(data_dir, table)]
+    expected = sorted(line for line in lines if line[1] > header_line and line[0] not in refused)
+    reported = [line for line in issues if line[0] not in refused]
+    assert sorted(tuples(found.records, "file_id", "line_no") + reported) == expected
+
+
+def test_every_table_row_is_a_record_or_an_issue(spark, data_dir):
+    def expected(table, counts):
+        pages = (plain.Page(page["html"]).rows() for page in read_rows(data_dir, table))
+        return sum(max(sum(map(counts, rows)), 1) for rows in pages)
+
+    weeks = diesel.extract(load(spark, data_dir, "diesel_pages"))
+    months = fertilizer.extract(load(spark, data_dir, "fertilizer_pages"), range(1900, 2100))
+    in_body = expected("diesel_pages", lambda found: found.section == "tbody")
+    assert weeks.n_records + weeks.n_issues == in_body
+    assert months.n_records + months.n_issues == expected("fertilizer_pages", lambda _: 1)
+
+
 def accepted(messages):
     schema = StructType.fromDDL(RECORD)
     records = {row["message_id"]: plain.message_record(row["payload"], schema) for row in messages}
@@ -302,6 +384,9 @@ def test_odd_payloads_match_the_json_module(spark):
     whole = '{"extractor": ""}'
     payloads += [f" {whole}\n", f"{whole} x", whole * 2, f"{whole},{whole}", f"[{whole}]"]
     payloads += [whole[:-1], whole + "}", whole.replace('"', "'"), "{}", "null", "7", "", None]
+    closings = ['],"x":[1', '],"complete":true} junk', f'],"records":[{whole}']
+    payloads += [whole + closing for closing in closings]
+    payloads += [f'{whole},{whole}]}} junk', f'{whole}],"records":[{whole},{whole}']
     messages = [
         {"message_id": i, "landed_at": datetime(2025, 1, 1), "payload": payload}
         for i, payload in enumerate(payloads)
