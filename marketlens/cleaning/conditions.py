@@ -59,10 +59,9 @@ def place_days(records: DataFrame) -> Staged:
 
 def _measured(days: Staged) -> DataFrame:
     """What was measured for each district and day that has product records."""
-    rates = days.frame.where("rate_count > 0").groupBy("obs_date")
+    rates = days.frame.where("rate_count > 0 AND obs_date IS NOT NULL").groupBy("obs_date")
     rates = rates.agg((F.sum("rate_sum") / F.sum("rate_count")).alias("fx_rate"))
-    # One short row per calendar day, however large the input is.
-    joined = days.frame.where("n_product > 0").join(F.broadcast(rates), "obs_date", "left")
+    joined = lookup(days.frame.where("n_product > 0"), days.derive(rates), ["obs_date"])
     return joined.select(*PLACE_AND_DAY, "n_product", *CONDITIONS)
 
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from marketlens.functions.dates import month_number
 from marketlens.functions.numbers import percent_change
 from marketlens.operators.ordering import with_previous
+from marketlens.operators.staging import Staged
 from marketlens.vocabulary import DIESEL, DOLLAR
 
 
-def with_price_change(products: DataFrame) -> DataFrame:
+def with_price_change(products: DataFrame | Staged) -> DataFrame:
     """Add ``variation``: the percent change from the product's previous record in the district.
 
     Records follow each other by date, undated ones last, then by id. One without a price

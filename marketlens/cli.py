@@ -5,8 +5,10 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from importlib import import_module
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.indicators.attractiveness import attractiveness, best_first, with_advice
@@ -18,11 +20,13 @@ from marketlens.plans.ingest import ingest
 from marketlens.plans.predict import predict
 from marketlens.plans.refresh import refresh
 from marketlens.plans.report import report
+from marketlens.plans.top_up import top_up
+from marketlens.plans.view import view_dashboard
 from marketlens.schemas import TABLES, InputError, align
 from marketlens.selection import Period, Selection
 from marketlens.session import build_session
 from marketlens.sources.files import read_lines, read_pages
-from marketlens.sources.tables import Table, export_csv, read_table, table_path
+from marketlens.sources.tables import Table, export_csv, load, read_table, table_path
 from marketlens.streaming import market, records
 from marketlens.streaming.landing import LandedRecords
 from marketlens.streaming.replay import file_stream
@@ -44,9 +48,13 @@ LIVE_TABLES = {
 
 
 def add_files(spark: SparkSession, source_dir: str, table: str, paths: Sequence[str]) -> None:
-    """Add downloaded exports or saved pages to a source table."""
-    read = read_lines if table.endswith("_lines") else read_pages
-    align(read(spark, paths), TABLES[table]).write.parquet(table_path(source_dir, table), "append")
+    """Add downloaded exports or saved pages to a source table, except those that it holds."""
+    read, key = (read_lines, "file_id") if table.endswith("_lines") else (read_pages, "page_id")
+    rows = align(read(spark, paths), TABLES[table])
+    with suppress(AnalysisException):
+        rows = rows.join(load(spark, source_dir, table).select(key).distinct(), key, "left_anti")
+    if not rows.isEmpty():
+        rows.write.parquet(table_path(source_dir, table), "append")
 
 
 def export(spark: SparkSession, prices_path: str, output_dir: str, **choices) -> None:
@@ -54,6 +62,20 @@ def export(spark: SparkSession, prices_path: str, output_dir: str, **choices) ->
     export_indicators(spark, prices_path, output_dir, Selection(**choices))
 
 
+def view(
+    spark: SparkSession,
+    prices_path: str,
+    output_dir: str,
+    ranking_year: int | None,
+    ranking_month: int | None,
+    lines: int,
+    **choices,
+) -> None:
+    """Preview the six boards under a selection, and export them as sorted CSV."""
+    period = Period(ranking_year, ranking_month)
+    view_dashboard(spark, prices_path, output_dir, Selection(**choices), period, lines)
+
+
 def rank(spark: SparkSession, prices_path: str, output_dir: str, **period: int | None) -> DataFrame:
     """Export the attractiveness ranking of a period, with its advice, as CSV."""
     scores = attractiveness(dated(read_prices(spark, prices_path)), Period(**period))
@@ -87,11 +109,19 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None) ->
     return Table(spark, output).replace(result).read() if output else result
 
 
-def show(spark: SparkSession, path: str) -> DataFrame:
+def show(spark: SparkSession, path: str, order_by: Sequence[str]) -> DataFrame:
     """Print a table's schema and first rows."""
     table = read_table(spark, path)
     table.printSchema()
-    return table
+    return table.orderBy(*order_by) if order_by else table
+
+
+def _add_selection(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    command.add_argument("--year", type=int)
+    command.add_argument("--months", type=int, nargs="*", default=())
+    for choice in ("--products", "--qualities", "--channels"):
+        command.add_argument(choice, nargs="*", default=())
+    return command
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -116,14 +146,15 @@ def _parser() -> argparse.ArgumentParser:
     command("clean", clean, "raw_path", "processed_path")
     own = command("refresh", refresh, "source_dir", "output_dir")
     own.add_argument("--run-id", required=True, help=run_id_help)
+    command("top-up", top_up, "records_dir", "raw_path", "processed_path", "output_dir")
 
     prices_and_output = ("prices_path", "output_dir")
     command("dashboard", refresh_dashboard, *prices_and_output)
-    own = command("export", export, *prices_and_output)
-    own.add_argument("--year", type=int)
-    own.add_argument("--months", type=int, nargs="*", default=())
-    for choice in ("--products", "--qualities", "--channels"):
-        own.add_argument(choice, nargs="*", default=())
+    _add_selection(command("export", export, *prices_and_output))
+    own = _add_selection(command("view", view, *prices_and_output))
+    own.add_argument("--ranking-year", type=int)
+    own.add_argument("--ranking-month", type=int, choices=range(1, 13))
+    own.add_argument("--lines", type=int, default=5, help="lines of each board to preview")
     own = command("rank", rank, *prices_and_output)
     own.add_argument("--year", type=int)
     own.add_argument("--month", type=int, choices=range(1, 13))
@@ -140,7 +171,7 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("--files-per-batch", type=int)
     own = command("query", query, "name", "data_dir")
     own.add_argument("--output", help="table to replace with the result")
-    command("show", show, "path")
+    command("show", show, "path").add_argument("--order-by", nargs="*", default=())
     return parser
 
 

@@ -22,6 +22,16 @@ def money(value: Column, signed_zero: bool = False, thousands: str = ",") -> Col
     return F.concat(F.lit("$"), F.translate(digits, ",", thousands))
 
 
+def temperature(value: Column) -> Column:
+    """Degrees to one decimal, such as '18.0°C'."""
+    return fixed(round_even(value, 1), 1, "°C")
+
+
+def humidity(value: Column) -> Column:
+    """Whole percent, rounded from the one-decimal value that the harvest table holds."""
+    return fixed(round_even(round_even(value, 1)), 0, "%")
+
+
 def yes_no(flag: Column) -> Column:
     """'Si' or 'No'."""
     return F.when(flag, "Si").when(~flag, "No")

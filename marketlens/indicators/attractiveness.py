@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from marketlens.functions.formatting import fixed, money, or_dash
 from marketlens.functions.numbers import percent_of, round_even
 from marketlens.indicators.totals import MIN_MONTH_ROWS, PRODUCT_MONTH, monthly_prices
-from marketlens.models.weather import fit_models
+from marketlens.models.weather import fit_models, fit_monthly_models
+from marketlens.operators.joins import lookup
 from marketlens.operators.ordering import numbered
 from marketlens.operators.quantiles import overall_medians
 from marketlens.operators.scaling import min_max_score
-from marketlens.operators.staging import stage
+from marketlens.operators.staging import Staged, stage
 from marketlens.selection import ALL_TIME, Period
 from marketlens.vocabulary import STREET_MARKET, SUPERMARKET
 
@@ -111,14 +112,14 @@ def _for_score(texts: Sequence[str]) -> Column:
     return F.coalesce(*reached)
 
 
-def _scored(measures: DataFrame) -> DataFrame:
+def _scored(measures: Staged) -> DataFrame:
     """Scale the three measures across each period's products and weigh them together."""
     inputs = {
         "return_score": F.col("return_price"),
         "stability_score": F.col("mean_cv_pct"),
         "weather_score": F.expr("if(r2_test < 0, 0, r2_test)"),
     }
-    ranges = measures.groupBy("period").agg(
+    ranges = measures.frame.groupBy("period").agg(
         *(F.array(F.min(value), F.max(value)).alias(name) for name, value in inputs.items())
     )
     scores = {
@@ -126,9 +127,8 @@ def _scored(measures: DataFrame) -> DataFrame:
     }
     scores["stability_score"] = 100 - scores["stability_score"]
     total = sum(weight * F.zeroifnull(name) for name, weight in WEIGHTS.items())
-    # The ranges have one row per requested period.
     return (
-        measures.join(F.broadcast(ranges), "period")
+        lookup(measures.frame, measures.derive(ranges), ["period"])
         .withColumns(scores)
         .withColumn("score", round_even(total, 1))
         .withColumn("light", _for_score([name for name, _, _ in LIGHTS]))
@@ -151,7 +151,7 @@ def attractiveness_by_period(
     models = fit_models(observations, periods) if models is None else models
     keys = ["period", "product"]
     fits = models.select(*keys, "r2_test")
-    scored = _scored(stage(_return_and_stability(months, periods).join(fits, keys, "left")).frame)
+    scored = _scored(stage(_return_and_stability(months, periods).join(fits, keys, "left")))
     return scored.select(
         F.get(F.lit([p.year for p in periods]), "period").cast("int").alias("year_num"),
         F.get(F.lit([p.month for p in periods]), "period").cast("int").alias("month_num"),
@@ -170,9 +170,37 @@ def attractiveness(
     return scored.drop("year_num", "month_num")
 
 
-def observed_periods(months: DataFrame, *fields: str) -> list[Period]:
-    """The distinct years, or years and months, of a table. The calendar bounds their number."""
-    return [Period(*row) for row in sorted(months.select(*fields).distinct().collect())]
+def attractiveness_by_year(observations: DataFrame) -> DataFrame:
+    """Score every product in each observed year. The calendar bounds the years' number."""
+    months = stage(monthly_prices(observations)).frame
+    years = [Period(year) for (year,) in sorted(months.select("year_num").distinct().collect())]
+    return attractiveness_by_period(observations, years, months).drop("month_num")
+
+
+def attractiveness_history(observations: DataFrame) -> DataFrame:
+    """Score every product as of the end of each observed month, from running totals."""
+    month = ["year_num", "month_num"]
+    months = stage(monthly_prices(observations)).frame
+    observed = stage(months.select(*month).distinct())
+    periods = observed.derive(numbered(observed, [], month, "period"))
+    slot = F.explode(F.sequence(F.lit(1), F.lit(observed.rows))).alias("period")
+    grid = lookup(months.select("product").distinct().select("*", slot), periods, ["period"])
+
+    fits = fit_monthly_models(observations).selectExpr(
+        "product", "year(month) AS year_num", "month(month) AS month_num", "r2_test"
+    )
+    known = grid.join(months, PRODUCT_MONTH, "left").join(fits, PRODUCT_MONTH, "left")
+    so_far = Window.partitionBy("product").orderBy("period")
+    measures = _with_return(known.repartition("product"), "product", _has_main_channel()).select(
+        "period",
+        *month,
+        "product",
+        "return_price",
+        or_dash(F.when(_has_main_channel(), F.col("best_channel"))).alias("best_channel"),
+        F.avg(_monthly_cv()).over(so_far).alias("mean_cv_pct"),
+        F.last("r2_test", ignorenulls=True).over(so_far).alias("r2_test"),
+    )
+    return _scored(stage(measures)).drop("period")
 
 
 def best_first(scores: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from marketlens.functions.dates import month_title
 from marketlens.functions.numbers import round_even
 from marketlens.indicators import harvest, selling
 from marketlens.indicators.amplitude import PRODUCT_WEEK
-from marketlens.indicators.channels import MIN_GROUP_ROWS
-from marketlens.indicators.totals import PRODUCT_MONTH
+from marketlens.indicators.channels import GRADE, MIN_GROUP_ROWS
+from marketlens.indicators.totals import PRODUCT_MONTH, price_totals
 from marketlens.operators.joins import lookup
 from marketlens.operators.ordering import numbered
 from marketlens.operators.staging import stage
@@ -22,15 +22,14 @@ def _position(*order: str) -> Column:
     return F.row_number().over(Window.partitionBy("product").orderBy(*order)) - 1
 
 
-def filter_options(observations: DataFrame) -> DataFrame:
-    """The sorted choices of each dashboard filter.
+def filter_options(rows: DataFrame) -> DataFrame:
+    """The sorted choices of each dashboard filter, from observations or their price totals.
 
     Qualities and channels are offered only where the channel indicator has a price for them.
     """
-    grade = ["product", "channel", "quality"]
-    years = observations.groupBy(*grade, "year_num").agg(F.count("*").alias("n"))
+    years = price_totals(rows, *GRADE, "year_num")
     supported = f"n >= {MIN_GROUP_ROWS} AND channel IS NOT NULL AND quality IS NOT NULL"
-    offers = years.withColumn("n", F.sum("n").over(Window.partitionBy(*grade))).selectExpr(
+    offers = years.withColumn("n", F.sum("n").over(Window.partitionBy(*GRADE))).selectExpr(
         "product",
         "string(year_num) AS year",
         f"if({supported}, quality, null) AS quality",
@@ -166,8 +165,8 @@ def harvest_board(observations: DataFrame) -> DataFrame:
         "obs_id",
         "point_id",
         "product",
-        show.fixed(round_even("temperature", 1), 1, "°C").alias("temperature_text"),
-        show.fixed(round_even(round_even("humidity", 1)), 0, "%").alias("humidity_text"),
+        show.temperature(F.col("temperature")).alias("temperature_text"),
+        show.humidity(F.col("humidity")).alias("humidity_text"),
         show.yes_no(F.col("temperature_ok")).alias("temperature_ok_text"),
         show.yes_no(F.col("humidity_ok")).alias("humidity_ok_text"),
         "status",

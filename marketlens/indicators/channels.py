@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from marketlens.vocabulary import STREET_MARKET, SUPERMARKET
 
+GRADE = ["product", "channel", "quality"]
 MIN_GROUP_ROWS = 5
 
 
 def channel_quality_prices(observations: DataFrame) -> DataFrame:
     """Mean price of every product, channel and quality that has enough observations."""
-    keys = ["product", "channel", "quality"]
-    grouped = observations.where("channel IS NOT NULL AND quality IS NOT NULL").groupBy(*keys)
+    grouped = observations.where("channel IS NOT NULL AND quality IS NOT NULL").groupBy(*GRADE)
     means = grouped.agg(F.count("*").alias("n"), F.avg("price").alias("price_mean"))
     return means.where(F.col("n") >= MIN_GROUP_ROWS)
 

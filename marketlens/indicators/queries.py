@@ -9,9 +9,9 @@ from marketlens.indicators import amplitude, boards, channels, harvest, selling,
 from marketlens.indicators import attractiveness as ranking
 from marketlens.indicators.totals import monthly_prices
 from marketlens.observations import load_dated, read_prices
-from marketlens.operators.staging import stage, work_folder
+from marketlens.operators.staging import work_folder
 from marketlens.schemas import align, require_rows
-from marketlens.selection import Period
+from marketlens.selection import ALL, ALL_TIME, REFERENCE_MONTH, Period, Selection
 from marketlens.sources.tables import export_csv, load, table_path
 
 _ANALYSIS_TABLE = """
@@ -96,19 +96,14 @@ def attractiveness(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores
 
 
-def _per_observed_period(rows: DataFrame, *fields: str) -> DataFrame:
-    months = stage(monthly_prices(rows)).frame
-    return ranking.attractiveness_by_period(rows, ranking.observed_periods(months, *fields), months)
-
-
 def attractiveness_as_of_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores as they stood at the end of each month, without hindsight."""
-    return _per_observed_period(load_dated(spark, data_dir), "year_num", "month_num")
+    return ranking.attractiveness_history(load_dated(spark, data_dir))
 
 
 def attractiveness_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of each year."""
-    return _per_observed_period(load_dated(spark, data_dir), "year_num").drop("month_num")
+    return ranking.attractiveness_by_year(load_dated(spark, data_dir))
 
 
 def attractiveness_by_calendar_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,23 +112,29 @@ def attractiveness_by_calendar_month(spark: SparkSession, data_dir: str) -> Data
     return ranking.attractiveness_by_period(load_dated(spark, data_dir), periods).drop("year_num")
 
 
-def _advised(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ranking.with_advice(ranking.attractiveness(load_dated(spark, data_dir)))
+def _advised(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
+    return ranking.with_advice(ranking.attractiveness(load_dated(spark, data_dir), period))
 
 
-def attractiveness_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+def attractiveness_advice(
+    spark: SparkSession, data_dir: str, period: Period = ALL_TIME
+) -> DataFrame:
     """The products in rank order, each with a worded recommendation."""
-    return _advised(spark, data_dir).select("product", "rank_no", "score", "advice")
+    return _advised(spark, data_dir, period).select("product", "rank_no", "score", "advice")
 
 
-def attractiveness_board(spark: SparkSession, data_dir: str) -> DataFrame:
+def attractiveness_board(
+    spark: SparkSession, data_dir: str, period: Period = ALL_TIME
+) -> DataFrame:
     """The ranking as formatted table lines."""
-    return boards.attractiveness_board(_advised(spark, data_dir))
+    return boards.attractiveness_board(_advised(spark, data_dir, period))
 
 
-def attractiveness_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+def attractiveness_detail(
+    spark: SparkSession, data_dir: str, period: Period = ALL_TIME
+) -> DataFrame:
     """Each product's score as a card of formatted fields."""
-    return boards.attractiveness_cards(_advised(spark, data_dir))
+    return boards.attractiveness_cards(_advised(spark, data_dir, period))
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,34 +142,38 @@ def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return boards.filter_options(load_dated(spark, data_dir))
 
 
-def channel_quality_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_quality_chart(spark: SparkSession, data_dir: str, shown: Selection = ALL) -> DataFrame:
     """The full grid of price bars by product, quality and channel."""
-    return boards.channel_quality_chart(channel_quality_prices(spark, data_dir))
+    return boards.channel_quality_chart(shown.by_grade(channel_quality_prices(spark, data_dir)))
 
 
-def channel_gap_board(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_gap_board(spark: SparkSession, data_dir: str, shown: Selection = ALL) -> DataFrame:
     """The channel gaps as formatted table lines."""
-    return boards.channel_gap_board(channel_quality_gap(spark, data_dir))
+    return boards.channel_gap_board(shown.by_grade(channel_quality_gap(spark, data_dir)))
 
 
-def amplitude_board(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly amplitudes as labelled bars."""
-    return boards.amplitude_board(weekly_amplitude(spark, data_dir))
+def amplitude_board(spark: SparkSession, data_dir: str, shown: Selection = ALL) -> DataFrame:
+    """Weekly amplitudes as labelled bars, numbered after filtering."""
+    return boards.amplitude_board(shown.by_period(weekly_amplitude(spark, data_dir)))
 
 
-def stability_board(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly stability as formatted lines and chart points."""
-    return boards.stability_board(monthly_stability(spark, data_dir))
+def stability_board(spark: SparkSession, data_dir: str, shown: Selection = ALL) -> DataFrame:
+    """Monthly stability as formatted lines and chart points, numbered after filtering."""
+    return boards.stability_board(shown.by_period(monthly_stability(spark, data_dir)))
 
 
 def sell_signal_board(
-    spark: SparkSession, data_dir: str, year: int = 2025, month: int = 3
+    spark: SparkSession, data_dir: str, shown: Selection = REFERENCE_MONTH
 ) -> DataFrame:
-    """One month's sell signals as formatted lines and chart points."""
-    rows = observations.dated_in_month(load(spark, data_dir, "market_prices"), year, month)
-    return boards.sell_signal_board(selling.sell_signal(rows))
-
-
-def harvest_board(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Harvest conditions as numbered scatter points."""
-    return boards.harvest_board(load_dated(spark, data_dir))
+    """Sell signals as formatted lines and chart points. A single month is all that is read."""
+    prices = load(spark, data_dir, "market_prices")
+    if shown.year is not None and len(shown.months) == 1:
+        rows = observations.dated_in_month(prices, shown.year, *shown.months)
+    else:
+        rows = observations.dated(prices)
+    return boards.sell_signal_board(selling.sell_signal(shown.by_period(rows)))
+
+
+def harvest_board(spark: SparkSession, data_dir: str, shown: Selection = ALL) -> DataFrame:
+    """Harvest conditions as scatter points, numbered after filtering."""
+    return boards.harvest_board(shown.by_period(load_dated(spark, data_dir)))

@@ -16,13 +16,14 @@ from marketlens.selection import Period
 TRAIN_PERCENT = 80
 
 
-def _train_size(n_rows: str) -> Column:
+def train_size(n_rows: str) -> Column:
+    """How many of the rows counted in the column ``n_rows`` train."""
     return F.expr(f"greatest(1, {n_rows} * {TRAIN_PERCENT} DIV 100)")
 
 
 def _split(rows: DataFrame, order: Order) -> DataFrame:
     in_order = numbered(rows, ["product"], order, "seq_no", group_size="n_rows")
-    sized = in_order.withColumn("n_train", _train_size("n_rows")).drop("n_rows")
+    sized = in_order.withColumn("n_train", train_size("n_rows")).drop("n_rows")
     return sized.withColumn("split_name", F.expr("if(seq_no <= n_train, 'train', 'test')"))
 
 
@@ -60,7 +61,7 @@ def split_moments(
         .where("period IS NOT NULL")
         .withColumns({"so_far": F.sum("n").over(history), "n_rows": F.sum("n").over(whole)})
         .where(F.col("n_rows") >= min_rows)
-        .withColumn("n_to_train", _train_size("n_rows") - F.col("so_far") + F.col("n"))
+        .withColumn("n_to_train", train_size("n_rows") - F.col("so_far") + F.col("n"))
     )
     is_cut = F.expr("0 < n_to_train AND n_to_train < n")
     whole_days = days.where(~is_cut).withColumn("trains", F.col("n_to_train") > 0)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import round_even
+from marketlens.models.history import monthly_split_moments
 from marketlens.models.splits import split_moments
 from marketlens.observations import is_diesel
 from marketlens.operators import regression
@@ -36,7 +37,17 @@ def fit_models(observations: DataFrame, periods: Sequence[Period] = (ALL_TIME,))
     """
     features = weather_columns(observations)
     rows = complete(observations, features)
-    sides = split_moments(rows, [*features, "log_price"], periods, MIN_ROWS)
+    return _fitted(split_moments(rows, [*features, "log_price"], periods, MIN_ROWS), features)
+
+
+def fit_monthly_models(observations: DataFrame) -> DataFrame:
+    """As :func:`fit_models`, from all rows up to the end of each ``month`` that adds any."""
+    features = weather_columns(observations)
+    rows = complete(observations, features)
+    return _fitted(monthly_split_moments(rows, [*features, "log_price"], MIN_ROWS), features)
+
+
+def _fitted(sides: DataFrame, features: Sequence[str]) -> DataFrame:
     fitted = sides.withColumn("model", regression.least_squares("train", range(len(features))))
     return fitted.withColumns(
         {

@@ -83,19 +83,34 @@ def load_dated(spark: SparkSession, data_dir: str) -> DataFrame:
     return dated(load(spark, data_dir, "market_prices"))
 
 
-def discard_ledger(prices: DataFrame) -> DataFrame:
-    """One row that accounts for what :func:`dated` keeps and, by first reason, what it drops."""
-    fate = (
+def _fate(prices: DataFrame) -> Column:
+    """The ledger column that counts a row: the first reason to drop it, or else ``n_final``."""
+    return (
         F.when(F.col("product").isNull(), "n_no_product")
         .when(is_diesel(), "n_diesel")
         .when(finite(_number("price")).isNull(), "n_no_price")
         .when(_date(prices).isNull(), "n_no_date")
         .otherwise("n_final")
     )
-    per_product = prices.groupBy("product", fate.alias("fate")).agg(
-        F.count("*").alias("n"),
-        F.min(_date(prices)).alias("first_day"),
-        F.max(_date(prices)).alias("last_day"),
+
+
+def with_fate(prices: DataFrame) -> DataFrame:
+    """Every row with its ``fate``, and with price and date as :func:`dated` reads them."""
+    read = {"fate": _fate(prices), "price": _number("price"), "obs_date": _date(prices)}
+    return prices.withColumns(read)
+
+
+def discard_ledger(prices: DataFrame) -> DataFrame:
+    """One row that accounts for what :func:`dated` keeps and, by first reason, what it drops."""
+    return ledger_of_counts(with_fate(prices).withColumn("n", F.lit(1)))
+
+
+def ledger_of_counts(counts: DataFrame) -> DataFrame:
+    """The :func:`discard_ledger` from counts ``n`` by product, fate and date."""
+    per_product = counts.groupBy("product", "fate").agg(
+        F.sum("n").alias("n"),
+        F.min("obs_date").alias("first_day"),
+        F.max("obs_date").alias("last_day"),
     )
     fates = ("n_no_product", "n_diesel", "n_no_price", "n_no_date", "n_final")
     discarded = F.expr("sum(if(fate = 'n_final', 0, n))")

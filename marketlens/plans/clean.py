@@ -12,6 +12,7 @@ from marketlens.cleaning import codes, conditions, records, series
 from marketlens.operators.staging import Staged, run_together, stage
 from marketlens.schemas import TABLES, align
 from marketlens.sources.tables import Table, read_table
+from marketlens.vocabulary import WEATHER
 
 log = logging.getLogger(__name__)
 
@@ -38,14 +39,21 @@ class CleanReport:
     n_written: int = 0
 
 
-def _processed(normalized: DataFrame, days: Staged) -> DataFrame:
-    products = normalized.where(records.is_product())
+def _with_changes(products: Staged) -> DataFrame:
+    """Records without a district belong to no series, so they bypass the sort."""
+    located = F.col("district").isNotNull()
+    changes = series.with_price_change(products.derive(products.frame.where(located)))
+    return changes.unionByName(products.frame.where(~located), allowMissingColumns=True)
+
+
+def _processed(staged: Staged, days: Staged) -> DataFrame:
+    products = staged.frame
     steps = {
-        "changes": lambda: series.with_price_change(products),
+        "changes": lambda: _with_changes(staged),
         "conditions": lambda: conditions.filled(days),
         "codes": lambda: stage(codes.category_codes(products)),
     }
-    rows, filled, categories = run_together(normalized.sparkSession, steps).values()
+    rows, filled, categories = run_together(products.sparkSession, steps).values()
     rows = conditions.with_conditions(rows, filled, key_source=products)
     return align(codes.with_codes(rows, categories, key_source=products), PROCESSED_TABLE)
 
@@ -53,15 +61,18 @@ def _processed(normalized: DataFrame, days: Staged) -> DataFrame:
 def clean(spark: SparkSession, raw_path: str, processed_path: str) -> CleanReport:
     """Replace the processed table with the raw table's repaired and enriched product records.
 
-    An empty raw table leaves the processed table as it is.
+    The raw table is parsed twice, for its daily summary and for its product records. If it is
+    empty, the processed table stays as it is.
     """
     normalized = records.normalize(read_table(spark, raw_path, TABLES["raw_records"]))
-    days = conditions.place_days(normalized)
+    parsed = normalized.where(records.is_product()).drop(*WEATHER, "captured_at", "year_repaired")
+    scans = {"days": lambda: conditions.place_days(normalized), "products": lambda: stage(parsed)}
+    days, products = run_together(spark, scans).values()
     if not days.rows:
         log.warning("the raw table is empty; the processed table is unchanged")
         return CleanReport()
     written = Observation()
-    processed = _processed(normalized, days).observe(written, F.count("*").alias("n_written"))
+    processed = _processed(products, days).observe(written, F.count("*").alias("n_written"))
     Table(spark, processed_path).replace(processed)
     report = CleanReport(**days.totals, **written.get)
     log.info("cleaned: %s", report)

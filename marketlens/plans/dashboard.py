@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from marketlens import observations
 from marketlens.indicators import amplitude, boards, channels, harvest, selling, stability
 from marketlens.indicators.attractiveness import attractiveness
-from marketlens.indicators.totals import monthly_prices, price_totals
-from marketlens.operators.staging import run_together, stage
+from marketlens.indicators.summary import PriceSummary
+from marketlens.indicators.totals import PRODUCT_MONTH
 from marketlens.schemas import require_columns, require_rows, weather_columns
-from marketlens.selection import Selection
+from marketlens.selection import ALL_TIME, Period, Selection
 from marketlens.sources.tables import store
 
 # The column in which each indicator table states its decision.
@@ -26,6 +26,16 @@ DECISIONS = {
     "harvest_window": "status",
 }
 
+# The key of each table that a selection can slice, which is also its order in exports.
+KEYS = {
+    "channel_quality_prices": channels.GRADE,
+    "channel_quality_gap": ["product", "quality"],
+    "weekly_amplitude": amplitude.PRODUCT_WEEK,
+    "monthly_stability": PRODUCT_MONTH,
+    "sell_signal": selling.PRODUCT_DAY,
+    "harvest_window": ["obs_id"],
+}
+
 
 def checked_prices(spark: SparkSession, prices_path: str) -> DataFrame:
     """Read prices that can support all six indicators, or fail before anything is written."""
@@ -34,30 +44,27 @@ def checked_prices(spark: SparkSession, prices_path: str) -> DataFrame:
     return require_rows(prices)
 
 
-def indicator_tables(rows: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """How to build each indicator table from dated observations.
-
-    Three small summaries are staged first, and the indicators share them.
-    """
-    grades, days, months = run_together(
-        rows.sparkSession,
-        {
-            "grades": lambda: stage(channels.channel_quality_prices(rows)).frame,
-            "days": lambda: stage(price_totals(rows, *selling.PRODUCT_DAY)).frame,
-            "months": lambda: stage(monthly_prices(rows)).frame,
-        },
-    ).values()
+def indicator_tables(
+    prices: DataFrame, summary: PriceSummary, period: Period = ALL_TIME
+) -> dict[str, Callable[[], DataFrame]]:
+    """How to build each indicator table. Only those that need the weather read the prices again."""
+    rows = observations.dated(prices)
     return {
-        "attractiveness": lambda: attractiveness(rows, months=months),
-        "channel_quality_prices": lambda: grades,
-        "channel_quality_gap": lambda: channels.channel_quality_gap(grades),
-        "weekly_amplitude": lambda: amplitude.weekly_amplitude(days),
-        "monthly_stability": lambda: stability.monthly_stability(months),
-        "sell_signal": lambda: selling.sell_signal(days),
+        "attractiveness": lambda: attractiveness(rows, period, summary.months()),
+        "channel_quality_prices": summary.grades,
+        "channel_quality_gap": lambda: channels.channel_quality_gap(summary.grades()),
+        "weekly_amplitude": lambda: amplitude.weekly_amplitude(summary.totals),
+        "monthly_stability": lambda: stability.monthly_stability(summary.months()),
+        "sell_signal": lambda: selling.sell_signal(summary.totals),
         "harvest_window": lambda: harvest.harvest_window(rows),
     }
 
 
+def sliced(name: str, table: DataFrame, selection: Selection) -> DataFrame:
+    """The rows of the indicator table ``name`` that a selection keeps."""
+    return selection.by_grade(table) if "quality" in KEYS[name] else selection.by_period(table)
+
+
 def refresh_dashboard(
     spark: SparkSession, prices_path: str, output_dir: str
 ) -> dict[str, DataFrame]:
@@ -68,11 +75,11 @@ def refresh_dashboard(
     once, so all tables describe the same rows.
     """
     prices = checked_prices(spark, prices_path)
-    rows = observations.dated(prices)
-    indicators = indicator_tables(rows)
+    summary = PriceSummary(prices)
+    indicators = indicator_tables(prices, summary)
     summaries = {
-        "load_summary": lambda: observations.discard_ledger(prices),
-        "filter_options": lambda: boards.filter_options(rows),
+        "load_summary": summary.ledger,
+        "filter_options": lambda: boards.filter_options(summary.totals),
     }
     stored = store(spark, indicators | summaries, output_dir)
     return {name: stored[name] for name in indicators}
@@ -81,25 +88,18 @@ def refresh_dashboard(
 def export_indicators(
     spark: SparkSession, prices_path: str, output_dir: str, selection: Selection = Selection()
 ) -> dict[str, DataFrame]:
-    """Export the selected slice of each filterable indicator as CSV, and read the files back.
+    """Export the selected slice of each filterable indicator as sorted CSV, and read it back.
 
     Indicators are computed before they are sliced, so their medians and reference prices
     are the same whatever is selected.
     """
-    build = indicator_tables(observations.dated(observations.read_prices(spark, prices_path)))
-    slices = {
-        "channel_quality_prices": selection.by_grade,
-        "channel_quality_gap": selection.by_grade,
-        "weekly_amplitude": selection.by_period,
-        "monthly_stability": selection.by_period,
-        "sell_signal": selection.by_period,
-        "harvest_window": selection.by_period,
-    }
+    prices = observations.read_prices(spark, prices_path)
+    build = indicator_tables(prices, PriceSummary(prices))
 
-    def sliced(name: str) -> DataFrame:
-        return slices[name](build[name]())
+    def in_order(name: str) -> DataFrame:
+        return sliced(name, build[name](), selection).orderBy(*KEYS[name])
 
-    return store(spark, {name: partial(sliced, name) for name in slices}, output_dir, "csv")
+    return store(spark, {name: partial(in_order, name) for name in KEYS}, output_dir, "csv")
 
 
 def decisions(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -57,9 +57,11 @@ def _segment(rows: DataFrame, output_dir: str) -> tuple[list[str], DataFrame]:
 def explore(spark: SparkSession, prices_path: str, output_dir: str) -> DataFrame:
     """Write the exploration's tables under ``output_dir``; return one line per product.
 
-    Undated observations take part. Empty input is an error.
+    Undated observations take part. The prices are read once. Empty input is an error.
     """
-    rows = priced(require_rows(read_prices(spark, prices_path)))
+    prices = priced(require_rows(read_prices(spark, prices_path)))
+    used = ["obs_id", "product", "obs_date", "price", "log_price", *weather_columns(prices)]
+    rows = stage(prices.select(*used)).frame
     steps = {
         "describe": lambda: _describe(rows, output_dir),
         "segment": lambda: _segment(rows, output_dir),

@@ -5,12 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.cleaning.conditions import CONDITIONS
 from marketlens.functions.dates import parse_date
+from marketlens.indicators.harvest import OPTIMAL
+from marketlens.indicators.totals import PRODUCT_MONTH
+from marketlens.observations import dated, read_prices
 from marketlens.operators.staging import work_folder
 from marketlens.plans import clean, dashboard, explore, ingest, predict, refresh, report
-from marketlens.schemas import RAW_TABLE, InputError
-from marketlens.selection import Selection
-from marketlens.sources.tables import Table, table_path
+from marketlens.plans.top_up import top_up
+from marketlens.plans.view import view_dashboard
+from marketlens.schemas import RAW_TABLE
+from marketlens.selection import Period, Selection
+from marketlens.session import shuffle_width
+from marketlens.sources.tables import Table, load, table_path
 
 # The six main crops' first-grade supermarket prices in the reference month.
 MAIN_CROPS = Selection(
@@ -34,16 +41,15 @@ def ingest_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a new raw table from all six sources, and return its records."""
     raw = Table(spark, work_folder(spark, "raw"))
     ingest.ingest(spark, data_dir, raw.path, run_id="initial")
-    records = _rows_of(raw, RAW_TABLE).drop("record_id", "message_id", "landed_at", "captured_text")
+    stamps = ["record_id", "message_id", "landed_at", "source_file", "captured_text"]
+    records = _rows_of(raw, RAW_TABLE).drop(*stamps)
     dated = records.withColumn("date_text", parse_date("date_text"))
     return dated.withColumnRenamed("date_text", "obs_date")
 
 
 def extraction_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file, page and line that the extractors skip or flag, with the reason."""
-    extractions, errors = ingest.extract_all(spark, data_dir)
-    if not extractions:
-        raise InputError(f"no source could be read: {errors}")
+    extractions, _ = ingest.extract_all(spark, data_dir)
     return ingest.all_issues(extractions)
 
 
@@ -59,6 +65,39 @@ def refresh_from_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh(spark, data_dir, work_folder(spark, "refresh"), run_id="initial")
 
 
+def refresh_from_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top up the raw records with the landed messages, as record files, and describe each month.
+
+    Beside a month's stability stand its new records, those fit for harvest, and its conditions.
+    """
+    folder = work_folder(spark, "top_up")
+    files, raw, processed = (f"{folder}/{name}" for name in ("files", "raw", "processed"))
+    earlier = load(spark, data_dir, "raw_records")
+    Table(spark, raw).append(earlier, "earlier")
+    messages = load(spark, data_dir, "landed_records").select("message_id", "payload")
+    distinct = messages.repartition(shuffle_width(spark), "message_id").distinct()
+    distinct.select(F.regexp_replace(F.concat_ws("", "payload"), "[\r\n]", " ")).write.text(files)
+    tables = top_up(spark, files, raw, processed, f"{folder}/dashboard")
+
+    is_new = F.coalesce(F.col("obs_id") > earlier.agg(F.max("record_id")).scalar(), F.lit(True))
+    records = dated(read_prices(spark, processed)).withColumn("is_new", is_new)
+    months = records.groupBy(*PRODUCT_MONTH).agg(
+        F.count_if("is_new").alias("n_new"), *(F.avg(name).alias(name) for name in CONDITIONS)
+    )
+    month = F.year("obs_date").alias("year_num"), F.month("obs_date").alias("month_num")
+    harvests = tables["harvest_window"].groupBy("product", *month)
+    optimal = harvests.agg(F.count_if(F.col("status") == OPTIMAL).alias("n_optimal"))
+    described = tables["monthly_stability"].join(months, PRODUCT_MONTH).join(optimal, PRODUCT_MONTH)
+    measures = ["n", "n_new", "n_optimal", "price_mean", "cv_pct", "gap", "zone"]
+    return described.select(*PRODUCT_MONTH, *measures, *CONDITIONS)
+
+
+def dashboard_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six boards' formatted lines for the main crops, with the ranking as of March 2025."""
+    folder = work_folder(spark, "view")
+    return view_dashboard(spark, _archive(data_dir), folder, MAIN_CROPS, Period(2025, 3)).lines
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dashboard's tables, and count their rows and products per decision."""
     tables = dashboard.refresh_dashboard(spark, _archive(data_dir), work_folder(spark, "dashboard"))

@@ -10,7 +10,7 @@ from marketlens.exploration.overview import master_table, product_overview
 from marketlens.functions.numbers import round_even
 from marketlens.indicators import amplitude, channels, harvest, selling, stability
 from marketlens.indicators.attractiveness import attractiveness, best_first
-from marketlens.indicators.totals import monthly_prices, price_totals
+from marketlens.indicators.summary import PriceSummary
 from marketlens.models import segments, weather
 from marketlens.operators.staging import run_together, stage
 from marketlens.plans.dashboard import checked_prices
@@ -22,36 +22,35 @@ from marketlens.vocabulary import WEATHER
 SUFFICIENT_R2 = 0.15
 
 
-def _indicators(prices: DataFrame, rows: DataFrame, output_dir: str) -> DataFrame:
-    grades, months = channels.channel_quality_prices(rows), monthly_prices(rows, by_year=False)
-    days = stage(price_totals(rows, *selling.PRODUCT_DAY)).frame
+def _indicators(prices: DataFrame, summary: PriceSummary, output_dir: str) -> DataFrame:
+    pooled_months = summary.months(by_year=False)
     tables = {
-        "discard_ledger": lambda: observations.discard_ledger(prices),
-        "channel_quality_gap": lambda: channels.channel_quality_gap(grades),
-        "weekly_amplitude": lambda: amplitude.weekly_amplitude(days),
-        "monthly_stability_all_years": lambda: stability.monthly_stability(months),
-        "sell_signal": lambda: selling.sell_signal(days),
-        "harvest_window": lambda: harvest.harvest_window(rows),
+        "discard_ledger": summary.ledger,
+        "channel_quality_gap": lambda: channels.channel_quality_gap(summary.grades()),
+        "weekly_amplitude": lambda: amplitude.weekly_amplitude(summary.totals),
+        "monthly_stability_all_years": lambda: stability.monthly_stability(pooled_months),
+        "sell_signal": lambda: selling.sell_signal(summary.totals),
+        "harvest_window": lambda: harvest.harvest_window(observations.dated(prices)),
     }
-    return store(rows.sparkSession, tables, output_dir)["discard_ledger"]
+    return store(prices.sparkSession, tables, output_dir)["discard_ledger"]
 
 
-def _models(rows: DataFrame, output_dir: str) -> DataFrame:
+def _models(rows: DataFrame, summary: PriceSummary, output_dir: str) -> DataFrame:
     models = stage(weather.fit_models(rows)).frame
-    export_csv(best_first(attractiveness(rows, models=models)), f"{output_dir}/attractiveness")
+    scores = attractiveness(rows, months=summary.months(), models=models)
+    export_csv(best_first(scores), f"{output_dir}/attractiveness")
     fits = weather.fit_report(models, weather.holdout_predictions(rows, models))
     return Table(rows.sparkSession, f"{output_dir}/ols_fit_report").replace(fits).read()
 
 
 def _segments(rows: DataFrame, output_dir: str) -> DataFrame:
     spark, space = rows.sparkSession, segments.FeatureSpace(rows)
-    segmented = space.with_segments(space.points)
-    labels = segmented.select("obs_id", "product", "k", "cluster_no", "silhouette")
-    tables = {
-        "segment_products": lambda: labels,
-        "cluster_profiles": lambda: segments.cluster_profiles(segmented),
-    }
-    profiles = store(spark, tables, output_dir)["cluster_profiles"]
+    labels = space.with_segments(space.points).select(
+        "obs_id", "product", "k", "cluster_no", "silhouette", "price", *WEATHER
+    )
+    stored = Table(spark, f"{output_dir}/segment_products").replace(labels).read()
+    profiles = segments.cluster_profiles(stored)
+    profiles = Table(spark, f"{output_dir}/cluster_profiles").replace(profiles).read()
     reading = segments.climate_reading(profiles, space.scan())
     Table(spark, f"{output_dir}/climate_reading").replace(reading)
     return space.scan()
@@ -77,13 +76,19 @@ def verdict(ledger: DataFrame, fits: DataFrame, scan: DataFrame) -> DataFrame:
 def report(spark: SparkSession, prices_path: str, output_dir: str) -> DataFrame:
     """Write the report's tables under ``output_dir``, and return its verdict.
 
-    Every table rests on the same segmentation and the same set of models.
+    Every table rests on the same segmentation and the same set of models. The prices are read three
+    times: for their summary, for the few columns that the models share, and for the harvest table.
     """
     prices = require_columns(checked_prices(spark, prices_path), WEATHER)
-    rows = observations.dated(prices)
+    modelled = ["obs_id", "product", "obs_date", "price", "log_price", *WEATHER]
+    scans = {
+        "summary": lambda: PriceSummary(prices),
+        "rows": lambda: stage(observations.dated(prices).select(*modelled)).frame,
+    }
+    summary, rows = run_together(spark, scans).values()
     steps = {
-        "indicators": lambda: _indicators(prices, rows, output_dir),
-        "models": lambda: _models(rows, output_dir),
+        "indicators": lambda: _indicators(prices, summary, output_dir),
+        "models": lambda: _models(rows, summary, output_dir),
         "segments": lambda: _segments(rows, output_dir),
         "overview": lambda: product_overview(rows),
     }

@@ -70,6 +70,12 @@ class Selection:
         )
 
 
+ALL = Selection()
+
+# The month that the operational boards open on.
+REFERENCE_MONTH = Selection(year=2025, months=(3,))
+
+
 def _keep(table: DataFrame, *choices: tuple[Column, Sequence]) -> DataFrame:
     for column, chosen in choices:
         if chosen:

@@ -1,5 +1,6 @@
 """Building input tables and comparing results."""
 
+import csv
 import itertools
 import math
 from contextlib import contextmanager
@@ -32,6 +33,12 @@ def read_rows(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def csv_lines(folder):
+    """The lines of an export as dictionaries, in the order of its files."""
+    files = sorted(Path(folder).rglob("*.csv"))
+    return [line for file in files for line in csv.DictReader(file.read_text().splitlines())]
+
+
 def _arrow_table(name, rows):
     return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(TABLES[name])))
 

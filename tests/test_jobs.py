@@ -1,6 +1,5 @@
 """The whole jobs: what they store, what they refuse, and how they restart."""
 
-import csv
 import shutil
 import subprocess
 import sys
@@ -11,12 +10,14 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens.cleaning.sql import ENRICHED_PRICES
 from marketlens.cli import main
 from marketlens.exploration import sql as exploration_sql
 from marketlens.exploration.queries import master_table
 from marketlens.indicators import sql as indicators_sql
+from marketlens.operators.staging import stage
 from marketlens.plans import queries
 from marketlens.plans.clean import CleanReport, clean
 from marketlens.plans.dashboard import DECISIONS, refresh_dashboard
@@ -26,12 +27,14 @@ from marketlens.plans.predict import predict
 from marketlens.plans.refresh import refresh
 from marketlens.plans.report import report
 from marketlens.schemas import InputError
+from marketlens.sources import extraction
 from marketlens.sources.tables import Table, load, table_path
 from marketlens.vocabulary import WEATHER
 from tests.plain import extractors
 from tests.plain import models as plain
 from tests.support import (
     assert_same_rows,
+    csv_lines,
     grouped,
     read_rows,
     rows_of,
@@ -107,6 +110,31 @@ def test_ingest_goes_on_without_failing_sources(spark, tiny_dir, tmp_path, store
     assert result.preview.count("extractor='fx'") == 5
 
 
+def test_a_retry_adds_only_the_missing_sources(spark, tiny_dir, tmp_path, stored, extracted):
+    sources = write_tables(tmp_path / "sources")
+    run = spark, sources, tmp_path / "raw", "run", tmp_path / "issues"
+    with pytest.raises(InputError, match="no source"):
+        ingest(*run)
+    shutil.copy(table_path(tiny_dir, "fx_lines"), sources)
+    first = ingest(*run)
+    shutil.copy(table_path(tiny_dir, "report_lines"), sources)
+    second = ingest(*run)
+    wanted = Counter(row["extractor"] for row in extracted if row["extractor"] in ("fx", "report"))
+    assert Counter(row["extractor"] for row in stored("raw")) == wanted
+    assert Counter(row["extractor"] for row in stored("issues")) == first.issues | second.issues
+
+
+def test_a_failed_staging_write_fails_the_ingest(spark, tiny_dir, tmp_path, monkeypatch):
+    def failing_for_reports(rows, **totals):
+        disk_full = F.raise_error("No space left on device").isNull()
+        return stage(rows.where(disk_full) if "channel" in rows.columns else rows, **totals)
+
+    monkeypatch.setattr(extraction, "stage", failing_for_reports)
+    with pytest.raises(Exception, match="No space left"):
+        ingest(spark, tiny_dir, tmp_path, "run")
+    assert not Table(spark, tmp_path).exists()
+
+
 def test_a_cancelled_ingest_stops_instead_of_skipping_sources(spark, tiny_dir, tmp_path):
     def run_in_a_cancelled_group():
         spark.sparkContext.setJobGroup("cancelled", "stopped for the test")
@@ -147,6 +175,7 @@ def test_clean_replaces_its_table_unless_stopped_or_empty(spark, odd_dir, empty_
     assert (counts.n_raw, counts.n_rate) == (raw.count(), raw.where("product = 'usd_clp'").count())
     assert counts.n_written == counts.n_product == target.read().count()
     assert counts.n_product == raw.where("product <> 'usd_clp'").count()
+    assert counts.n_repaired_years == raw.where("year_num < 100").count() > 0
 
 
 def test_refresh_gives_the_same_signals_after_a_stop(spark, tiny_dir, tmp_path, extracted):
@@ -305,8 +334,7 @@ def test_report_verdict_follows_from_its_tables(spark, odd_dir, odd_prices, tmp_
         "weather_segments": fmean(silhouettes.values()) >= 0.5,
     }
     assert_same_rows(verdict, [expected], 1e-7)
-    files = sorted((tmp_path / "attractiveness").rglob("*.csv"))
-    lines = (line for file in files for line in csv.DictReader(file.read_text().splitlines()))
+    lines = csv_lines(tmp_path / "attractiveness")
     scores = [line["score"] for line in plain.attractiveness(rows)]
     assert [float(line["score"]) for line in lines] == sorted(scores, reverse=True)
 
@@ -316,17 +344,19 @@ def test_command_line_from_a_downloaded_file_to_advice(spark, tmp_path, capsys):
     body = [f"{day}-03-2025;Uva;Sur;Roja;Primera;Feria libre;1.{day}00" for day in range(1, 6)]
     (tmp_path / "export.csv").write_text("\n".join(["Sondeo", "", "", "", header, *body]))
     for command in (
+        "add-files {0}/sources report_lines {0}/export.csv",
         "add-files {0}/sources report_lines {0}/export.csv",
         "ingest {0}/sources {0}/raw --run-id first",
         "clean {0}/raw {0}/processed",
         "rank {0}/processed {0}/ranking --year 2025",
         "export {0}/processed {0}/export --products Uva --months 3",
-        "show {0}/export/channel_quality_prices",
+        "view {0}/processed {0}/view --year 2025 --ranking-month 3 --lines 1",
+        "show {0}/export/channel_quality_prices --order-by product",
     ):
         main(command.format(tmp_path).split())
     shown = capsys.readouterr().out
     assert "Uva: precio PM $1,300 en Feria libre, volatilidad baja (CV 12.2%)" in shown
-    assert "|1300.0" in shown
+    assert "|5  |1300.0" in shown
 
 
 def test_command_line_runs_a_query_by_name(odd_dir, tmp_path, stored):

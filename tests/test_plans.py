@@ -3,11 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from marketlens import observations
 from marketlens.cleaning import queries as cleaning
 from marketlens.exploration import queries as exploration
 from marketlens.indicators import queries as indicators
 from marketlens.models import queries as models
+from marketlens.plans import clean
+from marketlens.plans import queries as plans
+from marketlens.sources.tables import read_table
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture
@@ -56,3 +62,35 @@ def test_joining_conditions_reads_no_extra_columns(plan_of, either_size):
 )
 def test_per_row_results_need_neither_a_shuffle_nor_python(plan_of, query):
     assert not re.search(r"\) Exchange|Python|Pandas", plan_of(query))
+
+
+@pytest.mark.parametrize(
+    "job, settings, most",
+    [
+        (plans.clean_prices, {}, 2),
+        (plans.clean_prices, AS_IF_LARGE, 2),
+        (plans.dashboard_refresh, {}, 4),
+        (plans.eda_report, {}, 1),
+        (plans.final_report, {}, 3),
+    ],
+)
+def test_jobs_scan_their_source_only_a_few_times(spark, odd_dir, monkeypatch, job, settings, most):
+    scans = spark.sparkContext.accumulator(0)
+
+    @F.pandas_udf("boolean")
+    def count_scan(values):
+        scans.add(1)
+        return values.isna() | True
+
+    def counted(*arguments):
+        return read_table(*arguments).where(count_scan("product"))
+
+    for module in (observations, clean):
+        monkeypatch.setattr(module, "read_table", counted)
+    # The test for empty input stops at the first row, which is no scan.
+    monkeypatch.setattr(type(spark.range(0)), "isEmpty", lambda _: False)
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    job(session, odd_dir).collect()
+    assert 0 < scans.value <= most
