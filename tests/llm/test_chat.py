@@ -57,7 +57,8 @@ def test_nulls_ties_repeats_and_long_texts(spark):
     long = "word " * 200_000
     rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 1, None, None)]
     rows += [(1, 2, "assistant", "again")] * 2 + [(None, 0, "assistant", long)]
-    first = [("user", "a"), ("user", "b"), ("", ""), *[("assistant", "again")] * 2, ("user", "last")]
+    repeated = [("assistant", "again")] * 2
+    first = [("user", "a"), ("user", "b"), ("", ""), *repeated, ("user", "last")]
     assert read_back(spark, rows) == {
         1: (first, ["again", "again"]),
         None: ([("assistant", long)], [long]),

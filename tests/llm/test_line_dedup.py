@@ -34,7 +34,8 @@ def plain_dedup(docs):
 
 
 def deduplicated(docs):
-    return apply_bitmaps(docs, keep_bitmaps(docs), "n_dropped").select("doc_id", "text", "n_dropped")
+    kept = apply_bitmaps(docs, keep_bitmaps(docs), "n_dropped")
+    return kept.select("doc_id", "text", "n_dropped")
 
 
 def test_the_sample_matches_sql(spark, data_dir):

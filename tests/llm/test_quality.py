@@ -51,7 +51,7 @@ def test_odd_rows(spark, model):
 def test_held_out_documents_are_judged_as_labelled(spark, data_dir, model):
     labels = read(spark, data_dir, "labels").where("doc_id % 2 = 1")
     judged = judge_quality(read(spark, data_dir), model).where("NOT base_failed")
-    outcomes = Counter(map(tuple, judged.join(labels, "doc_id").select("quality", "kept").collect()))
+    outcomes = Counter(bag(judged.join(labels, "doc_id").select("quality", "kept")))
     assert outcomes[1, False] + outcomes[0, True] <= 0.01 * outcomes.total()
     assert outcomes[0, False] > 5
 
