@@ -14,18 +14,19 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from marketlens.llm.corpus import each, text_of
 
-# Terms of adult, gambling, drug-selling, piracy and link-spam sites. One strict term blocks an
+# Terms of adult, gambling, drug-selling, piracy, ad and link-spam sites. One strict term blocks an
 # address. Soft terms also have harmless uses, and block only together.
 STRICT_TERMS = (
     "casino", "casinos", "cialis", "hentai", "keygen", "linkfarm", "porn", "porno", "sexcam",
     "sportsbook", "viagra", "warez", "xxx",
 )
 SOFT_TERMS = {
-    "adult": 0.6, "backlinks": 0.6, "bet": 0.5, "betting": 0.6, "bonus": 0.4, "buy": 0.25,
-    "cams": 0.5, "cheap": 0.4, "crack": 0.5, "dating": 0.5, "download": 0.25, "escort": 0.7,
-    "free": 0.25, "girls": 0.4, "hot": 0.3, "jackpot": 0.7, "loans": 0.4, "nude": 0.7,
-    "payday": 0.6, "pharmacy": 0.5, "pills": 0.6, "poker": 0.6, "replica": 0.6, "roulette": 0.6,
-    "sex": 0.7, "slots": 0.6, "spam": 0.6, "torrent": 0.6, "win": 0.3,
+    "ads": 0.6, "adult": 0.6, "backlinks": 0.6, "bet": 0.5, "bets": 0.75, "betting": 0.75,
+    "bonus": 0.4, "buy": 0.25, "cams": 0.5, "cheap": 0.4, "crack": 0.5, "dating": 0.5,
+    "download": 0.25, "escort": 0.7, "free": 0.25, "girls": 0.4, "hot": 0.3, "jackpot": 0.7,
+    "loans": 0.4, "nude": 0.7, "payday": 0.6, "pharmacy": 0.5, "pills": 0.6, "poker": 0.6,
+    "replica": 0.6, "roulette": 0.6, "sex": 0.7, "slots": 0.6, "spam": 0.6, "torrent": 0.6,
+    "track": 0.4, "tracker": 0.4, "win": 0.3,
 }
 
 _HITS = pa.struct(
