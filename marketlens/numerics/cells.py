@@ -11,7 +11,7 @@ import numpy as np
 TAG, WEIGHT, SCATTER, PAYLOAD, COORDINATES = 0, 1, 2, 3, slice(4, None)
 
 NO_SPREAD = 1e-20
-_POINTS_AT_ONCE = 128
+_POINTS_AT_ONCE = 64
 
 
 def group_sums(groups, values):
@@ -66,18 +66,19 @@ def silhouette_sum(points, labels, cells):
     of a cell is known exactly. Its root is corrected to second order for the variation within
     the cell, taken to be the same in all directions that have any.
     """
-    means, variance = cells[COORDINATES], (cells[SCATTER] / cells[WEIGHT])[:, None]
+    means, variance = cells[COORDINATES], cells[SCATTER] / cells[WEIGHT]
     members = (cells[TAG] == np.unique(cells[TAG])[:, None]) * cells[WEIGHT]
-    sizes, dimensions = members.sum(axis=1), max(np.count_nonzero(np.ptp(means, axis=1)), 1)
+    sizes, dimensions = members.sum(axis=1), max(int(np.count_nonzero(np.ptp(means, axis=1))), 1)
+    # With these extra rows, one matrix product gives all mean squared distances.
+    from_cells = np.vstack([-2 * means, (means**2).sum(axis=0) + variance, np.ones(len(variance))])
+    to_points = np.vstack([points, np.ones(len(labels)), (points**2).sum(axis=0)])
 
     def summed_distances(some):
-        squared = (-2 * means.T) @ some
-        squared += (means * means).sum(axis=0)[:, None] + variance
-        squared += (some * some).sum(axis=0)
-        share = variance / np.maximum(squared, NO_SPREAD, out=squared)
-        return members @ (np.sqrt(squared) * (1 + share * (share - 2) / (4 * dimensions)))
+        squared = (from_cells.T @ some).astype(np.float32).clip(NO_SPREAD)
+        share = variance.astype(np.float32)[:, None] / squared
+        return members @ (np.sqrt(squared) * (1 + share * (share - 2) * (0.25 / dimensions)))
 
-    chunks = np.array_split(points, len(labels) // _POINTS_AT_ONCE + 1, axis=1)
+    chunks = np.array_split(to_points, len(labels) // _POINTS_AT_ONCE + 1, axis=1)
     totals = np.hstack([summed_distances(some) for some in chunks]).T
     is_own, companions = labels[:, None] == np.arange(len(sizes)), sizes[labels] - 1
     own = totals[is_own] / np.maximum(companions, 1)

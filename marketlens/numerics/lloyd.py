@@ -1,7 +1,7 @@
 """Lloyd's k-means step, split into a tally that adds up across tasks and an update.
 
-A search holds the restarts for one k: the stacked ``centres`` of those still moving, their
-``previous`` ones, and the ``best`` centres among those that have settled, with their ``inertia``.
+A search holds the restarts for one k: their stacked ``centres`` and ``previous`` centres. In the
+end it holds only the centres that it has ``settled`` on.
 """
 
 import numpy as np
@@ -38,9 +38,9 @@ def _with_another_centre(points, weights, centres, random):
     return np.hstack([centres, candidates[np.arange(len(centres)), inertias.argmin(axis=1)]])
 
 
-def _first_lowest(inertias):
-    """Rounding noise must not choose among fits that are equally good."""
-    return np.argmax(inertias <= inertias.min() * (1 + 1e-9) + 1e-9)
+def _by_inertia(inertias):
+    """Positions from the best fit on. Rounding noise does not order fits that are equally good."""
+    return np.argsort(np.float32(1 + inertias), kind="stable")
 
 
 def _refined(points, weights, centres):
@@ -68,19 +68,19 @@ def start(cells, k, restarts, seed):
     for _ in range(k - 1):
         starts = _with_another_centre(points, weights, starts, random)
     starts, inertias = _refined(points, weights, starts)
-    best, inertia = _first_lowest(inertias), inertias.min()
+    best, inertia = _by_inertia(inertias)[0], inertias.min()
     for _ in range(_MAX_SWAPS):
         without_one = np.array([np.delete(starts[best], i % k, axis=0) for i in range(restarts)])
         swaps = _with_another_centre(points, weights, without_one, random)
         swaps, inertias = _refined(points, weights, swaps)
         if inertias.min() >= inertia * (1 - _GAIN):
             break
-        starts[best], inertia = swaps[_first_lowest(inertias)], inertias.min()
-    return {"centres": starts, "previous": None, "best": None, "inertia": np.inf}
+        starts[best], inertia = swaps[_by_inertia(inertias)[0]], inertias.min()
+    return {"centres": starts, "previous": None}
 
 
 def tally(points, search):
-    """What one step of each moving restart learns from ``points``.
+    """What one step of each restart learns from ``points``.
 
     That is: per cluster its size, rows kept from the step before and coordinate sums; the inertia;
     and the worst-fitted point, preceded by its squared distance.
@@ -102,18 +102,16 @@ def add_tallies(tallies):
 
 
 def advance(search, totals, settled_share):
-    """Move each restart's centres to its clusters' means, or settle it if few enough rows moved.
+    """Settle on the leading restart if few enough of its rows moved, or else take the next step.
 
-    A restart settles on its previous centres, whose clusters the step has just shown to be stable.
-    A cluster that lost all its rows starts again at the worst-fitted point.
+    It settles on its previous centres, whose clusters the step has just shown to be stable.
+    Otherwise the better half of the restarts move their centres to their clusters' means. A cluster
+    that lost all its rows starts again at the worst-fitted point.
     """
-    sums, inertias, worst = totals
-    sizes, stayed = sums[:, :, :1], sums[:, :, 1]
-    n_rows = sizes[0].sum()
-    settled = (stayed.min(axis=1) > 0) & (n_rows - stayed.sum(axis=1) <= settled_share * n_rows)
-    if settled.any():
-        finished = np.append(search["inertia"], inertias[settled])
-        best = [search["best"], *search["previous"][settled]][_first_lowest(finished)]
-        search = {**search, "best": best, "inertia": finished.min()}
+    leading = _by_inertia(totals[1])[: (len(totals[1]) + 1) // 2]
+    sums, _, worst = (total[leading] for total in totals)
+    sizes, stayed = sums[:, :, :1], sums[0, :, 1]
+    if stayed.min() > 0 and sizes[0].sum() - stayed.sum() <= settled_share * sizes[0].sum():
+        return {"settled": search["previous"][leading[0]]}
     means = np.where(sizes > 0, sums[:, :, 2:] / sizes.clip(1), worst[:, None, 1:])
-    return {**search, "centres": means[~settled], "previous": search["centres"][~settled]}
+    return {"centres": means, "previous": search["centres"][leading]}

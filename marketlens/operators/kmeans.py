@@ -4,7 +4,7 @@ Spark ML fits one model per call and measures silhouettes by squared distance. T
 fits all groups in the same passes over their blocks. Groups of every size take the same steps:
 
 1. Restarts are seeded from a summary of all rows in weighted cells.
-2. Every restart runs Lloyd's steps over all rows until it settles, and the lowest inertia wins.
+2. They race in Lloyd's steps over all rows: each step keeps the better half, until one settles.
 3. Each fit's clusters are summarised in cells of their own, which give its sizes and inertia.
 4. Every row is measured against those cells for its silhouette.
 """
@@ -19,9 +19,6 @@ from pyspark.sql import functions as F
 from marketlens.numerics import cells, lloyd
 from marketlens.operators.blocks import Blocks, Step
 
-# Rows that are compared with all restarts' centres at once, few enough to stay in the CPU cache.
-_ROWS_AT_ONCE = 2048
-
 
 @dataclass(frozen=True)
 class KMeansSettings:
@@ -103,22 +100,15 @@ def _settle(settings: KMeansSettings) -> Step:
     share = settings.settled_share
 
     def summarise(block, searches):
-        chunks = np.array_split(block[1:], block.shape[1] // _ROWS_AT_ONCE + 1, axis=1)
-        moving = [search for search in searches if len(search["centres"])]
-        return combine([[lloyd.tally(points, search) for search in moving] for points in chunks])
+        return [lloyd.tally(block[1:], search) for search in searches if "settled" not in search]
 
     def combine(summaries):
-        if len(summaries) == 1:
-            return summaries[0]
         return [lloyd.add_tallies(tallies) for tallies in zip(*summaries)]
 
     def update(tallies, searches):
         pending = iter(tallies)
-        moved = [
-            lloyd.advance(search, next(pending), share) if len(search["centres"]) else search
-            for search in searches
-        ]
-        return moved, not any(len(search["centres"]) for search in moved)
+        moved = [s if "settled" in s else lloyd.advance(s, next(pending), share) for s in searches]
+        return moved, all("settled" in search for search in moved)
 
     return Step(summarise, combine, update)
 
@@ -127,11 +117,11 @@ def _describe(settings: KMeansSettings) -> Step:
     limit = settings.score_cells
 
     def summarise(block, searches):
-        labelings = (lloyd.nearest(block[1:], search["best"])[0] for search in searches)
+        labelings = (lloyd.nearest(block[1:], search["settled"])[0] for search in searches)
         return [cells.from_rows(block[0], block[1:], labels) for labels in labelings]
 
     def update(summaries, searches):
-        return [(search["best"], summary) for search, summary in zip(searches, summaries)], True
+        return [(search["settled"], own) for search, own in zip(searches, summaries)], True
 
     return Step(summarise, lambda parts: [cells.unite(own, limit) for own in zip(*parts)], update)
 
