@@ -7,6 +7,8 @@ empty table passes through every stage as an empty table.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from marketlens.llm.queries import END_ID, SEQUENCE_TOKENS, TOKENIZER
 from marketlens.llm.simhash import drop_near_duplicates
 from marketlens.llm.tokens import token_pieces, tokenizer_file
 from marketlens.operators.staging import work_folder
+from marketlens.session import build_session
 
 # Repeating documents would undo the deduplication, so sources are evened out by thinning the
 # largest: the flattest mixture that still keeps nine tenths of the tokens.
@@ -88,3 +91,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         step(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline over a data folder, and write the packed pieces as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir")
+    parser.add_argument("output")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
