@@ -109,9 +109,9 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None) ->
     return Table(spark, output).replace(result).read() if output else result
 
 
-def show(spark: SparkSession, path: str, order_by: Sequence[str]) -> DataFrame:
+def show(spark: SparkSession, path: str, order_by: Sequence[str], live: str | None) -> DataFrame:
     """Print a table's schema and first rows."""
-    table = read_table(spark, path)
+    table = LIVE_TABLES[live][0](spark, path).read() if live else read_table(spark, path)
     table.printSchema()
     return table.orderBy(*order_by) if order_by else table
 
@@ -171,7 +171,9 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("--files-per-batch", type=int)
     own = command("query", query, "name", "data_dir")
     own.add_argument("--output", help="table to replace with the result")
-    command("show", show, "path").add_argument("--order-by", nargs="*", default=())
+    own = command("show", show, "path")
+    own.add_argument("--order-by", nargs="*", default=())
+    own.add_argument("--live", choices=LIVE_TABLES, help="the kind of live table at the path")
     return parser
 
 

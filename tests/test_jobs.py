@@ -5,6 +5,7 @@ import subprocess
 import sys
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from pathlib import Path
 from statistics import fmean
 
@@ -366,6 +367,16 @@ def test_command_line_runs_a_query_by_name(odd_dir, tmp_path, stored):
         main(["query", "sell_signal", odd_dir])
 
 
+def test_command_line_follows_a_folder_and_shows_the_current_rows(tmp_path, capsys):
+    day = {"product": "Uva", "obs_date": date(2025, 3, 1)}
+    for i, price in enumerate([100.0, 300.0]):
+        write_tables(tmp_path / "landing" / str(i), market_prices=[day | {"price": price}])
+        main(f"follow sell-signals {tmp_path}/landing/* {tmp_path}/live".split())
+    main(f"show {tmp_path}/live --live sell-signals".split())
+    shown = capsys.readouterr().out
+    assert shown.count("|Uva") == 1 and "|2  |200.0" in shown
+
+
 def test_executors_need_no_copy_of_the_library(odd_prices, tmp_path):
     script = f"""
 import sys
