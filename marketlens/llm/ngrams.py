@@ -4,6 +4,9 @@ Documents are tokenised into blocks of bounded size. A block sends each of its d
 once, with its own count, to the shard that owns the n-gram's hash; so no word is a hot key. A shard
 adds up the counts and answers every block with the totals, in the order asked. Requests and answers
 travel as compressed arrays, and no table of counts is ever broadcast or collected.
+
+With very many shards a block would have only a few n-grams for each. Its requests then go by
+wider hash ranges to relays, which merge those of many blocks and ask in their place.
 """
 
 from __future__ import annotations
@@ -108,36 +111,76 @@ class Block:
             yield np.unique(hashes, return_inverse=True)
 
 
+def _requests(block: int, n: int, keys: np.ndarray, counts: np.ndarray, n_shards: int) -> pa.Table:
+    """Sorted distinct n-grams with their training counts, cut by the shards' hash ranges."""
+    owners = (keys >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)
+    shards, starts = np.unique(owners.astype(np.int32), return_index=True)
+    steps = (np.diff(part, prepend=np.uint64(0)) for part in np.split(keys, starts[1:]))
+    requests = {
+        "block": np.full(len(shards), block, np.int64),
+        "n": np.full(len(shards), n, np.int32),
+        "shard": shards,
+        "keys": list(map(_pack, steps)),
+        "counts": list(map(_pack, np.split(counts, starts[1:]))),
+    }
+    return pa.table(requests)
+
+
 def _ask(batches: Batches, order: int, n_shards: int) -> Batches:
-    """Each block's distinct n-grams with their training counts, by hash range."""
     for row in (batch.slice(i, 1) for batch in batches for i in range(len(batch))):
         block = Block(row)
         trains = block.by_token(block.trains)
         for n, (keys, slots) in enumerate(block.ngrams(order), start=1):
             counts = np.bincount(slots[trains], minlength=len(keys))
-            owners = (keys >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)
-            shards, starts = np.unique(owners.astype(np.int32), return_index=True)
-            steps = (np.diff(part, prepend=np.uint64(0)) for part in np.split(keys, starts[1:]))
-            request = {
-                "block": pa.repeat(row["block"][0], len(shards)),
-                "n": np.full(len(shards), n, np.int32),
-                "shard": shards,
-                "keys": list(map(_pack, steps)),
-                "counts": list(map(_pack, np.split(counts, starts[1:]))),
-            }
-            yield pa.record_batch(request)
-
-
-def _answer(requests: pa.Table) -> pa.Table:
-    """Corpus totals for one shard's requests. Its first row counts the n-grams seen in training."""
-    asked = [np.cumsum(_unpack(keys)) for keys in each(requests["keys"])]
-    slots = np.unique(np.concatenate(asked), return_inverse=True)[1]
-    counts = np.concatenate([_unpack(counts) for counts in each(requests["counts"])])
-    totals = np.bincount(slots, counts).astype(np.int64)
-    answers = np.split(totals[slots], np.cumsum([len(keys) for keys in asked[:-1]], dtype=int))
-    n_distinct = [np.count_nonzero(totals)] + [0] * (len(asked) - 1)
-    addressed = {name: requests[name] for name in ("block", "n", "shard")}
-    return pa.table({**addressed, "totals": list(map(_pack, answers)), "n_distinct": n_distinct})
+            yield from _requests(row["block"][0].as_py(), n, keys, counts, n_shards).to_batches()
+
+
+class _Merged:
+    """The requests that one shard or relay has received, with their counts added up by n-gram."""
+
+    def __init__(self, requests: pa.Table):
+        asked = [np.cumsum(_unpack(keys)).view(np.uint64) for keys in each(requests["keys"])]
+        self.senders = {name: requests[name] for name in ("block", "n", "shard")}
+        self.ends = np.cumsum([len(keys) for keys in asked])
+        self.keys, self.slots = np.unique(np.concatenate(asked), return_inverse=True)
+        counts = np.concatenate([_unpack(counts) for counts in each(requests["counts"])])
+        self.counts = np.bincount(self.slots, counts).astype(np.int64)
+
+    def answer(self, totals: np.ndarray, n_distinct: int) -> pa.Table:
+        """Each sender's share of ``totals``. The first row also counts the trained n-grams."""
+        shares = list(map(_pack, np.split(totals[self.slots], self.ends[:-1])))
+        counted_once = [n_distinct] + [0] * (len(shares) - 1)
+        return pa.table({**self.senders, "totals": shares, "n_distinct": counted_once})
+
+
+def _answers(requests: DataFrame, n_shards: int, fan_out: int, n_relays: int) -> DataFrame:
+    """Answer requests to ``n_shards`` hash ranges, each of which is work for ``n_relays`` tasks."""
+
+    def add_up(received: pa.Table) -> pa.Table:
+        merged = _Merged(received)
+        return merged.answer(merged.counts, np.count_nonzero(merged.counts))
+
+    def pass_on(received: pa.Table) -> pa.Table:
+        merged, relay, n = _Merged(received), received["relay"][0].as_py(), received["n"][0].as_py()
+        return _requests(relay, n, merged.keys, merged.counts, n_shards * fan_out)
+
+    def hand_back(received: pa.Table, answered: pa.Table) -> pa.Table:
+        return _Merged(received).answer(_totals(answered), pc.sum(answered["n_distinct"]).as_py())
+
+    if n_relays == 1:
+        return requests.groupBy("n", "shard").applyInArrow(add_up, _ANSWERS)
+    relay = F.pmod(F.xxhash64("block"), F.lit(n_relays))
+    relays = requests.withColumn("relay", relay).groupBy("n", "shard", "relay")
+    passed_on = relays.applyInArrow(pass_on, _REQUESTS)
+    finer = _answers(passed_on, n_shards * fan_out, fan_out, n_relays // fan_out)
+    wider = F.expr(f"int(shard DIV {fan_out})")
+    by_relay = finer.withColumn("wider", wider).groupBy("n", "wider", "block")
+    return relays.cogroup(by_relay).applyInArrow(hand_back, _ANSWERS)
+
+
+def _totals(answers: pa.Table) -> np.ndarray:
+    """The answers to one sender's sorted n-grams, put together again."""
+    return np.concatenate([_unpack(part) for part in each(answers.sort_by("shard")["totals"])])
 
 
 @dataclass(frozen=True)
@@ -174,8 +217,7 @@ class CountedCorpus:
         def with_counts(row: pa.Table, answers: pa.Table) -> pa.Table:
             block, counts = Block(row), []
             for n, (_, slots) in enumerate(block.ngrams(order), start=1):
-                parts = answers.filter(pc.equal(answers["n"], n)).sort_by("shard")["totals"]
-                counts.append((np.concatenate([_unpack(part) for part in each(parts)]), slots))
+                counts.append((_totals(answers.filter(pc.equal(answers["n"], n))), slots))
             return function(block, counts)
 
         blocks = self.blocks.repartition("block").withColumns(columns).groupBy("block")
@@ -188,12 +230,13 @@ def count_ngrams(
     order: int = 2,
     block_bytes: int = 8 * 2**20,
     tokens_per_shard: int = 2_000_000,
+    max_fan_out: int = 16_384,
 ) -> CountedCorpus:
     """Count all n-grams up to ``order`` in the rows where ``trains`` is true; none is pruned.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased, and one end mark.
     N-grams are told apart by 64-bit hashes. The two sizes bound the memory of a task, except that a
-    document is never split; they do not affect the counts.
+    document is never split, and ``max_fan_out`` bounds a sender's requests. None affects a count.
     """
     rows = docs.select(
         F.col("doc_id").cast("long"),
@@ -211,9 +254,11 @@ def count_ngrams(
     totals = {name: total or 0 for name, total in blocks.totals.items()}
 
     n_shards = max(totals["all_tokens"] // tokens_per_shard + 1, shuffle_width(docs.sparkSession))
-    requests = blocks.frame.mapInArrow(partial(_ask, order=order, n_shards=n_shards), _REQUESTS)
+    n_hops = max(math.ceil(math.log(n_shards, max_fan_out)), 1)
+    fan_out = math.ceil(n_shards ** (1 / n_hops))
+    requests = blocks.frame.mapInArrow(partial(_ask, order=order, n_shards=fan_out), _REQUESTS)
     answers = stage(
-        requests.groupBy("n", "shard").applyInArrow(_answer, _ANSWERS),
+        _answers(requests, fan_out, fan_out, n_relays=fan_out ** (n_hops - 1)),
         words=F.expr("sum(if(n = 1, n_distinct, 0))"),
     )
     size = CorpusSize(totals["documents"], totals["tokens"], answers.totals["words"] or 0)
