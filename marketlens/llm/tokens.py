@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
-import re
 import struct
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -28,11 +30,12 @@ _PIECES = pa.schema(
     }
 )
 _PIECES_PER_BATCH = 500
-_CACHED_WORDS = 600_000
-_LONGEST_CACHED_WORD = 64
+_WORDS_PER_CALL = 200
+_TEXTS_PER_CALL = 200
 
-_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
-_PROBE = "The grower's\tÉTÉ prices,  año 2025:\n\nStraße. e\u0301 (1.250,50) 日本語 <b>McIntosh</b> "
+# A word as a run of Latin letters and a tail that starts with ASCII punctuation or a digit.
+_WORD_PARTS = r"(?s)^(?:(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<tail>[!-@].*|)|(?P<other>.*))$"
+_PROBE = "The grower's\tÉTÉ prices,  año 2025:\n\nStraße.!! e\u0301 (1.250,50) 日本語 McCoy</b> "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -44,55 +47,60 @@ def _as_bytes(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _encode_whole(tokenizer: Tokenizer, text: bytes) -> bytes:
-    return _as_bytes(tokenizer.encode(text.decode(), add_special_tokens=False).ids)
+def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[bytes]:
+    for text in each(texts):
+        yield _as_bytes(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
 
 
-class _WordCache(dict):
-    """The ids of words, for a tokenizer whose tokens neither span nor depend on white space.
-
-    Most of such a tokenizer's time goes into normalising and splitting. A word of Latin letters
-    needs no splitting, so it is respelt letter by letter and handed straight to the model.
-    """
+class _WordEncoder:
+    """Encodes each distinct word once, for a tokenizer that ignores case and white space."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer, self.model = tokenizer, tokenizer.model
-        split, normalize = tokenizer.pre_tokenizer, tokenizer.normalizer
-        self.spelling = {
-            ord(letter): split.pre_tokenize_str(normalize.normalize_str(letter))[0][0]
-            for letter in filter(_PLAIN_WORD.fullmatch, map(chr, range(256)))
-        }
-
-    def __missing__(self, word: bytes) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word.decode())
-        if not plain:
-            ids = _encode_whole(self.tokenizer, word)
-        elif plain[2]:
-            ids = self[word[:-1]] + self[word[-1:]]
-        else:
-            tokens = self.model.tokenize(plain[1].translate(self.spelling))
-            ids = _as_bytes([token.id for token in tokens])
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        if len(word) <= _LONGEST_CACHED_WORD:
-            self[word] = ids
-        return ids
-
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
-
-
-def _encoder(definition: str) -> Callable[[bytes], bytes]:
+        self.tokenizer, suffix = tokenizer, tokenizer.model.end_of_word_suffix
+        tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+        self.ends_word = np.array([token.endswith(suffix) for token in tokens])
+
+    def _stems(self, stems: pa.Array) -> pa.Array:
+        """Many runs of letters go through the tokenizer as one text, and part at the word ends."""
+        runs = stems.to_numpy(zero_copy_only=False)
+        starts = range(0, len(runs), _WORDS_PER_CALL)
+        texts = pa.array(" ".join(runs[start : start + _WORDS_PER_CALL]) for start in starts)
+        ids = b"".join(_encode_whole(self.tokenizer, texts))
+        ends = np.flatnonzero(np.append(True, self.ends_word[np.frombuffer(ids, "<u4")]))
+        buffers = map(pa.py_buffer, [ID_BYTES * ends.astype(np.int32), ids])
+        return pa.Array.from_buffers(pa.binary(), len(runs), [None, *buffers])
+
+    def _words(self, words: pa.Array) -> pa.Array:
+        stem, tail, other = pc.extract_regex(words, _WORD_PARTS).flatten()
+        has_stem = pc.not_equal(stem, "")
+        stems = pc.if_else(has_stem, pc.ascii_lower(stem), None).dictionary_encode()
+        rests = pc.if_else(has_stem, tail, other).dictionary_encode()
+        rest_ids = pa.array(_encode_whole(self.tokenizer, rests.dictionary), pa.binary())
+        stem_ids = self._stems(stems.dictionary).take(stems.indices).fill_null(b"")
+        return pc.binary_join_element_wise(stem_ids, rest_ids.take(rests.indices), b"")
+
+    def __call__(self, texts: pa.Array) -> Iterator[bytes]:
+        split = pc.ascii_split_whitespace(texts)
+        words, offsets = split.values.dictionary_encode(), split.offsets.to_numpy()
+        ids = self._words(words.dictionary)
+        for first in range(0, len(texts), _TEXTS_PER_CALL):
+            bounds = offsets[first : first + _TEXTS_PER_CALL + 1]
+            by_word = ids.take(words.indices[bounds[0] : bounds[-1]])
+            by_text = pa.ListArray.from_arrays(bounds - bounds[0], by_word)
+            yield from each(pc.binary_join(by_text, b""))
+
+
+def _encoder(definition: str) -> Callable[[pa.Array], Iterator[bytes]]:
     """Encode word by word if that gives this tokenizer's own ids on a probe, else text by text."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    marks_word_ends = getattr(tokenizer.model, "end_of_word_suffix", None)
-    if marks_word_ends and tokenizer.normalizer is not None and tokenizer.pre_tokenizer is not None:
-        words = _WordCache(tokenizer)
-        if words.encode(_PROBE.encode()) == _encode_whole(tokenizer, _PROBE.encode()):
-            return words.encode
-    return lambda text: _encode_whole(tokenizer, text)
+    by_text, probe = partial(_encode_whole, tokenizer), pa.array([_PROBE])
+    if getattr(tokenizer.model, "end_of_word_suffix", None):
+        by_word = _WordEncoder(tokenizer)
+        if list(by_word(probe)) == list(by_text(probe)):
+            return by_word
+    return by_text
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
@@ -109,8 +117,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, rows = _encoder(definition), []
         for batch in batches:
-            for doc_id, text in zip(each(batch["doc_id"]), each(batch["text"])):
-                ids = encode(text) + end
+            for doc_id, ids in zip(each(batch["doc_id"]), encode(batch["text"])):
+                ids += end
                 for piece, start in enumerate(range(0, len(ids) // ID_BYTES, capacity)):
                     part = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
                     rows.append((doc_id, piece, start, len(part) // ID_BYTES, part))
@@ -120,6 +128,5 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
         if rows:
             yield pa.record_batch(list(zip(*rows)), schema=_PIECES)
 
-    text = F.make_valid_utf8(text_of()).cast("binary").alias("text")
-    texts = docs.select(F.col("doc_id").cast("long"), text)
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_of()).alias("text"))
     return texts.mapInArrow(cut, from_arrow_schema(_PIECES))
