@@ -12,6 +12,7 @@ A fingerprint reads ``<hash of all terms> <subset>:<hash> <subset>:<hash> ...``.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,12 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _unused_name(frame: DataFrame, name: str) -> str:
+    """A name for a working column. Wrapping the rows in a struct would hide their partitioning."""
+    taken = {column.lower() for column in frame.columns}
+    return next(own for i in count() if (own := f"_{name}_{i}") not in taken)
+
+
 def terms_of(text: Column) -> Column:
     """The distinct terms of a text: 64-bit hashes of its lower-cased runs of letters and digits."""
     words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), "")
@@ -50,7 +57,7 @@ def build_lexicon(docs: DataFrame, min_idf: float = 2.0, max_idf: float = 10.0)
     return stage(counts.where(idf.between(min_idf, max_idf)).select("term"))
 
 
-def _filter_in_place(rows: DataFrame, lexicon: Staged) -> DataFrame:
+def _filter_in_place(rows: DataFrame, lexicon: Staged, terms: str, kept: str) -> DataFrame:
     """Add ``kept`` by probing the lexicon, which every task receives as an array of buckets."""
     n_buckets = lexicon.rows // _TERMS_PER_BUCKET + 1
 
@@ -63,17 +70,17 @@ def _filter_in_place(rows: DataFrame, lexicon: Staged) -> DataFrame:
     filled = buckets.agg(F.collect_list("term").alias("terms"))
     table = filled.agg(F.sort_array(F.collect_list(F.struct("bucket", "terms")))["terms"]).scalar()
     # A lambda may not hold a subquery. As a column used once, it is inlined and never copied.
-    kept = F.filter("terms", lambda term: F.array_contains(F.get("table", bucket(term)), term))
-    return rows.withColumn("table", table).select("row", "terms", kept.alias("kept"))
+    found = F.filter(terms, lambda term: F.array_contains(F.get(kept, bucket(term)), term))
+    return rows.withColumn(kept, table).withColumn(kept, found)
 
 
-def _filter_by_join(rows: DataFrame, lexicon: Staged) -> DataFrame:
+def _filter_by_join(rows: DataFrame, lexicon: Staged, terms: str, kept: str) -> DataFrame:
     """Add ``kept`` for a lexicon that is too large to hand to every task."""
-    rows = rows.withColumn("content", F.md5(F.col("terms").cast("string")))
-    contents = rows.select("content", "terms").distinct()
-    occurrences = contents.select("content", F.explode("terms").alias("term"))
-    found = lookup(occurrences, lexicon, ["term"], "inner").groupBy("content")
-    return lookup(rows, found.agg(F.collect_list("term").alias("kept")), ["content"])
+    content = _unused_name(rows, "content")
+    rows = rows.withColumn(content, F.md5(F.col(terms).cast("string")))
+    occurrences = rows.select(content, terms).distinct().withColumn("term", F.explode(terms))
+    found = lookup(occurrences.drop(terms), lexicon, ["term"], "inner").groupBy(content)
+    return lookup(rows, found.agg(F.collect_list("term").alias(kept)), [content]).drop(content)
 
 
 def _subset_of(term: Column) -> Column:
@@ -113,17 +120,17 @@ def with_fingerprint(
     equal ones. A text without a lexicon term is fingerprinted by all its terms instead. Null, empty
     and other texts without any term share one fingerprint.
     """
-    wrapped = docs.select(F.struct("*").alias("row"), text_of(text).alias("text"))
-    rows = computed_once(wrapped, terms=terms_of(F.col("text")))
+    terms, kept, hashes = (_unused_name(docs, name) for name in ("terms", "kept", "hashes"))
+    rows = computed_once(docs, **{terms: terms_of(text_of(text))})
     is_small = lexicon.size <= broadcast_bytes(docs.sparkSession)
-    filtered = (_filter_in_place if is_small else _filter_by_join)(rows, lexicon)
+    filtered = (_filter_in_place if is_small else _filter_by_join)(rows, lexicon, terms, kept)
 
-    def or_all_terms(kept: Column) -> Column:
-        return F.when(F.array_size(kept) > 0, kept).otherwise(F.col("terms"))
+    def or_all_terms(found: Column) -> Column:
+        return F.when(F.array_size(found) > 0, found).otherwise(F.col(terms))
 
-    hashes = _let(F.sort_array(_let(F.col("kept"), or_all_terms)), _hashes)
-    signed = computed_once(filtered, hashes=hashes)
-    return signed.select(F.col("row").withField(into, F.col("hashes")).alias("row")).select("row.*")
+    fingerprint = _let(F.sort_array(_let(F.col(kept), or_all_terms)), _hashes)
+    signed = computed_once(filtered, **{hashes: fingerprint})
+    return signed.withColumn(into, F.col(hashes)).drop(terms, kept, hashes)
 
 
 def likeness(one: Column, other: Column) -> Column:

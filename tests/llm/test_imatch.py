@@ -29,7 +29,7 @@ def plain_terms(text):
 
 
 def chained_hash(terms):
-    return reduce(lambda seed, term: xxhash.xxh64_intdigest(struct.pack("<q", term), seed), terms, 42)
+    return reduce(lambda seed, t: xxhash.xxh64_intdigest(struct.pack("<q", t), seed), terms, 42)
 
 
 def plain_fingerprints(docs, min_idf, max_idf):
@@ -82,10 +82,15 @@ def test_texts_without_terms_are_alike_only_among_themselves(spark):
     assert likenesses(spark, [(None, " !"), ("", "word")]) == [1.0, 0.0]
 
 
-def test_fingerprinting_needs_no_python_and_copies_no_lexicon_into_rows(spark, capsys):
-    docs = corpus(spark, odd_texts())
-    with_fingerprint(docs, build_lexicon(docs)).where("fingerprint > '8'").explain()
-    assert not re.search("Python|Pandas|Arrow|Join|table#", capsys.readouterr().out)
+def test_fingerprinting_needs_no_python_and_keeps_the_partitioning(spark, capsys):
+    docs = corpus(spark, odd_texts()).repartition("doc_id").withColumn("_terms_0", F.lit(1))
+    signed = with_fingerprint(docs, build_lexicon(docs))
+    signed.groupBy("doc_id", "_terms_0").agg(F.max("fingerprint")).explain()
+    plan = capsys.readouterr().out
+    assert not re.search("Python|Pandas|Arrow|Join", plan)
+    assert plan.count("hashpartitioning(doc_id") == 1
+    # The lexicon is probed where it lies, not copied into each row.
+    assert "array_contains(Subquery" in plan
 
 
 def test_an_empty_corpus_has_no_fingerprints(spark):
