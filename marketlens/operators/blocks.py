@@ -52,7 +52,7 @@ class Blocks:
         self._width, self._fan_in = len(values), fan_in
         cores = rows.sparkSession.sparkContext.defaultParallelism
         full_blocks = n_rows // block_rows
-        self._tasks = max(cores, min(full_blocks, 3 * cores), full_blocks // fan_in)
+        self._tasks = max(cores, min(4 * full_blocks, 3 * cores), full_blocks // fan_in)
         n_blocks = F.ceil(F.col("n") / block_rows).alias("n_blocks")
         blocks = (
             rows.select("group", "id", n_blocks, F.array(*values).alias("row"))
