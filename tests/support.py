@@ -59,9 +59,9 @@ def write_tables(folder, **tables):
 def run_sql(statement, data_dir):
     """The rows of a DuckDB statement over a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            if (path := Path(data_dir, f"{name}.parquet")).exists():
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
+                connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         cursor = connection.execute(statement)
         names = [column[0] for column in cursor.description]
         return [dict(zip(names, row)) for row in cursor.fetchall()]
