@@ -35,6 +35,8 @@ _ENTITIES = "".join(
 )
 _LEGACY_NAMES = "|".join(sorted((n for n in html5 if not n.endswith(";")), key=len, reverse=True))
 _UNTERMINATED = rf"\A&(#[0-9]++|#[xX]\p{{XDigit}}++|{_LEGACY_NAMES});?"
+# The two entities to which HTML5 gives other code points than HTML 4 did.
+_REDEFINED = r"\A&[lr]ang;"
 
 
 def _pieces(markup: Column, tags: str) -> Column:
@@ -142,7 +144,7 @@ def _as_numeric(piece: Column) -> Column:
 
 def _decode_entity(piece: Column) -> Column:
     """Decode the entity that a piece starts with. Newer and unterminated ones take a detour."""
-    usual = F.when(_decode_html4(piece) != piece, _decode_html4(piece))
+    usual = F.when(~piece.rlike(_REDEFINED) & (_decode_html4(piece) != piece), _decode_html4(piece))
     terminated = F.regexp_replace(piece, _UNTERMINATED, "&$1;")
     rewritten = F.coalesce(_as_numeric(piece), _as_numeric(terminated), terminated)
     return F.coalesce(usual, _decode_html4(rewritten), piece)
@@ -150,6 +152,8 @@ def _decode_entity(piece: Column) -> Column:
 
 def cell_text(cell: Column) -> Column:
     """What a cell shows: tags removed, entities decoded, white space trimmed."""
+    # Most cells with an entity have only this one, and a plain replacement spares them the decoder.
+    cell = F.replace(cell, F.lit("&nbsp;"), F.lit("\xa0"))
     bare = F.when(cell.contains("<"), F.regexp_replace(cell, _ANY_TAG, "")).otherwise(cell)
     decoded = F.array_join(F.transform(F.split(bare, "(?=&)"), _decode_entity), "")
     return strip(F.when(cell.contains("&"), decoded).otherwise(bare))

@@ -317,11 +317,10 @@ def test_no_kind_of_damage_is_overlooked(spark):
 def test_every_entity_is_decoded_like_the_standard_library(spark):
     texts = [f"1&{name}5" for name in html5]
     texts += ["a&nbsp", "&amp;comma; &notin; &notit; R&D & &; &#65 &#x42x &unknown; &&lt;&percnt;"]
+    texts += ["&nbsp;&amp;nbsp;&nbsp;", "&&nbsp;amp; &not&nbsp;in; &#66&nbsp;5;"]
     frame = spark.createDataFrame([(f"<table>{row(*texts)}",)], "html string")
     found = dict(zip(texts, page_tables.table_rows(frame).first().cells))
-    # HTML 4 gives its two angle brackets older code points, which look the same.
-    differing = {text for text in texts if found[text] != unescape(text).strip()}
-    assert differing == {"1&lang;5", "1&rang;5"}
+    assert found == {text: unescape(text).strip() for text in texts}
 
 
 def test_bulletin_prices_match_an_html_parser(spark, data_dir):
