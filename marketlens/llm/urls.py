@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from marketlens.llm.corpus import each, text_of
+from marketlens.operators.joins import lookup
+from marketlens.operators.staging import stage
 
 # Terms of adult, gambling, drug-selling, piracy, ad and link-spam sites. One strict term blocks an
 # address. Soft terms also have harmless uses, and block only together.
@@ -86,20 +88,49 @@ def vocabulary_hits(url: Column, strict: Collection[str], soft: Mapping[str, flo
     return count_terms(F.make_valid_utf8(url))
 
 
-def _longest_rule(host: Column, path: Column, rules: Sequence[SiteRule]) -> Column:
+def _with_listed_rule(parts: DataFrame, rules: Sequence[SiteRule]) -> DataFrame:
+    """Add ``fit``, the deciding rule and its verdict, by trying the rules in turn on each row."""
+
+    def precedence(rule: SiteRule) -> tuple:
+        return len(rule.host + rule.path), rule.verdict == "block", len(rule.host)
+
+    host, path = F.col("host"), F.col("path")
     fitting = (
         F.when(
             ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
             F.array(F.lit(rule.host + rule.path), F.lit(rule.verdict)),
         )
-        for rule in sorted(rules, key=lambda r: (-len(r.host + r.path), r.verdict != "block"))
+        for rule in sorted(rules, key=precedence, reverse=True)
     )
-    return F.coalesce(*fitting, F.lit(None).cast("array<string>"))
+    return parts.withColumn("fit", F.coalesce(*fitting, F.lit(None).cast("array<string>")))
+
+
+def _with_joined_rule(parts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the same ``fit`` from a table of any size, by equi-joins alone.
+
+    An address looks up each domain that it lies in, and then only those prefixes of its path that
+    are as long as some rule of that domain. So a site's pages never meet all of its rules.
+    """
+    usable = rules.where("host IS NOT NULL AND verdict IN ('allow', 'block')")
+    named = usable.select("verdict", F.col("host").alias("domain"), text_of("path").alias("prefix"))
+    known = stage(named.distinct(), dots=F.expr("max(regexp_count(domain, '[.]'))"))
+    domains = known.frame.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+
+    depths = f"sequence(1, least(regexp_count(host, '[.]'), {known.totals['dots'] or 0}) + 1)"
+    domain = F.expr(f"explode(transform({depths}, n -> substring_index(host, '.', -n)))")
+    prefix = F.expr("explode(transform(filter(lengths, n -> n <= len(path)), n -> left(path, n)))")
+    addresses = parts.select("host", "path").distinct().withColumn("domain", domain)
+    probes = lookup(addresses, domains, ["domain"], "inner").withColumn("prefix", prefix)
+    fitting = lookup(probes.drop("lengths"), known, ["domain", "prefix"], "inner")
+
+    precedence = "struct(len(domain || prefix), verdict = 'block', len(domain))"
+    fit = F.expr(f"max_by(array(domain || prefix, verdict), {precedence}) AS fit")
+    return lookup(parts, fitting.groupBy("host", "path").agg(fit), ["host", "path"])
 
 
 def judge_urls(
     pages: DataFrame,
-    rules: Sequence[SiteRule] = (),
+    rules: Sequence[SiteRule] | DataFrame = (),
     strict: Collection[str] = STRICT_TERMS,
     soft: Mapping[str, float] = SOFT_TERMS,
     min_soft_terms: int = 2,
@@ -108,10 +139,14 @@ def judge_urls(
     """One row per row of ``pages``: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, hits.
 
     The host follows the first "://" and has A-Z lower-cased; the path follows it up to "?" or "#".
-    Both are empty for a null ``url`` or one without "://". The longest fitting rule decides, and
-    block wins a tie. Without one, the whole address is blocked for one strict term, or for at least
-    ``min_soft_terms`` distinct soft terms that together weigh ``min_soft_weight``. Each row is
-    judged alone, whether or not its id is null or repeated.
+    Both are empty for a null ``url`` or one without "://". The longest fitting rule decides; a tie
+    goes to block, then to the longer host. Without one, the whole address is blocked for one strict
+    term, or for at least ``min_soft_terms`` distinct soft terms that together weigh
+    ``min_soft_weight``. Each row is judged alone, whether or not its id is null or repeated.
+
+    A list of ``rules`` needs no shuffle and suits up to some hundreds. Pass a blocklist of any size
+    as a table of ``verdict``, ``host`` and ``path``. There a null path is empty, and a row without
+    a host or with another verdict than allow or block is ignored.
     """
     url = text_of("url")
     parts = pages.select(
@@ -120,8 +155,9 @@ def judge_urls(
         F.regexp_extract(url, _PARTS, 2).alias("path"),
         vocabulary_hits(url, strict, soft).alias("hits"),
     )
-    rule, hits = _longest_rule(F.col("host"), F.col("path"), rules), F.col("hits")
+    ruled = (_with_joined_rule if isinstance(rules, DataFrame) else _with_listed_rule)(parts, rules)
+    fit, hits = F.col("fit"), F.col("hits")
     too_many_soft = (hits["n_soft"] >= min_soft_terms) & (hits["soft_weight"] >= min_soft_weight)
     by_terms = F.when((hits["n_strict"] > 0) | too_many_soft, "block").otherwise("allow")
-    verdict = F.coalesce(rule[1], by_terms).alias("verdict")
-    return parts.select("page_id", "host", "path", rule[0].alias("rule"), verdict, "hits.*")
+    verdict = F.coalesce(fit[1], by_terms).alias("verdict")
+    return ruled.select("page_id", "host", "path", fit[0].alias("rule"), verdict, "hits.*")

@@ -1,5 +1,7 @@
 """Site rules and the term vocabulary, on made-up addresses."""
 
+import random
+from dataclasses import astuple
 from urllib.parse import urlsplit
 
 from marketlens.llm.queries import SITE_RULES, url_verdicts
@@ -8,6 +10,7 @@ from tests.llm.support import bag, frame_of, with_clashes
 from tests.support import read_rows
 
 PAGES = "page_id long, url string"
+RULES = "verdict string, host string, path string"
 
 
 def judged(spark, urls, *columns, **settings):
@@ -58,3 +61,32 @@ def test_ties_repeats_and_empty_settings(spark):
     found = judge_urls(pages, rules, strict=(), soft={}).select("page_id", "verdict")
     assert bag(found) == [(1, "allow"), (1, "allow"), (None, "block")]
     assert judge_urls(pages.limit(0)).collect() == []
+
+
+def test_listed_and_tabled_rules_match_trying_every_rule(spark, either_size):
+    draw = random.Random(4)
+
+    def site(depth):
+        host = ".".join(draw.choices(["a", "b", "ab", "é", ""], k=draw.randint(1, depth)))
+        return host, "".join(["/", *draw.choices("xy/😀", k=4)][: draw.randint(0, depth + 1)])
+
+    def deciding(host, path):
+        fits = [r for r in rules if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+        fits.sort(key=lambda r: (len(r.host + r.path), r.verdict == "block", len(r.host)))
+        return (fits[-1].host + fits[-1].path, fits[-1].verdict) if fits else (None, "allow")
+
+    rules = [SiteRule(draw.choice(["allow", "block"]), *site(2)) for _ in range(60)]
+    sites = [site(4) for _ in range(600)] + [("a.b", "/x")] * 300 + [("a." * 50_000 + "b", "/y")]
+    addresses = [(i % 500 or None, f"x://{host}{path}") for i, (host, path) in enumerate(sites)]
+    pages = with_clashes(frame_of(spark, addresses, PAGES)).repartition(3)
+    table = with_clashes(frame_of(spark, [*map(astuple, rules * 2)], RULES))
+    expected = bag((*own, *deciding(*own)) for own in sites)
+    for given in (rules, table):
+        assert bag(judge_urls(pages, given).select("host", "path", "rule", "verdict")) == expected
+
+
+def test_incomplete_and_missing_rows_in_a_table_of_rules(spark):
+    rules = [("block", "a.test", None), ("block", None, "/"), (None, "test", ""), ("?", "test", "")]
+    table, urls = frame_of(spark, rules, RULES), ["x://w.a.test/1", "x://b.test/", None]
+    assert [*judged(spark, urls, "rule", rules=table).values()] == [("a.test",), (None,), (None,)]
+    assert set(judged(spark, urls, "verdict", rules=table.limit(0)).values()) == {("allow",)}
