@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.corpus import text_of
-from marketlens.operators.ordering import numbered
+from marketlens.operators.ordering import running_totals
 
 OPEN, TEXT, CLOSE = "<turn>", "\n<text>", "\n</turn>\n"
 
@@ -77,13 +77,17 @@ def _loss_spans(blocks: Column, loss_roles: Collection[str]) -> Column:
 
 
 def format_chats(
-    turns: DataFrame, loss_roles: Collection[str] = ("assistant",), turns_per_segment: int = 1024
+    turns: DataFrame,
+    loss_roles: Collection[str] = ("assistant",),
+    turns_per_segment: int = 1024,
+    bytes_per_segment: int = 4 * 2**20,
 ) -> DataFrame:
     """From (``conv_id``, ``turn``, ``role``, ``text``) to ``formatted`` texts and ``loss_spans``.
 
-    A conversation gives one row, ``segment`` 0, unless it exceeds ``turns_per_segment``; then it
-    continues in further segments, so that no task gathers a runaway conversation. The spans
-    (``start`` from 0 and ``length``, in code points) cover just the texts of ``loss_roles``.
+    A conversation gives one row, ``segment`` 0, unless it exceeds ``turns_per_segment`` or
+    ``bytes_per_segment``. Then it continues under higher numbers, which may have gaps, so that no
+    task gathers a runaway conversation. A turn is never split. The spans (``start`` from 0 and
+    ``length``, in code points) cover just the texts of ``loss_roles``.
 
     Turns go by number, unnumbered ones last, and ties by role and text. Repeated rows all stay.
     A null role or text is empty, and rows without a ``conv_id`` form one conversation.
@@ -94,9 +98,11 @@ def format_chats(
         text_of("role").alias("role"),
         text_of().alias("text"),
     )
-    rows = turns.select(F.col("conv_id").cast("long"), turn.alias("turn"))
-    segment = F.floor(F.col("place") / turns_per_segment).cast("int").alias("segment")
-    segments = numbered(rows, ["conv_id"], ["turn"], "place", start=0).groupBy("conv_id", segment)
+    sizes = {"turns": F.lit(1), "bytes": F.octet_length("turn.role") + F.octet_length("turn.text")}
+    rows = turns.select(F.col("conv_id").cast("long"), turn.alias("turn")).withColumns(sizes)
+    limits_passed = f"turns_before DIV {turns_per_segment} + bytes_before DIV {bytes_per_segment}"
+    placed = running_totals(rows, ["conv_id"], ["turn"], list(sizes))
+    segments = placed.groupBy("conv_id", F.expr(f"int({limits_passed}) AS segment"))
     in_order = segments.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     blocks = F.aggregate("turns", F.array().cast(_BLOCKS), _merge_turn)
     return in_order.withColumn("blocks", blocks).select(

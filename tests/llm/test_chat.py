@@ -73,5 +73,13 @@ def test_a_runaway_conversation_is_cut_into_segments(spark, either_size):
     assert format_chats(frame_of(spark, rows, TURNS), turns_per_segment=10).count() == 10
 
 
+def test_long_turns_end_a_segment_early_and_stay_whole(spark, either_size):
+    rows = [(1, i, "assistant", "é" * (3_000 if i == 5 else 100)) for i in range(20)]
+    rows += [rows[-1]] * 3
+    assert read_back(spark, rows, bytes_per_segment=1_000)[1][0] == [row[2:] for row in rows]
+    segments = format_chats(frame_of(spark, rows, TURNS), bytes_per_segment=1_000).collect()
+    assert all(sum(2 * n for _, n in part.loss_spans[:-1]) < 1_000 for part in segments)
+
+
 def test_no_turns_give_no_chats(spark):
     assert read_back(spark, []) == {}
