@@ -22,6 +22,7 @@ from marketlens.llm.simhash import drop_near_duplicates
 from marketlens.llm.tokens import token_pieces, tokenizer_file
 from marketlens.operators.staging import work_folder
 from marketlens.session import build_session
+from marketlens.sources.tables import Table
 
 # Repeating documents would undo the deduplication, so sources are evened out by thinning the
 # largest: the flattest mixture that still keeps nine tenths of the tokens.
@@ -81,16 +82,26 @@ STAGES = [
 ]
 
 
+def resume(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """As :func:`run`, but keeping the stages in ``folder`` and skipping those finished there.
+
+    A stage counts as finished only once all of it is written. Take a new folder for a new corpus.
+    """
+    docs = read(spark, sf_dir)
+    for name, step in STAGES:
+        output = Table(spark, f"{folder}/{name}")
+        if not output.exists():
+            output.replace(step(spark, docs, sf_dir))
+        docs = output.read()
+    return docs
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` of a data folder, and return the packed pieces.
 
     Each stage is written as Parquet under ``spark.checkpoint.dir`` and read again by the next.
     """
-    docs, folder = read(spark, sf_dir), work_folder(spark, "corpus")
-    for name, step in STAGES:
-        step(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+    return resume(spark, sf_dir, work_folder(spark, "corpus"))
 
 
 def main() -> None:
@@ -98,8 +109,10 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("data_dir")
     parser.add_argument("output")
-    options = parser.parse_args()
-    run(build_session(), options.data_dir).write.parquet(options.output)
+    parser.add_argument("--stages", help="where to keep the stages, so a stopped run can resume")
+    options, spark = parser.parse_args(), build_session()
+    folder = options.stages or work_folder(spark, "corpus")
+    resume(spark, options.data_dir, folder).write.parquet(options.output)
 
 
 if __name__ == "__main__":
