@@ -1,6 +1,7 @@
 """The pipeline's stages act on what they are given, and pass the rest on."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from marketlens.llm.corpus import read
@@ -67,6 +68,25 @@ def test_the_whole_run_keeps_most_of_the_sample(spark, tiny_dir):
     assert 0.75 < len(ids(corpus_pipeline.run(spark, tiny_dir))) / read(spark, tiny_dir).count() < 1
 
 
+def test_a_stopped_run_resumes_at_the_unfinished_stage(spark, tiny_dir, tmp_path, monkeypatch):
+    started = []
+
+    def even_ids(spark, docs, sf_dir):
+        started.append("even_ids")
+        return docs.where("doc_id % 2 = 0")
+
+    def fails_once(spark, docs, sf_dir):
+        started.append("fails_once")
+        return docs if len(started) > 2 else docs.where(F.raise_error("disk full").isNull())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", even_ids), ("second", fails_once)])
+    with pytest.raises(Exception, match="disk full"):
+        corpus_pipeline.resume(spark, tiny_dir, str(tmp_path))
+    resumed = corpus_pipeline.resume(spark, tiny_dir, str(tmp_path))
+    assert started == ["even_ids", "fails_once", "fails_once"]
+    assert bag(resumed) == bag(read(spark, tiny_dir).where("doc_id % 2 = 0"))
+
+
 @pytest.mark.parametrize("docs", [[], [(None, None)]])
 def test_a_corpus_without_text_gives_no_sequences(spark, tmp_path, docs):
     corpus(spark, docs).write.parquet(str(tmp_path / "documents.parquet"))
