@@ -17,7 +17,10 @@ TRAIN_PERCENT = 80
 
 
 def train_size(n_rows: str) -> Column:
-    """How many of the rows counted in the column ``n_rows`` train."""
+    """How many of the rows counted in the column ``n_rows`` train.
+
+    From two rows on, at least one is left for testing. A lone row trains and has no test.
+    """
     return F.expr(f"greatest(1, {n_rows} * {TRAIN_PERCENT} DIV 100)")
 
 
