@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import Any
 
@@ -16,6 +17,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 ROW_KEY = ["id", "text_hash"]
 _NULL_ID = -(2**63)
+_CHUNK = re.compile(rb"(?s).{1,65536}\S*")
 
 
 def read(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -52,3 +54,8 @@ def keyed(docs: DataFrame) -> DataFrame:
 def each(values: pa.Array) -> Iterator[Any]:
     """The values of an Arrow array one by one, so that a batch of texts is never copied whole."""
     return (value.as_py() for value in values)
+
+
+def word_chunks(text: bytes) -> Iterator[list[bytes]]:
+    """All words of a text, about 64 KiB at a time: as objects they take ten times the room."""
+    return (chunk[0].split() for chunk in _CHUNK.finditer(text))

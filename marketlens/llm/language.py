@@ -8,7 +8,7 @@ to choose the limits below which a text is rejected.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -27,7 +27,7 @@ _BUCKET_BITS = 17
 _DIMENSIONS = 16
 _LONGEST_SUBWORD = 4
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_SUBWORDS_AT_ONCE = 2**16
+_CHARS_AT_ONCE = 2**14
 _PASSAGE = r"\S.{0,199}\S{0,40}"
 _PASSAGES_PER_TEXT = 4
 _CALIBRATION_FOLDS = 5
@@ -43,15 +43,22 @@ def _letters(text: Column) -> Column:
     return F.when(text.rlike(r"\p{L}"), words).otherwise("")
 
 
-def _subwords(words: str) -> np.ndarray:
-    """Hash buckets of the character 2- to 4-grams of each word, with a space marking its ends."""
-    codes = np.frombuffer(f" {words} ".encode("utf-32-le"), np.uint32)
-    hashes, in_one_word, found = codes * _MULTIPLIER, np.ones(len(codes), bool), []
-    for last in range(1, _LONGEST_SUBWORD):
-        hashes = (hashes[:-1] ^ codes[last:]) * _MULTIPLIER
-        found.append(hashes[in_one_word[:-1]])
-        in_one_word = in_one_word[:-1] & (codes[last:] != ord(" "))
-    return (np.concatenate(found) >> (32 - _BUCKET_BITS)).astype(np.intp)
+def _subword_chunks(words: str) -> Iterator[np.ndarray]:
+    """Hash buckets of the character 2- to 4-grams of each word, with a space marking its ends.
+
+    A chunk holds those that start within a fixed number of characters, however long the text is.
+    """
+    marked = f" {words} "
+    for start in range(0, len(marked) - 1, _CHARS_AT_ONCE):
+        chars = marked[start : start + _CHARS_AT_ONCE + _LONGEST_SUBWORD - 1]
+        codes = np.frombuffer(chars.encode("utf-32-le"), np.uint32)
+        hashes, wanted, found = codes * _MULTIPLIER, np.ones(len(codes), bool), []
+        wanted[_CHARS_AT_ONCE:] = False
+        for last in range(1, _LONGEST_SUBWORD):
+            hashes = (hashes[:-1] ^ codes[last:]) * _MULTIPLIER
+            found.append(hashes[wanted[:-1]])
+            wanted = wanted[:-1] & (codes[last:] != ord(" "))
+        yield (np.concatenate(found) >> (32 - _BUCKET_BITS)).astype(np.intp)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -74,12 +81,12 @@ class LanguageModel:
 
     def evidence(self, words: str) -> tuple[np.ndarray, int, float]:
         """A text's logits, its number of subwords, and the share of them that is known."""
-        buckets, total = _subwords(words), np.zeros(_DIMENSIONS)
-        for start in range(0, len(buckets), _SUBWORDS_AT_ONCE):
-            vectors = self.embeddings.take(buckets[start : start + _SUBWORDS_AT_ONCE], axis=0)
-            total += np.ones(len(vectors), np.float32) @ vectors
-        n = len(buckets)
-        return total / n @ self.output, n, np.count_nonzero(self.known.take(buckets)) / n
+        total, n, n_known = np.zeros(_DIMENSIONS), 0, 0
+        for buckets in _subword_chunks(words):
+            total += np.ones(len(buckets), np.float32) @ self.embeddings.take(buckets, axis=0)
+            n += len(buckets)
+            n_known += np.count_nonzero(self.known.take(buckets))
+        return total / n @ self.output, n, n_known / n
 
     def probabilities(self, logits: np.ndarray, length: np.ndarray | int) -> np.ndarray:
         """The calibrated softmax. An average over few subwords is noisy, and is trusted less."""
@@ -122,7 +129,8 @@ def _descend(passages: Sequence[Row], languages: list[str], seed: int) -> Langua
     known = np.zeros(2**_BUCKET_BITS, bool)
     examples = [[] for _ in languages]
     for passage in passages:
-        buckets, counts = np.unique(_subwords(passage.words), return_counts=True)
+        subwords = np.concatenate(list(_subword_chunks(passage.words)))
+        buckets, counts = np.unique(subwords, return_counts=True)
         examples[languages.index(passage.lang)].append((buckets, np.float32(counts / counts.sum())))
         known[buckets] = True
 

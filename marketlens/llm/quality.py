@@ -10,7 +10,8 @@ from __future__ import annotations
 import math
 import operator
 import string
-from collections import Counter
+from collections import defaultdict
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from marketlens.llm.corpus import each, text_of
+from marketlens.llm.corpus import each, text_of, word_chunks
 from marketlens.llm.crf import ChainModel, fit_chain
 
 SYMBOLS = b"#*$%&|<>"
@@ -56,30 +57,39 @@ def _lines(text: bytes) -> list[bytes]:
     return [line for line in text.split(b"\n") if line.strip()]
 
 
+def _word_counts(line: bytes) -> tuple[int, int]:
+    """How many words a line has, and how many of them equal the word before."""
+    n_words, n_doubled, last = 0, 0, None
+    for words in filter(None, word_chunks(line)):
+        n_words += len(words)
+        n_doubled += sum(map(operator.eq, words, [last, *words]))
+        last = words[-1]
+    return n_words, n_doubled
+
+
 def line_features(lines: list[bytes]) -> np.ndarray:
     """One row of features for each non-blank line of a document."""
-    rows, seen = [], set()
-    for line in lines:
-        shape, words = line.translate(_SHAPES, _CONTINUATION_BYTES).strip(), line.split()
-        n_words, n_chars = len(words), max(len(shape) - shape.count(b" "), 1)
+    rows, seen = np.empty((len(lines), _N_FEATURES)), set()
+    for i, line in enumerate(lines):
+        shape = line.translate(_SHAPES, _CONTINUATION_BYTES).strip()
+        n_words, n_doubled = _word_counts(line)
+        n_chars = max(len(shape) - shape.count(b" "), 1)
         capitals, symbols = shape.count(b"A"), shape.count(b"#")
-        rows.append(
-            (
-                1.0,
-                min(math.log(n_words), 4.0) / 4,
-                max(capitals - n_words, 0) / n_chars,
-                symbols / n_chars,
-                min(symbols / n_words, 1.0),
-                shape.count(b" # ") / n_words,
-                shape.count(b"0") / n_chars,
-                min(shape.count(b".") / n_words, 1.0),
-                sum(map(operator.eq, words, words[1:])) / n_words,
-                shape.endswith(b"."),
-                line in seen,
-            )
+        rows[i] = (
+            1.0,
+            min(math.log(n_words), 4.0) / 4,
+            max(capitals - n_words, 0) / n_chars,
+            symbols / n_chars,
+            min(symbols / n_words, 1.0),
+            shape.count(b" # ") / n_words,
+            shape.count(b"0") / n_chars,
+            min(shape.count(b".") / n_words, 1.0),
+            n_doubled / n_words,
+            shape.endswith(b"."),
+            line in seen,
         )
         seen.add(line)
-    return np.array(rows, np.float64).reshape(-1, _N_FEATURES)
+    return rows
 
 
 def fit_line_model(
@@ -123,13 +133,28 @@ def _n_chars(text: bytes) -> int:
     return len(text.translate(None, _CONTINUATION_BYTES + string.whitespace.encode()))
 
 
-def _measure(text: bytes, model: ChainModel) -> tuple:
-    words, lines = text.split(), _lines(text)
-    windows = list(zip(words, words[1:], words[2:]))
-    counts = Counter(windows)
-    repeated = np.fromiter(map(counts.__getitem__, windows), np.int64) > 1
-    n_repeat_words = np.count_nonzero(np.convolve(repeated, [1, 1, 1])) if windows else 0
+def _numbered_words(text: bytes) -> np.ndarray:
+    """Each word as a number, the same for equal words."""
+    numbers = defaultdict(count().__next__)
+    return np.fromiter(map(numbers.__getitem__, chain.from_iterable(word_chunks(text))), np.int64)
+
 
+def _n_repeat_words(words: np.ndarray) -> int:
+    """How many of the numbered words lie in a three-word window that occurs twice or more."""
+    if len(words) < 3:
+        return 0
+    # Pairs are numbered first, so that a window's number fits 64 bits in a text of any length.
+    windows = np.unique(words[:-2] * len(words) + words[1:-1], return_inverse=True)[1]
+    windows = windows * len(words) + words[2:]
+    order = np.argsort(windows)
+    equals_next = np.diff(windows[order]) == 0
+    repeated = np.zeros(len(windows), bool)
+    repeated[order[:-1][equals_next]] = repeated[order[1:][equals_next]] = True
+    return np.count_nonzero(np.convolve(repeated, np.ones(3, bool)))
+
+
+def _measure(text: bytes, model: ChainModel) -> tuple:
+    words, lines = _numbered_words(text), _lines(text)
     is_content = model.decode(line_features(lines))
     boilerplate = [line for line, content in zip(lines, is_content) if not content]
     word_chars = _n_chars(text)
@@ -138,7 +163,7 @@ def _measure(text: bytes, model: ChainModel) -> tuple:
         word_chars,
         len(text) - len(text.translate(None, SYMBOLS)),
         len(lines) - len(set(lines)),
-        n_repeat_words,
+        _n_repeat_words(words),
         len(boilerplate),
         1 - _n_chars(b"".join(boilerplate)) / word_chars if word_chars else 0.0,
     )

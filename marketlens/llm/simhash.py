@@ -7,6 +7,7 @@ Copies collapse to one fingerprint before the search, however many they are.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from itertools import combinations, islice, repeat
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
-from marketlens.llm.corpus import ROW_KEY, each, keyed, row_key, text_of
+from marketlens.llm.corpus import ROW_KEY, each, keyed, row_key, text_of, word_chunks
 from marketlens.operators.joins import lookup
 from marketlens.operators.staging import stage
 
@@ -26,13 +27,24 @@ _SEED = 42
 _MATCHING_BLOCKS = 3
 
 
+def _shingle_chunks(text: bytes, shingle_words: int) -> Iterator[Iterable[bytes]]:
+    """Every shingle once. A chunk takes over the words whose shingles the last left unfinished."""
+    words, n_words = [], 0
+    for chunk in word_chunks(text.lower()):
+        words = words[max(len(words) - shingle_words + 1, 0) :] + chunk
+        n_words += len(chunk)
+        yield map(b" ".join, zip(*(islice(words, i, None) for i in range(shingle_words))))
+    if 0 < n_words < shingle_words:
+        yield [b" ".join(words)]
+
+
 def _simhash(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shifted = (islice(words, i, None) for i in range(min(shingle_words, len(words))))
-    shingles = map(b" ".join, zip(*shifted))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.int32)
-    return np.packbits(votes > len(hashes) // 2).view(np.int64)[0]
+    votes, n_shingles = np.zeros(_BITS, np.int64), 0
+    for shingles in _shingle_chunks(text, shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), np.uint64)
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.int32)
+        n_shingles += len(hashes)
+    return np.packbits(votes > n_shingles // 2).view(np.int64)[0]
 
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:
