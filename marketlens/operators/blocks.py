@@ -3,6 +3,7 @@
 import math
 import pickle
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -10,9 +11,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.numerics import packed
 from marketlens.operators.joins import lookup
 from marketlens.operators.staging import Staged, stage
 
+_BLOCKS_PER_TASK = 80
+_BLOCK = "block bigint, n_blocks bigint, rows binary"
+
 
 def _flat_map(frame: DataFrame, step: Callable[[Any], Iterator[tuple]], schema: str) -> DataFrame:
     """Apply ``step`` to each of the few, large rows of ``frame``, keeping their ``group``."""
@@ -25,17 +30,28 @@ def _flat_map(frame: DataFrame, step: Callable[[Any], Iterator[tuple]], schema:
     return frame.mapInPandas(apply, f"group string, {schema}")
 
 
+def _dealt(frame: DataFrame, n_tasks: int, gathered: Column) -> DataFrame:
+    """Aggregate by group and block, with a group's blocks dealt to the tasks in turn.
+
+    Hashing so few blocks would leave some tasks with twice the work of others.
+    """
+    task = F.expr(f"int(pmod(hash(group) + block, {n_tasks}))")
+    dealt = frame.withColumn("task", task).repartitionById(n_tasks, "task")
+    return dealt.groupBy("task", "group", "block", "n_blocks").agg(gathered).drop("task")
+
+
 class Step(NamedTuple):
     """A pass over a group's blocks, which is repeated until it is done.
 
     ``summarise`` turns a block, given with one row per value, and the group's state into a summary.
-    ``combine`` reduces summaries, in block order, to one of bounded size before every shuffle.
+    ``combine`` reduces up to ``fan_in`` summaries, in block order, to one of bounded size.
     ``update`` turns the last summary and the state into the next state and whether it is done.
     """
 
     summarise: Callable[[np.ndarray, Any], Any]
     combine: Callable[[Sequence], Any]
     update: Callable[[Any, Any], tuple[Any, bool]]
+    fan_in: int
 
 
 class Blocks:
@@ -46,22 +62,30 @@ class Blocks:
     has more blocks. ``n_rows`` is the size of the whole frame.
     """
 
-    def __init__(
-        self, rows: DataFrame, values: Sequence[Column], n_rows: int, block_rows: int, fan_in: int
-    ):
-        self._width, self._fan_in = len(values), fan_in
+    def __init__(self, rows: DataFrame, values: Sequence[Column], n_rows: int, block_rows: int):
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        full_blocks = n_rows // block_rows
-        self._tasks = max(cores, min(4 * full_blocks, 3 * cores), full_blocks // fan_in)
-        n_blocks = F.ceil(F.col("n") / block_rows).alias("n_blocks")
-        blocks = (
-            rows.select("group", "id", n_blocks, F.array(*values).alias("row"))
-            .withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks"))
-            .repartition(self._tasks, "group", "block")
-            .groupBy("group", "block", "n_blocks")
-            .agg(F.flatten(F.collect_list("row")).alias("rows"))
+        self._tasks = cores * (1 + n_rows // (cores * _BLOCKS_PER_TASK * block_rows))
+        names = [f"value_{i}" for i in range(len(values))]
+        placed = rows.select(
+            "group",
+            F.xxhash64("id").alias("id"),
+            F.ceil(F.col("n") / block_rows).alias("n_blocks"),
+            *(value.alias(name) for name, value in zip(names, values)),
+        )
+        single = {name for name, kind in placed.dtypes if kind == "float"}
+        fields = ((name, "<f4" if name in single else "<f8") for name in names)
+        self._layout = layout = np.dtype([("id", "<i8"), *fields])
+
+        def to_block(row):
+            yield row.block, row.n_blocks, packed.to_block(row.rows, layout)
+
+        to_pieces = partial(packed.pieces, layout=layout)
+        pieces = placed.mapInArrow(to_pieces, f"group string, {_BLOCK}")
+        joined = _dealt(pieces, self._tasks, F.listagg("rows").alias("rows"))
+        self._blocks = stage(
+            _flat_map(joined, to_block, _BLOCK),
+            most=F.zeroifnull(F.max("n_blocks")),
         )
-        self._blocks = stage(blocks, most=F.zeroifnull(F.max("n_blocks")))
 
     def run(
         self,
@@ -74,12 +98,12 @@ class Blocks:
 
         A group of one block makes the same passes as any other, but without leaving its task.
         """
-        width, functions = self._width, [tuple(step) for step in steps]
+        layout, functions = self._layout, [tuple(step) for step in steps]
         failure = f"a group has not converged after {max_passes} passes"
 
         def in_one_task(row):
-            block, state = np.ascontiguousarray(row.rows.reshape(-1, width).T), None
-            for summarise, combine, update in functions:
+            block, state = packed.values(row.rows, layout), None
+            for summarise, combine, update, _ in functions:
                 for _ in range(max_passes):
                     state, done = update(combine([summarise(block, state)]), state)
                     if done:
@@ -94,25 +118,32 @@ class Blocks:
 
         states = None
         for step in steps:
-            passed = self._pass(states, step)
-            for _ in range(max_passes):
-                states = stage(passed, pending=F.count_if(~F.col("done")))
-                if not states.totals["pending"]:
-                    break
-                again = self._pass(states.derive(states.frame.where("NOT done")), step)
-                passed = again.union(states.frame.where("done")).hint("rebalance")
-            else:
+            states = self._repeat(states, step, max_passes)
+            if states.totals["pending"]:
                 raise RuntimeError(failure)
         large = _flat_map(states.frame, lambda row: report(pickle.loads(row.state)), schema)
         return small.union(large)
 
-    def _pass(self, states: Staged | None, step: Step) -> DataFrame:
-        """The next states of the groups in ``states``, or at first of all with several blocks."""
-        width, (summarise, combine, update) = self._width, step
+    def _repeat(self, states: Staged | None, step: Step, max_passes: int) -> Staged:
+        """The states of the groups with several blocks, once done or after ``max_passes``."""
+        blocks = self._blocks.frame.where("n_blocks > 1")
+        pending = F.expr("sum(if(done, 0, n_blocks))")
+        states = stage(self._pass(blocks, states, step), pending=pending)
+        for _ in range(max_passes - 1):
+            if not states.totals["pending"]:
+                break
+            unfinished = states.derive(states.frame.where("NOT done"))
+            passed = self._pass(blocks, unfinished, step).union(states.frame.where("done"))
+            states = stage(passed.coalesce(self._tasks), pending=pending)
+        return states
+
+    def _pass(self, blocks: DataFrame, states: Staged | None, step: Step) -> DataFrame:
+        """The next states of the groups in ``states``, or at first of all those in ``blocks``."""
+        layout, (summarise, combine, update, fan_in) = self._layout, step
 
         def from_rows(row):
             state = pickle.loads(row.state)
-            return [summarise(np.ascontiguousarray(row.rows.reshape(-1, width).T), state)], state
+            return [summarise(packed.values(row.rows, layout), state)], state
 
         def from_parts(row):
             summaries, states = zip(*(pickle.loads(part["summary"]) for part in row.parts))
@@ -121,31 +152,32 @@ class Blocks:
         def finish(row):
             summaries, state = from_parts(row)
             state, done = update(combine(summaries), state)
-            yield pickle.dumps(state), done
+            yield row.n_blocks, pickle.dumps(state), done
 
-        frame = self._blocks.frame.where("n_blocks > 1")
         if states is None:
-            frame = frame.withColumn("state", F.lit(pickle.dumps(None)))
+            frame = blocks.withColumn("state", F.lit(pickle.dumps(None)))
         else:
-            frame = lookup(frame, states, ["group"], "inner")
+            current = states.derive(states.frame.select("group", "state"))
+            frame = lookup(blocks, current, ["group"], "inner")
         unpack, remaining = from_rows, self._blocks.totals["most"]
         while remaining > 1:
-            frame = self._gather(frame, unpack, combine)
-            unpack, remaining = from_parts, math.ceil(remaining / self._fan_in)
-        return _flat_map(frame, finish, "state binary, done boolean")
+            frame = self._gather(frame, unpack, combine, fan_in)
+            unpack, remaining = from_parts, math.ceil(remaining / fan_in)
+        return _flat_map(frame, finish, "n_blocks bigint, state binary, done boolean")
 
-    def _gather(self, frame: DataFrame, unpack: Callable, combine: Callable) -> DataFrame:
-        """One level of the merge tree: combine each row's summaries, and gather neighbours."""
+    def _gather(
+        self, frame: DataFrame, unpack: Callable, combine: Callable, fan_in: int
+    ) -> DataFrame:
+        """One level of the merge tree: combine each row's summaries, and gather neighbours.
+
+        The group's state travels with its first block.
+        """
 
         def step(row):
             summaries, state = unpack(row)
-            yield row.block, pickle.dumps((combine(summaries), state))
-
-        parent = F.expr(f"block DIV {self._fan_in} AS block")
-        return (
-            _flat_map(frame, step, "block bigint, summary binary")
-            .select("group", parent, F.struct("block", "summary").alias("part"))
-            .repartition(self._tasks, "group", "block")
-            .groupBy("group", "block")
-            .agg(F.sort_array(F.collect_list("part")).alias("parts"))
-        )
+            summary = pickle.dumps((combine(summaries), None if row.block else state))
+            yield row.block // fan_in, row.n_blocks, row.block, summary
+
+        schema = "block bigint, n_blocks bigint, child bigint, summary binary"
+        in_order = F.expr("sort_array(collect_list(struct(child, summary))) AS parts")
+        return _dealt(_flat_map(frame, step, schema), self._tasks, in_order)

@@ -64,8 +64,8 @@ def grouped_kmeans(
     """
     # Single precision hides last-bit noise in the coordinates, so reruns agree.
     values = [F.col("payload"), *(F.col(name).cast("float") for name in coordinates)]
-    blocks = Blocks(rows, values, n_rows, settings.block_rows, settings.fan_in)
-    steps = [_seed(settings), _settle(settings), _describe(settings), _score()]
+    blocks = Blocks(rows, values, n_rows, settings.block_rows)
+    steps = [_seed(settings), _settle(settings), _describe(settings), _score(settings)]
     return blocks.run(steps, report, schema, settings.max_passes)
 
 
@@ -93,6 +93,7 @@ def _seed(settings: KMeansSettings) -> Step:
         lambda block, _: cells.from_rows(block[0], block[1:]),
         lambda summaries: cells.unite(summaries, limit),
         update,
+        settings.fan_in,
     )
 
 
@@ -110,7 +111,8 @@ def _settle(settings: KMeansSettings) -> Step:
         moved = [s if "settled" in s else lloyd.advance(s, next(pending), share) for s in searches]
         return moved, all("settled" in search for search in moved)
 
-    return Step(summarise, combine, update)
+    # Tallies are far smaller than cells, so one level of merging takes far more of them.
+    return Step(summarise, combine, update, settings.fan_in**2)
 
 
 def _describe(settings: KMeansSettings) -> Step:
@@ -120,13 +122,16 @@ def _describe(settings: KMeansSettings) -> Step:
         labelings = (lloyd.nearest(block[1:], search["settled"])[0] for search in searches)
         return [cells.from_rows(block[0], block[1:], labels) for labels in labelings]
 
+    def combine(parts):
+        return [cells.unite(own, limit) for own in zip(*parts)]
+
     def update(summaries, searches):
         return [(search["settled"], own) for search, own in zip(searches, summaries)], True
 
-    return Step(summarise, lambda parts: [cells.unite(own, limit) for own in zip(*parts)], update)
+    return Step(summarise, combine, update, settings.fan_in)
 
 
-def _score() -> Step:
+def _score(settings: KMeansSettings) -> Step:
     def summarise(block, fits):
         points = block[1:]
         return [cells.silhouette_sum(points, lloyd.nearest(points, c)[0], s) for c, s in fits]
@@ -134,4 +139,4 @@ def _score() -> Step:
     def update(sums, fits):
         return (fits, sums), True
 
-    return Step(summarise, lambda sums: np.sum(sums, axis=0), update)
+    return Step(summarise, lambda sums: np.sum(sums, axis=0), update, settings.fan_in**2)
