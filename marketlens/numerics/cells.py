@@ -13,6 +13,15 @@ TAG, WEIGHT, SCATTER, PAYLOAD, COORDINATES = 0, 1, 2, 3, slice(4, None)
 NO_SPREAD = 1e-20
 _POINTS_AT_ONCE = 64
 
+# So many distances at a time stay in the processor's cache.
+_PAIRS_AT_ONCE = 65_536
+
+
+def chunks(n_partners, n_points):
+    """Slices of the points, each of which is to be paired with ``n_partners`` others."""
+    size = _PAIRS_AT_ONCE // n_partners + 1
+    return [slice(at, at + size) for at in range(0, n_points, size)]
+
 
 def group_sums(groups, values):
     """Sum each row of ``values`` by the integer ``groups`` of its columns."""

@@ -1,24 +1,28 @@
 """Lloyd's k-means step, split into a tally that adds up across tasks and an update.
 
-A search holds the restarts for one k: their stacked ``centres`` and ``previous`` centres. In the
-end it holds only the centres that it has ``settled`` on.
+A search holds the restarts for one k: their stacked ``centres``, their ``previous`` centres and the
+``totals`` (coordinate sums, then size) of the clusters around those. In the end it holds only the
+centres that it has ``settled`` on.
 """
 
 import numpy as np
 
-from marketlens.numerics.cells import COORDINATES, WEIGHT
+from marketlens.numerics.cells import COORDINATES, WEIGHT, chunks
 
 _MAX_STEPS = 300
 _MAX_SWAPS = 20
 _CANDIDATES = 6
 
+# Bounds the error of a squared distance in single precision, relative to the squared lengths.
+_ROUNDING = 4e-6
+
 # The least relative drop in inertia that is worth searching on for.
 _GAIN = 0.005
 
 
 def nearest(points, centres):
     """Each point's nearest centre and squared distance to it. Centres may be a stack of fits."""
-    gaps = (-2 * centres) @ points
+    gaps = (-2 * centres.reshape(-1, len(points)) @ points).reshape(*centres.shape[:-1], -1)
     gaps += (centres * centres).sum(axis=-1, keepdims=True)
     least = gaps.min(axis=-2)
     labels, searching = np.zeros(least.shape, np.int16), True
@@ -76,42 +80,101 @@ def start(cells, k, restarts, seed):
         if inertias.min() >= inertia * (1 - _GAIN):
             break
         starts[best], inertia = swaps[_by_inertia(inertias)[0]], inertias.min()
-    return {"centres": starts, "previous": None}
+    return {"centres": starts, "previous": None, "totals": 0}
+
 
+def _factors(centres):
+    """Times a point with a 1 appended, these give its squared distances less its squared length."""
+    lengths = (centres * centres).sum(axis=2, keepdims=True)
+    return np.concatenate([-2 * centres, lengths], axis=2).reshape(-1, centres.shape[2] + 1)
 
-def tally(points, search):
-    """What one step of each restart learns from ``points``.
 
-    That is: per cluster its size, rows kept from the step before and coordinate sums; the inertia;
-    and the worst-fitted point, preceded by its squared distance.
+class Points:
+    """Points prepared for the tallies of several searches.
+
+    Distances are compared in single precision first. Wherever its rounding could decide,
+    :func:`nearest` does, so the clusters are those of double precision.
     """
-    labels, distances = nearest(points, search["centres"])
-    earlier_labels = -1 if search["previous"] is None else nearest(points, search["previous"])[0]
-    members = labels[:, None] == np.arange(search["centres"].shape[1])[:, None]
-    stayed = members & (labels == earlier_labels)[:, None]
-    sums = np.dstack([members.sum(axis=2), stayed.sum(axis=2), members @ points.T])
-    worst = np.column_stack([distances.max(axis=1), points.T[distances.argmax(axis=1)]])
-    return sums, distances.sum(axis=1), worst
+
+    def __init__(self, points):
+        self._points = points
+        self._lifted = np.vstack([points, np.ones(points.shape[1])])
+        self._rough = self._lifted.astype(np.float32)
+        lengths = np.einsum("ij,ij->j", points, points)
+        self._lengths = lengths.astype(np.float32)
+        self._squares, self._longest = lengths.sum(), float(lengths.max())
+
+    def tally(self, search):
+        """What one step of each restart learns from the points.
+
+        That is: per cluster the change in its coordinate sums and size since the step before, and
+        the number of newcomers; the points' summed squared lengths; and the worst-fitted point,
+        preceded by its squared distance.
+        """
+        centres, previous = search["centres"], search["previous"]
+        members, reach = self._assign(centres)
+        if previous is None:
+            lifted, changes = self._lifted, members.view(np.int8)
+        else:
+            changes = members.view(np.int8) - self._assign(previous)[0].view(np.int8)
+            moved = np.flatnonzero((changes != 0).any(axis=0))
+            lifted, changes = self._lifted.take(moved, axis=1), changes.take(moved, axis=1)
+        sums = np.zeros((len(members), len(lifted) + 1))
+        for some in chunks(*changes.shape):
+            sums[:, :-1] += changes[:, some].astype(float) @ lifted[:, some].T
+        sums[:, -1] = sums[:, -2] if previous is None else (changes > 0).sum(axis=1)
+        return sums.reshape(*centres.shape[:2], -1), self._squares, self._worst(centres, reach)
+
+    def _assign(self, centres):
+        """A mask of members for every centre of the stacked fits, and the points' ``reach``.
+
+        That is a close upper bound on a point's squared distance less its squared length.
+        """
+        restarts, k, _ = centres.shape
+        factors, n = _factors(centres).astype(np.float32), len(self._lengths)
+        slack = _ROUNDING * (self._lengths + factors[:, -1].max())
+        members, reach = np.empty((restarts, k, n), bool), np.empty((restarts, n), np.float32)
+        for some in chunks(restarts * k, n):
+            gaps = (factors @ self._rough[:, some]).reshape(restarts, k, -1)
+            np.add(gaps.min(axis=1), slack[some], out=reach[:, some])
+            np.less_equal(gaps, reach[:, None, some], out=members[:, :, some])
+        if np.count_nonzero(members) > reach.size:
+            tied = members.view(np.uint8).sum(axis=1, dtype=np.min_scalar_type(k)) > 1
+            unsure = np.flatnonzero(tied.any(axis=0))
+            labels = nearest(self._points[:, unsure], centres)[0]
+            members[:, :, unsure] = labels[:, None] == np.arange(k)[:, None]
+        return members.reshape(-1, n), reach
+
+    def _worst(self, centres, reach):
+        reach = reach + self._lengths
+        slack = _ROUNDING * (self._longest + float((centres * centres).sum(axis=2).max()))
+        far = reach >= reach.max(axis=1, keepdims=True) - 2 * slack
+        candidates = self._points.take(np.flatnonzero(far.any(axis=0)), axis=1)
+        distances = nearest(candidates, centres)[1]
+        return np.column_stack([distances.max(axis=1), candidates.T[distances.argmax(axis=1)]])
 
 
 def add_tallies(tallies):
     """The tally of several sets of points together."""
-    sums, inertias, worst = map(np.array, zip(*tallies))
+    sums, squares, worst = map(np.array, zip(*tallies))
     worst_of_all = worst[worst[:, :, 0].argmax(axis=0), np.arange(worst.shape[1])]
-    return sums.sum(axis=0), inertias.sum(axis=0), worst_of_all
+    return sums.sum(axis=0), squares.sum(), worst_of_all
 
 
-def advance(search, totals, settled_share):
+def advance(search, tally, settled_share):
     """Settle on the leading restart if few enough of its rows moved, or else take the next step.
 
     It settles on its previous centres, whose clusters the step has just shown to be stable.
     Otherwise the better half of the restarts move their centres to their clusters' means. A cluster
     that lost all its rows starts again at the worst-fitted point.
     """
-    leading = _by_inertia(totals[1])[: (len(totals[1]) + 1) // 2]
-    sums, _, worst = (total[leading] for total in totals)
-    sizes, stayed = sums[:, :, :1], sums[0, :, 1]
-    if stayed.min() > 0 and sizes[0].sum() - stayed.sum() <= settled_share * sizes[0].sum():
+    (changes, squares, worst), centres = tally, search["centres"]
+    totals = search["totals"] + changes[:, :, :-1]
+    inertias = squares + (_factors(centres).reshape(totals.shape) * totals).sum(axis=(1, 2))
+    leading = _by_inertia(inertias)[: (len(inertias) + 1) // 2]
+    totals, newcomers = totals[leading], changes[leading[0], :, -1]
+    sizes = totals[:, :, -1:]
+    if (sizes[0, :, 0] > newcomers).all() and newcomers.sum() <= settled_share * sizes[0].sum():
         return {"settled": search["previous"][leading[0]]}
-    means = np.where(sizes > 0, sums[:, :, 2:] / sizes.clip(1), worst[:, None, 1:])
-    return {"centres": means, "previous": search["centres"][leading]}
+    means = np.where(sizes > 0, totals[:, :, :-1] / sizes.clip(1), worst[leading, None, 1:])
+    return {"centres": means, "previous": centres[leading], "totals": totals}

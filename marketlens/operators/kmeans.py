@@ -101,7 +101,8 @@ def _settle(settings: KMeansSettings) -> Step:
     share = settings.settled_share
 
     def summarise(block, searches):
-        return [lloyd.tally(block[1:], search) for search in searches if "settled" not in search]
+        points = lloyd.Points(block[1:])
+        return [points.tally(search) for search in searches if "settled" not in search]
 
     def combine(summaries):
         return [lloyd.add_tallies(tallies) for tallies in zip(*summaries)]
