@@ -11,7 +11,10 @@ import numpy as np
 TAG, WEIGHT, SCATTER, PAYLOAD, COORDINATES = 0, 1, 2, 3, slice(4, None)
 
 NO_SPREAD = 1e-20
-_POINTS_AT_ONCE = 64
+
+# Distances to a cell are safe in single precision if its variance exceeds this share of its
+# squared distance from the middle of its cluster.
+_WIDE = 1e-3
 
 # So many distances at a time stay in the processor's cache.
 _PAIRS_AT_ONCE = 65_536
@@ -74,27 +77,66 @@ def silhouette_sum(points, labels, cells):
     ``cells`` summarise all points, tagged by cluster. A point's mean squared distance to the points
     of a cell is known exactly. Its root is corrected to second order for the variation within
     the cell, taken to be the same in all directions that have any.
+
+    The mean distance to a cluster lies between the distance to its mean and the root of the mean
+    squared distance. A cluster that these bounds rule out as a point's neighbour is not measured.
     """
-    means, variance = cells[COORDINATES], cells[SCATTER] / cells[WEIGHT]
-    members = (cells[TAG] == np.unique(cells[TAG])[:, None]) * cells[WEIGHT]
-    sizes, dimensions = members.sum(axis=1), max(int(np.count_nonzero(np.ptp(means, axis=1))), 1)
-    # With these extra rows, one matrix product gives all mean squared distances.
-    from_cells = np.vstack([-2 * means, (means**2).sum(axis=0) + variance, np.ones(len(variance))])
-    to_points = np.vstack([points, np.ones(len(labels)), (points**2).sum(axis=0)])
-
-    def summed_distances(some):
-        squared = (from_cells.T @ some).astype(np.float32).clip(NO_SPREAD)
-        share = variance.astype(np.float32)[:, None] / squared
-        return members @ (np.sqrt(squared) * (1 + share * (share - 2) * (0.25 / dimensions)))
-
-    chunks = np.array_split(to_points, len(labels) // _POINTS_AT_ONCE + 1, axis=1)
-    totals = np.hstack([summed_distances(some) for some in chunks]).T
-    is_own, companions = labels[:, None] == np.arange(len(sizes)), sizes[labels] - 1
-    own = totals[is_own] / np.maximum(companions, 1)
-    neighbour = np.where(is_own, np.inf, totals / sizes).min(axis=1)
+    dimensions = max(int(np.count_nonzero(np.ptp(cells[COORDINATES], axis=1))), 1)
+    tags, weights = cells[TAG].astype(np.intp), cells[WEIGHT]
+    sizes = np.bincount(tags, weights)
+    middles = group_sums(tags, cells[COORDINATES] * weights) / sizes
+    cells = cells.copy()
+    cells[COORDINATES] -= middles[:, tags]
+    outward = weights * (cells[COORDINATES] ** 2).sum(axis=0)
+    variances = np.bincount(tags, cells[SCATTER] + outward) / sizes
+    at_least, at_most = [], np.inf
+    for tag, middle in enumerate(middles.T):
+        at_least.append(sum((row - mean) ** 2 for row, mean in zip(points, middle)))
+        mean_square = np.where(labels == tag, np.inf, at_least[tag] + variances[tag])
+        at_most = np.minimum(at_most, mean_square)
+
+    totals, is_wide = np.full((len(sizes), len(labels)), np.inf), cells[SCATTER] > _WIDE * outward
+    is_wide &= cells[SCATTER] > NO_SPREAD * weights
+    for tag, middle in enumerate(middles.T):
+        needed = np.flatnonzero((labels == tag) | (at_least[tag] <= at_most))
+        offsets = points.take(needed, axis=1) - middle[:, None]
+        lifted = np.vstack([offsets, np.ones(len(needed)), np.einsum("ij,ij->j", offsets, offsets)])
+        wide, narrow = cells[:, (tags == tag) & is_wide], cells[:, (tags == tag) & ~is_wide]
+        to_wide = _summed_distances(lifted.astype(np.float32), wide, dimensions)
+        totals[tag, needed] = to_wide + _summed_distances(lifted, narrow, dimensions)
+    companions, places = sizes[labels] - 1, np.arange(len(labels))
+    own = totals[labels, places] / np.maximum(companions, 1)
+    totals[labels, places] = np.inf
+    neighbour = (totals / sizes[:, None]).min(axis=0)
     return ((companions > 0) * (neighbour - own) / np.maximum(neighbour, own)).sum()
 
 
+def _summed_distances(lifted, cells, dimensions):
+    """Each point's summed distance to the points behind ``cells``, in the precision of ``lifted``.
+
+    Below their coordinates the points have a row of ones and their squared lengths, so that one
+    matrix product gives all mean squared distances.
+    """
+    totals = np.zeros(lifted.shape[1])
+    if not cells.size:
+        return totals
+    weights, means, variance = cells[WEIGHT], cells[COORDINATES], cells[SCATTER] / cells[WEIGHT]
+    factors = np.vstack([-2 * means, (means**2).sum(axis=0) + variance, np.ones(len(variance))])
+    factors, bend = factors.T.astype(lifted.dtype), weights * variance * (0.25 / dimensions)
+    # The corrected distance is a weighted sum of the root, its inverse and its inverse cube.
+    of_root, of_inverse, of_cube = np.array([weights, -2 * bend, bend * variance], lifted.dtype)
+    for some in chunks(len(weights), len(totals)):
+        power = factors @ lifted[:, some]
+        if lifted.dtype != np.float32:
+            np.maximum(power, NO_SPREAD, out=power)
+        totals[some] = of_root @ np.sqrt(power, out=power)
+        if variance.any():
+            correction = of_inverse @ np.reciprocal(power, out=power)
+            power *= power * power
+            totals[some] += correction + of_cube @ power
+    return totals
+
+
 def cluster_totals(cells):
     """Per tag the size and mean payload, and the sum of squares within all tags."""
     weights, labels = cells[WEIGHT], cells[TAG].astype(np.intp)
