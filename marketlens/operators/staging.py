@@ -93,6 +93,17 @@ def stage(frame: DataFrame, **totals: Column) -> Staged:
     return Staged(written, measured.pop("_rows"), measured.pop("_size") or 0, measured)
 
 
+def stage_by_column(frame: DataFrame) -> DataFrame:
+    """Compute a large table once, as Parquet, for many steps that each read a few of its columns.
+
+    A checkpoint holds whole, uncompressed rows, which every reader has to decode one by one.
+    """
+    spark = frame.sparkSession
+    folder = work_folder(spark, "columns")
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Give every core a share of a small input before costly parsing; large ones pass as is."""
     cores = frame.sparkSession.sparkContext.defaultParallelism

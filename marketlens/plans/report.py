@@ -12,7 +12,7 @@ from marketlens.indicators import amplitude, channels, harvest, selling, stabili
 from marketlens.indicators.attractiveness import attractiveness, best_first
 from marketlens.indicators.summary import PriceSummary
 from marketlens.models import segments, weather
-from marketlens.operators.staging import run_together, stage
+from marketlens.operators.staging import run_together, stage, stage_by_column
 from marketlens.plans.dashboard import checked_prices
 from marketlens.schemas import require_columns
 from marketlens.sources.tables import Table, export_csv, store
@@ -83,7 +83,7 @@ def report(spark: SparkSession, prices_path: str, output_dir: str) -> DataFrame:
     modelled = ["obs_id", "product", "obs_date", "price", "log_price", *WEATHER]
     scans = {
         "summary": lambda: PriceSummary(prices),
-        "rows": lambda: stage(observations.dated(prices).select(*modelled)).frame,
+        "rows": lambda: stage_by_column(observations.dated(prices).select(*modelled)),
     }
     summary, rows = run_together(spark, scans).values()
     steps = {

@@ -10,6 +10,7 @@ from marketlens.cleaning import queries as cleaning
 from marketlens.exploration import queries as exploration
 from marketlens.indicators import queries as indicators
 from marketlens.models import queries as models
+from marketlens.models import segments
 from marketlens.plans import clean
 from marketlens.plans import queries as plans
 from marketlens.sources.tables import read_table
@@ -94,3 +95,21 @@ def test_jobs_scan_their_source_only_a_few_times(spark, odd_dir, monkeypatch, jo
         session.conf.set(name, value)
     job(session, odd_dir).collect()
     assert 0 < scans.value <= most
+
+
+def columns_read_for_prices(spark, data_dir, job, monkeypatch, capsys):
+    """The columns that are read to get the prices from the rows that a job's steps share."""
+
+    def explain_and_stop(rows, *_):
+        rows.select("price").explain("formatted")
+        raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(segments, "complete", explain_and_stop)
+    with pytest.raises(RuntimeError, match="stopped for the test"):
+        job(spark, data_dir)
+    return columns_read(capsys.readouterr().out)
+
+
+def test_the_reports_steps_read_only_their_own_columns(spark, odd_dir, monkeypatch, capsys):
+    read = columns_read_for_prices(spark, odd_dir, plans.final_report, monkeypatch, capsys)
+    assert read == {"price"}
