@@ -81,7 +81,12 @@ def _correlate(
     ranks = _centred_ranks(counts, by, len(variables))
     ranked = values = rows.select(*by, *variables)
     for number, name in enumerate(variables):
-        columns = (f"ranks[{i}] AS {name}_beside_{other}" for i, other in enumerate(variables))
+        # Ranks that no pair uses would count against the size up to which a table is broadcast.
+        columns = (
+            f"ranks[{i}] AS {name}_beside_{other}"
+            for i, other in enumerate(variables)
+            if (name, other) in pairs or (other, name) in pairs
+        )
         own = ranks.frame.where(f"variable_no = {number}")
         own = own.selectExpr(*by, f"value AS {name}", *columns)
         ranked = lookup(ranked, ranks.derive(own), [*by, name], key_source=values)

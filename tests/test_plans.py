@@ -11,8 +11,10 @@ from marketlens.exploration import queries as exploration
 from marketlens.indicators import queries as indicators
 from marketlens.models import queries as models
 from marketlens.models import segments
+from marketlens.operators.correlation import spearman
 from marketlens.plans import clean
 from marketlens.plans import queries as plans
+from marketlens.session import BROADCAST_BYTES
 from marketlens.sources.tables import read_table
 from tests.support import AS_IF_LARGE
 
@@ -113,3 +115,13 @@ def columns_read_for_prices(spark, data_dir, job, monkeypatch, capsys):
 def test_the_reports_steps_read_only_their_own_columns(spark, odd_dir, monkeypatch, capsys):
     read = columns_read_for_prices(spark, odd_dir, plans.final_report, monkeypatch, capsys)
     assert read == {"price"}
+
+
+def test_unused_ranks_do_not_force_a_shuffle_of_the_rows(spark, capsys):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES, "44000")
+    rows = session.range(1_000).selectExpr("double(id) AS a", "-a AS b", "a * a AS c")
+    found = spearman(rows, [("a", "c"), ("b", "c")])
+    found.explain()
+    assert "_salt" not in capsys.readouterr().out
+    assert {row.var_a: row.rho for row in found.collect()} == pytest.approx({"a": 1, "b": -1})
