@@ -10,7 +10,7 @@ from marketlens.models.segments import FeatureSpace, cluster_profiles
 from marketlens.models.weather import complete
 from marketlens.observations import priced, read_prices
 from marketlens.operators.kmeans import KMeansSettings
-from marketlens.operators.staging import run_together, stage
+from marketlens.operators.staging import run_together, stage, stage_by_column
 from marketlens.schemas import require_rows, weather_columns
 from marketlens.sources.tables import Table, store
 
@@ -61,7 +61,7 @@ def explore(spark: SparkSession, prices_path: str, output_dir: str) -> DataFrame
     """
     prices = priced(require_rows(read_prices(spark, prices_path)))
     used = ["obs_id", "product", "obs_date", "price", "log_price", *weather_columns(prices)]
-    rows = stage(prices.select(*used)).frame
+    rows = stage_by_column(prices.select(*used))
     steps = {
         "describe": lambda: _describe(rows, output_dir),
         "segment": lambda: _segment(rows, output_dir),

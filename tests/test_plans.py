@@ -125,3 +125,8 @@ def test_unused_ranks_do_not_force_a_shuffle_of_the_rows(spark, capsys):
     found.explain()
     assert "_salt" not in capsys.readouterr().out
     assert {row.var_a: row.rho for row in found.collect()} == pytest.approx({"a": 1, "b": -1})
+
+
+def test_the_explorations_steps_read_only_their_own_columns(spark, odd_dir, monkeypatch, capsys):
+    read = columns_read_for_prices(spark, odd_dir, plans.eda_report, monkeypatch, capsys)
+    assert read == {"price"}
