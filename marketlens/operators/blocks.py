@@ -85,6 +85,7 @@ class Blocks:
         self._blocks = stage(
             _flat_map(joined, to_block, _BLOCK),
             most=F.zeroifnull(F.max("n_blocks")),
+            spread=F.count_if(F.col("n_blocks") > 1),
         )
 
     def run(
@@ -125,14 +126,20 @@ class Blocks:
         return small.union(large)
 
     def _repeat(self, states: Staged | None, step: Step, max_passes: int) -> Staged:
-        """The states of the groups with several blocks, once done or after ``max_passes``."""
-        blocks = self._blocks.frame.where("n_blocks > 1")
+        """The states of the groups with several blocks, once done or after ``max_passes``.
+
+        When most blocks are done, the others are set apart, so a slow group's passes stay short.
+        """
+        blocks, n_read = self._blocks.frame.where("n_blocks > 1"), self._blocks.totals["spread"]
         pending = F.expr("sum(if(done, 0, n_blocks))")
         states = stage(self._pass(blocks, states, step), pending=pending)
         for _ in range(max_passes - 1):
             if not states.totals["pending"]:
                 break
             unfinished = states.derive(states.frame.where("NOT done"))
+            if 3 * states.totals["pending"] <= n_read:
+                rest = stage(lookup(blocks, unfinished.frame.select("group"), ["group"], "inner"))
+                blocks, n_read = rest.frame, rest.rows
             passed = self._pass(blocks, unfinished, step).union(states.frame.where("done"))
             states = stage(passed.coalesce(self._tasks), pending=pending)
         return states

@@ -48,3 +48,15 @@ def test_blocks_are_compact_and_evenly_dealt(spark, stored_blocks):
     assert stored_blocks[0].size < 13 * sum(sizes.values())
     loads = stored_blocks[0].frame.where("group = 'Papa'").rdd.glom().map(len).collect()
     assert max(loads) - min(loads) <= 1
+
+
+def test_a_slow_group_does_not_reread_the_blocks_of_finished_ones(spark, stored_blocks):
+    def update(n_rows, so_far):
+        seen = (so_far or 0) + n_rows
+        return seen, seen >= 1_200
+
+    count = Step(lambda block, _: block.shape[1], sum, update, fan_in=64)
+    packed = blocks_of(spark, 100, Papa=4_000, Kiwi=300)
+    seen = packed.run([count], lambda n_rows: [(n_rows,)], "seen bigint", 4)
+    assert dict(seen.collect()) == {"Papa": 4_000, "Kiwi": 1_200}
+    assert [staged.rows for staged in stored_blocks] == [43, 3]
