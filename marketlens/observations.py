@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.dates import date_from_day_of_year, month_title, week_start
 from marketlens.functions.numbers import finite, percent_of
 from marketlens.schemas import require_columns
+from marketlens.session import rows_per_task, shuffle_width
 from marketlens.sources.tables import load, read_table
 from marketlens.vocabulary import DIESEL, WEATHER
 
@@ -127,12 +128,14 @@ def ledger_of_counts(counts: DataFrame) -> DataFrame:
 def dedupe(prices: DataFrame, id_column: str = "obs_id") -> DataFrame:
     """Collapse rows that differ only in their id to the lowest id, with ``n_copies``.
 
-    NaN counts as null, and null equals null.
+    NaN counts as null, and null equals null. Most rows are single, so grouping them as they are
+    read would hold a whole input split in memory. They are counted and shuffled first, into as many
+    tasks as keep each one's share of the distinct rows bounded.
     """
-    values = [
-        F.nanvl(name, F.lit(None)).alias(name) if kind == "double" else name
-        for name, kind in prices.dtypes
-        if name != id_column
-    ]
-    grouped = prices.groupBy(*values)
+    names = [name for name in prices.columns if name != id_column]
+    doubles = [name for name, kind in prices.dtypes if kind == "double" and name != id_column]
+    rows = prices.withColumns({name: F.nanvl(name, F.lit(None)) for name in doubles})
+    spark = prices.sparkSession
+    n_tasks = max(shuffle_width(spark), math.ceil(prices.count() / rows_per_task(spark)))
+    grouped = rows.repartition(n_tasks, *names).groupBy(*names)
     return grouped.agg(F.min(id_column).alias(id_column), F.count("*").alias("n_copies"))
